@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
@@ -19,6 +20,15 @@ log = logging.getLogger(__name__)
 class BrokerUnavailable(Exception):
     """A task could not reach the broker, or lost its connection."""
 
+    @classmethod
+    def caused(cls, failure: Exception) -> bool:
+        """Whether a Spark job failed for this reason.
+
+        A task's exception comes back only as a traceback. That also quotes source lines, indented,
+        so the name counts only at the start of a line.
+        """
+        return re.search(rf"^[\w.]*{cls.__name__}: ", str(failure), re.MULTILINE) is not None
+
 
 @dataclass(frozen=True)
 class Connection:
@@ -62,7 +72,9 @@ class Broker:
     settings: Connection
 
     @classmethod
-    def from_options(cls, options: Options, providers: Mapping[str, Provider], default_client_id: str | None = None) -> Broker:
+    def from_options(
+        cls, options: Options, providers: Mapping[str, Provider], default_client_id: str | None = None
+    ) -> Broker:
         """Choose the provider named in `connection`; read `brokerUrl`, `username`, `password` and `clientId`."""
         name = required(options, "connection")
         if name not in providers:
@@ -78,7 +90,9 @@ class Broker:
     def connect(self, task: int) -> Iterator[Client]:
         """A client for one task, closed whatever happens. Task 0 keeps the client id; the others get a suffix."""
         client_id = self.settings.client_id
-        settings = replace(self.settings, task=task, client_id=f"{client_id}-{task}" if client_id and task else client_id)
+        settings = replace(
+            self.settings, task=task, client_id=f"{client_id}-{task}" if client_id and task else client_id
+        )
         try:
             client = self.provider(settings)
             try:

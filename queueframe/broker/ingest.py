@@ -79,7 +79,8 @@ class _ChunkWriter:
             raise ValueError(f"The client returned messages without {missing}")
         files, table = self._file_system()
         for destination in pc.unique(chunk["queue"]).to_pylist():
-            folder, name = f"{table}/destination={folder_name(destination)}/part={self.part}", f"{uuid.uuid4().hex}.parquet"
+            folder = f"{table}/destination={folder_name(destination)}/part={self.part}"
+            name = f"{uuid.uuid4().hex}.parquet"
             files.create_dir(folder)
             # Readers skip names that start with a dot, so none of them opens half a file.
             pq.write_table(chunk.filter(pc.field("queue") == destination), f"{folder}/.{name}", filesystem=files)

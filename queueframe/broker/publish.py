@@ -38,7 +38,11 @@ def send_rows(rows: DataFrame, broker: Broker, destination: Destination) -> int:
 
 
 def publish_to_broker(
-    rows: DataFrame, options: Options, providers: Mapping[str, Provider], mode: str = "errorifexists", connections: int | None = None
+    rows: DataFrame,
+    options: Options,
+    providers: Mapping[str, Provider],
+    mode: str = "errorifexists",
+    connections: int | None = None,
 ) -> DataFrame:
     """Like `publish`, but to the option `queue` on a live broker, over `connections` or one per partition."""
     destination, broker = queue(required(options, "queue")), Broker.from_options(options, providers)
@@ -51,7 +55,12 @@ class BrokerPublisher(StreamJob):
     """Like `StreamPublisher`, but to a live broker. A batch that was sent in full is not sent again."""
 
     def __init__(
-        self, rows: DataFrame, options: Options, providers: Mapping[str, Provider], folder: str | None = None, output_mode: str = "append"
+        self,
+        rows: DataFrame,
+        options: Options,
+        providers: Mapping[str, Provider],
+        folder: str | None = None,
+        output_mode: str = "append",
     ) -> None:
         super().__init__(rows, folder, output_mode)
         self.broker = Broker.from_options(options, providers, SINK_CLIENT_ID)

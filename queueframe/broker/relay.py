@@ -82,11 +82,11 @@ class _Forwarder(MessageJob):
 
 
 def _unless_outage(side: str, step: Callable[[], object]) -> object | None:
-    """Run a step; None if it met an outage. A task's exception comes back only as text, hence the name."""
+    """Run a step; None if it met an outage."""
     try:
         return step()
     except PySparkException as failure:
-        if f"{BrokerUnavailable.__name__}:" not in str(failure):
+        if not BrokerUnavailable.caused(failure):
             raise
         log.warning("The %s broker is unavailable; trying again", side)
         return None

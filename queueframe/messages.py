@@ -45,6 +45,15 @@ def one_per_message(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["message_id"])
 
 
+def pick_messages(messages: DataFrame, few: DataFrame) -> DataFrame:
+    """Once each, the messages whose id is in `few`, with the columns of both.
+
+    The join comes first, so if `few` can be broadcast the other messages are never shuffled. The
+    rebalance frees adaptive execution to split the join where one message has very many copies.
+    """
+    return one_per_message(messages.join(few, "message_id").hint("rebalance"))
+
+
 def message_facts(messages: DataFrame, *columns: str | Column) -> DataFrame:
     """One row per message with its id and a few narrow columns, for reports that drop the body."""
     return messages.select("message_id", *columns).distinct()

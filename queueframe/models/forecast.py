@@ -19,10 +19,13 @@ OWN_PATTERN_WEIGHT = 0.2
 
 def daily_counts(messages: DataFrame, first: date, last: date) -> DataFrame:
     """Messages per destination and day of the period, with 0 for the quiet days of an active destination."""
-    in_period = (F.col("enqueued_at") >= instant(first.isoformat())) & (F.col("enqueued_at") < instant(_after(last).isoformat()))
-    counts = message_facts(messages.where(in_period), "queue", utc_day("enqueued_at").alias("day")).groupBy("queue", "day").count()
+    start, end = instant(first.isoformat()), instant(_after(last).isoformat())
+    in_period = messages.where((F.col("enqueued_at") >= start) & (F.col("enqueued_at") < end))
+    counts = message_facts(in_period, "queue", utc_day("enqueued_at").alias("day")).groupBy("queue", "day").count()
     by_day = counts.groupBy("queue").agg(F.expr("map_from_entries(collect_list(struct(day, count))) AS counts"))
-    return by_day.select("queue", "counts", _days(first, last)).selectExpr("queue", "day", "coalesce(counts[day], 0) AS messages")
+    return by_day.select("queue", "counts", _days(first, last)).selectExpr(
+        "queue", "day", "coalesce(counts[day], 0) AS messages"
+    )
 
 
 def forecast(history: DataFrame, first: date, last: date) -> DataFrame:
@@ -35,13 +38,21 @@ def forecast(history: DataFrame, first: date, last: date) -> DataFrame:
     own = materialize(weekdays.withColumn("level", F.avg("typical").over(Window.partitionBy("queue"))))
     shared = own.groupBy("weekday").agg(F.expr("sum(typical) / sum(level) AS shared_factor"))
     ahead = own.groupBy("queue").agg(F.max("level").alias("level")).select("*", _days(first, last))
-    factors = ahead.withColumn("weekday", F.weekday("day")).join(own.drop("level"), ["queue", "weekday"], "left").join(shared, "weekday", "left")
+    factors = (
+        ahead.withColumn("weekday", F.weekday("day"))
+        .join(own.drop("level"), ["queue", "weekday"], "left")
+        .join(shared, "weekday", "left")
+    )
     blend = f"{OWN_PATTERN_WEIGHT} * typical + {1 - OWN_PATTERN_WEIGHT} * level * shared_factor"
     return factors.selectExpr("queue", "day", f"coalesce({blend}, level) AS expected")
 
 
 def traffic_forecast(
-    spark: SparkSession, data_dir: str, first: date = date(2024, 1, 1), last: date = date(2024, 1, 23), days_ahead: int = 7
+    spark: SparkSession,
+    data_dir: str,
+    first: date = date(2024, 1, 1),
+    last: date = date(2024, 1, 23),
+    days_ahead: int = 7,
 ) -> DataFrame:
     """Learn from the days `first` to `last`, and forecast every queue and topic for the days after."""
     messages = read_table(spark, data_dir, "messages").where(ALL_QUEUES.matches() | ALL_TOPICS.matches())

@@ -31,7 +31,8 @@ _LEADING_WORD = r"^\s*+(\p{L}*+)"
 def body_tokens() -> Column:
     """The features of a whole body: its field names, tags and punctuation, and the word that it starts with."""
     leading = F.concat(F.lit("^"), F.regexp_extract("content", _LEADING_WORD, 1))
-    return F.array_append(F.array_distinct(F.regexp_extract_all("content", F.lit(_STRUCTURE), 0)), leading).alias("tokens")
+    structure = F.array_distinct(F.regexp_extract_all("content", F.lit(_STRUCTURE), 0))
+    return F.array_append(structure, leading).alias("tokens")
 
 
 def train(labelled: DataFrame) -> PipelineModel | None:
@@ -47,7 +48,9 @@ def train(labelled: DataFrame) -> PipelineModel | None:
     indexer = StringIndexerModel.from_labels(labels, "jms_type", "label", handleInvalid="skip")
     hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="tokens", outputCol="features")
     bayes = NaiveBayes(smoothing=SMOOTHING, weightCol="weight").fit(hashing.transform(indexer.transform(examples)))
-    return PipelineModel([hashing, bayes, IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels)])
+    return PipelineModel(
+        [hashing, bayes, IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels)]
+    )
 
 
 def predict(messages: DataFrame, model: PipelineModel | None) -> DataFrame:
@@ -62,7 +65,9 @@ def accuracy(predictions: DataFrame) -> float | None:
     return predictions.where("jms_type IS NOT NULL").selectExpr("avg(IF(jms_type = predicted_type, 1D, 0D))").first()[0]
 
 
-def message_type_classifier(spark: SparkSession, data_dir: str, work_dir: str | None = None, cutoff: str = "2024-01-21") -> DataFrame:
+def message_type_classifier(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, cutoff: str = "2024-01-21"
+) -> DataFrame:
     """Learn from the messages before the cutoff, save the model, and type all later messages with it."""
     folder = work_dir or new_folder(spark, "message-types")
     bodies = read_table(spark, data_dir, "messages").where(f"{IS_TEXT} AND content IS NOT NULL")
@@ -71,7 +76,9 @@ def message_type_classifier(spark: SparkSession, data_dir: str, work_dir: str |
     if model:
         model.save(f"{folder}/model")
         model = PipelineModel.load(f"{folder}/model")
-    predictions = AppendTable(spark, f"{folder}/predictions", "message_id string, jms_type string, predicted_type string")
+    predictions = AppendTable(
+        spark, f"{folder}/predictions", "message_id string, jms_type string, predicted_type string"
+    )
     predictions.append(predict(one_per_message(bodies.where(~earlier)), model), "all")
     log.info("Accuracy on the later labelled messages: %s", accuracy(predictions.read()))
     return predictions.read().drop("jms_type")

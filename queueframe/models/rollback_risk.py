@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from queueframe.destinations import ALL_QUEUES
-from queueframe.functions.json_body import with_json_object
+from queueframe.functions.json_body import starts_object, with_json_object
 from queueframe.functions.times import instant
 from queueframe.messages import IS_NOT_TEXT, one_per_message
 from queueframe.sources.tables import read_table
@@ -27,9 +27,14 @@ ITERATIONS = 25
 # Risks are compared in this many steps when the model is judged.
 RISK_STEPS = 100_000
 
-_BODY_STATE = rf"""CASE WHEN {IS_NOT_TEXT} THEN 'not text' WHEN coalesce(content, '') = '' THEN 'empty'
-    WHEN body IS NOT NULL THEN 'json' WHEN content RLIKE '^\\s*\\{{' THEN 'broken json'
-    WHEN content RLIKE '^\\s*[<\\[]' THEN IF(content RLIKE '(</\\w+>|\\])\\s*\\z', 'closed', 'cut short') ELSE 'plain' END"""
+_BODY_STATE = rf"""
+    CASE WHEN {IS_NOT_TEXT} THEN 'not text'
+         WHEN coalesce(content, '') = '' THEN 'empty'
+         WHEN body IS NOT NULL THEN 'json'
+         WHEN {starts_object()} THEN 'broken json'
+         WHEN NOT content RLIKE '^\\s*[<\\[]' THEN 'plain'
+         WHEN content RLIKE '(</\\w+>|\\])\\s*\\z' THEN 'closed'
+         ELSE 'cut short' END"""
 _TRAITS = {
     "destination": "queue",
     "type": "coalesce(lower(trim(jms_type)), '')",
@@ -40,20 +45,29 @@ _TRAITS = {
 
 def with_traits(messages: DataFrame) -> DataFrame:
     """`message_id` with the categories that the model sees, all taken from the message's own columns."""
-    return with_json_object(messages).selectExpr("message_id", *(f"{value} AS {name}" for name, value in _TRAITS.items()))
+    return with_json_object(messages).selectExpr(
+        "message_id", *(f"{value} AS {name}" for name, value in _TRAITS.items())
+    )
 
 
 def with_failures(messages: DataFrame, rollbacks: DataFrame) -> DataFrame:
     """Add `failed`: 1 for a message that was ever rolled back, else 0."""
-    return messages.join(rollbacks.selectExpr("message_id", "1D AS failed").distinct(), "message_id", "left").fillna(0, "failed")
+    failed = rollbacks.selectExpr("message_id", "1D AS failed").distinct()
+    return messages.join(failed, "message_id", "left").fillna(0, "failed")
 
 
 def train(messages: DataFrame, rollbacks: DataFrame) -> PipelineModel:
     """Fit a logistic regression. Messages with equal traits are folded first, so its passes read little."""
     spark = messages.sparkSession
-    counted = with_failures(with_traits(messages), rollbacks).groupBy(*_TRAITS, "failed").agg(F.count("*").alias("weight"))
+    counted = (
+        with_failures(with_traits(messages), rollbacks)
+        .groupBy(*_TRAITS, "failed")
+        .agg(F.count("*").alias("weight"))
+    )
     # One imagined failure and one success keep the fit defined when history has only one outcome.
-    prior = spark.range(2, numPartitions=1).selectExpr(*(f"'' AS {name}" for name in _TRAITS), "CAST(id AS double)", "1L")
+    prior = spark.range(2, numPartitions=1).selectExpr(
+        *(f"'' AS {name}" for name in _TRAITS), "CAST(id AS double)", "1L"
+    )
     hashing = FeatureHasher(numFeatures=FEATURES, inputCols=list(_TRAITS), outputCol="features")
     regression = LogisticRegression(
         labelCol="failed", weightCol="weight", regParam=REGULARIZATION, maxIter=ITERATIONS, standardization=False
@@ -74,7 +88,9 @@ def ranking_quality(risks: DataFrame, rollbacks: DataFrame) -> float | None:
     return ranked.selectExpr("try_divide(sum(bad * good_below), sum(bad) * sum(good))").first()[0]
 
 
-def rollback_risk_model(spark: SparkSession, data_dir: str, work_dir: str | None = None, cutoff: str = "2024-01-21") -> DataFrame:
+def rollback_risk_model(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, cutoff: str = "2024-01-21"
+) -> DataFrame:
     """Learn from what was known at the cutoff, save the model, and score all later queue messages with it."""
     folder = work_dir or new_folder(spark, "rollback-risk")
     messages = read_table(spark, data_dir, "messages").where(ALL_QUEUES.matches())

@@ -16,15 +16,18 @@ MIN_SIMILARITY = 0.5
 BANDS = 12
 HASHES_PER_BAND = 2
 
-# In order: free text between punctuation becomes `a`, unless it names a JSON field, an XML tag or
-# an attribute; numbers become `9`; white space goes.
+# Applied in order. A word that names a JSON field, an XML tag or an attribute is kept; any other
+# becomes `a`, and a number `9`. Then runs of them, such as sentences and ids, become one `a`.
+_LETTER = r"[\p{L}\p{M}\p{N}\p{So}_]"
+_VALUE = rf"(?<!{_LETTER})[a9](?!{_LETTER})"
 _MASKS = (
-    (r'(?<![\p{L}\p{N}_])-?[0-9]++(\.[0-9]++)?+(?![\p{L}_])', "9"),
-    (r'(?<![\p{L}\p{N}_<])(?<!</)[\p{L}_][\p{L}\p{N}_]*+(?!"\s*+:|=)', "a"),
-    (r"(?<![\p{L}\p{N}_])[a9](?![\p{L}\p{N}_])([\s.@/-]++[a9](?![\p{L}\p{N}_]))++", "a"),
-    (r"\s++", ""),
+    (rf'(?<!{_LETTER})(?<!<)(?<!</)(?![0-9]++(?!{_LETTER})){_LETTER}++(?!"\s*+:|=)', "a"),
+    (rf"(?<!{_LETTER})-?[0-9]++(\.[0-9]++)?+(?!{_LETTER})", "9"),
+    (rf"{_VALUE}(?:[\s.:@/-]++{_VALUE})++", "a"),
+    (rf"(?<!{_LETTER})\s++|\s++(?!{_LETTER})", ""),
 )
-_TOKEN = r"[\p{L}\p{N}_]++|."
+# Quotes are no tokens, so that the names of fields weigh more than the punctuation that all JSON shares.
+_TOKEN = rf'{_LETTER}++|[^\s"]'
 _UNCLOSED_MARKUP = r"content RLIKE '^\\s*<' AND NOT content RLIKE '(</[^<>]+|/)>\\s*\\z'"
 
 
@@ -51,7 +54,7 @@ def cluster_shapes(shapes: DataFrame) -> DataFrame:
     joins the most frequent such leader that is similar enough, and so on up to a cluster's root.
     """
     tokens = F.concat(F.array(F.lit("^")), F.regexp_extract_all("skeleton", F.lit(_TOKEN), 0), F.array(F.lit("$")))
-    pairs = "array_distinct(zip_with(slice(tokens, 1, size(tokens) - 1), slice(tokens, 2, size(tokens)), (a, b) -> xxhash64(a, b)))"
+    pairs = "array_distinct(transform(slice(tokens, 2, size(tokens)), (token, at) -> xxhash64(tokens[at], token)))"
     sets = materialize(shapes.withColumn("tokens", tokens).selectExpr("shape_id", "messages", f"{pairs} AS pairs"))
     buckets = sets.withColumn("bucket", F.explode(F.array(*map(_band, range(BANDS)))))
     leaders = greatest_per_key(buckets, ["bucket"], ["messages", "shape_id"]).selectExpr(
@@ -67,7 +70,11 @@ def cluster_shapes(shapes: DataFrame) -> DataFrame:
 def shape_clusters(messages: DataFrame) -> DataFrame:
     """One row per cluster: its commonest `pattern`, its size, where and by whom most of it is sent, and an example."""
     producer = r"regexp_replace(message_id, ':[0-9]+$', '') AS producer"
-    bodies = unexplained(messages).withColumn("skeleton", skeleton()).selectExpr("message_id", "queue", producer, "broken", "skeleton")
+    bodies = (
+        unexplained(messages)
+        .withColumn("skeleton", skeleton())
+        .selectExpr("message_id", "queue", producer, "broken", "skeleton")
+    )
     groups = bodies.groupBy("skeleton", "queue", "producer").agg(
         F.expr("count(*) AS messages"), F.expr("count_if(broken) AS broken"), F.expr("min(message_id) AS example_id")
     )
@@ -97,4 +104,6 @@ def _band(number: int) -> Column:
 
 def _busiest(members: DataFrame, column: str) -> DataFrame:
     totals = members.groupBy("cluster_id", column).agg(F.sum("messages").alias("messages"))
-    return greatest_per_key(totals, ["cluster_id"], ["messages", column]).selectExpr("cluster_id", f"{column} AS top_{column}")
+    return greatest_per_key(totals, ["cluster_id"], ["messages", column]).selectExpr(
+        "cluster_id", f"{column} AS top_{column}"
+    )

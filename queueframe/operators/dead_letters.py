@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queueframe.destinations import ALL_QUEUES, Destination, queue
-from queueframe.messages import one_per_message, properties, unacknowledged
+from queueframe.messages import pick_messages, properties, unacknowledged
 from queueframe.sources.tables import open_store, read_table
 from queueframe.storage.store import MessageStore
 from queueframe.storage.workspace import materialize
@@ -28,7 +28,7 @@ def move_dead_letters(
     )
     hopeless = materialize(unacknowledged(failures.where(F.col("failures") >= max_failures), store.acks(ALL_QUEUES)))
     originals = store.messages(ALL_QUEUES).where("properties.dead_letter_of IS NULL")
-    dead = materialize(one_per_message(originals.join(hopeless, "message_id")))
+    dead = materialize(pick_messages(originals, hopeless))
     moved = dead_letters(store, target).selectExpr("source_id AS message_id")
     origin = properties(dead_letter_of="message_id", source_queue="queue", failures="failures", last_error="last_error")
     uncopied = dead.join(moved, "message_id", "left_anti")

@@ -19,7 +19,9 @@ def assign_batches(messages: DataFrame, read_interval_ms: int = READ_INTERVAL_MS
     """Each message with its `batch_id`, from 0 per destination, and the size of that batch."""
     arrivals = materialize(message_facts(messages, "queue", "enqueued_at"))
     spans = materialize(tick_spans(arrivals.withColumn("content_bytes", F.lit(0)), read_interval_ms))
-    ticks = materialize(number_bursts(spans, read_interval_ms).selectExpr("queue", "tick", "burst AS batch_id", "messages"))
+    ticks = materialize(
+        number_bursts(spans, read_interval_ms).selectExpr("queue", "tick", "burst AS batch_id", "messages")
+    )
     sizes = ticks.groupBy("queue", "batch_id").agg(F.sum("messages").alias("batch_size"))
     batches = ticks.join(sizes, ["queue", "batch_id"])
     placed = arrivals.select("message_id", "queue", tick(read_interval_ms)).join(batches, ["queue", "tick"])
@@ -49,6 +51,8 @@ def idle_gap_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_batches(read_table(spark, data_dir, "messages"))
 
 
-def idle_timeout_tuning(spark: SparkSession, data_dir: str, timeouts_ms: Sequence[int] = (1000, 2000, 3000)) -> DataFrame:
+def idle_timeout_tuning(
+    spark: SparkSession, data_dir: str, timeouts_ms: Sequence[int] = (1000, 2000, 3000)
+) -> DataFrame:
     """How large each destination's batches get at several read intervals, to choose a safe one."""
     return compare_timeouts(read_table(spark, data_dir, "messages"), timeouts_ms)

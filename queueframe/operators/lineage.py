@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from queueframe.messages import message_facts
 from queueframe.plans.chains import chain_roots
@@ -15,7 +16,8 @@ def lineage(messages: DataFrame) -> DataFrame:
     A message's parent is the one that its correlation id names. All three are null for a message
     that lies on a ring or leads into one.
     """
-    roots = chain_roots(message_facts(messages, "queue", "correlation_id"), "message_id", "correlation_id", ["queue"])
+    links = message_facts(messages, "queue", F.expr("nullif(correlation_id, '') AS parent_id"))
+    roots = chain_roots(links, "message_id", "parent_id", ["queue"])
     return roots.selectExpr("message_id", "root_id", "root_queue", "CAST(depth AS int) AS depth")
 
 

@@ -1,5 +1,5 @@
 WITH RECURSIVE nodes AS (
-    SELECT DISTINCT message_id, queue, nullif(correlation_id, message_id) AS parent FROM messages
+    SELECT DISTINCT message_id, queue, nullif(nullif(correlation_id, ''), message_id) AS parent FROM messages
 ), tree AS (
     SELECT message_id, message_id AS root_id, queue AS root_queue, 0 AS depth
     FROM nodes WHERE parent IS NULL OR parent NOT IN (SELECT message_id FROM nodes)

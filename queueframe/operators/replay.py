@@ -45,5 +45,10 @@ def archive_replay(
     store = MessageStore(spark, store_dir)
     replay(read_table(spark, data_dir, "messages"), store, start, end)
     return store.messages(REPLAY_QUEUES).selectExpr(
-        "properties.replay_of AS source_id", "queue", "CAST(properties.seq AS bigint) AS seq", "content", "correlation_id", "jms_type"
+        "properties.replay_of AS source_id",
+        "queue",
+        "CAST(properties.seq AS bigint) AS seq",
+        "content",
+        "correlation_id",
+        "jms_type",
     )

@@ -22,7 +22,11 @@ def find_resends(messages: DataFrame, within_minutes: int = RESEND_MINUTES) -> D
     Bodies are compared by their SHA-256, so only 32 bytes of each are shuffled.
     """
     alike = messages.where(f"{IS_CORRELATED} AND content IS NOT NULL").selectExpr(
-        "message_id", "queue", "correlation_id", "unhex(sha2(content, 256)) AS digest", "unix_micros(enqueued_at) AS at_us"
+        "message_id",
+        "queue",
+        "correlation_id",
+        "unhex(sha2(content, 256)) AS digest",
+        "unix_micros(enqueued_at) AS at_us",
     )
     order = ["at_us", "message_id"]
     is_resend = f"at_us - previous_us <= {within_minutes * MICROS_PER_MINUTE}L"

@@ -11,7 +11,9 @@ from queueframe.sources.tables import read_table
 
 def resequence(messages: DataFrame) -> DataFrame:
     """Each correlated message's `position` in its conversation, and whether it arrived in another place."""
-    rows = messages.where(IS_CORRELATED).select("message_id", "correlation_id", "enqueued_at", event_time().alias("sent_at"))
+    rows = messages.where(IS_CORRELATED).select(
+        "message_id", "correlation_id", "enqueued_at", event_time().alias("sent_at")
+    )
     numbered = with_running(
         rows,
         ["correlation_id"],

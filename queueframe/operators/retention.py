@@ -31,7 +31,11 @@ def retention_outcomes(store: MessageStore, destinations: DataFrame, now: str |
     published = _consumed_by_subscribers(message_facts(messages.where(on_topic), "queue", "enqueued_at"), store, acks)
     # The whole hours that a message has outlived; comparing in hours cannot overflow.
     outlived = floor_div(f"{micros(now)}L - unix_micros(enqueued_at) - 1", MICROS_PER_HOUR)
-    outcome = F.when(F.col("consumed"), "consumed").when(outlived >= F.col("retention_hours"), "expired").otherwise("kept")
+    outcome = (
+        F.when(F.col("consumed"), "consumed")
+        .when(outlived >= F.col("retention_hours"), "expired")
+        .otherwise("kept")
+    )
     with_limits = queued.unionByName(published).join(destinations, "queue", "left")
     return with_limits.select("message_id", "queue", outcome.alias("outcome"))
 
@@ -49,14 +53,16 @@ def purge(store: MessageStore, destinations: DataFrame, now: str | datetime, new
     new_store = MessageStore(spark, new_root)
     in_parallel(
         spark,
-        lambda: new_store.land(one_per_message(store.messages().join(kept, "message_id", "left_semi")), _PART),
-        lambda: new_store.acknowledge(store.acks().join(kept, "message_id").distinct(), _PART),
+        lambda: new_store.land(one_per_message(store.messages()).join(kept, "message_id", "left_semi"), _PART),
+        lambda: new_store.acknowledge(store.acks().distinct().join(kept, "message_id"), _PART),
         lambda: new_store.subscribe(store.subscriptions(), _PART),
     )
     return outcomes.read()
 
 
-def retention_purge(spark: SparkSession, data_dir: str, new_root: str | None = None, now: str = "2024-01-31") -> DataFrame:
+def retention_purge(
+    spark: SparkSession, data_dir: str, new_root: str | None = None, now: str = "2024-01-31"
+) -> DataFrame:
     """Purge a data folder's messages into a new store, and say what became of each."""
     store = open_store(spark, data_dir)
     store.subscribe(durable_subscriptions(read_table(spark, data_dir, "subscriptions")))

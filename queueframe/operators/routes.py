@@ -20,10 +20,14 @@ def forwarding_rules(routes: DataFrame) -> DataFrame:
     deduplication afterwards. A null `rule_type` stands for any type.
     """
     rules = routes.select(
-        F.col("from_queue").alias("queue"), F.col("jms_type").alias("rule_type"), target_uri("to_topic", "to_queue").alias("target")
+        F.col("from_queue").alias("queue"),
+        F.col("jms_type").alias("rule_type"),
+        target_uri("to_topic", "to_queue").alias("target"),
     )
     types = rules.groupBy("queue", "target").agg(F.expr("bool_or(rule_type IS NULL) AS any_type"))
-    merged = rules.join(types, ["queue", "target"]).selectExpr("queue", "IF(any_type, NULL, rule_type) AS rule_type", "target")
+    merged = rules.join(types, ["queue", "target"]).selectExpr(
+        "queue", "IF(any_type, NULL, rule_type) AS rule_type", "target"
+    )
     return merged.distinct()
 
 
@@ -38,7 +42,11 @@ def reachable_destinations(messages: DataFrame, routes: DataFrame) -> DataFrame:
     classed = routed.join(named_types, F.col("jms_type") == F.col("known_type"), "left")
     reach = _search(classed.selectExpr("queue AS origin", "known_type AS jms_type").distinct(), rules)
     same_class = F.expr("queue = origin AND known_type <=> jms_type")
-    return message_facts(classed, "queue", "known_type").join(reach, same_class).select("message_id", "destination", "hops")
+    return (
+        message_facts(classed, "queue", "known_type")
+        .join(reach, same_class)
+        .select("message_id", "destination", "hops")
+    )
 
 
 def relay_chain_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

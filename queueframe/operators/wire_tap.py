@@ -29,8 +29,10 @@ def sample_conversations(messages: DataFrame, share: float = TAP_SHARE) -> DataF
 def tap(messages: DataFrame, store: MessageStore, target: Destination = TAP_TOPIC, share: float = TAP_SHARE) -> None:
     """Copy the sampled text messages that `target` does not hold yet. Nothing is acknowledged."""
     sample = sample_conversations(messages.where(f"{IS_TEXT} AND properties.tap_of IS NULL"), share)
-    new = one_per_message(sample).join(tapped(store, target).selectExpr("source_id AS message_id"), "message_id", "left_anti")
-    store.send(new.select("content", "correlation_id", "jms_type", properties(tap_of="message_id", source_queue="queue")), target)
+    copied = tapped(store, target).selectExpr("source_id AS message_id")
+    new = one_per_message(sample).join(copied, "message_id", "left_anti")
+    origin = properties(tap_of="message_id", source_queue="queue")
+    store.send(new.select("content", "correlation_id", "jms_type", origin), target)
 
 
 def tapped(store: MessageStore, target: Destination = TAP_TOPIC) -> DataFrame:

@@ -30,10 +30,14 @@ def parse_changes(messages: DataFrame) -> DataFrame:
 
 def version_history(changes: DataFrame) -> DataFrame:
     """One row per upsert, valid from its version to the account's next; a repeated version's latest message wins."""
-    versions = greatest_per_key(changes.select(*CHANGE_COLUMNS), ["account_id", "version"], ["enqueued_at", "message_id"])
+    versions = greatest_per_key(
+        changes.select(*CHANGE_COLUMNS), ["account_id", "version"], ["enqueued_at", "message_id"]
+    )
     following = Running("min", "version", [F.desc("version")])
     spans = with_running(materialize(versions.drop("enqueued_at", "message_id")), ["account_id"], to_version=following)
-    return spans.where("op = 'upsert'").selectExpr("account_id", "version AS from_version", "to_version", "account_name", "tier")
+    return spans.where("op = 'upsert'").selectExpr(
+        "account_id", "version AS from_version", "to_version", "account_name", "tier"
+    )
 
 
 def account_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -41,6 +45,8 @@ def account_history(spark: SparkSession, data_dir: str, work_dir: str | None = N
     folder = work_dir or new_folder(spark, "account-history")
     history = AppendTable(spark, f"{folder}/history", _HISTORY_SCHEMA)
     with cached(parse_changes(read_table(spark, data_dir, "messages").where(ACCOUNT_CHANGES.matches()))) as parsed:
-        Quarantine(spark, f"{folder}/quarantine").add(one_per_message(parsed.where(IS_UNUSABLE)), F.col("reason"), "all")
+        Quarantine(spark, f"{folder}/quarantine").add(
+            one_per_message(parsed.where(IS_UNUSABLE)), F.col("reason"), "all"
+        )
         history.append(version_history(parsed.where(IS_USABLE)), "all")
     return history.read()

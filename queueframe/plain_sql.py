@@ -13,4 +13,13 @@ from pathlib import Path
 
 def sql_of(job: Callable) -> str:
     """The statement that says what the job function returns."""
-    return Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql").read_text(encoding="utf-8")
+    return _sql_file(job).read_text(encoding="utf-8")
+
+
+def has_sql(job: Callable) -> bool:
+    """Whether SQL can say what the job returns; it cannot for estimates, models and XML."""
+    return _sql_file(job).exists()
+
+
+def _sql_file(job: Callable) -> Path:
+    return Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")

@@ -28,7 +28,10 @@ def chain_roots(nodes: DataFrame, key: str, parent: str, carry: Sequence[str] =
     """
     root = {"root_id": key} | {f"root_{name}": name for name in carry}
     start = nodes.selectExpr(
-        f"{key} AS _id", *(f"{source} AS {name}" for name, source in root.items()), "0L AS depth", f"nullif({parent}, {key}) AS _next"
+        f"{key} AS _id",
+        *(f"{source} AS {name}" for name, source in root.items()),
+        "0L AS depth",
+        f"nullif({parent}, {key}) AS _next",
     )
     latest, waiting = materialize_counted(start, _OPEN)
     closed: list[DataFrame] = []

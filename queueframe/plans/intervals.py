@@ -1,4 +1,9 @@
-"""Messages matched with the periods in which they arrived."""
+"""Messages matched with the periods in which they arrived.
+
+A period belongs to a `queue`, includes `opens_at` and excludes `closes_at`; a null `closes_at`
+means no end. The join runs on destination and day, so a message is compared only with the periods
+that touch its own day, however long the history of periods is.
+"""
 
 from __future__ import annotations
 
@@ -6,19 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queueframe.functions.times import utc_day
-from queueframe.storage.workspace import materialize
 
 
-def join_periods(messages: DataFrame, periods: DataFrame) -> DataFrame:
-    """Pair each message with the periods of its `queue` that hold its `enqueued_at`.
+def periods_by_day(periods: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each period once for every `day` of it on which its destination has messages."""
+    days = messages.select("queue", utc_day("enqueued_at").alias("day")).distinct()
+    begun, not_over = utc_day("opens_at") <= F.col("day"), F.col("day") <= utc_day("closes_at")
+    return periods.join(days, "queue").where(begun & (F.col("closes_at").isNull() | not_over))
+
 
-    A period includes `opens_at` and excludes `closes_at`; a null `closes_at` means no end. The
-    join runs on destination and day, so a message meets only the periods that touch its own day.
-    """
-    dated = messages.withColumn("_day", utc_day("enqueued_at"))
-    touches_day = (utc_day("opens_at") <= F.col("_day")) & (
-        F.col("closes_at").isNull() | (F.col("_day") <= utc_day("closes_at"))
-    )
-    daily = materialize(periods.join(dated.select("queue", "_day").distinct(), "queue").where(touches_day))
+def join_periods(messages: DataFrame, daily_periods: DataFrame) -> DataFrame:
+    """Pair each message with those periods from `periods_by_day` that hold its `enqueued_at`."""
+    pairs = messages.withColumn("day", utc_day("enqueued_at")).join(daily_periods, ["queue", "day"])
     inside = "enqueued_at >= opens_at AND (closes_at IS NULL OR enqueued_at < closes_at)"
-    return dated.join(daily, ["queue", "_day"]).where(inside).drop("_day", "opens_at", "closes_at")
+    return pairs.where(inside).drop("day", "opens_at", "closes_at")

@@ -23,7 +23,11 @@ def ack_findings(messages: DataFrame, acks: DataFrame) -> DataFrame:
     The findings are `unknown_message`, `before_arrival`, `repeated` by one client, and
     `several_clients` on a queue. All anonymous clients count as one.
     """
-    per_client = acks.distinct().groupBy("message_id", "client_id").agg(F.expr("count(*) AS acks"), F.expr("min(acked_at) AS first_at"))
+    per_client = (
+        acks.distinct()
+        .groupBy("message_id", "client_id")
+        .agg(F.expr("count(*) AS acks"), F.expr("min(acked_at) AS first_at"))
+    )
     per_message = per_client.groupBy("message_id").agg(
         F.expr("sum(acks) AS ack_count"), F.expr("count(*) AS clients"), F.expr("min(first_at) AS first_at")
     )
@@ -35,7 +39,9 @@ def ack_findings(messages: DataFrame, acks: DataFrame) -> DataFrame:
     }
     found = F.array_compact(F.array(*(F.when(applies, name) for name, applies in findings.items())))
     known = one_per_message(messages.select("message_id", "queue", "enqueued_at"))
-    return per_message.join(known, "message_id", "left").select("message_id", F.explode(found).alias("finding"), "ack_count")
+    return per_message.join(known, "message_id", "left").select(
+        "message_id", F.explode(found).alias("finding"), "ack_count"
+    )
 
 
 def sequence_gaps(messages: DataFrame) -> DataFrame:
@@ -76,7 +82,7 @@ def reconcile(sources: DataFrame, relayed: DataFrame) -> DataFrame:
 
 
 def rollback_errors(rollbacks: DataFrame, messages: DataFrame, acks: DataFrame) -> DataFrame:
-    """Per queue and kind of error: failed deliveries, the messages hit, and those acknowledged after their last failure.
+    """Per queue and kind of error: failed deliveries, the messages hit, and those acknowledged afterwards.
 
     The kind is the error's first line with each run of digits as `#`.
     """
@@ -84,9 +90,12 @@ def rollback_errors(rollbacks: DataFrame, messages: DataFrame, acks: DataFrame)
     failures = rollbacks.distinct().groupBy("message_id", F.expr(kind)).agg(F.count("*").alias("failures"))
     last_failure = rollbacks.groupBy("message_id").agg(F.max("rolled_back_at").alias("failed_at"))
     last_ack = acks.groupBy("message_id").agg(F.max("acked_at").alias("acked_at"))
-    fates = last_failure.join(one_per_message(messages.select("message_id", "queue")), "message_id").join(last_ack, "message_id", "left")
+    queues = one_per_message(messages.select("message_id", "queue"))
+    fates = last_failure.join(queues, "message_id").join(last_ack, "message_id", "left")
     return failures.join(fates, "message_id").groupBy("queue", "error_kind").agg(
-        F.expr("sum(failures) AS failures"), F.expr("count(*) AS messages"), F.expr("count_if(acked_at > failed_at) AS recovered")
+        F.expr("sum(failures) AS failures"),
+        F.expr("count(*) AS messages"),
+        F.expr("count_if(acked_at > failed_at) AS recovered"),
     )
 
 

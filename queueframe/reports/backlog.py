@@ -25,11 +25,16 @@ def with_first_ack(messages: DataFrame, acks: DataFrame) -> DataFrame:
 def backlog_at(messages: DataFrame, acks: DataFrame, destinations: DataFrame, moment: str | datetime) -> DataFrame:
     """Per queue, used or only listed: what had arrived before the moment, was still pending, and was overdue."""
     now = instant(moment)
-    states = with_first_ack(messages, acks.where(F.col("acked_at") < now)).withColumn("arrived", F.col("enqueued_at") < now)
+    states = with_first_ack(messages, acks.where(F.col("acked_at") < now)).withColumn(
+        "arrived", F.col("enqueued_at") < now
+    )
     # A wait exceeds a limit in milliseconds if, less one microsecond, it still reaches it.
     outwaited = floor_div(f"{micros(moment)}L - unix_micros(enqueued_at) - 1", MICROS_PER_MS) >= F.col("max_wait_ms")
     rows = states.join(destinations, "queue", "left").select(
-        "queue", "arrived", F.expr("IF(arrived AND acked_at IS NULL, enqueued_at, NULL) AS pending_since"), outwaited.alias("late")
+        "queue",
+        "arrived",
+        F.expr("IF(arrived AND acked_at IS NULL, enqueued_at, NULL) AS pending_since"),
+        outwaited.alias("late"),
     )
     listed = destinations.where(ALL_QUEUES.matches()).select("queue")
     return rows.unionByName(listed, allowMissingColumns=True).groupBy("queue").agg(
@@ -51,13 +56,23 @@ def depth_timeline(messages: DataFrame, acks: DataFrame, start: str | datetime,
         return F.struct(hour.alias("hour"), F.lit(entered).alias("entered"), F.lit(departed).alias("departed"))
 
     departure = F.when(F.col("acked_at").isNotNull(), move("greatest(acked_at, enqueued_at)", 0, 1))
-    moves = with_first_ack(messages, acks).select("queue", F.inline(F.array_compact(F.array(move("enqueued_at", 1, 0), departure))))
+    moves = with_first_ack(messages, acks).select(
+        "queue", F.inline(F.array_compact(F.array(move("enqueued_at", 1, 0), departure)))
+    )
     queues = messages.where(ALL_QUEUES.matches()).select("queue").distinct()
     quiet = queues.selectExpr("queue", f"explode(sequence(-1L, {hours}L)) AS hour", "0 AS entered", "0 AS departed")
-    hourly = moves.union(quiet).groupBy("queue", "hour").agg(F.expr("sum(entered) AS entered"), F.expr("sum(departed) AS departed"))
+    hourly = (
+        moves.union(quiet)
+        .groupBy("queue", "hour")
+        .agg(F.expr("sum(entered) AS entered"), F.expr("sum(departed) AS departed"))
+    )
     depth = F.expr("sum(entered - departed)").over(Window.partitionBy("queue").orderBy("hour"))
     return hourly.withColumn("depth", depth).where(f"hour >= 0 AND hour < {hours}").selectExpr(
-        "queue", f"timestamp_micros({micros(start)}L + hour * {MICROS_PER_HOUR}L) AS hour_start", "entered", "departed", "depth"
+        "queue",
+        f"timestamp_micros({micros(start)}L + hour * {MICROS_PER_HOUR}L) AS hour_start",
+        "entered",
+        "departed",
+        "depth",
     )
 
 
@@ -66,7 +81,8 @@ def ack_latencies(messages: DataFrame, acks: DataFrame) -> DataFrame:
     latency = F.greatest(millis_between("enqueued_at", "acked_at"), F.lit(0))
     queues = with_first_ack(messages, acks).where("acked_at IS NOT NULL").groupBy("queue")
     estimates = queues.agg(
-        F.count("*").alias("acknowledged"), F.percentile_approx(latency, [0.5, 0.95, 0.99], QUANTILE_ACCURACY).alias("ms")
+        F.count("*").alias("acknowledged"),
+        F.percentile_approx(latency, [0.5, 0.95, 0.99], QUANTILE_ACCURACY).alias("ms"),
     )
     return estimates.selectExpr("queue", "acknowledged", "ms[0] AS p50_ms", "ms[1] AS p95_ms", "ms[2] AS p99_ms")
 
@@ -76,7 +92,9 @@ def queue_backlog(spark: SparkSession, data_dir: str, moment: str = "2024-01-21"
     return backlog_at(*(read_table(spark, data_dir, table) for table in ("messages", "acks", "destinations")), moment)
 
 
-def queue_depth_timeline(spark: SparkSession, data_dir: str, start: str = "2024-01-01", end: str = "2024-01-31") -> DataFrame:
+def queue_depth_timeline(
+    spark: SparkSession, data_dir: str, start: str = "2024-01-01", end: str = "2024-01-31"
+) -> DataFrame:
     """Each queue's hourly inflow, outflow and depth, which show stalls and recoveries."""
     return depth_timeline(read_table(spark, data_dir, "messages"), read_table(spark, data_dir, "acks"), start, end)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from queueframe.messages import content_bytes, message_facts
-from queueframe.plans.intervals import join_periods
+from queueframe.plans.intervals import join_periods, periods_by_day
 from queueframe.sources.tables import read_table
 from queueframe.storage.workspace import materialize
 from queueframe.streaming.subscriptions import due_to_subscribers, durable_subscriptions
@@ -16,8 +16,9 @@ def lag(messages: DataFrame, subscriptions: DataFrame, acks: DataFrame) -> DataF
     """Per durable subscription, the messages due to it, those it has acknowledged, and the oldest open one."""
     subscribed = messages.join(subscriptions.selectExpr("topic AS queue"), "queue", "left_semi")
     due = due_to_subscribers(message_facts(subscribed, "queue", "enqueued_at"), subscriptions)
-    answered = due.join(acks.selectExpr("message_id", "client_id", "true AS acked").distinct(), ["message_id", "client_id"], "left")
-    rows = answered.withColumnRenamed("queue", "topic").unionByName(subscriptions.select("topic", "client_id"), allowMissingColumns=True)
+    acked = acks.selectExpr("message_id", "client_id", "true AS acked").distinct()
+    answered = due.join(acked, ["message_id", "client_id"], "left").withColumnRenamed("queue", "topic")
+    rows = answered.unionByName(subscriptions.select("topic", "client_id"), allowMissingColumns=True)
     return rows.groupBy("topic", "client_id").agg(
         F.expr("count(message_id) AS due"),
         F.expr("count(acked) AS acknowledged"),
@@ -31,7 +32,11 @@ def offline_periods(sessions: DataFrame) -> DataFrame:
 
     That is null for a first session, and for one that overlaps an earlier session.
     """
-    earlier = Window.partitionBy("topic", "client_id").orderBy("started_at", "session_id").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (
+        Window.partitionBy("topic", "client_id")
+        .orderBy("started_at", "session_id")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
     last_stop = F.max("stopped_at").over(earlier)
     all_stopped = F.expr("bool_and(stopped_at IS NOT NULL)").over(earlier)
     offline_since = F.when(all_stopped & (last_stop < F.col("started_at")), last_stop)
@@ -44,9 +49,17 @@ def catch_up_sizes(messages: DataFrame, sessions: DataFrame) -> DataFrame:
     periods = offline.where("offline_since IS NOT NULL").selectExpr(
         "session_id", "topic AS queue", "offline_since AS opens_at", "started_at AS closes_at"
     )
-    missed = message_facts(join_periods(messages, periods), "session_id", content_bytes())
-    sizes = missed.groupBy("session_id").agg(F.expr("count(*) AS messages"), F.expr("sum(content_bytes) AS content_bytes"))
-    return offline.select("session_id", "offline_since").join(sizes, "session_id", "left").fillna(0, ["messages", "content_bytes"])
+    daily = materialize(periods_by_day(periods, messages))
+    arrivals = messages.select("message_id", "queue", "enqueued_at", content_bytes())
+    missed = message_facts(join_periods(arrivals, daily), "session_id", "content_bytes")
+    sizes = missed.groupBy("session_id").agg(
+        F.expr("count(*) AS messages"), F.expr("sum(content_bytes) AS content_bytes")
+    )
+    return (
+        offline.select("session_id", "offline_since")
+        .join(sizes, "session_id", "left")
+        .fillna(0, ["messages", "content_bytes"])
+    )
 
 
 def subscriber_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,9 @@ def publish_missing(rows: DataFrame, store: MessageStore, destination: Destinati
 def outbox_publish_resume(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Send the outbox rows that never reached the queue `exports`, and return the messages added."""
     store, exports = open_store(spark, data_dir, store_dir), queue("exports")
-    publish_missing(read_table(spark, data_dir, "outbox"), store, exports, ["outbox_id", "event_type", "amount", "note"])
+    publish_missing(
+        read_table(spark, data_dir, "outbox"), store, exports, ["outbox_id", "event_type", "amount", "note"]
+    )
     added = MessageStore(spark, store.root).messages(exports)
     return added.select(_leading_key().cast("bigint").alias("outbox_id"), "content")
 

@@ -41,10 +41,14 @@ class ReplayGuard:
         )
         offered = sink_rows.groupBy(*_MESSAGE, "call_no").count().join(bars, ["writer_id", "call_no"])
         wanted = offered.where("batch_id > bar").groupBy(_MESSAGE).agg(F.max("count").alias("wanted"))
-        missing = wanted.join(self.written(), _MESSAGE, "left").selectExpr(*_MESSAGE, "wanted - coalesce(copies, 0) AS copies")
+        missing = wanted.join(self.written(), _MESSAGE, "left").selectExpr(
+            *_MESSAGE, "wanted - coalesce(copies, 0) AS copies"
+        )
         outgoing = repeat_rows(missing).select("content", properties(writer_id="writer_id", batch_id="batch_id"))
         self.store.send(outgoing, self.destination)
-        self._positions.append(calls.groupBy("writer_id").agg(F.expr("greatest(max(completed_id), -1) AS last_batch_id")))
+        self._positions.append(
+            calls.groupBy("writer_id").agg(F.expr("greatest(max(completed_id), -1) AS last_batch_id"))
+        )
 
     def positions(self) -> DataFrame:
         """Each writer's last completed batch id, -1 if none."""

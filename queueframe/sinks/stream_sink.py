@@ -54,7 +54,9 @@ class RoutingPublisher(StreamJob):
 
     def __init__(self, rows: DataFrame, store: MessageStore, folder: str | None = None) -> None:
         body = row_text(rows, *(name for name in rows.columns if name not in ("to_topic", "to_queue")))
-        routed = rows.select(body.alias("content"), target_uri("to_topic", "to_queue").alias("queue"), "to_topic", "to_queue")
+        routed = rows.select(
+            body.alias("content"), target_uri("to_topic", "to_queue").alias("queue"), "to_topic", "to_queue"
+        )
         super().__init__(routed, folder)
         self.store = store
 

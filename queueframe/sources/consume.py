@@ -54,7 +54,9 @@ class QueueConsumer:
     unacknowledged.
     """
 
-    def __init__(self, store: MessageStore, options: Options, folder: str | None = None, share: Share = Share()) -> None:
+    def __init__(
+        self, store: MessageStore, options: Options, folder: str | None = None, share: Share = Share()
+    ) -> None:
         self.store = store
         self.source = SourceOptions.for_batch(options)
         self.folder = folder or new_folder(store.spark, "consumer")
@@ -78,7 +80,11 @@ class QueueConsumer:
         it could not handle. Such a queue's whole batch stays pending; the other queues go on.
         """
         received = self._receive(run)
-        errors = handler(envelope(received)).groupBy("queue").agg(F.expr("min(error) AS error"), F.expr("true AS failed"))
+        errors = (
+            handler(envelope(received))
+            .groupBy("queue")
+            .agg(F.expr("min(error) AS error"), F.expr("true AS failed"))
+        )
         sizes = received.groupBy("queue").agg(F.expr("count(*) AS received"))
         outcomes = sizes.join(errors, "queue", "left").selectExpr(
             "queue", "received", "failed IS NOT NULL AS failed", "IF(failed, 0, received) AS acknowledged", "error"

@@ -76,5 +76,7 @@ def _subscribed_at(store: MessageStore, source: SourceOptions) -> Column:
     known = store.subscriptions().where((F.col("topic") == topic) & (F.col("client_id") == client))
     if row := known.select(F.unix_micros("subscribed_at")).first():
         return F.timestamp_micros(F.lit(row[0]))
-    store.subscribe(store.spark.range(1).select(topic.alias("topic"), client.alias("client_id"), now.alias("subscribed_at")))
+    store.subscribe(
+        store.spark.range(1).select(topic.alias("topic"), client.alias("client_id"), now.alias("subscribed_at"))
+    )
     return now

@@ -15,7 +15,9 @@ SCHEMAS = {
     "subscriptions": "session_id bigint, topic string, client_id string, started_at timestamp, stopped_at timestamp",
     "destinations": "queue string, retention_hours int, max_wait_ms bigint",
     "routes": "route_id bigint, from_queue string, jms_type string, to_topic string, to_queue string",
-    "sink_rows": "writer_id string, client_id string, call_no bigint, batch_id bigint, completed boolean, content string",
+    "sink_rows": (
+        "writer_id string, client_id string, call_no bigint, batch_id bigint, completed boolean, content string"
+    ),
     "accounts": "account_id bigint, account_name string, tier string, version bigint",
     "outbox": (
         "outbox_id bigint, account_id bigint, event_type string, amount decimal(12,2), weight double, "

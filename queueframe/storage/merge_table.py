@@ -46,7 +46,7 @@ class MergeTable:
             merged = merged._replace(first=absorbed[-1].first)
         if absorbed:
             stored = self._table.read([batches.part for batches in absorbed])
-            rows = stored.unionByName(rows.select(stored.columns))
+            rows = rows.select(stored.columns).unionByName(stored)
         self._table.append(self._combine(rows), merged.part)
 
     def read(self) -> DataFrame:

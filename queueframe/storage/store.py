@@ -17,8 +17,16 @@ from queueframe.storage.workspace import new_folder
 
 SUBSCRIPTION_SCHEMA = "topic string, client_id string, subscribed_at timestamp"
 
+# The folder for acknowledgements that span destinations. They are too small to be worth a shuffle.
+_SEVERAL = "several"
+
 # What a sender may leave out, with the types of those columns.
-_OPTIONAL = {"correlation_id": "string", "jms_type": "string", "body_kind": "string", "properties": "map<string,string>"}
+_OPTIONAL = {
+    "correlation_id": "string",
+    "jms_type": "string",
+    "body_kind": "string",
+    "properties": "map<string,string>",
+}
 _SENDER_COLUMNS = ("queue", "content", *_OPTIONAL)
 
 
@@ -42,7 +50,7 @@ class MessageStore:
         self._ack_history = ack_history
         self._files = Files(spark, self.root)
         self._messages = self._by_destination("messages", MESSAGE_SCHEMA)
-        self._acks = self._by_destination("acks", ACK_SCHEMA)
+        self._acks = self._by_destination("acks", f"{ACK_SCHEMA}, queue string")
         self._subscriptions = AppendTable(spark, f"{self.root}/subscriptions", SUBSCRIPTION_SCHEMA)
 
     @property
@@ -52,7 +60,9 @@ class MessageStore:
 
     def messages(self, destination: Destination | None = None) -> DataFrame:
         """Stored rows of one destination or of all, with redelivered copies and consumed messages."""
-        rows = self._read(self._messages, destination, self._message_history, MESSAGE_SCHEMA)
+        rows = self._messages.read(partitions=[destination.folder_pattern] if destination else None).drop("destination")
+        if self._message_history:
+            rows = self.spark.read.schema(MESSAGE_SCHEMA).parquet(self._message_history).union(rows)
         return rows.where(destination.matches()) if destination else rows
 
     def stream(
@@ -68,7 +78,9 @@ class MessageStore:
 
     def acks(self, destination: Destination | None = None) -> DataFrame:
         """A snapshot of acknowledgements that holds at least all those of the destination."""
-        return self._read(self._acks, destination, self._ack_history, ACK_SCHEMA)
+        rows = self._acks.read(partitions=[destination.folder_pattern, _SEVERAL] if destination else None)
+        rows = (rows.where(destination.matches()) if destination else rows).drop("queue", "destination")
+        return self.spark.read.schema(ACK_SCHEMA).parquet(self._ack_history).union(rows) if self._ack_history else rows
 
     def subscriptions(self) -> DataFrame:
         """Each durable subscription with the time at which it first subscribed."""
@@ -84,7 +96,11 @@ class MessageStore:
 
         Pass `destination` if it holds all of them: they are then written without a shuffle.
         """
-        self._append(self._messages, _with_optional_columns(messages), part, destination)
+        rows = _with_optional_columns(messages)
+        if folder := _only_folder(destination):
+            self._messages.append(rows, part, partition=folder)
+        else:
+            self._messages.append(rows.withColumn("destination", folder_column()), part)
 
     def send(
         self, outgoing: DataFrame, destination: Destination | None = None, writer: str | None = None, batch_id: int = 0
@@ -128,7 +144,7 @@ class MessageStore:
         """
         defaults = {"client_id": F.lit(None).cast("string"), "acked_at": F.current_timestamp()}
         acks = handled.withColumns({name: value for name, value in defaults.items() if name not in handled.columns})
-        self._append(self._acks, acks, part, destination)
+        self._acks.append(acks, part, partition=_only_folder(destination) or _SEVERAL)
 
     def _by_destination(self, name: str, schema: str) -> AppendTable:
         return AppendTable(self.spark, f"{self.root}/{name}", f"{schema}, destination string", ["destination"])
@@ -136,16 +152,9 @@ class MessageStore:
     def _writer_folder(self, writer: str) -> str:
         return f"{self.root}/writers/{folder_name(writer)}"
 
-    def _read(self, table: AppendTable, destination: Destination | None, history: str | None, schema: str) -> DataFrame:
-        rows = table.read(partitions=[destination.folder_pattern] if destination else None).drop("destination")
-        return self.spark.read.schema(schema).parquet(history).unionByName(rows) if history else rows
 
-    @staticmethod
-    def _append(table: AppendTable, rows: DataFrame, part: str | None, destination: Destination | None) -> None:
-        if destination and not destination.is_wildcard:
-            table.append(rows, part, partition=folder_name(destination.uri))
-        else:
-            table.append(rows.withColumn("destination", folder_column()), part)
+def _only_folder(destination: Destination | None) -> str | None:
+    return folder_name(destination.uri) if destination and not destination.is_wildcard else None
 
 
 def _with_optional_columns(rows: DataFrame) -> DataFrame:

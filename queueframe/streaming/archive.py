@@ -16,10 +16,14 @@ class Archiver(MessageJob):
 
     def __init__(self, messages: DataFrame, folder: str | None = None) -> None:
         super().__init__(messages, folder)
-        self.archive = self._append_table("archive", f"{MESSAGE_SCHEMA}, destination string, day date", ["destination", "day"])
+        self.archive = self._append_table(
+            "archive", f"{MESSAGE_SCHEMA}, destination string, day date", ["destination", "day"]
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.archive.append(batch.withColumns({"destination": folder_column(), "day": utc_day("enqueued_at")}), batch_id)
+        self.archive.append(
+            batch.withColumns({"destination": folder_column(), "day": utc_day("enqueued_at")}), batch_id
+        )
 
     def contents(self) -> DataFrame:
         """What the archive holds per destination and day."""

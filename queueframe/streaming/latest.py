@@ -32,7 +32,9 @@ class LastValues(StreamJob):
 
     def __init__(self, messages: DataFrame, folder: str | None = None) -> None:
         keyed = messages.where(ALL_TOPICS.matches()).where(f"{IS_TEXT} AND {IS_CORRELATED}")
-        super().__init__(keyed.select("queue", "correlation_id", "message_id", "content", event_time().alias("value_at")), folder)
+        super().__init__(
+            keyed.select("queue", "correlation_id", "message_id", "content", event_time().alias("value_at")), folder
+        )
         newest = partial(greatest_per_key, keys=["queue", "correlation_id"], order=["value_at", "message_id"])
         self.values = self._merge_table("values", _VALUE_SCHEMA, newest)
 
@@ -49,10 +51,14 @@ class AccountMerger(StreamJob):
 
     def __init__(self, changes: DataFrame, snapshot: DataFrame, folder: str | None = None) -> None:
         super().__init__(parse_changes(changes), folder)
-        winner = partial(greatest_per_key, keys=["account_id"], order=["version", "from_snapshot", "enqueued_at", "message_id"])
+        winner = partial(
+            greatest_per_key, keys=["account_id"], order=["version", "from_snapshot", "enqueued_at", "message_id"]
+        )
         self._accounts = self._merge_table("accounts", _ACCOUNT_SCHEMA, winner)
         no_message = ("CAST(NULL AS timestamp) AS enqueued_at", "CAST(NULL AS string) AS message_id")
-        stored = snapshot.selectExpr("account_id", "version", "true AS from_snapshot", *no_message, "'upsert' AS op", "account_name", "tier")
+        stored = snapshot.selectExpr(
+            "account_id", "version", "true AS from_snapshot", *no_message, "'upsert' AS op", "account_name", "tier"
+        )
         self._accounts.merge(stored, _BEFORE_FIRST_BATCH)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

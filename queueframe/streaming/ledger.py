@@ -37,7 +37,9 @@ class Ledger:
         stretches = self._stretches(near, margin_us) if batch_id > 0 else []
         if not stretches:
             return self._with_time(empty_frame(self._table.spark, self._table.schema))
-        numbers = {day for first, last in stretches for day in range(first // MICROS_PER_DAY, last // MICROS_PER_DAY + 1)}
+        numbers = {
+            day for first, last in stretches for day in range(first // MICROS_PER_DAY, last // MICROS_PER_DAY + 1)
+        }
         days = [(date(1970, 1, 1) + timedelta(days=number)).isoformat() for number in sorted(numbers)]
         within = " OR ".join(f"time_us BETWEEN {first}L AND {last}L" for first, last in stretches)
         rows = self._table.read_with_part(partitions=days).where(f"CAST(part AS bigint) < {batch_id} AND ({within})")
@@ -46,7 +48,9 @@ class Ledger:
     def _stretches(self, rows: DataFrame, margin_us: int) -> list[tuple[int, int]]:
         """The first and last time of each day that the rows touch: one pair per day, whatever their number."""
         time_us = f"unix_micros({self._time})"
-        days = rows.groupBy(floor_div(time_us, MICROS_PER_DAY)).agg(F.expr(f"min({time_us})"), F.expr(f"max({time_us})"))
+        days = rows.groupBy(floor_div(time_us, MICROS_PER_DAY)).agg(
+            F.expr(f"min({time_us})"), F.expr(f"max({time_us})")
+        )
         return [(first - margin_us, last + margin_us) for _, first, last in days.collect()]
 
     def _with_time(self, rows: DataFrame) -> DataFrame:

@@ -35,7 +35,9 @@ class BatchMonitor(Receiver):
 
     def totals(self, after_batch: int = -1) -> DataFrame:
         """One row that sums the audit table, or only its batches above an id."""
-        figures = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("messages", "null_contents", "content_bytes"))
+        figures = (
+            F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("messages", "null_contents", "content_bytes")
+        )
         return self.audit.read().where(F.col("batch_id") > after_batch).agg(*figures)
 
     def last_batch_id(self) -> int:

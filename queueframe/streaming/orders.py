@@ -31,7 +31,7 @@ _MATCH_SCHEMA = (
 
 
 class OrderIngest(PendingJob):
-    """Consumes JSON orders into the table `orders`, by day; a batch is acknowledged once it is written or quarantined."""
+    """Consumes JSON orders into the table `orders`, by day, and acknowledges them once written or quarantined."""
 
     def __init__(self, store: MessageStore, options: Options, folder: str | None = None) -> None:
         super().__init__(store, options, folder)
@@ -52,7 +52,9 @@ class OrderIngest(PendingJob):
     def statuses(self) -> DataFrame:
         """The typed table and the quarantine together; `status` is `ok` or the reason for the quarantine."""
         valid = self.orders.read()
-        rejected = self.quarantine.read().select("message_id", F.col("reason").alias("status"), utc_day("enqueued_at").alias("day"))
+        rejected = self.quarantine.read().select(
+            "message_id", F.col("reason").alias("status"), utc_day("enqueued_at").alias("day")
+        )
         both = valid.withColumn("status", F.lit("ok")).unionByName(rejected, allowMissingColumns=True)
         return both.select("message_id", "status", *valid.columns[1:])
 
@@ -61,7 +63,12 @@ class OrderEnricher(MessageJob):
     """Publishes each order with its account's name and tier, correlated with the order message."""
 
     def __init__(
-        self, orders: DataFrame, accounts: DataFrame, store: MessageStore, target: Destination, folder: str | None = None
+        self,
+        orders: DataFrame,
+        accounts: DataFrame,
+        store: MessageStore,
+        target: Destination,
+        folder: str | None = None,
     ) -> None:
         super().__init__(orders.select(*QUARANTINE_COLUMNS), folder)
         self.store = store
@@ -93,7 +100,9 @@ class PaymentMatcher(MessageJob):
     def refine(self, messages: DataFrame) -> DataFrame:
         parsed = with_json_fields(messages, "order_id bigint, total_cents bigint, paid_cents bigint")
         cents = F.when(ORDERS.matches(), F.col("total_cents")).otherwise(F.col("paid_cents"))
-        return parsed.select("message_id", "enqueued_at", "order_id", ORDERS.matches().alias("is_order"), cents.alias("cents")).dropna()
+        return parsed.select(
+            "message_id", "enqueued_at", "order_id", ORDERS.matches().alias("is_order"), cents.alias("cents")
+        ).dropna()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         sides = batch.selectExpr(
@@ -111,7 +120,9 @@ class PaymentMatcher(MessageJob):
             "WHEN paid_cents < total_cents THEN 'short' WHEN paid_cents = total_cents THEN 'paid' ELSE 'over' END"
         )
         rows = self._matches.read().withColumn("total_cents", F.col("first_order.total_cents"))
-        return rows.selectExpr("order_id", "total_cents", "payments", "try_cast(paid_cents AS bigint) AS paid_cents", f"{status} AS status")
+        return rows.selectExpr(
+            "order_id", "total_cents", "payments", "try_cast(paid_cents AS bigint) AS paid_cents", f"{status} AS status"
+        )
 
 
 def order_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -137,5 +148,7 @@ def order_payment_match(spark: SparkSession, data_dir: str, work_dir: str | None
 
 def _combine_matches(rows: DataFrame) -> DataFrame:
     return rows.groupBy("order_id").agg(
-        F.expr("min(first_order) AS first_order"), F.expr("sum(payments) AS payments"), F.expr("sum(paid_cents) AS paid_cents")
+        F.expr("min(first_order) AS first_order"),
+        F.expr("sum(payments) AS payments"),
+        F.expr("sum(paid_cents) AS paid_cents"),
     )

@@ -27,7 +27,11 @@ class ReplyMatcher(MessageJob):
     ledger_schema = "message_id string, queue string, correlation_id string"
 
     def __init__(
-        self, messages: DataFrame, requests: Destination, folder: str | None = None, timeout_seconds: int = REPLY_SECONDS
+        self,
+        messages: DataFrame,
+        requests: Destination,
+        folder: str | None = None,
+        timeout_seconds: int = REPLY_SECONDS,
     ) -> None:
         relevant = messages.where(requests.matches() | F.col("correlation_id").isNotNull())
         super().__init__(relevant.select("message_id", "queue", "correlation_id", "enqueued_at"), folder)
@@ -38,10 +42,16 @@ class ReplyMatcher(MessageJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         earlier = self.ledger.before(batch_id, near=batch, margin_us=self._timeout_us)
         nearby = batch.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
-        requests = nearby.where(self._is_request).selectExpr("message_id AS request_id", "enqueued_at AS asked_at", "is_new AS new_request")
-        pairs = requests.join(nearby.where(~self._is_request), F.expr("correlation_id = request_id AND (is_new OR new_request)"))
+        requests = nearby.where(self._is_request).selectExpr(
+            "message_id AS request_id", "enqueued_at AS asked_at", "is_new AS new_request"
+        )
+        pairs = requests.join(
+            nearby.where(~self._is_request), F.expr("correlation_id = request_id AND (is_new OR new_request)")
+        )
         timed = pairs.withColumn("wait_us", F.expr("unix_micros(enqueued_at) - unix_micros(asked_at)"))
-        answers = timed.where(F.col("wait_us").between(0, self._timeout_us)).selectExpr(
+        # The rebalance frees adaptive execution to split the join where one request has very many replies.
+        in_time = timed.where(F.col("wait_us").between(0, self._timeout_us)).hint("rebalance")
+        answers = in_time.selectExpr(
             "request_id", "1L AS replies", "struct(wait_us, message_id AS reply_id) AS first_reply"
         )
         opened = batch.where(self._is_request).selectExpr("message_id AS request_id", "0L AS replies")

@@ -39,5 +39,8 @@ def content_router(spark: SparkSession, data_dir: str, work_dir: str | None = No
     """Forward all traffic by the `routes` table, and return the copies."""
     folder = work_dir or new_folder(spark, "content-router")
     store = MessageStore(spark, f"{folder}/store")
-    ContentRouter(stream_table(spark, data_dir, "messages"), read_table(spark, data_dir, "routes"), store, folder).catch_up()
-    return store.messages().selectExpr("properties.routed_from AS source_id", "queue", "content", "correlation_id", "jms_type")
+    messages, routes = stream_table(spark, data_dir, "messages"), read_table(spark, data_dir, "routes")
+    ContentRouter(messages, routes, store, folder).catch_up()
+    return store.messages().selectExpr(
+        "properties.routed_from AS source_id", "queue", "content", "correlation_id", "jms_type"
+    )

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from queueframe.destinations import ALL_TOPICS
 from queueframe.messages import ENVELOPE_SCHEMA, IS_NOT_TEXT, IS_TEXT, envelope, unacknowledged_in_batch
-from queueframe.plans.intervals import join_periods
+from queueframe.plans.intervals import join_periods, periods_by_day
 from queueframe.sources.stream import NOT_DURABLE
 from queueframe.sources.tables import open_store, read_table, stream_table
 from queueframe.storage.quarantine import NOT_TEXT
 from queueframe.storage.store import MessageStore
-from queueframe.storage.workspace import in_parallel, new_folder
+from queueframe.storage.workspace import cached, in_parallel, new_folder
 from queueframe.streaming.job import MessageJob
 
 log = logging.getLogger(__name__)
@@ -47,7 +47,9 @@ class DurableDelivery(MessageJob):
         super().__init__(store.stream(ALL_TOPICS).drop("sent_at", "properties"), folder)
         self.store = store
         self.acknowledge = acknowledge
-        self.deliveries = self._append_table("deliveries", f"client_id string, {ENVELOPE_SCHEMA}, enqueued_at timestamp")
+        self.deliveries = self._append_table(
+            "deliveries", f"client_id string, {ENVELOPE_SCHEMA}, enqueued_at timestamp"
+        )
         self.progress = self._merge_table("progress", _PROGRESS_SCHEMA, _sum_progress)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -63,7 +65,9 @@ class DurableDelivery(MessageJob):
             due = unacknowledged_in_batch(due, self.store.acks(ALL_TOPICS), ["message_id", "client_id"])
         self.deliveries.append(envelope(due, "client_id", "enqueued_at"), batch_id)
         written = self.deliveries.read([batch_id])
-        self.progress.merge(written.selectExpr("queue AS topic", "client_id", "1L AS delivered", "enqueued_at AS newest_at"), batch_id)
+        self.progress.merge(
+            written.selectExpr("queue AS topic", "client_id", "1L AS delivered", "enqueued_at AS newest_at"), batch_id
+        )
         if self.acknowledge:
             acks = written.selectExpr("messageId AS message_id", "queue", "client_id")
             self.store.acknowledge(acks, f"{self.writer}.{batch_id}")
@@ -84,8 +88,17 @@ class TemporaryDelivery(MessageJob):
         self.deliveries = self._append_table("deliveries", f"session_id bigint, {ENVELOPE_SCHEMA}")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.quarantine.add(batch.where(IS_NOT_TEXT), NOT_TEXT, batch_id)
-        self.deliveries.append(envelope(join_periods(batch.where(IS_TEXT), self._sessions), "session_id"), batch_id)
+        in_parallel(
+            self.spark,
+            lambda: self._deliver(batch.where(IS_TEXT), batch_id),
+            lambda: self.quarantine.add(batch.where(IS_NOT_TEXT), NOT_TEXT, batch_id),
+        )
+
+    def _deliver(self, messages: DataFrame, batch_id: int) -> None:
+        with cached(periods_by_day(self._sessions, messages)) as daily:
+            # Counting fills the cache, from which Spark learns whether the sessions can be broadcast.
+            log.info("Batch %d touches %d session days", batch_id, daily.count())
+            self.deliveries.append(envelope(join_periods(messages, daily), "session_id"), batch_id)
 
 
 def topic_ack_resume(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -104,4 +117,6 @@ def topic_ephemeral_stream(spark: SparkSession, data_dir: str, work_dir: str | N
 
 
 def _sum_progress(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("topic", "client_id").agg(F.expr("sum(delivered) AS delivered"), F.expr("max(newest_at) AS newest_at"))
+    return rows.groupBy("topic", "client_id").agg(
+        F.expr("sum(delivered) AS delivered"), F.expr("max(newest_at) AS newest_at")
+    )

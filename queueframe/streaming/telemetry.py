@@ -35,17 +35,26 @@ class TelemetryWindows(MessageJob):
     def __init__(self, messages: DataFrame, folder: str | None = None) -> None:
         super().__init__(messages.where(IS_TEXT).select(*QUARANTINE_COLUMNS, event_time().alias("read_at")), folder)
         self.figures = self._merge_table("figures", _FIGURE_SCHEMA, _combine_figures)
-        self._devices = Ledger(self.spark, f"{self.folder}/devices", "queue string, metric string, device string", "hour_start")
+        self._devices = Ledger(
+            self.spark, f"{self.folder}/devices", "queue string, metric string, device string", "hour_start"
+        )
 
     def refine(self, messages: DataFrame) -> DataFrame:
         return messages.withColumn("fields", F.when(F.col("content").rlike(_READING), F.split("content", ",")))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        readings = batch.where("fields IS NOT NULL").withColumn("hour_start", truncate("read_at", MICROS_PER_HOUR)).selectExpr(
-            "queue", "fields[1] AS metric", "hour_start", "fields[0] AS device", "CAST(fields[2] AS decimal(11,2)) AS value"
+        readings = batch.where("fields IS NOT NULL").select(
+            "queue",
+            F.expr("fields[0] AS device"),
+            F.expr("fields[1] AS metric"),
+            F.expr("CAST(fields[2] AS decimal(11,2)) AS value"),
+            truncate("read_at", MICROS_PER_HOUR).alias("hour_start"),
         )
         per_device = readings.groupBy(*_HOUR, "device").agg(
-            F.expr("count(*) AS readings"), F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("sum(value) AS total")
+            F.expr("count(*) AS readings"),
+            F.expr("min(value) AS low"),
+            F.expr("max(value) AS high"),
+            F.expr("sum(value) AS total"),
         )
         known = self._devices.before(batch_id, near=readings).withColumn("devices", F.lit(0).cast("bigint"))
         with cached(per_device.join(known, [*_HOUR, "device"], "left").fillna(1, "devices")) as counted:

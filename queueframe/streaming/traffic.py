@@ -26,7 +26,9 @@ _TOTAL_SCHEMA = "queue string, jms_type string, messages bigint"
 class TrafficWindows(MessageJob):
     """Keeps in `figures` the messages, non-text messages and bytes per destination and sliding window."""
 
-    def __init__(self, messages: DataFrame, folder: str | None = None, length: str = "10 minutes", slide: str = "5 minutes") -> None:
+    def __init__(
+        self, messages: DataFrame, folder: str | None = None, length: str = "10 minutes", slide: str = "5 minutes"
+    ) -> None:
         non_text = F.expr(f"CAST({IS_NOT_TEXT} AS bigint) AS non_text")
         super().__init__(messages.select("message_id", "queue", "enqueued_at", non_text, content_bytes()), folder)
         self._window = F.window("enqueued_at", length, slide)
@@ -34,7 +36,10 @@ class TrafficWindows(MessageJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         windowed = batch.withColumn("window", self._window)
-        self.figures.merge(windowed.selectExpr("queue", "window.start AS window_start", "1L AS messages", "non_text", "content_bytes"), batch_id)
+        self.figures.merge(
+            windowed.selectExpr("queue", "window.start AS window_start", "1L AS messages", "non_text", "content_bytes"),
+            batch_id,
+        )
 
 
 class BurstTracker(MessageJob):
@@ -60,7 +65,9 @@ class BurstTracker(MessageJob):
 class TotalsPublisher(MessageJob):
     """Counts messages per destination and type, and publishes as JSON each count that a batch has changed."""
 
-    def __init__(self, messages: DataFrame, store: MessageStore, target: Destination, folder: str | None = None) -> None:
+    def __init__(
+        self, messages: DataFrame, store: MessageStore, target: Destination, folder: str | None = None
+    ) -> None:
         super().__init__(messages.select("message_id", "queue", "jms_type", "enqueued_at"), folder)
         self.store = store
         self.target = target
@@ -69,7 +76,9 @@ class TotalsPublisher(MessageJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._counts.merge(batch.selectExpr("queue", "jms_type", "1L AS messages"), batch_id)
         touched = batch.selectExpr("queue AS touched_queue", "jms_type AS touched_type").distinct()
-        changed = self._counts.read().join(touched, F.expr("queue = touched_queue AND jms_type <=> touched_type"), "left_semi")
+        changed = self._counts.read().join(
+            touched, F.expr("queue = touched_queue AND jms_type <=> touched_type"), "left_semi"
+        )
         self.store.send(changed.selectExpr("to_json(struct(*)) AS content"), self.target, self.writer, batch_id)
 
 

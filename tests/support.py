@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from queueframe.messages import MESSAGE_SCHEMA
@@ -22,6 +25,10 @@ from queueframe.sources.tables import SCHEMAS, table_path
 START = datetime(2024, 1, 11, tzinfo=UTC)
 
 
+class SimulatedCrash(Exception):
+    """A failure that a test brings about."""
+
+
 def start_session() -> SparkSession:
     """A local session. Its time zone is far from UTC on purpose: no result may depend on it."""
     settings = {
@@ -47,7 +54,13 @@ def at(**offset: float) -> datetime:
 
 def message(message_id: str, content: str | None = "body", queue: str = "queue://orders", **columns: object) -> dict:
     """A stored message, by default a text on `orders` that arrived at `START`."""
-    return {"message_id": message_id, "queue": queue, "content": content, "body_kind": "text", "enqueued_at": START} | columns
+    return {
+        "message_id": message_id,
+        "queue": queue,
+        "content": content,
+        "body_kind": "text",
+        "enqueued_at": START,
+    } | columns
 
 
 def arrow_table(rows: Iterable[dict | tuple], schema: str) -> pa.Table:
@@ -73,12 +86,16 @@ def write_tables(folder: Path, **tables: Iterable[dict | tuple]) -> str:
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> Counter:
     """The rows as a multiset of tuples, with timestamps as datetimes in UTC."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
-    return Counter(zip(*(map(_hashable, table[name].to_pylist()) for name in columns or table.column_names), strict=True))
+    return Counter(
+        zip(*(map(_hashable, table[name].to_pylist()) for name in columns or table.column_names), strict=True)
+    )
 
 
 def values_of(result: DataFrame, column: str) -> list:
     """One column's values in sorted order, nulls first."""
-    return sorted((value for (value,) in rows_of(result, column).elements()), key=lambda value: (value is not None, value))
+    return sorted(
+        (value for (value,) in rows_of(result, column).elements()), key=lambda value: (value is not None, value)
+    )
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -102,6 +119,22 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert (list(wanted - found)[:3], list(found - wanted)[:3]) == ([], []), "missing and unexpected rows"
 
 
+@contextmanager
+def crash_after_each_batch() -> Iterator[None]:
+    """Streams started inside fail once a batch has been processed, before Spark records it as done."""
+    start_for_real = DataStreamWriter.foreachBatch
+
+    def start_doomed(writer: DataStreamWriter, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+        def process_and_crash(batch: DataFrame, batch_id: int) -> None:
+            process(batch, batch_id)
+            raise SimulatedCrash
+
+        return start_for_real(writer, process_and_crash)
+
+    with patch.object(DataStreamWriter, "foreachBatch", start_doomed):
+        yield
+
+
 def _hashable(value: object) -> object:
     if isinstance(value, dict):
         return tuple(map(_hashable, value.values()))
@@ -109,4 +142,5 @@ def _hashable(value: object) -> object:
         return tuple(map(_hashable, value))
     if isinstance(value, datetime):
         return value.astimezone(UTC)
-    return repr(value) if isinstance(value, float) and (value != value or value == 0) else value
+    # NaN does not equal itself, and -0.0 equals 0.0.
+    return repr(value) if isinstance(value, float) and repr(value) in ("nan", "-0.0") else value
