@@ -19,7 +19,7 @@ from queueframe.options import SINK_CLIENT_ID, Options, required
 from queueframe.storage.quarantine import NOT_TEXT
 from queueframe.storage.store import MessageStore
 from queueframe.streaming.job import MessageJob
-from queueframe.streaming.monitor import log_batch
+from queueframe.streaming.preview import log_batch
 
 log = logging.getLogger(__name__)
 

@@ -18,6 +18,7 @@ from queueframe.session import build_session
 from queueframe.sources.tables import open_store
 from queueframe.storage.store import MessageStore
 from queueframe.streaming.monitor import BatchMonitor
+from queueframe.streaming.receiver import Receiver
 from queueframe.streaming.relay import TopicRelay
 
 log = logging.getLogger(__name__)
@@ -49,12 +50,12 @@ def _run_job(args: argparse.Namespace) -> None:
 
 def _monitor(args: argparse.Namespace) -> None:
     monitor = BatchMonitor(_store(args), dict(args.option), args.folder)
-    monitor.start(args.every).awaitTermination()
+    _stream(monitor, args)
     monitor.totals().show()
 
 
 def _relay(args: argparse.Namespace) -> None:
-    TopicRelay(_store(args), dict(args.option), args.topic, args.folder).start(args.every).awaitTermination()
+    _stream(TopicRelay(_store(args), dict(args.option), args.topic, args.folder), args)
 
 
 def _ingest(args: argparse.Namespace) -> None:
@@ -66,6 +67,10 @@ def _live_relay(args: argparse.Namespace) -> None:
     LiveRelay(_session(args), source, target, _providers(args), args.folder, args.receivers).run(args.until_idle)
 
 
+def _stream(receiver: Receiver, args: argparse.Namespace) -> None:
+    (receiver.follow() if args.follow else receiver.start()).awaitTermination()
+
+
 def _session(args: argparse.Namespace) -> SparkSession:
     return build_session("queueframe", args.master)
 
@@ -97,7 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     stored.add_argument("--store", required=True, help="root folder of the message store")
     stored.add_argument("--data", help="a data folder whose messages and acks the store starts with")
     streamed.add_argument("--folder", help="where the job keeps its position and tables; reuse it to resume")
-    streamed.add_argument("--every", help="keep running at this interval, such as '10 seconds'")
+    streamed.add_argument("--follow", action="store_true", help="keep running after catching up")
     live.add_argument("--provider", help="a client factory, such as mine=my_package.clients:connect", **pairs)
     live.add_argument("--receivers", type=int, help="number of parallel connections to the source")
 

@@ -13,6 +13,7 @@ QUEUE = "queue"
 TOPIC = "topic"
 WILDCARD = ">"
 DEFAULT_TOPIC = "sample_topic"
+NAMES_NO_TARGET = "coalesce(to_topic, '') = '' AND coalesce(to_queue, '') = ''"
 
 _UNSAFE_IN_FOLDER = "[^A-Za-z0-9._-]"
 _READABLE_CHARS = 64
@@ -69,11 +70,11 @@ ALL_QUEUES = queue(WILDCARD)
 ALL_TOPICS = topic(WILDCARD)
 
 
-def target_uri(topic_column: str, queue_column: str) -> Column:
-    """Each row's target: its topic if it names one, else its queue, else the default topic."""
+def target_uri() -> Column:
+    """Each row's target: its `to_topic` if that names one, else its `to_queue`, else the default topic."""
     return F.coalesce(
-        F.concat(F.lit(f"{TOPIC}://"), F.nullif(F.col(topic_column), F.lit(""))),
-        F.concat(F.lit(f"{QUEUE}://"), F.nullif(F.col(queue_column), F.lit(""))),
+        F.concat(F.lit(f"{TOPIC}://"), F.nullif(F.col("to_topic"), F.lit(""))),
+        F.concat(F.lit(f"{QUEUE}://"), F.nullif(F.col("to_queue"), F.lit(""))),
         F.lit(topic(DEFAULT_TOPIC).uri),
     )
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from queueframe.plans.narrowing import narrowed
+
 # `properties` holds what a forwarding job adds to a copy, such as the id of its original.
 MESSAGE_SCHEMA = (
     "message_id string, queue string, content string, correlation_id string, jms_type string, "
@@ -45,13 +47,9 @@ def one_per_message(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["message_id"])
 
 
-def pick_messages(messages: DataFrame, few: DataFrame) -> DataFrame:
-    """Once each, the messages whose id is in `few`, with the columns of both.
-
-    The join comes first, so if `few` can be broadcast the other messages are never shuffled. The
-    rebalance frees adaptive execution to split the join where one message has very many copies.
-    """
-    return one_per_message(messages.join(few, "message_id").hint("rebalance"))
+def pick_messages(messages: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Once each, the messages whose id is in the stored table `chosen`, with the columns of both."""
+    return one_per_message(narrowed(messages, "message_id", chosen.select("message_id"))).join(chosen, "message_id")
 
 
 def message_facts(messages: DataFrame, *columns: str | Column) -> DataFrame:

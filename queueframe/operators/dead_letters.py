@@ -1,4 +1,4 @@
-"""Taking messages that keep failing off their queues."""
+"""Taking messages that keep failing off their queues, and putting them back."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queueframe.destinations import ALL_QUEUES, Destination, queue
-from queueframe.messages import pick_messages, properties, unacknowledged
+from queueframe.messages import one_per_message, pick_messages, properties, unacknowledged
 from queueframe.sources.tables import open_store, read_table
 from queueframe.storage.store import MessageStore
 from queueframe.storage.workspace import materialize
@@ -15,6 +15,8 @@ DEAD_LETTER_QUEUE = queue("dead.letters")
 # The first delivery and six redeliveries.
 MAX_FAILURES = 7
 
+_CARRIED = ("content", "correlation_id", "jms_type", "body_kind")
+
 
 def move_dead_letters(
     store: MessageStore, rollbacks: DataFrame, target: Destination = DEAD_LETTER_QUEUE, max_failures: int = MAX_FAILURES
@@ -32,10 +34,31 @@ def move_dead_letters(
     moved = dead_letters(store, target).selectExpr("source_id AS message_id")
     origin = properties(dead_letter_of="message_id", source_queue="queue", failures="failures", last_error="last_error")
     uncopied = dead.join(moved, "message_id", "left_anti")
-    store.send(uncopied.select("content", "correlation_id", "jms_type", "body_kind", origin), target)
+    store.send(uncopied.select(*_CARRIED, origin), target)
     store.acknowledge(dead.select("message_id", "queue"))
 
 
+def redrive(store: MessageStore, source: Destination = DEAD_LETTER_QUEUE, condition: str = "true") -> None:
+    """Send pending dead letters back to the queues that they came from, such as after a fix, then acknowledge them.
+
+    `condition` is an SQL test that picks some, such as `properties.last_error LIKE 'Timeout%'`.
+    They come back under new ids, so their failures are counted afresh.
+    """
+    letters = store.messages(source).where("properties.dead_letter_of IS NOT NULL").where(condition)
+    chosen = materialize(unacknowledged(one_per_message(letters), store.acks(source)))
+    back = store.messages(ALL_QUEUES).selectExpr("properties.redriven_from AS message_id").dropna()
+    origin = properties(redriven_from="message_id", original_id="properties.dead_letter_of")
+    home = F.col("properties.source_queue").alias("queue")
+    store.send(chosen.join(back, "message_id", "left_anti").select(home, *_CARRIED, origin))
+    store.acknowledge(chosen.select("message_id", "queue"), destination=source)
+
+
+def redriven(store: MessageStore) -> DataFrame:
+    """The messages that `redrive` has sent, each with the `source_id` under which it first failed."""
+    copies = store.messages(ALL_QUEUES).where("properties.redriven_from IS NOT NULL")
+    return copies.selectExpr("properties.original_id AS source_id", "queue", *_CARRIED)
+
+
 def dead_letters(store: MessageStore, target: Destination = DEAD_LETTER_QUEUE) -> DataFrame:
     """The messages that were moved to `target`, with their origin and last error."""
     return store.messages(target).where("properties.dead_letter_of IS NOT NULL").selectExpr(

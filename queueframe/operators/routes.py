@@ -1,11 +1,11 @@
-"""Forwarding rules, and where they take a message when they are chained."""
+"""Forwarding rules: where they take a message when they are chained, and what is wrong with them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queueframe.destinations import target_uri
+from queueframe.destinations import NAMES_NO_TARGET, target_uri
 from queueframe.messages import IS_TEXT, message_facts
 from queueframe.sources.tables import read_table
 from queueframe.storage.workspace import materialize, materialize_counted
@@ -14,21 +14,16 @@ RULE_APPLIES = "rule_type IS NULL OR rule_type = jms_type"
 
 
 def forwarding_rules(routes: DataFrame) -> DataFrame:
-    """`queue`, `rule_type` and `target` of rules that do not overlap.
+    """`queue`, `rule_type` and `target` of rules that do not overlap, with the `route_id` that each comes from.
 
     At most one of them takes a message to a given target, so a join with them needs no
     deduplication afterwards. A null `rule_type` stands for any type.
     """
-    rules = routes.select(
-        F.col("from_queue").alias("queue"),
-        F.col("jms_type").alias("rule_type"),
-        target_uri("to_topic", "to_queue").alias("target"),
-    )
-    types = rules.groupBy("queue", "target").agg(F.expr("bool_or(rule_type IS NULL) AS any_type"))
-    merged = rules.join(types, ["queue", "target"]).selectExpr(
-        "queue", "IF(any_type, NULL, rule_type) AS rule_type", "target"
+    rules = _as_rules(routes).groupBy("queue", "rule_type", "target").agg(F.min("route_id").alias("route_id"))
+    for_any_type = rules.where("rule_type IS NULL")
+    return for_any_type.unionByName(
+        rules.join(for_any_type.select("queue", "target"), ["queue", "target"], "left_anti")
     )
-    return merged.distinct()
 
 
 def reachable_destinations(messages: DataFrame, routes: DataFrame) -> DataFrame:
@@ -37,15 +32,35 @@ def reachable_destinations(messages: DataFrame, routes: DataFrame) -> DataFrame:
     The search runs once per pair of queue and type that the rules tell apart, not per message.
     """
     rules = materialize(forwarding_rules(routes))
-    named_types = rules.selectExpr("rule_type AS known_type").distinct()
-    routed = messages.where(IS_TEXT).join(rules, "queue", "left_semi")
-    classed = routed.join(named_types, F.col("jms_type") == F.col("known_type"), "left")
-    reach = _search(classed.selectExpr("queue AS origin", "known_type AS jms_type").distinct(), rules)
-    same_class = F.expr("queue = origin AND known_type <=> jms_type")
+    classed = _with_known_type(messages, rules)
+    reach = _search(classed.selectExpr("queue AS origin", "known_type AS jms_type"), rules).where("hops > 0")
+    reached = classed.join(reach, F.expr("queue = origin AND known_type <=> jms_type"))
+    return reached.select("message_id", "destination", "hops")
+
+
+def audit_routes(routes: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each route with its `target`, the number of text `messages` that it matches, and three warnings.
+
+    `no_target`: it falls back to the default topic. `redundant`: other routes forward all that it
+    does. `on_ring`: chained routes would bring a message of its type back to it for ever.
+    """
+    declared, rules = _as_rules(routes), materialize(forwarding_rules(routes))
+    traffic = _with_known_type(messages, declared).groupBy("queue", F.expr("known_type AS jms_type")).count()
+    matched = declared.join(traffic, "queue").where(RULE_APPLIES).groupBy("route_id").agg(F.expr("sum(count) AS sent"))
+    reach = _search(declared.selectExpr("target AS origin", "rule_type AS jms_type"), rules)
+    comes_back = F.expr("origin = target AND jms_type <=> rule_type AND destination = queue")
     return (
-        message_facts(classed, "queue", "known_type")
-        .join(reach, same_class)
-        .select("message_id", "destination", "hops")
+        declared.join(matched, "route_id", "left")
+        .join(rules.selectExpr("route_id", "true AS needed"), "route_id", "left")
+        .join(reach, comes_back, "left")
+        .selectExpr(
+            "route_id",
+            "target",
+            "coalesce(sent, 0) AS messages",
+            "no_target",
+            "needed IS NULL AS redundant",
+            "hops IS NOT NULL AS on_ring",
+        )
     )
 
 
@@ -54,14 +69,36 @@ def relay_chain_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return reachable_destinations(read_table(spark, data_dir, "messages"), read_table(spark, data_dir, "routes"))
 
 
+def route_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which forwarding rules are unused, redundant, without a target, or part of a ring."""
+    return audit_routes(read_table(spark, data_dir, "routes"), read_table(spark, data_dir, "messages"))
+
+
+def _as_rules(routes: DataFrame) -> DataFrame:
+    return routes.select(
+        "route_id",
+        F.col("from_queue").alias("queue"),
+        F.col("jms_type").alias("rule_type"),
+        target_uri().alias("target"),
+        F.expr(NAMES_NO_TARGET).alias("no_target"),
+    )
+
+
+def _with_known_type(messages: DataFrame, rules: DataFrame) -> DataFrame:
+    """The text messages on queues that have rules, with `known_type`: their type if any rule names it, else null."""
+    routed = messages.where(IS_TEXT).join(rules, "queue", "left_semi")
+    named_types = rules.selectExpr("rule_type AS known_type").distinct()
+    return message_facts(routed.join(named_types, F.expr("jms_type = known_type"), "left"), "queue", "known_type")
+
+
 def _search(starts: DataFrame, rules: DataFrame) -> DataFrame:
-    """Breadth-first search from all starts at once, until a step finds no destination that is new."""
-    reached, count = materialize_counted(starts.selectExpr("origin", "jms_type", "origin AS destination", "0 AS hops"))
-    hops, before = 0, 0
+    """Breadth-first search from each `origin` and `jms_type` at once, until a step finds nothing new."""
+    at_home = starts.distinct().selectExpr("origin", "jms_type", "origin AS destination", "0 AS hops")
+    (reached, count), hops, before = materialize_counted(at_home), 0, 0
     while count > before:
         frontier = reached.where(F.col("hops") == hops).withColumnRenamed("destination", "queue")
         step = frontier.join(rules, "queue").where(RULE_APPLIES).selectExpr("origin", "jms_type", "target", "hops + 1")
         nearest = reached.union(step).groupBy("origin", "jms_type", "destination").agg(F.min("hops").alias("hops"))
         hops, before = hops + 1, count
         reached, count = materialize_counted(nearest)
-    return reached.where("hops > 0")
+    return reached

@@ -22,8 +22,8 @@ SINK_CLIENT_ID = "client000"
 class SourceOptions:
     """What to read and how.
 
-    `idle_ms` is the silence that ends a read; 0 waits for ever. At most one of `max_files` and
-    `max_bytes` bounds the micro-batches of a stream.
+    `idle_ms` is the silence that ends a batch read, where 0 waits for ever, and the time between a
+    stream's looks for new messages. One of `max_files` and `max_bytes` may bound a micro-batch.
     """
 
     destination: Destination

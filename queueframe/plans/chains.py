@@ -7,12 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from queueframe.plans.narrowing import narrowed
 from queueframe.plans.unions import union_all
 from queueframe.storage.workspace import materialize_counted
 
-# Up to this many open chains, the 8-byte hashes of the ids that they wait for are broadcast.
-BROADCAST_CHAINS = 2_000_000
-
 _OPEN = "_next IS NOT NULL"
 
 
@@ -46,10 +44,7 @@ def chain_roots(nodes: DataFrame, key: str, parent: str, carry: Sequence[str] =
 
 def _climb(chains: DataFrame, count: int, known: DataFrame, root_columns: Sequence[str]) -> DataFrame:
     """One pass. Both sides of the join are plain scans, so adaptive execution can split a much-named parent."""
-    if count <= BROADCAST_CHAINS:
-        awaited = F.broadcast(chains.selectExpr("xxhash64(_next) AS awaited"))
-        known = known.join(awaited, F.expr("xxhash64(_id) = awaited"), "left_semi")
-    above = known.toDF(*(f"above_{name}" for name in known.columns))
+    above = narrowed(known, "_id", chains.select("_next"), count).toDF(*(f"above_{name}" for name in known.columns))
     return chains.join(above, F.expr("_next = above__id"), "left").selectExpr(
         "_id",
         *(f"IF(above__id IS NULL, {name}, above_{name}) AS {name}" for name in root_columns),

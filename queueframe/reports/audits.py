@@ -81,6 +81,16 @@ def reconcile(sources: DataFrame, relayed: DataFrame) -> DataFrame:
     return counted.union(copies.join(expected, "digest", "left_anti").selectExpr("message_id", "'unexpected'", "1L"))
 
 
+def failed_messages(rollbacks: DataFrame, messages: DataFrame, acks: DataFrame) -> DataFrame:
+    """Each known message that was rolled back: its `queue`, its `failures`, and whether it `recovered` afterwards."""
+    attempts = rollbacks.distinct().groupBy("message_id")
+    failed = attempts.agg(F.expr("count(*) AS failures"), F.expr("max(rolled_back_at) AS failed_at"))
+    queues = one_per_message(messages.select("message_id", "queue"))
+    last_ack = acks.groupBy("message_id").agg(F.max("acked_at").alias("acked_at"))
+    fates = failed.join(queues, "message_id").join(last_ack, "message_id", "left")
+    return fates.selectExpr("message_id", "queue", "failures", "(acked_at > failed_at) IS TRUE AS recovered")
+
+
 def rollback_errors(rollbacks: DataFrame, messages: DataFrame, acks: DataFrame) -> DataFrame:
     """Per queue and kind of error: failed deliveries, the messages hit, and those acknowledged afterwards.
 
@@ -88,14 +98,10 @@ def rollback_errors(rollbacks: DataFrame, messages: DataFrame, acks: DataFrame)
     """
     kind = r"coalesce(regexp_replace(substring_index(error_text, '\n', 1), '[0-9]+', '#'), '(none)') AS error_kind"
     failures = rollbacks.distinct().groupBy("message_id", F.expr(kind)).agg(F.count("*").alias("failures"))
-    last_failure = rollbacks.groupBy("message_id").agg(F.max("rolled_back_at").alias("failed_at"))
-    last_ack = acks.groupBy("message_id").agg(F.max("acked_at").alias("acked_at"))
-    queues = one_per_message(messages.select("message_id", "queue"))
-    fates = last_failure.join(queues, "message_id").join(last_ack, "message_id", "left")
-    return failures.join(fates, "message_id").groupBy("queue", "error_kind").agg(
-        F.expr("sum(failures) AS failures"),
-        F.expr("count(*) AS messages"),
-        F.expr("count_if(acked_at > failed_at) AS recovered"),
+    fates = failed_messages(rollbacks, messages, acks).drop("failures")
+    kinds = failures.join(fates, "message_id").groupBy("queue", "error_kind")
+    return kinds.agg(
+        F.expr("sum(failures) AS failures"), F.expr("count(*) AS messages"), F.expr("count_if(recovered) AS recovered")
     )
 
 

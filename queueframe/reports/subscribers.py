@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queueframe.messages import content_bytes, message_facts
 from queueframe.plans.intervals import join_periods, periods_by_day
+from queueframe.plans.running import Running, with_running
 from queueframe.sources.tables import read_table
 from queueframe.storage.workspace import materialize
 from queueframe.streaming.subscriptions import due_to_subscribers, durable_subscriptions
@@ -32,15 +33,15 @@ def offline_periods(sessions: DataFrame) -> DataFrame:
 
     That is null for a first session, and for one that overlaps an earlier session.
     """
-    earlier = (
-        Window.partitionBy("topic", "client_id")
-        .orderBy("started_at", "session_id")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    order = ["started_at", "session_id"]
+    with_earlier = with_running(
+        sessions.where("client_id <> ''"),
+        ["topic", "client_id"],
+        last_stop=Running("max", "stopped_at", order),
+        still_running=Running("max", "stopped_at IS NULL", order),
     )
-    last_stop = F.max("stopped_at").over(earlier)
-    all_stopped = F.expr("bool_and(stopped_at IS NOT NULL)").over(earlier)
-    offline_since = F.when(all_stopped & (last_stop < F.col("started_at")), last_stop)
-    return sessions.where("client_id <> ''").withColumn("offline_since", offline_since)
+    offline_since = "IF(NOT still_running AND last_stop < started_at, last_stop, NULL) AS offline_since"
+    return with_earlier.selectExpr(*sessions.columns, offline_since)
 
 
 def catch_up_sizes(messages: DataFrame, sessions: DataFrame) -> DataFrame:

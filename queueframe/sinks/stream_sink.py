@@ -7,13 +7,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from queueframe.destinations import DEFAULT_TOPIC, target_uri
+from queueframe.destinations import DEFAULT_TOPIC, NAMES_NO_TARGET, target_uri
 from queueframe.functions.row_text import as_bodies, row_text
 from queueframe.options import Options, sink_destination
 from queueframe.sources.tables import stream_table
 from queueframe.storage.store import MessageStore
 from queueframe.storage.workspace import new_folder
 from queueframe.streaming.job import StreamJob
+from queueframe.streaming.preview import log_batch
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +25,7 @@ class StreamPublisher(StreamJob):
     Whatever rows Spark hands over in the `output_mode` are appended, and `partition_by` has no
     effect: a destination has neither updates nor partitions. Replays are recognised by the saved
     position and not by the client id, since a new position numbers its batches from 0 again.
+    With `preview`, each batch is also shown in the log.
     """
 
     def __init__(
@@ -34,14 +36,18 @@ class StreamPublisher(StreamJob):
         folder: str | None = None,
         output_mode: str = "append",
         partition_by: Sequence[str] = (),
+        preview: bool = False,
     ) -> None:
         super().__init__(rows, folder, output_mode)
         self.store = store
         self.destination = sink_destination(options)
+        self._preview = preview
         if partition_by:
             log.info("A destination has no partitions; ignoring %s", list(partition_by))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        if self._preview:
+            log_batch(batch, batch_id)
         if not self.store.send(as_bodies(batch), self.destination, self.writer, batch_id):
             run_for_state(batch)
 
@@ -54,14 +60,12 @@ class RoutingPublisher(StreamJob):
 
     def __init__(self, rows: DataFrame, store: MessageStore, folder: str | None = None) -> None:
         body = row_text(rows, *(name for name in rows.columns if name not in ("to_topic", "to_queue")))
-        routed = rows.select(
-            body.alias("content"), target_uri("to_topic", "to_queue").alias("queue"), "to_topic", "to_queue"
-        )
+        routed = rows.select(body.alias("content"), target_uri().alias("queue"), "to_topic", "to_queue")
         super().__init__(routed, folder)
         self.store = store
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if not batch.where("coalesce(to_topic, '') = '' AND coalesce(to_queue, '') = ''").isEmpty():
+        if not batch.where(NAMES_NO_TARGET).isEmpty():
             log.warning("Batch %d has rows that name no destination; they go to the topic %r", batch_id, DEFAULT_TOPIC)
         if not self.store.send(batch, writer=self.writer, batch_id=batch_id):
             run_for_state(batch)

@@ -2,30 +2,18 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from queueframe.messages import ENVELOPE_COLUMNS, content_bytes
+from queueframe.messages import content_bytes
 from queueframe.options import Options
 from queueframe.storage.store import MessageStore
+from queueframe.streaming.preview import log_batch
 from queueframe.streaming.receiver import Receiver
 
-log = logging.getLogger(__name__)
-
-PREVIEW_ROWS = 20
-PREVIEW_CHARS = 60
-
 _AUDIT_SCHEMA = "batch_id bigint, messages bigint, null_contents bigint, content_bytes bigint, audited_at timestamp"
 
 
-def log_batch(envelopes: DataFrame, batch_id: int) -> None:
-    """Log a batch's id with a preview of its first rows."""
-    rows = envelopes.selectExpr(*(f"left({name}, {PREVIEW_CHARS})" for name in ENVELOPE_COLUMNS)).take(PREVIEW_ROWS)
-    log.info("Batch %d%s", batch_id, "".join(f"\n  {tuple(row)}" for row in rows) or " is empty")
-
-
 class BatchMonitor(Receiver):
     """Logs each micro-batch and keeps the table `audit`, with one row per batch across restarts."""
 

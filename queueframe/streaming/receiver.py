@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from queueframe.destinations import TOPIC, WILDCARD
@@ -37,6 +38,10 @@ class PendingJob(MessageJob):
         temporary = self.source.destination.kind == TOPIC and not self.source.client_id
         super().__init__(arrivals(store, self.source).drop("sent_at", "properties"), None if temporary else folder)
 
+    def follow(self) -> StreamingQuery:
+        """Keep running, and look for new messages every `readInterval`."""
+        return self.start(f"{self.source.idle_ms} milliseconds")
+
     def refine(self, messages: DataFrame) -> DataFrame:
         return unacknowledged_in_batch(messages, source_acks(self.store, self.source))
 

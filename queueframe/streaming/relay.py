@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from queueframe.options import Options
 from queueframe.sinks.publish import publish_batch
 from queueframe.storage.store import MessageStore
-from queueframe.streaming.monitor import log_batch
+from queueframe.streaming.preview import log_batch
 from queueframe.streaming.receiver import Receiver
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queueframe.destinations import Destination, queue
-from queueframe.functions.times import MICROS_PER_MS, MICROS_PER_SECOND
+from queueframe.functions.times import MICROS_PER_MS, MICROS_PER_SECOND, floor_div
 from queueframe.sources.tables import stream_table
 from queueframe.streaming.job import MessageJob
 
@@ -42,26 +42,37 @@ class ReplyMatcher(MessageJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         earlier = self.ledger.before(batch_id, near=batch, margin_us=self._timeout_us)
         nearby = batch.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
-        requests = nearby.where(self._is_request).selectExpr(
-            "message_id AS request_id", "enqueued_at AS asked_at", "is_new AS new_request"
-        )
-        pairs = requests.join(
-            nearby.where(~self._is_request), F.expr("correlation_id = request_id AND (is_new OR new_request)")
-        )
-        timed = pairs.withColumn("wait_us", F.expr("unix_micros(enqueued_at) - unix_micros(asked_at)"))
-        # The rebalance frees adaptive execution to split the join where one request has very many replies.
-        in_time = timed.where(F.col("wait_us").between(0, self._timeout_us)).hint("rebalance")
-        answers = in_time.selectExpr(
-            "request_id", "1L AS replies", "struct(wait_us, message_id AS reply_id) AS first_reply"
-        )
         opened = batch.where(self._is_request).selectExpr("message_id AS request_id", "0L AS replies")
-        self._matches.merge(answers.unionByName(opened, allowMissingColumns=True), batch_id)
+        self._matches.merge(self._new_replies(nearby).unionByName(opened, allowMissingColumns=True), batch_id)
 
     def matches(self) -> DataFrame:
         """One row per request, with its number of replies and the first one, null if there is none."""
         wait_ms = f"first_reply.wait_us div {MICROS_PER_MS} AS wait_ms"
         return self._matches.read().selectExpr("request_id", "replies", "first_reply.reply_id AS reply_id", wait_ms)
 
+    def _new_replies(self, messages: DataFrame) -> DataFrame:
+        """The pairs in time of which at least one side is new.
+
+        Replies of one instant are folded, and the join also runs on slots as long as the timeout.
+        However many messages name one request, a task therefore meets a bounded number of them.
+        """
+        slot = floor_div("unix_micros(enqueued_at)", self._timeout_us + 1)
+        requests = messages.where(self._is_request).select(
+            F.col("message_id").alias("request_id"),
+            F.col("enqueued_at").alias("asked_at"),
+            F.col("is_new").alias("new_request"),
+            F.explode(F.array(slot, slot + 1)).alias("slot"),
+        )
+        replies = (
+            messages.where(~self._is_request)
+            .groupBy(F.col("correlation_id").alias("request_id"), "enqueued_at", "is_new")
+            .agg(F.count("*").alias("replies"), F.min("message_id").alias("reply_id"))
+        )
+        pairs = requests.join(replies.withColumn("slot", slot), ["request_id", "slot"]).where("is_new OR new_request")
+        timed = pairs.withColumn("wait_us", F.expr("unix_micros(enqueued_at) - unix_micros(asked_at)"))
+        in_time = timed.where(F.col("wait_us").between(0, self._timeout_us))
+        return in_time.selectExpr("request_id", "replies", "struct(wait_us, reply_id) AS first_reply")
+
 
 def request_reply_match(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The answered and the timed-out requests on the queue `quotes.request`."""

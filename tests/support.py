@@ -29,6 +29,11 @@ class SimulatedCrash(Exception):
     """A failure that a test brings about."""
 
 
+def crash(*_args: object, **_keywords: object) -> None:
+    """Stands in for any step that is to fail."""
+    raise SimulatedCrash
+
+
 def start_session() -> SparkSession:
     """A local session. Its time zone is far from UTC on purpose: no result may depend on it."""
     settings = {

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from queueframe import MessageStore, Quarantine, QueueConsumer, Share, read_queue
 from queueframe.messages import ENVELOPE_COLUMNS
 from queueframe.sources.consume import consume_together
-from tests.support import SimulatedCrash, frame, message, rows_of, values_of
+from tests.support import SimulatedCrash, crash, frame, message, rows_of, values_of
 
 ORDERS = {"queue": "orders"}
 
@@ -23,10 +23,6 @@ def pending(store, name="orders"):
     return values_of(read_queue(store, {"queue": name}), "messageId")
 
 
-def crash(*_args):
-    raise SimulatedCrash
-
-
 def test_an_unknown_queue_is_empty_and_any_schema_gives_the_envelope(store):
     result = read_queue(store, ORDERS, schema="content bigint")
     assert (result.dtypes, result.count()) == ([(name, "string") for name in ENVELOPE_COLUMNS], 0)

@@ -7,7 +7,7 @@ from unittest.mock import patch
 import pytest
 
 from queueframe import MessageStore, Quarantine, read_queue, topic
-from queueframe.operators.dead_letters import dead_letters, move_dead_letters
+from queueframe.operators.dead_letters import dead_letters, move_dead_letters, redrive, redriven
 from queueframe.operators.lateness import late_message_split
 from queueframe.operators.replay import archive_replay
 from queueframe.operators.retention import retention_purge
@@ -18,11 +18,7 @@ from queueframe.sources.tables import SCHEMAS
 from queueframe.streaming.latest import account_changes_merge
 from queueframe.streaming.orders import order_ingest
 from queueframe.streaming.router import ContentRouter
-from tests.support import SimulatedCrash, at, frame, message, rows_of, run_sql, values_of, write_tables
-
-
-def crash(*_args):
-    raise SimulatedCrash
+from tests.support import SimulatedCrash, at, crash, frame, message, rows_of, run_sql, values_of, write_tables
 
 
 @pytest.mark.parametrize("job", [archive_replay, outbox_publish_resume, wire_tap_sample])
@@ -51,6 +47,17 @@ def test_dead_letters_are_copied_once_and_only_then_acknowledged(spark, store):
     assert values_of(store.acks(), "message_id") == ["stuck"]
 
 
+def test_chosen_dead_letters_go_back_to_their_queues_once(spark, store):
+    store.land(frame(spark, [message("fixed", "a", "queue://x", jms_type="t"), message("unfixed")]))
+    rollbacks = frame(spark, [(name, None, at(), name) for name in ("fixed", "unfixed")], SCHEMAS["rollbacks"])
+    move_dead_letters(store, rollbacks, max_failures=1)
+    with patch.object(MessageStore, "acknowledge", crash), pytest.raises(SimulatedCrash):
+        redrive(store, condition="properties.last_error = 'fixed'")
+    redrive(store, condition="properties.last_error = 'fixed'")
+    assert rows_of(redriven(store)) == {("fixed", "queue://x", "a", None, "t", "text"): 1}
+    assert values_of(read_queue(store, {"queue": ">"}), "queue") == ["queue://dead.letters", "queue://x"]
+
+
 def test_a_purge_that_failed_midway_is_finished_by_a_rerun(spark, odd_data, store):
     with patch.object(MessageStore, "acknowledge", crash), pytest.raises(SimulatedCrash):
         retention_purge(spark, odd_data, store.root)

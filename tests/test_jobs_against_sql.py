@@ -16,6 +16,7 @@ WITH_RUNNING_MEASURES = [
     "conversation_resequence",
     "late_message_split",
     "producer_sequence_audit",
+    "reconnect_backlog",
     "resend_filter",
     "sink_replay_guard",
 ]

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from queueframe.operators.idle_gaps import assign_batches
-from queueframe.plans import chains, copies
+from queueframe.plans import chains, copies, narrowing
 from queueframe.plans.bursts import SPAN_SCHEMA, merge_spans
 from queueframe.plans.running import Running, with_running
 from queueframe.sources.drain import drain
@@ -90,7 +90,7 @@ def test_a_drain_ends_at_the_first_long_silence_unless_the_timeout_is_zero(spark
 def test_long_chains_and_rings_without_a_broadcast(spark):
     parents = {f"chain{n}": f"chain{n - 1}" for n in range(100)}
     parents |= {"ring0": "ring1", "ring1": "ring2", "ring2": "ring0", "tail": "ring1", "self": "self", "alone": None}
-    with patch.object(chains, "BROADCAST_CHAINS", 0):
+    with patch.object(narrowing, "BROADCAST_KEYS", 0):
         roots = chains.chain_roots(frame(spark, parents.items(), "id string, parent string"), "id", "parent")
     expected = {(f"chain{n}", "chain0", n) for n in range(100)} | {("self", "self", 0), ("alone", "alone", 0)}
     assert set(rows_of(roots)) == expected | {(name, None, None) for name in ("ring0", "ring1", "ring2", "tail")}

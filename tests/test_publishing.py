@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -60,6 +62,13 @@ def test_a_fresh_position_is_a_new_writer_even_with_the_same_client_id(store, nu
     assert store.messages(topic("sample_topic")).count() == 12
 
 
+def test_a_preview_shows_each_batch_of_any_stream(store, numbers, caplog):
+    caplog.set_level(logging.INFO, "queueframe")
+    StreamPublisher(numbers, store, {"topic": "t"}, preview=True).catch_up()
+    assert "Batch 1\n  '[0]'\n  '[0]'\n  '[1]'" in caplog.text
+    assert store.messages().count() == 6
+
+
 def test_any_output_mode_appends_and_a_skipped_batch_still_saves_its_state(store, numbers, folder):
     def publisher():
         return StreamPublisher(

@@ -14,7 +14,7 @@ from queueframe.messages import ENVELOPE_COLUMNS
 from queueframe.storage.store import SUBSCRIPTION_SCHEMA
 from queueframe.streaming.archive import Archiver
 from queueframe.streaming.subscriptions import DurableDelivery
-from tests.support import SimulatedCrash, at, crash_after_each_batch, frame, message, rows_of, values_of
+from tests.support import at, crash, crash_after_each_batch, frame, message, rows_of, values_of
 
 ORDERS = {"mqSrcType": "queue", "mqSrcName": "orders"}
 NEWS = "topic://news"
@@ -74,13 +74,10 @@ def test_without_acknowledging_every_fresh_start_gets_everything_again(store):
 
 
 def test_an_acknowledging_receiver_loses_nothing_when_its_handler_fails(store, folder):
-    def fail(_batch, _batch_id):
-        raise SimulatedCrash
-
     options = ORDERS | {"acknowledge": True}
     land(store, message("1"), message("blob", None, body_kind="bytes"))
     with pytest.raises(StreamingQueryException):
-        Receiver(store, options, fail, folder).catch_up()
+        Receiver(store, options, crash, folder).catch_up()
     assert store.acks().isEmpty()
     assert received(store, options, folder) == ["1"]
     assert values_of(store.acks(), "message_id") == ["1"]
@@ -97,8 +94,8 @@ def test_micro_batches_are_bounded_and_a_late_copy_is_not_delivered_again(store,
 
 
 def test_a_running_receiver_picks_up_a_destination_that_did_not_exist(store, folder):
-    receiver = TableReceiver(store, ORDERS, folder)
-    query = receiver.start("100 milliseconds")
+    receiver = TableReceiver(store, ORDERS | {"readInterval": 100}, folder)
+    query = receiver.follow()
     try:
         query.processAllAvailable()
         land(store, message("1"))
@@ -158,7 +155,7 @@ def test_the_monitor_logs_each_batch_and_audits_a_replayed_one_once(store, folde
     monitor = BatchMonitor(store, ORDERS, folder).catch_up()
     assert rows_of(monitor.audit.read().drop("audited_at")) == {(0, 2, 1, 2): 1, (1, 1, 0, 3): 1}
     assert (monitor.last_batch_id(), tuple(monitor.totals().first())) == (1, (3, 1, 5))
-    assert "Batch 1\n  ('abc'" in caplog.text
+    assert "Batch 1\n  '[abc,null,null,3,queue://orders]'" in caplog.text
 
 
 def test_the_relay_sends_each_envelope_once_and_leaves_the_source_pending(store, folder):
