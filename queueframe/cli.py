@@ -29,10 +29,14 @@ _FROM_ENVIRONMENT = "env:"
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
-    args = _parser().parse_args(arguments)
+    parser = _parser()
+    args = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("queueframe").setLevel(logging.INFO)
-    args.command(args)
+    try:
+        args.command(args)
+    except ValueError as refusal:
+        parser.error(str(refusal))
 
 
 def _list_jobs(_args: argparse.Namespace) -> None:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +40,7 @@ def one_per_message(messages: DataFrame) -> DataFrame:
     """Collapse redelivered copies, which share a `message_id` and are equal in every column.
 
     Copies are folded inside each task before the shuffle, and the result stays partitioned by
-    id, so a following join with acknowledgements does not shuffle the messages again.
+    id, so a following join on the id does not shuffle the messages again.
     """
     return messages.dropDuplicates(["message_id"])
 
@@ -57,19 +55,15 @@ def message_facts(messages: DataFrame, *columns: str | Column) -> DataFrame:
     return messages.select("message_id", *columns).distinct()
 
 
-def unacknowledged(messages: DataFrame, acks: DataFrame) -> DataFrame:
-    """The messages whose id is in no row of `acks`."""
-    return messages.join(acks.select("message_id").distinct(), "message_id", "left_anti")
-
-
-def unacknowledged_in_batch(batch: DataFrame, acks: DataFrame, keys: Sequence[str] = ("message_id",)) -> DataFrame:
-    """`unacknowledged` for a batch that may be far smaller than the history of acknowledgements.
+def messages_except(messages: DataFrame, excluded: DataFrame) -> DataFrame:
+    """Once each, the messages whose id is in no row of `excluded`, such as a table of acknowledgements.
 
-    The history is first narrowed to the batch's own keys. Where Spark finds the batch small enough
-    to broadcast, the history is therefore only scanned, never shuffled.
+    Every reader takes this step, at one shuffle per side. Ids share long prefixes, so both sides
+    are sorted by a hash of the id first, which makes most comparisons a single instruction.
     """
-    relevant = acks.select(*keys).distinct().join(batch.select(*keys), list(keys), "left_semi")
-    return batch.join(relevant, list(keys), "left_anti")
+    keys, id_hash = ["_id_hash", "message_id"], F.xxhash64("message_id").alias("_id_hash")
+    unwanted = excluded.select(id_hash, "message_id").distinct()
+    return messages.select("*", id_hash).dropDuplicates(keys).join(unwanted, keys, "left_anti").drop("_id_hash")
 
 
 def content_bytes() -> Column:

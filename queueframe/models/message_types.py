@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
@@ -12,12 +10,11 @@ from pyspark.sql import functions as F
 
 from queueframe.functions.times import instant
 from queueframe.messages import IS_TEXT, one_per_message
+from queueframe.models.quality import report_quality
 from queueframe.sources.tables import read_table
 from queueframe.storage.append_table import AppendTable
 from queueframe.storage.workspace import materialize, new_folder
 
-log = logging.getLogger(__name__)
-
 # The model is a matrix of types by features, so both are bounded; the most frequent types are learned.
 MAX_TYPES = 500
 FEATURES = 2**13
@@ -80,5 +77,5 @@ def message_type_classifier(
         spark, f"{folder}/predictions", "message_id string, jms_type string, predicted_type string"
     )
     predictions.append(predict(one_per_message(bodies.where(~earlier)), model), "all")
-    log.info("Accuracy on the later labelled messages: %s", accuracy(predictions.read()))
+    report_quality(spark, folder, "Accuracy", accuracy(predictions.read()))
     return predictions.read().drop("jms_type")

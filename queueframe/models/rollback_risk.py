@@ -2,30 +2,27 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queueframe.destinations import ALL_QUEUES
 from queueframe.functions.json_body import starts_object, with_json_object
 from queueframe.functions.times import instant
 from queueframe.messages import IS_NOT_TEXT, one_per_message
+from queueframe.models.quality import report_quality
 from queueframe.sources.tables import read_table
 from queueframe.storage.append_table import AppendTable
 from queueframe.storage.workspace import materialize, new_folder
 
-log = logging.getLogger(__name__)
-
 FEATURES = 2**10
 REGULARIZATION = 0.001
 ITERATIONS = 25
-# Risks are compared in this many steps when the model is judged.
-RISK_STEPS = 100_000
+# When the model is judged, risks are counted in this many steps; only those counts are collected.
+RISK_STEPS = 10_000
 
 _BODY_STATE = rf"""
     CASE WHEN {IS_NOT_TEXT} THEN 'not text'
@@ -83,9 +80,11 @@ def score(messages: DataFrame, model: PipelineModel) -> DataFrame:
 def ranking_quality(risks: DataFrame, rollbacks: DataFrame) -> float | None:
     """The chance that a failed message has a higher risk than one that did not fail, ties counting half."""
     steps = with_failures(risks, rollbacks).groupBy(F.expr(f"floor(risk * {RISK_STEPS}) AS step"))
-    counts = steps.agg(F.expr("sum(failed) AS bad"), F.expr("sum(1 - failed) AS good"))
-    ranked = counts.withColumn("good_below", F.sum("good").over(Window.orderBy("step")) - F.col("good") / 2)
-    return ranked.selectExpr("try_divide(sum(bad * good_below), sum(bad) * sum(good))").first()[0]
+    pairs_in_order = all_bad = all_good = 0.0
+    for _step, bad, good in sorted(steps.agg(F.sum("failed"), F.expr("sum(1 - failed)")).collect()):
+        pairs_in_order += bad * (all_good + good / 2)
+        all_bad, all_good = all_bad + bad, all_good + good
+    return pairs_in_order / (all_bad * all_good) if all_bad and all_good else None
 
 
 def rollback_risk_model(
@@ -100,5 +99,5 @@ def rollback_risk_model(
     model.save(f"{folder}/model")
     risks = AppendTable(spark, f"{folder}/risks", "message_id string, risk double")
     risks.append(score(one_per_message(messages.where(~earlier)), PipelineModel.load(f"{folder}/model")), "all")
-    log.info("Area under the ROC curve on the later messages: %s", ranking_quality(risks.read(), rollbacks))
+    report_quality(spark, folder, "Area under the ROC curve", ranking_quality(risks.read(), rollbacks))
     return risks.read()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queueframe.destinations import ALL_QUEUES, Destination, queue
-from queueframe.messages import one_per_message, pick_messages, properties, unacknowledged
+from queueframe.messages import messages_except, pick_messages, properties
 from queueframe.sources.tables import open_store, read_table
 from queueframe.storage.store import MessageStore
 from queueframe.storage.workspace import materialize
@@ -28,14 +28,14 @@ def move_dead_letters(
     failures = rollbacks.distinct().groupBy("message_id").agg(
         F.expr("count(*) AS failures"), F.expr("max(struct(rolled_back_at, error_text)).error_text AS last_error")
     )
-    hopeless = materialize(unacknowledged(failures.where(F.col("failures") >= max_failures), store.acks(ALL_QUEUES)))
+    hopeless = materialize(messages_except(failures.where(F.col("failures") >= max_failures), store.acks(ALL_QUEUES)))
     originals = store.messages(ALL_QUEUES).where("properties.dead_letter_of IS NULL")
     dead = materialize(pick_messages(originals, hopeless))
     moved = dead_letters(store, target).selectExpr("source_id AS message_id")
     origin = properties(dead_letter_of="message_id", source_queue="queue", failures="failures", last_error="last_error")
     uncopied = dead.join(moved, "message_id", "left_anti")
     store.send(uncopied.select(*_CARRIED, origin), target)
-    store.acknowledge(dead.select("message_id", "queue"))
+    store.acknowledge(dead)
 
 
 def redrive(store: MessageStore, source: Destination = DEAD_LETTER_QUEUE, condition: str = "true") -> None:
@@ -45,12 +45,12 @@ def redrive(store: MessageStore, source: Destination = DEAD_LETTER_QUEUE, condit
     They come back under new ids, so their failures are counted afresh.
     """
     letters = store.messages(source).where("properties.dead_letter_of IS NOT NULL").where(condition)
-    chosen = materialize(unacknowledged(one_per_message(letters), store.acks(source)))
+    chosen = materialize(messages_except(letters, store.acks(source)))
     back = store.messages(ALL_QUEUES).selectExpr("properties.redriven_from AS message_id").dropna()
     origin = properties(redriven_from="message_id", original_id="properties.dead_letter_of")
     home = F.col("properties.source_queue").alias("queue")
     store.send(chosen.join(back, "message_id", "left_anti").select(home, *_CARRIED, origin))
-    store.acknowledge(chosen.select("message_id", "queue"), destination=source)
+    store.acknowledge(chosen, destination=source)
 
 
 def redriven(store: MessageStore) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from queueframe.functions.times import MICROS_PER_MINUTE, millis_between
-from queueframe.messages import MESSAGE_SCHEMA, one_per_message, pick_messages
+from queueframe.messages import MESSAGE_SCHEMA, messages_except, pick_messages
 from queueframe.plans.running import Running, with_running
 from queueframe.sources.tables import read_table
 from queueframe.storage.append_table import AppendTable
@@ -42,6 +42,6 @@ def late_message_split(
     in_parallel(
         spark,
         lambda: late.append(pick_messages(messages, delays), "all"),
-        lambda: on_time.append(one_per_message(messages).join(delays, "message_id", "left_anti"), "all"),
+        lambda: on_time.append(messages_except(messages, delays), "all"),
     )
     return late.read().select("message_id", "queue", "frontier", "behind_ms")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from queueframe.destinations import ALL_QUEUES
 from queueframe.functions.times import MICROS_PER_MINUTE
-from queueframe.messages import IS_CORRELATED, IS_TEXT, MESSAGE_SCHEMA, one_per_message
+from queueframe.messages import IS_CORRELATED, IS_TEXT, MESSAGE_SCHEMA, messages_except
 from queueframe.plans.running import Running, with_running
 from queueframe.sources.tables import read_table
 from queueframe.storage.append_table import AppendTable
@@ -46,5 +46,5 @@ def resend_filter(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     resends = AppendTable(spark, f"{folder}/resends", "message_id string, queue string, original_id string")
     clean = AppendTable(spark, f"{folder}/clean", MESSAGE_SCHEMA)
     resends.append(find_resends(messages), "all")
-    clean.append(one_per_message(messages).join(resends.read(), "message_id", "left_anti"), "all")
+    clean.append(messages_except(messages, resends.read()), "all")
     return clean.read().selectExpr("message_id", "queue", "CAST(NULL AS string) AS original_id").union(resends.read())

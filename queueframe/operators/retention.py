@@ -14,7 +14,7 @@ from queueframe.sources.tables import open_store, read_table
 from queueframe.storage.append_table import AppendTable
 from queueframe.storage.store import MessageStore
 from queueframe.storage.workspace import in_parallel, new_folder
-from queueframe.streaming.subscriptions import durable_subscriptions
+from queueframe.subscribers import durable_subscriptions
 
 _PART = "kept"
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from queueframe.destinations import Destination, topic
-from queueframe.messages import IS_CORRELATED, IS_TEXT, one_per_message, properties
+from queueframe.messages import IS_CORRELATED, IS_TEXT, messages_except, properties
 from queueframe.sources.tables import read_table
 from queueframe.storage.store import MessageStore
 
@@ -30,7 +30,7 @@ def tap(messages: DataFrame, store: MessageStore, target: Destination = TAP_TOPI
     """Copy the sampled text messages that `target` does not hold yet. Nothing is acknowledged."""
     sample = sample_conversations(messages.where(f"{IS_TEXT} AND properties.tap_of IS NULL"), share)
     copied = tapped(store, target).selectExpr("source_id AS message_id")
-    new = one_per_message(sample).join(copied, "message_id", "left_anti")
+    new = messages_except(sample, copied)
     origin = properties(tap_of="message_id", source_queue="queue")
     store.send(new.select("content", "correlation_id", "jms_type", origin), target)
 

@@ -16,5 +16,7 @@ def narrowed(rows: DataFrame, key: str, wanted: DataFrame, count: int | None = N
     """
     if (wanted.count() if count is None else count) > BROADCAST_KEYS:
         return rows
-    hashes = F.broadcast(wanted.select(F.xxhash64(*wanted.columns).alias("_wanted")))
+    # Equal numbers of different widths hash differently.
+    same_type = F.col(wanted.columns[0]).cast(rows.schema[key].dataType)
+    hashes = F.broadcast(wanted.select(F.xxhash64(same_type).alias("_wanted")))
     return rows.join(hashes, F.xxhash64(key) == F.col("_wanted"), "left_semi")

@@ -10,7 +10,7 @@ from queueframe.plans.intervals import join_periods, periods_by_day
 from queueframe.plans.running import Running, with_running
 from queueframe.sources.tables import read_table
 from queueframe.storage.workspace import materialize
-from queueframe.streaming.subscriptions import due_to_subscribers, durable_subscriptions
+from queueframe.subscribers import due_to_subscribers, durable_subscriptions
 
 
 def lag(messages: DataFrame, subscriptions: DataFrame, acks: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queueframe.destinations import folder_name
-from queueframe.messages import IS_NOT_TEXT, IS_TEXT, MESSAGE_SCHEMA, envelope, one_per_message, unacknowledged
+from queueframe.messages import IS_NOT_TEXT, IS_TEXT, MESSAGE_SCHEMA, envelope, messages_except
 from queueframe.options import Options, SourceOptions
 from queueframe.plans.unions import union_all
 from queueframe.sources.tables import open_store
@@ -105,14 +105,14 @@ class QueueConsumer:
 
     def _receive(self, run: int) -> DataFrame:
         destination, mine = self.source.destination, self._share.holds()
-        arrived = one_per_message(self.store.messages(destination).where(mine))
-        self._runs.append(unacknowledged(arrived, self.store.acks(destination).where(mine)), run)
+        arrived, acks = self.store.messages(destination).where(mine), self.store.acks(destination).where(mine)
+        self._runs.append(messages_except(arrived, acks), run)
         batch = self._runs.read([run])
         self.quarantine.add_new(batch.where(IS_NOT_TEXT), NOT_TEXT, run)
         return batch.where(IS_TEXT)
 
     def _acknowledge(self, handled: DataFrame, run: int) -> None:
-        acks = handled.select("message_id", "queue", F.lit(self.source.client_id).cast("string").alias("client_id"))
+        acks = handled.withColumn("client_id", F.lit(self.source.client_id).cast("string"))
         self.store.acknowledge(acks, f"{folder_name(self.folder)}.{run}", self.source.destination)
 
 

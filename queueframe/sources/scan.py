@@ -7,9 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from queueframe.destinations import WILDCARD, Destination
-from queueframe.messages import envelope, one_per_message, unacknowledged
-from queueframe.operators.body_kinds import require_text, split_by_body_kind
+from queueframe.destinations import WILDCARD
+from queueframe.messages import IS_NOT_TEXT, IS_TEXT, envelope, messages_except
+from queueframe.operators.body_kinds import require_text
 from queueframe.options import Options, SourceOptions
 from queueframe.sources.consume import QueueConsumer
 from queueframe.sources.tables import open_store
@@ -20,11 +20,6 @@ from queueframe.storage.workspace import new_folder
 log = logging.getLogger(__name__)
 
 
-def pending_messages(store: MessageStore, queues: Destination) -> DataFrame:
-    """Each stored message of the queues, of any body kind, that no client has acknowledged."""
-    return unacknowledged(one_per_message(store.messages(queues)), store.acks(queues))
-
-
 def read_queue(
     store: MessageStore, options: Options, schema: StructType | str | None = None, quarantine: Quarantine | None = None
 ) -> DataFrame:
@@ -38,15 +33,15 @@ def read_queue(
     source = SourceOptions.for_batch(options)
     if schema is not None:
         log.info("Messages have a fixed schema; the one supplied is ignored")
-    acks = store.acks(source.destination)
-    text, other = (unacknowledged(side, acks) for side in split_by_body_kind(store.messages(source.destination)))
+    stored, acks = store.messages(source.destination), store.acks(source.destination)
     if quarantine:
-        quarantine.add_new(other, NOT_TEXT)
-    elif source.acknowledge:
-        require_text(other).count()
-    else:
-        text = require_text(pending_messages(store, source.destination))
-    return QueueConsumer(store, options).consume(run=1) if source.acknowledge else envelope(text)
+        quarantine.add_new(messages_except(stored.where(IS_NOT_TEXT), acks), NOT_TEXT)
+    if not source.acknowledge:
+        pending = messages_except(stored.where(IS_TEXT) if quarantine else stored, acks)
+        return envelope(pending if quarantine else require_text(pending))
+    if not quarantine:
+        require_text(messages_except(stored.where(IS_NOT_TEXT), acks)).count()
+    return QueueConsumer(store, options).consume(run=1)
 
 
 def queue_scan(spark: SparkSession, data_dir: str, queue: str = "orders") -> DataFrame:

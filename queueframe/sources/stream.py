@@ -38,7 +38,8 @@ def read_stream(
     source = stream_source(options, schema)
     if source.acknowledge:
         raise ValueError("A frame cannot tell when its rows are handled; acknowledge with a Receiver")
-    rows = arrivals(store, source).join(source_acks(store, source).select("message_id"), "message_id", "left_anti")
+    acks = binding_acks(store.acks(source.destination), source).select("message_id")
+    rows = arrivals(store, source).join(acks, "message_id", "left_anti")
     rows = rows.where(IS_TEXT) if skip_non_text else require_text(rows)
     if copies_within:
         return envelope(rows.withWatermark("enqueued_at", copies_within).dropDuplicatesWithinWatermark(["message_id"]))
@@ -60,9 +61,8 @@ def arrivals(store: MessageStore, source: SourceOptions) -> DataFrame:
     return rows.where(F.col("enqueued_at") >= _subscribed_at(store, source))
 
 
-def source_acks(store: MessageStore, source: SourceOptions) -> DataFrame:
-    """The acknowledgements that count for this reader: anyone's on a queue, its own on a topic."""
-    acks = store.acks(source.destination)
+def binding_acks(acks: DataFrame, source: SourceOptions) -> DataFrame:
+    """Those acknowledgements that count for this reader: anyone's on a queue, its own on a topic."""
     return acks if source.destination.kind == QUEUE else acks.where(F.col("client_id") == F.lit(source.client_id))
 
 
@@ -72,6 +72,8 @@ def _subscribed_at(store: MessageStore, source: SourceOptions) -> Column:
     if not source.client_id:
         log.warning(NOT_DURABLE)
         return now
+    if source.destination.is_wildcard:
+        raise ValueError("A durable subscription names one topic, so that retention can tell what it still needs")
     topic, client = F.lit(source.destination.uri), F.lit(source.client_id)
     known = store.subscriptions().where((F.col("topic") == topic) & (F.col("client_id") == client))
     if row := known.select(F.unix_micros("subscribed_at")).first():

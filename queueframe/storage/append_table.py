@@ -80,10 +80,12 @@ class AppendTable:
         levels = [f"{column}=*" for column in self.partition_by] + [f"part={_any_of(parts)}"]
         if self.partition_by:
             levels[0] = f"{self.partition_by[0]}={_any_of(partitions)}"
-        pattern = "/".join([self.path, *(levels[:1] if parts is None else levels)])
-        if not self._files.glob(pattern):
+        folders = self._files.glob("/".join([self.path, *(levels[:1] if parts is None else levels)]))
+        if not folders:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(pattern)
+        whole = parts is None and partitions is None
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(self.path) if whole else reader.parquet(*folders)
 
     def _marker(self, part: str | int) -> str:
         """The path whose existence says that a part is whole: its only folder, or a mark made last."""

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from queueframe.storage.files import Files
 
-DEFAULT_BATCH_BYTES = 64 * 2**30
+# By default a micro-batch grows with the cluster, so a large backlog takes few batches.
+BATCH_BYTES_PER_CORE = 256 * 2**20
+SMALLEST_BATCH_BYTES = 4 * 2**30
 
 # Spark would otherwise skip a file whose time stamp is a week behind the newest one it has read.
 _NEVER_TOO_OLD = "36500d"
@@ -23,7 +25,8 @@ def stream_files(
     """Stream a Parquet file, folder or glob. With `nested`, folder names are not read as columns."""
     if max_files and max_bytes:
         raise ValueError("Bound a micro-batch by files or by bytes, not by both")
-    bound = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": max_bytes or DEFAULT_BATCH_BYTES}
+    max_bytes = max_bytes or max(BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism, SMALLEST_BATCH_BYTES)
+    bound = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": max_bytes}
     if Files(spark, path).is_file(path):
         # The file source refuses a plain file, but takes a glob that matches only that file.
         folder, slash, name = path.rpartition("/")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from queueframe.destinations import Destination, folder_column, folder_name
 from queueframe.messages import ACK_SCHEMA, MESSAGE_SCHEMA
 from queueframe.plans.copies import missing_rows
+from queueframe.plans.narrowing import narrowed
 from queueframe.storage.append_table import AppendTable
 from queueframe.storage.file_stream import stream_files
 from queueframe.storage.files import Files
@@ -20,12 +21,12 @@ SUBSCRIPTION_SCHEMA = "topic string, client_id string, subscribed_at timestamp"
 # The folder for acknowledgements that span destinations. They are too small to be worth a shuffle.
 _SEVERAL = "several"
 
-# What a sender may leave out, with the types of those columns.
+# The columns that a sender may leave out, with the SQL values that they then take.
 _OPTIONAL = {
-    "correlation_id": "string",
-    "jms_type": "string",
-    "body_kind": "string",
-    "properties": "map<string,string>",
+    "correlation_id": "string(NULL)",
+    "jms_type": "string(NULL)",
+    "body_kind": "'text'",
+    "properties": "CAST(NULL AS map<string,string>)",
 }
 _SENDER_COLUMNS = ("queue", "content", *_OPTIONAL)
 
@@ -50,7 +51,7 @@ class MessageStore:
         self._ack_history = ack_history
         self._files = Files(spark, self.root)
         self._messages = self._by_destination("messages", MESSAGE_SCHEMA)
-        self._acks = self._by_destination("acks", f"{ACK_SCHEMA}, queue string")
+        self._acks = self._by_destination("acks", f"{ACK_SCHEMA}, queue string, arrival_us bigint")
         self._subscriptions = AppendTable(spark, f"{self.root}/subscriptions", SUBSCRIPTION_SCHEMA)
 
     @property
@@ -78,9 +79,18 @@ class MessageStore:
 
     def acks(self, destination: Destination | None = None) -> DataFrame:
         """A snapshot of acknowledgements that holds at least all those of the destination."""
-        rows = self._acks.read(partitions=[destination.folder_pattern, _SEVERAL] if destination else None)
-        rows = (rows.where(destination.matches()) if destination else rows).drop("queue", "destination")
-        return self.spark.read.schema(ACK_SCHEMA).parquet(self._ack_history).union(rows) if self._ack_history else rows
+        return self._read_acks(destination, "true")
+
+    def acks_of(self, batch: DataFrame, destination: Destination) -> DataFrame:
+        """At least the acknowledgements of a micro-batch's messages, without going through all history.
+
+        The store's own files are skipped by the arrival times of the messages that they acknowledge.
+        If the batch is small, what is left is cut down to its ids before anything is shuffled.
+        """
+        arrival = "unix_micros(enqueued_at)"
+        count, first, last = batch.selectExpr("count(*)", f"min({arrival})", f"max({arrival})").first()
+        in_reach = f"arrival_us IS NULL OR arrival_us BETWEEN {first}L AND {last}L" if count else "false"
+        return narrowed(self._read_acks(destination, in_reach), "message_id", batch.select("message_id"), count)
 
     def subscriptions(self) -> DataFrame:
         """Each durable subscription with the time at which it first subscribed."""
@@ -96,7 +106,7 @@ class MessageStore:
 
         Pass `destination` if it holds all of them: they are then written without a shuffle.
         """
-        rows = _with_optional_columns(messages)
+        rows = _with_defaults(messages, _OPTIONAL)
         if folder := _only_folder(destination):
             self._messages.append(rows, part, partition=folder)
         else:
@@ -116,7 +126,7 @@ class MessageStore:
             if destination.is_wildcard:
                 raise ValueError(f"Cannot send to the wildcard {destination.uri}")
             outgoing = outgoing.withColumn("queue", F.lit(destination.uri))
-        outgoing = _with_optional_columns(outgoing).select(*_SENDER_COLUMNS)
+        outgoing = _with_defaults(outgoing, _OPTIONAL).select(*_SENDER_COLUMNS)
         attempt = uuid.uuid4().hex
         if writer is None:
             self.land(_as_new_messages(outgoing, attempt), attempt, destination)
@@ -140,12 +150,19 @@ class MessageStore:
     def acknowledge(self, handled: DataFrame, part: str | None = None, destination: Destination | None = None) -> None:
         """Record that messages, given by `message_id` and `queue`, have been handled.
 
-        `client_id` says by whom, null if absent; `acked_at` says when, now if absent.
+        `client_id` says by whom, null if absent; `acked_at` says when, now if absent. The message's
+        `enqueued_at`, if present, lets `acks_of` skip the record for batches of other times.
         """
-        defaults = {"client_id": F.lit(None).cast("string"), "acked_at": F.current_timestamp()}
-        acks = handled.withColumns({name: value for name, value in defaults.items() if name not in handled.columns})
+        defaults = {"client_id": "string(NULL)", "acked_at": "current_timestamp()", "enqueued_at": "timestamp(NULL)"}
+        acks = _with_defaults(handled, defaults).withColumn("arrival_us", F.unix_micros("enqueued_at"))
         self._acks.append(acks, part, partition=_only_folder(destination) or _SEVERAL)
 
+    def _read_acks(self, destination: Destination | None, condition: str) -> DataFrame:
+        own = self._acks.read(partitions=[destination.folder_pattern, _SEVERAL] if destination else None)
+        own = own.where(destination.matches()) if destination else own
+        rows = own.where(condition).select("message_id", "client_id", "acked_at")
+        return self.spark.read.schema(ACK_SCHEMA).parquet(self._ack_history).union(rows) if self._ack_history else rows
+
     def _by_destination(self, name: str, schema: str) -> AppendTable:
         return AppendTable(self.spark, f"{self.root}/{name}", f"{schema}, destination string", ["destination"])
 
@@ -157,9 +174,8 @@ def _only_folder(destination: Destination | None) -> str | None:
     return folder_name(destination.uri) if destination and not destination.is_wildcard else None
 
 
-def _with_optional_columns(rows: DataFrame) -> DataFrame:
+def _with_defaults(rows: DataFrame, defaults: dict[str, str]) -> DataFrame:
     present = set(rows.columns)
-    defaults = {name: f"CAST(NULL AS {kind})" for name, kind in _OPTIONAL.items()} | {"body_kind": "'text'"}
     return rows.selectExpr("*", *(f"{value} AS {name}" for name, value in defaults.items() if name not in present))
 
 

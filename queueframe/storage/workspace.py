@@ -49,14 +49,25 @@ def materialize_counted(rows: DataFrame, condition: str = "true") -> tuple[DataF
     return stored, stored.where(condition).count()
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a tuning setting of the session for the length of a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` in the executors' cache while several writes read them."""
-    if rows.is_cached:
-        yield rows
-        return
+    """Keep `rows` in the executors' cache while several writes read them. Lost blocks are computed again."""
+    # Otherwise adaptive execution may not size the cached partitions, and each write makes many tiny files.
+    with session_setting(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

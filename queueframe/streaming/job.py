@@ -11,12 +11,12 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from queueframe.messages import one_per_message
+from queueframe.messages import messages_except
 from queueframe.storage.append_table import AppendTable
 from queueframe.storage.files import Files
 from queueframe.storage.merge_table import MergeTable
 from queueframe.storage.quarantine import Quarantine
-from queueframe.storage.workspace import cached, in_parallel, new_folder
+from queueframe.storage.workspace import cached, empty_frame, in_parallel, new_folder
 from queueframe.streaming.ledger import Ledger
 
 
@@ -83,13 +83,15 @@ class MessageJob(StreamJob):
         super().__init__(messages, folder)
         self.ledger = Ledger(self.spark, f"{self.folder}/seen", self.ledger_schema, "enqueued_at")
 
+    def excluded(self, batch: DataFrame) -> DataFrame:
+        """The `message_id`s to leave out of a batch, besides those seen before."""
+        return empty_frame(self.spark, "message_id string")
+
     def refine(self, messages: DataFrame) -> DataFrame:
         """Parse or filter a batch's new messages before they are cached for `process`."""
         return messages
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Lets adaptive execution size the cached partitions. The session is the stream's own copy.
-        batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
         seen = self.ledger.before(batch_id, near=batch).select("message_id")
-        with cached(self.refine(one_per_message(batch).join(seen, "message_id", "left_anti"))) as fresh:
+        with cached(self.refine(messages_except(batch, seen.union(self.excluded(batch))))) as fresh:
             in_parallel(self.spark, lambda: self.process(fresh, batch_id), lambda: self.ledger.record(fresh, batch_id))

@@ -14,6 +14,7 @@ from queueframe.messages import IS_TEXT
 from queueframe.options import Options
 from queueframe.payloads.checked import IS_UNUSABLE, IS_USABLE, with_checked_fields
 from queueframe.payloads.orders import ORDERS, PAYMENTS
+from queueframe.plans.narrowing import narrowed
 from queueframe.sources.tables import open_store, read_table, stream_table
 from queueframe.storage.quarantine import QUARANTINE_COLUMNS
 from queueframe.storage.store import MessageStore
@@ -39,7 +40,7 @@ class OrderIngest(PendingJob):
 
     def refine(self, messages: DataFrame) -> DataFrame:
         complete = "order_id IS NOT NULL AND account_id IS NOT NULL AND total_cents IS NOT NULL"
-        return with_checked_fields(super().refine(messages).select(*QUARANTINE_COLUMNS), ORDER_FIELDS, complete)
+        return with_checked_fields(messages.select(*QUARANTINE_COLUMNS), ORDER_FIELDS, complete)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         in_parallel(
@@ -79,7 +80,8 @@ class OrderEnricher(MessageJob):
         return with_checked_fields(messages, "order_id bigint, account_id bigint", "order_id IS NOT NULL")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        orders = batch.where(IS_USABLE).join(self._accounts, "account_id", "left")
+        usable = batch.where(IS_USABLE)
+        orders = usable.join(narrowed(self._accounts, "account_id", usable.select("account_id")), "account_id", "left")
         body = row_text(orders, "order_id", "account_id", "account_name", "tier")
         outgoing = orders.select(body.alias("content"), F.col("message_id").alias("correlation_id"))
         in_parallel(

@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from queueframe.destinations import TOPIC, WILDCARD
-from queueframe.messages import ENVELOPE_SCHEMA, IS_NOT_TEXT, IS_TEXT, envelope, unacknowledged_in_batch
+from queueframe.messages import ENVELOPE_SCHEMA, IS_NOT_TEXT, IS_TEXT, envelope
 from queueframe.options import Options
-from queueframe.sources.stream import arrivals, source_acks, stream_source
+from queueframe.sources.stream import arrivals, binding_acks, stream_source
 from queueframe.sources.tables import open_store
 from queueframe.storage.quarantine import NOT_TEXT
 from queueframe.storage.store import MessageStore
@@ -42,12 +42,12 @@ class PendingJob(MessageJob):
         """Keep running, and look for new messages every `readInterval`."""
         return self.start(f"{self.source.idle_ms} milliseconds")
 
-    def refine(self, messages: DataFrame) -> DataFrame:
-        return unacknowledged_in_batch(messages, source_acks(self.store, self.source))
+    def excluded(self, batch: DataFrame) -> DataFrame:
+        return binding_acks(self.store.acks_of(batch, self.source.destination), self.source).select("message_id")
 
     def _acknowledge(self, handled: DataFrame, batch_id: int) -> None:
         if self.source.acknowledge:
-            acks = handled.select("message_id", "queue", F.lit(self.source.client_id).cast("string").alias("client_id"))
+            acks = handled.withColumn("client_id", F.lit(self.source.client_id).cast("string"))
             self.store.acknowledge(acks, f"{self.writer}.{batch_id}", self.source.destination)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queueframe.destinations import ALL_TOPICS
-from queueframe.messages import ENVELOPE_SCHEMA, IS_NOT_TEXT, IS_TEXT, envelope, unacknowledged_in_batch
+from queueframe.messages import ENVELOPE_SCHEMA, IS_NOT_TEXT, IS_TEXT, envelope
 from queueframe.plans.intervals import join_periods, periods_by_day
 from queueframe.sources.stream import NOT_DURABLE
 from queueframe.sources.tables import open_store, read_table, stream_table
@@ -16,24 +16,14 @@ from queueframe.storage.quarantine import NOT_TEXT
 from queueframe.storage.store import MessageStore
 from queueframe.storage.workspace import cached, in_parallel, new_folder
 from queueframe.streaming.job import MessageJob
+from queueframe.subscribers import due_to_subscribers, durable_subscriptions
 
 log = logging.getLogger(__name__)
 
+_DELIVERY = ["message_id", "client_id"]
 _PROGRESS_SCHEMA = "topic string, client_id string, delivered bigint, newest_at timestamp"
 
 
-def durable_subscriptions(sessions: DataFrame) -> DataFrame:
-    """Each pair of topic and non-empty client id, with `subscribed_at`: the start of its first session."""
-    named = sessions.where("client_id <> ''")
-    return named.groupBy("topic", "client_id").agg(F.min("started_at").alias("subscribed_at"))
-
-
-def due_to_subscribers(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Each message once per `client_id` that had subscribed to its topic when it arrived."""
-    subscribers = subscriptions.selectExpr("topic AS queue", "client_id", "subscribed_at")
-    return messages.join(subscribers, "queue").where("enqueued_at >= subscribed_at").drop("subscribed_at")
-
-
 class DurableDelivery(MessageJob):
     """Gives each of the store's durable subscriptions every text message since it began.
 
@@ -62,14 +52,15 @@ class DurableDelivery(MessageJob):
     def _deliver(self, messages: DataFrame, batch_id: int) -> None:
         due = due_to_subscribers(messages, self.store.subscriptions())
         if self.acknowledge:
-            due = unacknowledged_in_batch(due, self.store.acks(ALL_TOPICS), ["message_id", "client_id"])
+            acked = self.store.acks_of(messages, ALL_TOPICS)
+            due = due.join(acked.select(_DELIVERY).distinct(), _DELIVERY, "left_anti")
         self.deliveries.append(envelope(due, "client_id", "enqueued_at"), batch_id)
         written = self.deliveries.read([batch_id])
         self.progress.merge(
             written.selectExpr("queue AS topic", "client_id", "1L AS delivered", "enqueued_at AS newest_at"), batch_id
         )
         if self.acknowledge:
-            acks = written.selectExpr("messageId AS message_id", "queue", "client_id")
+            acks = written.selectExpr("messageId AS message_id", "queue", "enqueued_at", "client_id")
             self.store.acknowledge(acks, f"{self.writer}.{batch_id}")
 
 

@@ -70,6 +70,8 @@ def test_ingest_loads_a_provider_and_a_password_from_the_environment(run, store,
     assert store.messages().count() == 1
 
 
-def test_an_option_needs_a_value(run, store):
+@pytest.mark.parametrize(("option", "complaint"), [("queue", "KEY=VALUE"), ("mqSrcType=Queue", "exactly 'queue'")])
+def test_a_bad_option_ends_with_a_usage_message(run, store, capsys, option, complaint):
     with pytest.raises(SystemExit):
-        run("monitor", "--store", store.root, "-o", "queue")
+        run("monitor", "--store", store.root, "-o", option)
+    assert complaint in capsys.readouterr().err

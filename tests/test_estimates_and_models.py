@@ -14,7 +14,6 @@ from queueframe.models.shapes import shape_clusters
 from queueframe.operators.wire_tap import sample_conversations
 from queueframe.reports.backlog import ack_latency_quantiles
 from queueframe.reports.correlations import distinct_correlations
-from queueframe.sources.tables import SCHEMAS
 from tests.support import at, frame, message, rows_of, run_sql, sample_data, values_of, write_tables
 
 LATER = "enqueued_at >= TIMESTAMPTZ '2024-01-21 00:00:00+00'"
@@ -69,6 +68,7 @@ def test_types_of_later_messages_are_predicted_from_their_bodies(spark, folder):
     assert predicted.keys() == labels.keys()
     hits = [predicted[message_id] == label for message_id, label in labels.items() if label is not None]
     assert sum(hits) / len(hits) >= 0.9
+    assert spark.read.parquet(f"{folder}/quality").first().value == pytest.approx(sum(hits) / len(hits))
 
 
 @pytest.mark.parametrize(("label", "expected"), [(None, None), ("", ""), ("only", "only")])
@@ -90,10 +90,7 @@ def test_failed_messages_get_higher_risks(spark, folder):
     bad, good = ([risks[key] for key in risks if failed[key] == outcome] for outcome in (True, False))
     share = sum((high > low) + (high == low) / 2 for high in bad for low in good) / (len(bad) * len(good))
     assert share >= 0.7
-    reported = rollback_risk.ranking_quality(
-        result, spark.read.schema(SCHEMAS["rollbacks"]).parquet(f"{data}/rollbacks.parquet")
-    )
-    assert reported == pytest.approx(share, abs=0.01)
+    assert spark.read.parquet(f"{folder}/quality").first().value == pytest.approx(share, abs=0.01)
 
 
 def test_risks_do_not_depend_on_later_rollbacks(spark, tmp_path):

@@ -96,6 +96,11 @@ def test_long_chains_and_rings_without_a_broadcast(spark):
     assert set(rows_of(roots)) == expected | {(name, None, None) for name in ("ring0", "ring1", "ring2", "tail")}
 
 
+def test_narrowing_keeps_every_wanted_row_whatever_the_width_of_its_key(spark):
+    wanted = frame(spark, [(3,), (3,), (None,), (99,)], "id int")
+    assert values_of(narrowing.narrowed(spark.range(10), "id", wanted), "id") == [3]
+
+
 def test_a_very_frequent_row_is_repeated_by_several_tasks(spark):
     counted = frame(spark, [("hot", 1001), (None, 2), ("none", 0), ("less", -1)], "text string, copies bigint")
     with patch.object(copies, "COPIES_PER_CHUNK", 10):

@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from queueframe.destinations import ALL_QUEUES, queue, topic
+from queueframe.plans import narrowing
 from queueframe.storage.append_table import AppendTable
 from queueframe.storage.files import Files
 from queueframe.storage.merge_table import MergeTable
@@ -94,6 +95,16 @@ def test_a_read_of_one_destination_opens_only_its_folder(spark, store):
     assert store.messages(ALL_QUEUES).count() == 3
 
 
+def test_a_batch_meets_only_acknowledgements_that_can_be_its_own(spark, store):
+    days = [message(str(day), enqueued_at=at(days=day)) for day in range(4)]
+    store.acknowledge(frame(spark, days[:3]), destination=queue("orders"))
+    store.acknowledge(frame(spark, days[3:]).select("message_id", "queue"))
+    batch = frame(spark, [days[1], days[3]])
+    assert values_of(store.acks_of(batch, queue("orders")), "message_id") == ["1", "3"]
+    with patch.object(narrowing, "BROADCAST_KEYS", 0):
+        assert values_of(store.acks_of(batch, queue("orders")), "message_id") == ["1", "2", "3"]
+
+
 def test_a_writer_skips_batches_up_to_its_last_also_after_a_restart(spark, store):
     sent = [
         MessageStore(spark, store.root).send(bodies(spark, str(batch_id)), topic("t"), "writer", batch_id)

@@ -118,6 +118,11 @@ def test_named_subscribers_progress_independently_from_their_first_start(store):
     assert received(store, subscriber("late")) == []
 
 
+def test_a_durable_subscription_takes_no_wildcard(store):
+    with pytest.raises(ValueError, match="one topic"):
+        received(store, {"topic": "news.>", "clientId": "a"})
+
+
 def test_an_anonymous_subscriber_gets_no_backlog_and_keeps_no_position(store, folder, caplog):
     land(
         store,
