@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queueframe.destinations import Destination, folder_column, folder_name
 from queueframe.messages import ACK_SCHEMA, MESSAGE_SCHEMA
 from queueframe.plans.copies import missing_rows
-from queueframe.plans.narrowing import narrowed
+from queueframe.plans.extent import Extent
 from queueframe.storage.append_table import AppendTable
 from queueframe.storage.file_stream import stream_files
 from queueframe.storage.files import Files
@@ -79,18 +79,16 @@ class MessageStore:
 
     def acks(self, destination: Destination | None = None) -> DataFrame:
         """A snapshot of acknowledgements that holds at least all those of the destination."""
-        return self._read_acks(destination, "true")
+        return self._read_acks(destination, F.lit(True))
 
-    def acks_of(self, batch: DataFrame, destination: Destination) -> DataFrame:
+    def acks_of(self, batch: Extent, destination: Destination, except_part: str = "") -> DataFrame:
         """At least the acknowledgements of a micro-batch's messages, without going through all history.
 
         The store's own files are skipped by the arrival times of the messages that they acknowledge.
         If the batch is small, what is left is cut down to its ids before anything is shuffled.
         """
-        arrival = "unix_micros(enqueued_at)"
-        count, first, last = batch.selectExpr("count(*)", f"min({arrival})", f"max({arrival})").first()
-        in_reach = f"arrival_us IS NULL OR arrival_us BETWEEN {first}L AND {last}L" if count else "false"
-        return narrowed(self._read_acks(destination, in_reach), "message_id", batch.select("message_id"), count)
+        in_reach = F.expr(f"arrival_us IS NULL OR {batch.covers('arrival_us')}")
+        return batch.narrow(self._read_acks(destination, in_reach & (F.col("part") != except_part)))
 
     def subscriptions(self) -> DataFrame:
         """Each durable subscription with the time at which it first subscribed."""
@@ -157,8 +155,8 @@ class MessageStore:
         acks = _with_defaults(handled, defaults).withColumn("arrival_us", F.unix_micros("enqueued_at"))
         self._acks.append(acks, part, partition=_only_folder(destination) or _SEVERAL)
 
-    def _read_acks(self, destination: Destination | None, condition: str) -> DataFrame:
-        own = self._acks.read(partitions=[destination.folder_pattern, _SEVERAL] if destination else None)
+    def _read_acks(self, destination: Destination | None, condition: Column) -> DataFrame:
+        own = self._acks.read_with_part(partitions=[destination.folder_pattern, _SEVERAL] if destination else None)
         own = own.where(destination.matches()) if destination else own
         rows = own.where(condition).select("message_id", "client_id", "acked_at")
         return self.spark.read.schema(ACK_SCHEMA).parquet(self._ack_history).union(rows) if self._ack_history else rows

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from queueframe.messages import messages_except
+from queueframe.plans.extent import Extent
 from queueframe.storage.append_table import AppendTable
 from queueframe.storage.files import Files
 from queueframe.storage.merge_table import MergeTable
@@ -83,7 +84,7 @@ class MessageJob(StreamJob):
         super().__init__(messages, folder)
         self.ledger = Ledger(self.spark, f"{self.folder}/seen", self.ledger_schema, "enqueued_at")
 
-    def excluded(self, batch: DataFrame) -> DataFrame:
+    def excluded(self, batch: Extent, batch_id: int) -> DataFrame:
         """The `message_id`s to leave out of a batch, besides those seen before."""
         return empty_frame(self.spark, "message_id string")
 
@@ -92,6 +93,9 @@ class MessageJob(StreamJob):
         return messages
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        seen = self.ledger.before(batch_id, near=batch).select("message_id")
-        with cached(self.refine(messages_except(batch, seen.union(self.excluded(batch))))) as fresh:
+        extent = Extent(batch)
+        unwanted = self.excluded(extent, batch_id)
+        if batch_id > 0:
+            unwanted = unwanted.union(extent.narrow(self.ledger.before(batch_id, extent).select("message_id")))
+        with cached(self.refine(messages_except(batch, unwanted))) as fresh:
             in_parallel(self.spark, lambda: self.process(fresh, batch_id), lambda: self.ledger.record(fresh, batch_id))

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queueframe.functions.times import MICROS_PER_DAY, floor_div, utc_day
+from queueframe.functions.times import utc_day
+from queueframe.plans.extent import Extent
 from queueframe.storage.append_table import AppendTable
 from queueframe.storage.workspace import empty_frame
 
@@ -29,29 +28,14 @@ class Ledger:
         timed = rows.withColumns({"time_us": F.unix_micros(self._time), "day": utc_day(self._time)})
         self._table.append(timed, batch_id)
 
-    def before(self, batch_id: int, near: DataFrame, margin_us: int = 0) -> DataFrame:
-        """At least those rows of earlier batches whose time is within the margin of a row of `near`.
+    def before(self, batch_id: int, near: Extent) -> DataFrame:
+        """The rows of earlier batches whose time lies within an extent.
 
         A replayed batch does not find what its own first attempt recorded.
         """
-        stretches = self._stretches(near, margin_us) if batch_id > 0 else []
-        if not stretches:
-            return self._with_time(empty_frame(self._table.spark, self._table.schema))
-        numbers = {
-            day for first, last in stretches for day in range(first // MICROS_PER_DAY, last // MICROS_PER_DAY + 1)
-        }
-        days = [(date(1970, 1, 1) + timedelta(days=number)).isoformat() for number in sorted(numbers)]
-        within = " OR ".join(f"time_us BETWEEN {first}L AND {last}L" for first, last in stretches)
-        rows = self._table.read_with_part(partitions=days).where(f"CAST(part AS bigint) < {batch_id} AND ({within})")
-        return self._with_time(rows)
-
-    def _stretches(self, rows: DataFrame, margin_us: int) -> list[tuple[int, int]]:
-        """The first and last time of each day that the rows touch: one pair per day, whatever their number."""
-        time_us = f"unix_micros({self._time})"
-        days = rows.groupBy(floor_div(time_us, MICROS_PER_DAY)).agg(
-            F.expr(f"min({time_us})"), F.expr(f"max({time_us})")
-        )
-        return [(first - margin_us, last + margin_us) for _, first, last in days.collect()]
-
-    def _with_time(self, rows: DataFrame) -> DataFrame:
+        if batch_id > 0 and (days := near.days()):
+            earlier = self._table.read_with_part(partitions=days).where(f"CAST(part AS bigint) < {batch_id}")
+            rows = earlier.where(near.covers("time_us"))
+        else:
+            rows = empty_frame(self._table.spark, self._table.schema)
         return rows.withColumn(self._time, F.timestamp_micros("time_us")).drop("time_us", "day", "part")

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from queueframe.destinations import TOPIC, WILDCARD
 from queueframe.messages import ENVELOPE_SCHEMA, IS_NOT_TEXT, IS_TEXT, envelope
 from queueframe.options import Options
+from queueframe.plans.extent import Extent
 from queueframe.sources.stream import arrivals, binding_acks, stream_source
 from queueframe.sources.tables import open_store
 from queueframe.storage.quarantine import NOT_TEXT
@@ -42,13 +43,18 @@ class PendingJob(MessageJob):
         """Keep running, and look for new messages every `readInterval`."""
         return self.start(f"{self.source.idle_ms} milliseconds")
 
-    def excluded(self, batch: DataFrame) -> DataFrame:
-        return binding_acks(self.store.acks_of(batch, self.source.destination), self.source).select("message_id")
+    def excluded(self, batch: Extent, batch_id: int) -> DataFrame:
+        # A batch that is replayed after it was acknowledged must not come back empty under the same id.
+        acks = self.store.acks_of(batch, self.source.destination, except_part=self._ack_part(batch_id))
+        return binding_acks(acks, self.source).select("message_id")
 
     def _acknowledge(self, handled: DataFrame, batch_id: int) -> None:
         if self.source.acknowledge:
             acks = handled.withColumn("client_id", F.lit(self.source.client_id).cast("string"))
-            self.store.acknowledge(acks, f"{self.writer}.{batch_id}", self.source.destination)
+            self.store.acknowledge(acks, self._ack_part(batch_id), self.source.destination)
+
+    def _ack_part(self, batch_id: int) -> str:
+        return f"{self.writer}.{batch_id}"
 
 
 class Receiver(PendingJob):

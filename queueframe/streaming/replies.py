@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from queueframe.destinations import Destination, queue
 from queueframe.functions.times import MICROS_PER_MS, MICROS_PER_SECOND, floor_div
+from queueframe.plans.extent import Extent
 from queueframe.sources.tables import stream_table
 from queueframe.streaming.job import MessageJob
 
@@ -40,7 +41,7 @@ class ReplyMatcher(MessageJob):
         self._matches = self._merge_table("matches", _MATCH_SCHEMA, _combine_matches)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self.ledger.before(batch_id, near=batch, margin_us=self._timeout_us)
+        earlier = self.ledger.before(batch_id, Extent(batch, margin_us=self._timeout_us))
         nearby = batch.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
         opened = batch.where(self._is_request).selectExpr("message_id AS request_id", "0L AS replies")
         self._matches.merge(self._new_replies(nearby).unionByName(opened, allowMissingColumns=True), batch_id)

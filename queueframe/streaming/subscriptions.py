@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from queueframe.destinations import ALL_TOPICS
 from queueframe.messages import ENVELOPE_SCHEMA, IS_NOT_TEXT, IS_TEXT, envelope
+from queueframe.plans.extent import Extent
 from queueframe.plans.intervals import join_periods, periods_by_day
 from queueframe.sources.stream import NOT_DURABLE
 from queueframe.sources.tables import open_store, read_table, stream_table
@@ -52,7 +53,7 @@ class DurableDelivery(MessageJob):
     def _deliver(self, messages: DataFrame, batch_id: int) -> None:
         due = due_to_subscribers(messages, self.store.subscriptions())
         if self.acknowledge:
-            acked = self.store.acks_of(messages, ALL_TOPICS)
+            acked = self.store.acks_of(Extent(messages), ALL_TOPICS)
             due = due.join(acked.select(_DELIVERY).distinct(), _DELIVERY, "left_anti")
         self.deliveries.append(envelope(due, "client_id", "enqueued_at"), batch_id)
         written = self.deliveries.read([batch_id])

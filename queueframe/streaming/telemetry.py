@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from queueframe.destinations import topic
 from queueframe.functions.times import MICROS_PER_HOUR, truncate
 from queueframe.messages import IS_TEXT, event_time
+from queueframe.plans.extent import Extent
 from queueframe.sources.tables import stream_table
 from queueframe.storage.quarantine import MALFORMED, QUARANTINE_COLUMNS
 from queueframe.storage.workspace import cached, in_parallel
@@ -56,7 +57,7 @@ class TelemetryWindows(MessageJob):
             F.expr("max(value) AS high"),
             F.expr("sum(value) AS total"),
         )
-        known = self._devices.before(batch_id, near=readings).withColumn("devices", F.lit(0).cast("bigint"))
+        known = self._devices.before(batch_id, Extent(readings, "hour_start")).withColumn("devices", F.expr("0L"))
         with cached(per_device.join(known, [*_HOUR, "device"], "left").fillna(1, "devices")) as counted:
             in_parallel(
                 self.spark,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from queueframe.destinations import ALL_QUEUES, queue, topic
 from queueframe.plans import narrowing
+from queueframe.plans.extent import Extent
 from queueframe.storage.append_table import AppendTable
 from queueframe.storage.files import Files
 from queueframe.storage.merge_table import MergeTable
@@ -80,10 +81,10 @@ def test_a_ledger_opens_only_the_days_of_a_batch_and_hides_the_batch_itself(spar
     ledger.record(frame(spark, [message(str(day), enqueued_at=at(days=day)) for day in range(5)]), 0)
     batch = frame(spark, [message("new", enqueued_at=at(days=2))])
     ledger.record(batch, 1)
-    near = ledger.before(1, near=batch)
+    near = ledger.before(1, Extent(batch))
     assert values_of(near, "message_id") == ["2"]
     assert all("day=2024-01-13" in path for path in near.inputFiles())
-    assert values_of(ledger.before(1, near=batch, margin_us=86_400_000_000), "message_id") == ["1", "2", "3"]
+    assert values_of(ledger.before(1, Extent(batch, margin_us=86_400_000_000)), "message_id") == ["1", "2", "3"]
 
 
 def test_a_read_of_one_destination_opens_only_its_folder(spark, store):
@@ -99,10 +100,12 @@ def test_a_batch_meets_only_acknowledgements_that_can_be_its_own(spark, store):
     days = [message(str(day), enqueued_at=at(days=day)) for day in range(4)]
     store.acknowledge(frame(spark, days[:3]), destination=queue("orders"))
     store.acknowledge(frame(spark, days[3:]).select("message_id", "queue"))
-    batch = frame(spark, [days[1], days[3]])
+    batch = Extent(frame(spark, [days[1], days[3]]))
     assert values_of(store.acks_of(batch, queue("orders")), "message_id") == ["1", "3"]
     with patch.object(narrowing, "BROADCAST_KEYS", 0):
-        assert values_of(store.acks_of(batch, queue("orders")), "message_id") == ["1", "2", "3"]
+        assert values_of(store.acks_of(batch, queue("orders")), "message_id") == ["1", "3"]
+        only_first = Extent(frame(spark, days[:1]))
+        assert values_of(store.acks_of(only_first, queue("orders")), "message_id") == ["0", "3"]
 
 
 def test_a_writer_skips_batches_up_to_its_last_also_after_a_restart(spark, store):

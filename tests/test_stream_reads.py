@@ -84,6 +84,19 @@ def test_an_acknowledging_receiver_loses_nothing_when_its_handler_fails(store, f
     assert received(store, ORDERS) == []
 
 
+def test_a_batch_replayed_after_its_acknowledgement_has_the_same_messages(spark, store, folder):
+    def overwrite(envelopes, batch_id):
+        envelopes.write.mode("overwrite").parquet(f"{folder}/out/{batch_id}")
+
+    options = ORDERS | {"acknowledge": True}
+    land(store, message("1"), message("2"))
+    run_into_crash(Receiver(store, options, overwrite, folder))
+    assert values_of(store.acks(), "message_id") == ["1", "2"]
+    Receiver(store, options, overwrite, folder).catch_up()
+    assert values_of(spark.read.parquet(f"{folder}/out/0"), "messageId") == ["1", "2"]
+    assert values_of(store.acks(), "message_id") == ["1", "2"]
+
+
 def test_micro_batches_are_bounded_and_a_late_copy_is_not_delivered_again(store, folder):
     land(store, message("old", enqueued_at=at(days=-400)))
     land(store, message("new"))
