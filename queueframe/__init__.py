@@ -1,5 +1,9 @@
 """Queues and topics as tables that Spark reads and writes in parallel, in batch or as streams."""
 
+from queueframe.broker.ingest import ingest
+from queueframe.broker.publish import BrokerPublisher, publish_to_broker
+from queueframe.broker.receiver import LiveReceiver
+from queueframe.broker.relay import LiveRelay
 from queueframe.destinations import ALL_QUEUES, ALL_TOPICS, Destination, queue, topic
 from queueframe.functions.row_text import row_text
 from queueframe.operators.envelopes import to_envelope
@@ -18,7 +22,10 @@ __all__ = [
     "ALL_QUEUES",
     "ALL_TOPICS",
     "BatchMonitor",
+    "BrokerPublisher",
     "Destination",
+    "LiveReceiver",
+    "LiveRelay",
     "MessageStore",
     "Quarantine",
     "QueueConsumer",
@@ -28,8 +35,10 @@ __all__ = [
     "StreamPublisher",
     "TableReceiver",
     "TopicRelay",
+    "ingest",
     "publish",
     "publish_batch",
+    "publish_to_broker",
     "queue",
     "read_queue",
     "read_stream",

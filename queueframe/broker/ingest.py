@@ -46,7 +46,8 @@ def ingest(
 
     A broker takes an acknowledgement only on the connection that received the message, so each
     task writes its own chunks to the store and acknowledges each once it is in place. A failure
-    in between stores a chunk twice, and readers collapse such copies.
+    in between stores a chunk twice, and readers collapse such copies. With the option `acknowledge`
+    set to false, the store gets a snapshot and the broker keeps its messages.
 
     By default a queue gets one receiver per core. A topic gets one, because a broker gives each
     connection its own copy unless the client sets up a shared subscription.
@@ -94,17 +95,20 @@ class _ChunkWriter:
 
 
 def _drain(broker: Broker, task: int, source: SourceOptions, chunks: _ChunkWriter, limits: IngestLimits) -> int:
-    stored = acknowledged_chunks = outages = 0
+    stored = chunks_done = outages = 0
     while True:
         try:
             with broker.connect(task) as client:
-                while acknowledged_chunks != limits.max_chunks and (
+                while chunks_done != limits.max_chunks and (
                     messages := client.receive(source.destination.uri, limits.chunk_messages, source.idle_ms)
                 ):
                     chunks.write(messages)
                     stored += len(messages)
-                    client.acknowledge()
-                    acknowledged_chunks, outages = acknowledged_chunks + 1, 0
+                    if source.acknowledge:
+                        client.acknowledge()
+                        # Only an acknowledged chunk is progress; after an outage all others come again.
+                        outages = 0
+                    chunks_done += 1
             return stored
         except BrokerUnavailable:
             outages += 1

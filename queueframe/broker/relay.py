@@ -2,37 +2,23 @@
 
 from __future__ import annotations
 
-import logging
-import time
-from collections.abc import Callable, Mapping
-from dataclasses import replace
+from collections.abc import Mapping
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from queueframe.broker.client import Broker, BrokerUnavailable, Provider
-from queueframe.broker.ingest import IngestLimits, ingest
+from queueframe.broker.client import Broker, Provider
+from queueframe.broker.ingest import IngestLimits
 from queueframe.broker.publish import send_rows
-from queueframe.destinations import Destination, topic
-from queueframe.messages import IS_NOT_TEXT, IS_TEXT, envelope
+from queueframe.broker.receiver import LiveReceiver
+from queueframe.destinations import topic
 from queueframe.options import SINK_CLIENT_ID, Options, required
-from queueframe.storage.quarantine import NOT_TEXT
-from queueframe.storage.store import MessageStore
-from queueframe.streaming.job import MessageJob
 from queueframe.streaming.preview import log_batch
 
-log = logging.getLogger(__name__)
 
-# A poll ends after this many chunks per receiver, so steady traffic does not hold up forwarding.
-CHUNKS_PER_POLL = 20
-
-
-class LiveRelay:
+class LiveRelay(LiveReceiver):
     """Receives from a queue or subscription and republishes each envelope, as row text, on a topic.
 
-    Each poll lands messages in a spool under `folder` and then forwards what is new there. While
-    one broker is down the other side goes on, and the spool takes up the difference. Copies that
-    the source redelivers are forwarded once; a batch cut off by the target is sent again.
+    Copies that the source redelivers are forwarded once; a batch cut off by the target is sent again.
     """
 
     def __init__(
@@ -45,48 +31,10 @@ class LiveRelay:
         receivers: int | None = None,
         limits: IngestLimits = IngestLimits(),
     ) -> None:
-        self.spool = MessageStore(spark, f"{folder}/spool")
-        target_broker = Broker.from_options(target, providers, SINK_CLIENT_ID)
-        self._forwarder = _Forwarder(self.spool.stream(), target_broker, topic(required(target, "topic")), folder)
-        self.quarantine = self._forwarder.quarantine
-        limits = replace(limits, max_chunks=limits.max_chunks or CHUNKS_PER_POLL)
-        self._receive = lambda: ingest(self.spool, source, providers, receivers, limits)
-        self._backoff = limits.backoff
-
-    def run(self, until_idle: bool = False) -> None:
-        """Poll without end, or until a poll finds both brokers up and nothing to receive."""
-        outages = 0
-        while True:
-            received = _unless_outage("source", self._receive)
-            forwarded = _unless_outage("target", self._forwarder.catch_up)
-            if received is None or forwarded is None:
-                outages += 1
-                time.sleep(self._backoff.seconds(outages))
-            elif until_idle and not received:
-                return
-            else:
-                outages = 0
-
+        self._broker = Broker.from_options(target, providers, SINK_CLIENT_ID)
+        self._topic = topic(required(target, "topic"))
+        super().__init__(spark, source, providers, self._forward, folder, receivers, limits)
 
-class _Forwarder(MessageJob):
-    def __init__(self, spooled: DataFrame, broker: Broker, target: Destination, folder: str) -> None:
-        super().__init__(spooled, folder)
-        self._broker = broker
-        self._target = target
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        envelopes = envelope(batch.where(IS_TEXT))
+    def _forward(self, envelopes: DataFrame, batch_id: int) -> None:
         log_batch(envelopes, batch_id)
-        self.quarantine.add(batch.where(IS_NOT_TEXT), NOT_TEXT, batch_id)
-        send_rows(envelopes, self._broker, self._target)
-
-
-def _unless_outage(side: str, step: Callable[[], object]) -> object | None:
-    """Run a step; None if it met an outage."""
-    try:
-        return step()
-    except PySparkException as failure:
-        if not BrokerUnavailable.caused(failure):
-            raise
-        log.warning("The %s broker is unavailable; trying again", side)
-        return None
+        send_rows(envelopes, self._broker, self._topic)

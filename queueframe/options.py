@@ -60,8 +60,12 @@ class SourceOptions:
 
     @classmethod
     def for_broker(cls, options: Options) -> SourceOptions:
-        """Parse a source as for a stream, which is read until it has been silent for `receiver.timeout`."""
-        return replace(cls.for_stream(options), idle_ms=_number(options, "receiver.timeout", RECEIVER_TIMEOUT_MS))
+        """Parse a source as for a stream, but with `receiver.timeout`, and acknowledging unless told not to."""
+        return replace(
+            cls.for_stream(options),
+            acknowledge=_flag(options, "acknowledge", default=True),
+            idle_ms=_number(options, "receiver.timeout", RECEIVER_TIMEOUT_MS),
+        )
 
 
 def sink_destination(options: Options) -> Destination:
@@ -97,8 +101,8 @@ def _stream_source(options: Options) -> Destination:
     return named.pop()
 
 
-def _flag(options: Options, key: str) -> bool:
-    value = text(options, key).lower() or "false"
+def _flag(options: Options, key: str, default: bool = False) -> bool:
+    value = (text(options, key) or str(default)).lower()
     if value not in ("true", "false"):
         raise ValueError(f"The option {key!r} is 'true' or 'false', not {value!r}")
     return value == "true"

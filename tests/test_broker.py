@@ -12,10 +12,11 @@ from queueframe import read_queue
 from queueframe.broker.client import Backoff, Broker, BrokerUnavailable
 from queueframe.broker.ingest import IngestLimits, ingest
 from queueframe.broker.publish import BrokerPublisher, publish_to_broker
+from queueframe.broker.receiver import LiveReceiver
 from queueframe.broker.relay import LiveRelay
 from queueframe.storage.file_stream import stream_files
 from tests.fake_broker import FakeBroker
-from tests.support import crash_after_each_batch, message, rows_of, values_of
+from tests.support import crash, crash_after_each_batch, message, rows_of, values_of
 
 ORDERS = {"connection": "fake", "queue": "orders"}
 QUICK = IngestLimits(chunk_messages=2, backoff=Backoff(first_seconds=0.01))
@@ -68,6 +69,14 @@ def test_each_chunk_is_stored_before_it_is_acknowledged(store, tmp_path):
     ]
 
 
+def test_without_acknowledging_the_broker_keeps_its_messages(store, tmp_path):
+    broker = FakeBroker(tmp_path / "broker", [[message("1"), message("2"), message("3")]])
+    snapshots = [ingest(store, ORDERS | {"acknowledge": False}, {"fake": broker}, 1, QUICK) for _ in range(2)]
+    assert snapshots == [3, 3]
+    assert "acknowledge" not in call_names(broker)
+    assert values_of(read_queue(store, ORDERS), "messageId") == ["1", "2", "3"]
+
+
 def test_parallel_receivers_reconnect_and_readers_see_each_message_once(store, tmp_path):
     backlogs = [[message("1", None), message("2", "", "queue://büro/1")], [message("1", None), message("3")], []]
     broker = FakeBroker(tmp_path / "broker", backlogs, outages=("connect", "acknowledge"))
@@ -122,6 +131,23 @@ def test_a_stream_does_not_send_a_finished_batch_again(spark, tmp_path, folder):
     assert broker.calls()[0][-1] == "client000"
 
 
+def test_a_live_receiver_keeps_what_a_failed_handler_left(spark, tmp_path, folder):
+    providers, handled = {"fake": FakeBroker(tmp_path / "broker", [[message("1"), message("2"), message("1")]])}, []
+
+    def handle(envelopes, batch_id):
+        handled.append((batch_id, values_of(envelopes, "messageId")))
+
+    with pytest.raises(StreamingQueryException, match="SimulatedCrash"):
+        LiveReceiver(spark, ORDERS, providers, crash, folder, 1).run(until_idle=True)
+    LiveReceiver(spark, ORDERS, providers, handle, folder, 1).run(until_idle=True)
+    assert handled == [(0, ["1", "2"])]
+
+
+def test_a_live_receiver_must_acknowledge(spark, tmp_path, folder):
+    with pytest.raises(ValueError, match="ingest once"):
+        LiveReceiver(spark, ORDERS | {"acknowledge": False}, {"fake": FakeBroker(tmp_path)}, print, folder)
+
+
 def test_the_live_relay_outlasts_outages_on_both_sides(spark, tmp_path, folder, caplog):
     backlog = [message("1", "a"), message("2", None), message("blob", None, body_kind="bytes")]
     source = FakeBroker(tmp_path / "source", [backlog], outages=("connect",) * 4 + ("acknowledge",))
@@ -141,6 +167,6 @@ def test_the_live_relay_outlasts_outages_on_both_sides(spark, tmp_path, folder,
 def test_the_live_relay_stops_at_a_failure_that_is_no_outage(spark, tmp_path, folder):
     providers = {"fake": FakeBroker(tmp_path / "broker", [[message(None)]])}
     relay = LiveRelay(spark, ORDERS, {"connection": "fake", "topic": "out"}, providers, folder, 1)
-    no_retry = patch("queueframe.broker.relay.log.warning", side_effect=AssertionError("taken for an outage"))
+    no_retry = patch("queueframe.broker.receiver.log.warning", side_effect=AssertionError("taken for an outage"))
     with no_retry, pytest.raises(PySparkException, match="message_id"):
         relay.run()
