@@ -30,11 +30,14 @@ class AppendTable:
         self.partition_by = tuple(partition_by)
         self._files = Files(spark, path)
 
-    def append(self, rows: DataFrame, part: str | int | None = None, partition: str | None = None) -> bool:
+    def append(
+        self, rows: DataFrame, part: str | int | None = None, partition: str | None = None, spread: bool = True
+    ) -> bool:
         """Add `rows` as the named part, or as a new one. Returns False if the part is there already.
 
         Rows are spread over the partition folders with a shuffle that splits large folders over
-        several tasks. If all belong in one folder, name its value in `partition` to spare that.
+        several tasks. If all belong in one folder, name its value in `partition` to spare that; if
+        they have been through such a shuffle already, turn `spread` off.
         """
         part = uuid.uuid4().hex if part is None else part
         if self.contains(part):
@@ -47,8 +50,8 @@ class AppendTable:
                 self._files.move(staging, self._marker(part))
                 return True
             if partition is None:
-                spread = rows.select(columns).hint("rebalance", *self.partition_by)
-                spread.write.partitionBy(*self.partition_by).parquet(staging)
+                placed = rows.select(columns).hint("rebalance", *self.partition_by) if spread else rows.select(columns)
+                placed.write.partitionBy(*self.partition_by).parquet(staging)
             else:
                 (key,) = self.partition_by
                 rows.select([c for c in columns if c != key]).write.parquet(f"{staging}/{key}={partition}")

@@ -104,11 +104,8 @@ class MessageStore:
 
         Pass `destination` if it holds all of them: they are then written without a shuffle.
         """
-        rows = _with_defaults(messages, _OPTIONAL)
-        if folder := _only_folder(destination):
-            self._messages.append(rows, part, partition=folder)
-        else:
-            self._messages.append(rows.withColumn("destination", folder_column()), part)
+        rows = _with_defaults(messages, _OPTIONAL).withColumn("destination", folder_column())
+        self._messages.append(rows, part, _only_folder(destination))
 
     def send(
         self, outgoing: DataFrame, destination: Destination | None = None, writer: str | None = None, batch_id: int = 0
@@ -127,7 +124,7 @@ class MessageStore:
         outgoing = _with_defaults(outgoing, _OPTIONAL).select(*_SENDER_COLUMNS)
         attempt = uuid.uuid4().hex
         if writer is None:
-            self.land(_as_new_messages(outgoing, attempt), attempt, destination)
+            self._add(outgoing, destination, attempt)
             return True
         if batch_id <= self.last_batch_id(writer):
             return False
@@ -136,7 +133,7 @@ class MessageStore:
         if self._files.exists(started):
             outgoing = _unsent(outgoing, self._messages.read(parts=[f"{batch}.*"]))
         self._files.mark(started)
-        self.land(_as_new_messages(outgoing, attempt), f"{batch}.{attempt}", destination)
+        self._add(outgoing, destination, f"{batch}.{attempt}")
         self._files.mark(f"{self._writer_folder(writer)}/completed={batch_id}")
         return True
 
@@ -155,6 +152,16 @@ class MessageStore:
         acks = _with_defaults(handled, defaults).withColumn("arrival_us", F.unix_micros("enqueued_at"))
         self._acks.append(acks, part, partition=_only_folder(destination) or _SEVERAL)
 
+    def _add(self, outgoing: DataFrame, destination: Destination | None, part: str) -> None:
+        """Write rows as new messages. They are numbered after the last shuffle, by the task that writes them.
+
+        A task before a shuffle is run again when its executor is lost. It may then meet its rows in
+        another order, and give one of them a number that has already been written for another.
+        """
+        placed = outgoing if destination else outgoing.hint("rebalance", "queue")
+        messages = _as_new_messages(placed).withColumn("destination", folder_column())
+        self._messages.append(messages, part, _only_folder(destination), spread=False)
+
     def _read_acks(self, destination: Destination | None, condition: Column) -> DataFrame:
         own = self._acks.read_with_part(partitions=[destination.folder_pattern, _SEVERAL] if destination else None)
         own = own.where(destination.matches()) if destination else own
@@ -177,13 +184,13 @@ def _with_defaults(rows: DataFrame, defaults: dict[str, str]) -> DataFrame:
     return rows.selectExpr("*", *(f"{value} AS {name}" for name, value in defaults.items() if name not in present))
 
 
-def _as_new_messages(outgoing: DataFrame, attempt: str) -> DataFrame:
-    """Give each row an id `ID:<attempt>-<task>:<running number>`, which takes no shuffle."""
+def _as_new_messages(outgoing: DataFrame) -> DataFrame:
+    """Give each row an id `ID:<write>-<task>:<running number>`, which takes no shuffle."""
     rows_per_task = 2**33
     running_number = f"monotonically_increasing_id() % {rows_per_task} + 1"
     return outgoing.selectExpr(
         "*",
-        f"concat('ID:{attempt}-', spark_partition_id(), ':', {running_number}) AS message_id",
+        f"concat('ID:{uuid.uuid4().hex}-', spark_partition_id(), ':', {running_number}) AS message_id",
         "current_timestamp() AS sent_at",
         "current_timestamp() AS enqueued_at",
     )

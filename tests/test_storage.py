@@ -108,6 +108,12 @@ def test_a_batch_meets_only_acknowledgements_that_can_be_its_own(spark, store):
         assert values_of(store.acks_of(only_first, queue("orders")), "message_id") == ["0", "3"]
 
 
+def test_routed_messages_are_numbered_by_the_task_that_writes_them(spark, store):
+    store.send(spark.range(8, numPartitions=4).selectExpr("string(id) AS content", "'queue://a' AS queue"))
+    producers, numbers = zip(*(name.rsplit(":", 1) for name in values_of(store.messages(), "message_id")), strict=True)
+    assert (len(set(producers)), sorted(map(int, numbers))) == (1, list(range(1, 9)))
+
+
 def test_a_writer_skips_batches_up_to_its_last_also_after_a_restart(spark, store):
     sent = [
         MessageStore(spark, store.root).send(bodies(spark, str(batch_id)), topic("t"), "writer", batch_id)
