@@ -8,9 +8,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from queueframe.functions.times import MICROS_PER_DAY, floor_div
+from queueframe.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, floor_div
 from queueframe.plans.narrowing import narrowed
 
+# Stretches this close together are tested as one, so a backlog of years is still a single range.
+_NEGLIGIBLE_GAP_US = MICROS_PER_HOUR
+
 
 class Extent:
     """The stretches of time that some rows touch, widened by a margin. They are measured once, when first needed.
@@ -35,8 +38,12 @@ class Extent:
 
     def covers(self, micros_column: str) -> str:
         """The SQL condition that a time lies in a stretch. Parquet tests it against each file's statistics."""
-        ranges = [f"{micros_column} BETWEEN {s.first_us}L AND {s.last_us}L" for s in self._stretches]
-        return f"({' OR '.join(ranges) or 'false'})"
+        ranges: list[tuple[int, int]] = []
+        for stretch in self._stretches:
+            continues = ranges and stretch.first_us - ranges[-1][1] <= _NEGLIGIBLE_GAP_US
+            ranges.append((ranges.pop()[0] if continues else stretch.first_us, stretch.last_us))
+        tests = (f"{micros_column} BETWEEN {first}L AND {last}L" for first, last in ranges)
+        return f"({' OR '.join(tests) or 'false'})"
 
     def narrow(self, history: DataFrame, key: str = "message_id") -> DataFrame:
         """At least those rows of `history` that share their key with one of the rows."""
@@ -45,8 +52,9 @@ class Extent:
     @cached_property
     def _stretches(self) -> list[Row]:
         days = self._rows.groupBy(floor_div(self._time_us, MICROS_PER_DAY).alias("day"))
-        return days.agg(
+        stretches = days.agg(
             F.expr("count(*) AS size"),
             F.expr(f"min({self._time_us}) - {self._margin_us}L AS first_us"),
             F.expr(f"max({self._time_us}) + {self._margin_us}L AS last_us"),
-        ).collect()
+        )
+        return sorted(stretches.collect(), key=lambda stretch: stretch.day)

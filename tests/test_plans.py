@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from queueframe.operators.idle_gaps import assign_batches
 from queueframe.plans import chains, copies, narrowing
 from queueframe.plans.bursts import SPAN_SCHEMA, merge_spans
+from queueframe.plans.extent import Extent
 from queueframe.plans.running import Running, with_running
 from queueframe.sources.drain import drain
 from tests.support import START, at, frame, message, rows_of, values_of
@@ -96,6 +97,15 @@ def test_long_chains_and_rings_without_a_broadcast(spark):
     assert set(rows_of(roots)) == expected | {(name, None, None) for name in ("ring0", "ring1", "ring2", "tail")}
 
 
+def test_an_extent_joins_steady_days_and_keeps_a_late_row_apart(spark):
+    hours = spark.range(24 * 400).union(spark.range(-240, -239))
+    extent = Extent(hours.selectExpr("timestamp_seconds(id * 3600) AS enqueued_at"))
+    assert (len(extent.days()), extent.covers("t").count("BETWEEN")) == (401, 2)
+    probes = spark.range(-300, 24 * 401).selectExpr("id", "id * 3600 * 1000000 AS t")
+    assert rows_of(probes.where(extent.covers("t")), "id") == rows_of(hours, "id")
+    assert probes.where(Extent(frame(spark, [])).covers("t")).isEmpty()
+
+
 def test_narrowing_keeps_every_wanted_row_whatever_the_width_of_its_key(spark):
     wanted = frame(spark, [(3,), (3,), (None,), (99,)], "id int")
     assert values_of(narrowing.narrowed(spark.range(10), "id", wanted), "id") == [3]
