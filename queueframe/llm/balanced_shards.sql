@@ -1,11 +1,11 @@
 -- CRC-32 is folded over the UTF-8 bytes, a bit at a time, with the reversed polynomial 0xEDB88320.
 WITH byte_table AS (
-    SELECT list(list_reduce(range(8), (crc, _) -> xor(crc >> 1, (crc & 1) * 3988292384), byte) ORDER BY byte) AS entries
+    SELECT list(list_reduce(range(8), lambda crc, bit: xor(crc >> 1, (crc & 1) * 3988292384), byte) ORDER BY byte) AS entries
     FROM range(256) AS bytes(byte)
 ), records AS (
     SELECT doc_id, coalesce(strlen(text), 0) + 16 AS size,
            xor(list_reduce([('0x' || pair)::BIGINT FOR pair IN regexp_extract_all(hex(coalesce(text, '')), '..')],
-                           (crc, byte) -> xor(crc >> 8, entries[(xor(crc, byte) & 255) + 1]), 4294967295::BIGINT),
+                           lambda crc, byte: xor(crc >> 8, entries[(xor(crc, byte) & 255) + 1]), 4294967295::BIGINT),
                4294967295) AS text_crc32
     FROM documents, byte_table
 ), placed AS (

@@ -23,7 +23,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while count:
         ends = remaining.select(F.inline(F.expr("array(struct(a AS node, b AS other), struct(b AS node, a AS other))")))
         ranking = F.lit(len(moves) // _PASSES_PER_RANKING)
-        first = F.when(F.xxhash64("other", ranking) < F.xxhash64("node", ranking), F.col("other")).otherwise(F.col("node"))
+        other_first = F.xxhash64("other", ranking) < F.xxhash64("node", ranking)
+        first = F.when(other_first, F.col("other")).otherwise(F.col("node"))
         moves.append(materialize(ends.groupBy("node").agg(F.min_by(first, F.xxhash64(first, ranking)).alias("label"))))
         moved = _relabel(_relabel(remaining, "a", moves[-1]), "b", moves[-1]).where("a != b")
         remaining, count = materialize_counted(moved.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queueframe.sources.tables import table_path
-from queueframe.storage.workspace import materialize_counted
+from queueframe.storage.workspace import materialize, materialize_counted
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -51,9 +52,12 @@ def join_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     """
     stored, size = materialize_counted(findings)
     added = [name for name in findings.columns if name not in KEY and how in ("inner", "left")]
-    left, right = docs.drop(*added).alias("doc"), (F.broadcast(stored) if size <= BROADCAST_ROWS else stored)
-    same = F.col("doc.doc_id").eqNullSafe(F.col("found.doc_id")) & (F.xxhash64("doc.text") == F.col("found.text_hash"))
-    return left.join(right.alias("found"), same, how).select("doc.*", *(f"found.{name}" for name in added))
+    # Hashed in a column of its own, so that a query that leaves out the texts does not shuffle them.
+    hashed = f"text_hash_{uuid.uuid4().hex}"
+    left = docs.drop(*added).withColumn(hashed, F.xxhash64("text")).alias("doc")
+    right = (F.broadcast(stored) if size <= BROADCAST_ROWS else stored).alias("found")
+    joined = left.join(right, F.expr(f"doc.doc_id <=> found.doc_id AND doc.{hashed} = found.text_hash"), how)
+    return joined.select("doc.*", *(f"found.{name}" for name in added)).drop(hashed)
 
 
 def label_sizes(labelled: DataFrame, max_labels: int) -> dict[str, int]:
@@ -70,16 +74,12 @@ def labelled_texts(rows: DataFrame, label_column: str) -> DataFrame:
 
 
 def sample_per_label(labelled: DataFrame, sizes: Mapping[str, int], rows_per_label: int) -> DataFrame:
-    """About `rows_per_label` rows of each label, or all of a smaller one, chosen by a hash of the text.
-
-    If copies of a few texts make up a label, the sample may hold none of them; such a label is then taken whole.
-    """
-    shares = F.create_map(*(F.lit(item) for label, size in sizes.items() for item in (label, rows_per_label / size)))
-    if all(size <= rows_per_label for size in sizes.values()):
-        return labelled
-    drawn = uniform(F.col("text")) < shares[F.col("label")]
-    reached = {row.label for row in labelled.where(drawn).select("label").distinct().collect()}
-    return labelled.where(drawn | F.col("label").isin(sorted(sizes.keys() - reached)))
+    """About `rows_per_label` distinct texts of each label at most, chosen by a hash of the text."""
+    shares = literal_map({label: rows_per_label / size for label, size in sizes.items()})
+    drawn = materialize(labelled.where(uniform(F.col("text")) < shares[F.col("label")]).distinct())
+    # A label is missed only if it consists of copies of a few texts, which are then all taken.
+    missed = sizes.keys() - {row.label for row in drawn.select("label").distinct().collect()}
+    return drawn.union(labelled.where(F.col("label").isin(sorted(missed))).distinct()) if missed else drawn
 
 
 def uniform(*columns: Column) -> Column:
@@ -87,6 +87,11 @@ def uniform(*columns: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit("draw"), *columns), 11) / float(1 << 53)
 
 
+def literal_map(numbers: Mapping[str, float]) -> Column:
+    """A few numbers by name as a map column."""
+    return F.create_map(*(F.lit(item) for pair in numbers.items() for item in pair)).cast("map<string,double>")
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Mapping[str, object]], schema: str) -> DataFrame:
     """A few rows as a table that is made in the JVM alone."""
     parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")

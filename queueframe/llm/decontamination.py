@@ -134,7 +134,7 @@ def _seeds(
     rows: DataFrame, family: SeedFamily, beyond: int, select: Callable[[np.ndarray], np.ndarray] | None = None
 ) -> DataFrame:
     """A row per seed that `select` picks, with the word hashes around it and the other columns of its text."""
-    carried = rows.drop("text").schema
+    carried = rows.drop("text").schema.toDDL()
     context_offsets = np.arange(-family.lead, family.window)
 
     def seeds_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +162,7 @@ def _seeds(
                 }
                 yield pa.record_batch(dict(zip(found.schema.names, found.columns, strict=True)) | columns)
 
-    return rows.mapInArrow(seeds_of, f"{carried.toDDL()}, seed bigint, position bigint, n_words bigint, context array<int>")
+    return rows.mapInArrow(seeds_of, f"{carried}, seed bigint, position bigint, n_words bigint, context array<int>")
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -28,15 +28,16 @@ class DomainClassifier:
 
 
 def train_domain_classifier(labelled: DataFrame, label_column: str, rows_per_domain: int = 2000) -> DomainClassifier:
-    """Learn from about `rows_per_domain` texts of each label, and the priors from all rows. Null labels are left out."""
+    """Learn from about `rows_per_domain` texts of each non-null label, and the priors from all labelled rows."""
     texts = labelled_texts(labelled, label_column)
     sizes = label_sizes(texts, MAX_DOMAINS)
     words = sample_per_label(texts, sizes, rows_per_domain).select("label", F.explode(_words()).alias("word"))
     per_domain = F.array(*(F.count_if(F.col("label") == domain) for domain in sizes)).cast("array<bigint>")
-    counts = materialize(words.where("word != ''").groupBy(_bucket()).agg(F.count("*"), per_domain.alias("n")).select("bucket", "n"))
-    seen, *totals = counts.agg(F.count("*"), *(F.sum(F.col("n")[index]) for index in range(len(sizes)))).first()
+    counts = materialize(words.where("word != ''").groupBy(_bucket()).agg(per_domain.alias("n")))
+    columns = [F.col("n")[index] for index in range(len(sizes))]
+    seen, *totals = counts.agg(F.count("*"), *(F.coalesce(F.sum(n), F.lit(0)) for n in columns)).first()
     log_likelihoods = F.array(
-        *(F.log((F.col("n")[index] + _SMOOTHING) / ((total or 0) + _SMOOTHING * seen)) for index, total in enumerate(totals))
+        *(F.log((n + _SMOOTHING) / (total + _SMOOTHING * seen)) for n, total in zip(columns, totals, strict=True))
     )
     log_priors = [math.log(size / sum(sizes.values())) for size in sizes.values()]
     return DomainClassifier(list(sizes), log_priors, counts.select("bucket", log_likelihoods.alias("log_likelihoods")))
@@ -52,9 +53,11 @@ def domain_posteriors(docs: DataFrame, classifier: DomainClassifier) -> DataFram
     keyed = docs.select(*key_columns(), _words().alias("words"))
     words = keyed.select(*KEY, F.posexplode("words").alias("place", "word"))
     words = words.select(*KEY, "place", (F.col("word") != "").alias("is_token"), _bucket())
-    evidence = [F.sum(F.when(F.col("is_token"), F.col("log_likelihoods")[index])) for index in range(len(classifier.domains))]
     n_rows = F.count_if(F.col("place") == 0)
-    logits = [prior + F.coalesce(total, F.lit(0.0)) / n_rows for prior, total in zip(classifier.log_priors, evidence, strict=True)]
+    logits = [
+        prior + F.coalesce(F.sum(F.when(F.col("is_token"), F.col("log_likelihoods")[index])), F.lit(0.0)) / n_rows
+        for index, prior in enumerate(classifier.log_priors)
+    ]
     summed = (
         words.join(F.broadcast(classifier.weights), "bucket", "left")
         .groupBy(*KEY)
@@ -66,7 +69,8 @@ def domain_posteriors(docs: DataFrame, classifier: DomainClassifier) -> DataFram
     )
     odds = summed.withColumn("odds", F.transform("logits", lambda logit: F.exp(logit - F.array_max("logits"))))
     total = odds.withColumn("total", F.aggregate("odds", F.lit(0.0), lambda so_far, value: so_far + value))
-    return total.select(*KEY, "n_rows", "n_tokens", F.transform("odds", lambda value: value / F.col("total")).alias("posteriors"))
+    posteriors = F.transform("odds", lambda value: value / F.col("total"))
+    return total.select(*KEY, "n_rows", "n_tokens", posteriors.alias("posteriors"))
 
 
 def _words() -> Column:

@@ -24,7 +24,17 @@ MAX_TEMPLATE_BYTES = 8 << 20
 
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying|copyright)([-._](mit|apache|bsd|lesser|txt|md|rst))*$"
 # Every licence notice has one of these, in lower case, in at least one of its lines.
-CUES = ("licen", "copyright", "rights reserved", "public domain", "permission", "redistribut", "warrant", "cc by", "cc0")
+CUES = (
+    "licen",
+    "copyright",
+    "rights reserved",
+    "public domain",
+    "permission",
+    "redistribut",
+    "warrant",
+    "cc by",
+    "cc0",
+)
 # Lines with cues belong to one header unless more lines than this lie between them.
 _GAP = 4
 
@@ -43,7 +53,7 @@ def scan_licenses(
     Of several licence files in a directory, the best match decides, then the first by path. Null and empty texts
     name no licence, and files with a null path inherit none. Paths are separated by `/`.
     """
-    rows = files.select(F.struct(*(F.col(f"`{name}`") for name in files.columns if name != "text")).alias("row"), "text")
+    rows = files.select(F.struct("*").dropFields("text").alias("row"), "text")
     own = materialize(
         rows.select("row", F.xxhash64("text").alias("text_hash"))
         .join(materialize(match_licenses(files, templates, min_cosine)), "text_hash", "left")
@@ -122,13 +132,13 @@ def match_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], min_c
 
 def _index(files: DataFrame, templates: Sequence[tuple[str, str]]) -> tuple[DataFrame, DataFrame, float]:
     """The templates' weights by term, each term's inverse frequency among them, and that of a term they lack."""
-    rows = ({"template": number, "license": spdx, "passage": wording} for number, (spdx, wording) in enumerate(templates))
+    rows = ({"template": number, "license": spdx, "passage": text} for number, (spdx, text) in enumerate(templates))
     table = literal_table(files.sparkSession, rows, "template int, license string, passage string")
     terms = materialize(_term_weights(table, "template", "license"))
     idf = terms.groupBy("term").agg((1 + F.log((1 + len(templates)) / (1 + F.count("*")))).alias("idf"))
     weighted = terms.join(idf, "term").withColumn("template_weight", F.col("weight") * F.col("idf"))
     norm = F.sqrt(F.sum(F.col("template_weight") ** 2).over(Window.partitionBy("template")))
-    postings = materialize(weighted.select("term", "idf", "template", "license", "template_weight", norm.alias("template_norm")))
+    postings = materialize(weighted.withColumn("template_norm", norm).drop("weight"))
     return postings.drop("idf"), postings.select("term", "idf").distinct(), 1 + math.log(1 + len(templates))
 
 
@@ -148,7 +158,8 @@ def _has_cue(lower_case: Column) -> Column:
 def _passages(files: DataFrame) -> DataFrame:
     """`text_hash` and `passage`: what may state a licence, anywhere in a text.
 
-    That is each sentence and each line with a cue, each such line with the next, each header, and a whole licence file.
+    That is each sentence and line with a cue, each header, and a whole licence file. Lines and headers are also taken
+    with the line after them, which may end their last sentence.
     """
     texts = files.select("text", F.col("path").rlike(LICENSE_FILE).alias("is_license_file")).where(
         _has_cue(F.lower("text"))
@@ -161,11 +172,19 @@ def _passages(files: DataFrame) -> DataFrame:
         f"filter(cued, (line, i) -> coalesce(line - get(cued, i - 1) > {_GAP + 1}, true)) AS firsts",
         f"filter(cued, (line, i) -> coalesce(get(cued, i + 1) - line > {_GAP + 1}, true)) AS lasts",
     )
-    headers = F.expr(r"zip_with(firsts, lasts, (first, last) -> array_join(slice(lines, first + 1, last - first + 2), '\n'))")
+
+    def headers(lines_after: int) -> Column:
+        def joined(first: Column, last: Column) -> Column:
+            return F.array_join(F.slice("lines", first + 1, last - first + 1 + lines_after), "\n")
+
+        return F.zip_with("firsts", "lasts", joined)
+
     lines = F.expr("transform(cued, line -> lines[line])")
     line_pairs = F.expr(r"transform(cued, line -> concat_ws('\n', lines[line], get(lines, line + 1)))")
     sentences = F.flatten(F.transform(lines, lambda line: F.split(line, r"(?<=[.!?])\s+")))
     whole = F.array_compact(F.array(F.when(F.col("is_license_file"), F.col("text"))))
-    found = F.concat(F.filter(sentences, lambda sentence: _has_cue(F.lower(sentence))), lines, line_pairs, headers, whole)
+    cued_sentences = F.filter(sentences, lambda sentence: _has_cue(F.lower(sentence)))
+    found = F.concat(cued_sentences, lines, line_pairs, headers(0), headers(1), whole)
     keyed = bounded.select(F.xxhash64("text").alias("text_hash"), F.array_distinct(found).alias("passages"))
-    return keyed.select("text_hash", F.explode("passages").alias("passage"))
+    # For a plain explode the optimizer adds a filter that splits the whole text again for each line with a cue.
+    return keyed.select("text_hash", F.explode_outer("passages").alias("passage"))

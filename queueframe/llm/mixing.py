@@ -37,6 +37,26 @@ class Mixture:
     expected: dict[str, float]
 
 
+@dataclass(frozen=True)
+class _Goal:
+    """The least-squares problem. Each domain's error is divided by its tokens, so large and small converge together."""
+
+    targets: list[float]
+    available: list[float]
+
+    def errors(self, totals: Sequence[float]) -> list[float]:
+        triples = zip(totals, self.targets, self.available, strict=True)
+        return [(total - target) / max(tokens, 1.0) for total, target, tokens in triples]
+
+    def loss(self, totals: Sequence[float]) -> float:
+        pairs = zip(self.errors(totals), self.available, strict=True)
+        return sum(error**2 * max(tokens, 1.0) for error, tokens in pairs)
+
+    def is_met(self, totals: Sequence[float], tolerance: float) -> bool:
+        pairs = zip(totals, self.targets, strict=True)
+        return all(abs(total - target) <= tolerance * max(target, 1) for total, target in pairs)
+
+
 def fit_mixture(
     docs: DataFrame,
     classifier: DomainClassifier,
@@ -63,34 +83,24 @@ def fit_mixture(
     (available,) = _token_totals(rates, [F.lit(1.0)], len(domains))
     weights = weights or {domain: tokens**smoothing for domain, tokens in zip(domains, available, strict=True)}
     tokens_per_weight = budget * sum(available) / (sum(weights.values()) or 1)
-    targets = [weights.get(domain, 0) * tokens_per_weight for domain in domains]
-    # Dividing a domain's squared error by its tokens lets large and small domains converge together.
-    scales = [1 / max(tokens, 1.0) for tokens in available]
-
-    def loss(totals: Sequence[float]) -> float:
-        return sum(scale * (total - target) ** 2 for scale, total, target in zip(scales, totals, targets, strict=True))
-
-    def met(totals: Sequence[float]) -> bool:
-        return all(abs(total - target) <= tolerance * max(target, 1) for total, target in zip(totals, targets, strict=True))
+    goal = _Goal([weights.get(domain, 0) * tokens_per_weight for domain in domains], available)
 
     expected = [tokens * min(budget, max_rate) for tokens in available]
     for step in range(1, max_steps + 1):
-        if met(expected):
+        if goal.is_met(expected, tolerance):
             break
-        errors = [scale * (total - target) for scale, total, target in zip(scales, expected, targets, strict=True)]
-        sloped = rates.withColumn("slope", sum(F.col("posteriors")[index] * error for index, error in enumerate(errors)))
-        tried = [F.least(F.greatest(F.col("rate") - size * F.col("slope"), F.lit(0.0)), F.lit(max_rate)) for size in _STEP_SIZES]
-        best, totals = min(zip(tried, _token_totals(sloped, tried, len(domains)), strict=True), key=lambda pair: loss(pair[1]))
-        stalled = loss(totals) > (1 - tolerance) * loss(expected)
-        rates, expected = sloped.withColumn("rate", best).drop("slope"), totals
-        if stalled:
+        loss_before = goal.loss(expected)
+        rates, expected = _descend(rates, goal, expected, max_rate)
+        if goal.loss(expected) > (1 - tolerance) * loss_before:
             break
         if step % _STEPS_BETWEEN_WRITES == 0:
             rates = materialize(rates)
 
-    mixture = Mixture(rates, domains, *(dict(zip(domains, values, strict=True)) for values in (available, targets, expected)))
-    reached = met(expected) and all(domain in domains or not weight for domain, weight in weights.items())
-    log.log(logging.INFO if reached else logging.WARNING, "Targets %s, expected tokens %s", mixture.targets, mixture.expected)
+    by_domain = (dict(zip(domains, tokens, strict=True)) for tokens in (available, goal.targets, expected))
+    mixture = Mixture(rates, domains, *by_domain)
+    unknown = [domain for domain, weight in weights.items() if weight and domain not in domains]
+    if unknown or not goal.is_met(expected, tolerance):
+        log.warning("Expecting %s tokens for the targets %s; unknown: %s", mixture.expected, mixture.targets, unknown)
     return mixture
 
 
@@ -100,7 +110,7 @@ def assign_copies(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame
     These replace columns of the same name. Of equally likely domains, the first by name is given.
     """
     top = F.array_max("posteriors")
-    domain = F.try_element_at(F.lit(mixture.domains).cast("array<string>"), F.array_position("posteriors", top).cast("int"))
+    domain = F.get(F.lit(mixture.domains).cast("array<string>"), F.array_position("posteriors", top).cast("int") - 1)
     findings = mixture.rates.select(
         *KEY, "n_tokens", domain.alias("domain"), top.alias("posterior"), "rate", _copies(seed).alias("copies")
     )
@@ -117,6 +127,17 @@ def draw_mixture(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     return joined.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
+def _descend(rates: DataFrame, goal: _Goal, totals: list[float], max_rate: float) -> tuple[DataFrame, list[float]]:
+    """One step against the gradient, projected back onto the allowed rates, and the totals that it leads to."""
+    slope = sum(F.col("posteriors")[index] * error for index, error in enumerate(goal.errors(totals)))
+    sloped = rates.withColumn("slope", slope)
+    stepped = (F.col("rate") - size * F.col("slope") for size in _STEP_SIZES)
+    projected = [F.least(F.greatest(rate, F.lit(0.0)), F.lit(max_rate)) for rate in stepped]
+    outcomes = zip(projected, _token_totals(sloped, projected, len(totals)), strict=True)
+    best, reached = min(outcomes, key=lambda outcome: goal.loss(outcome[1]))
+    return sloped.withColumn("rate", best).drop("slope"), reached
+
+
 def _copies(seed: int) -> Column:
     return F.floor(F.col("rate") + uniform(F.lit(seed), *map(F.col, KEY))).cast("int")
 
@@ -125,8 +146,8 @@ def _token_totals(rows: DataFrame, rates: Sequence[Column], n_domains: int) -> l
     """For each way to set the rates, the expected tokens of each domain."""
     tokens = F.col("n_rows") * F.col("n_tokens")
     drawn = rows.select("posteriors", *((tokens * rate).alias(f"drawn_{way}") for way, rate in enumerate(rates)))
+    shares = [F.col("posteriors")[index] for index in range(n_domains)]
     sums = (
-        F.array(*(F.coalesce(F.sum(F.col(name) * F.col("posteriors")[index]), F.lit(0.0)) for index in range(n_domains)))
-        for name in drawn.columns[1:]
+        F.array(*(F.coalesce(F.sum(F.col(name) * share), F.lit(0.0)) for share in shares)) for name in drawn.columns[1:]
     )
     return list(drawn.agg(*sums).first())

@@ -29,6 +29,7 @@ _AUTHORITY = _ALPHANUMERIC | frozenset("-._~%!$&*+=:@[]")
 _CREDENTIAL = _ALPHANUMERIC | frozenset("-._~+/=!@#$%^&*")
 _LABEL_MARKS = frozenset(" \t:#.=\"'")
 
+_SCHEMES = ("http", "https", "ftp", "sftp", "ssh", "postgresql", "mysql")
 # Words that may stand between a cue and its value, as in "account number:".
 _LABEL_WORDS = ("number", "no", "nr", "id", "is")
 
@@ -67,7 +68,8 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
         anchors = anchor_automaton()
         return {"text": [_masked(text, spans_in(text, anchors)) for text in strings_of(texts)]}
 
-    return docs.withColumn("text", F.when(F.col("text").isNotNull(), measure_texts(measure, {"text": pa.string()}).text))
+    masked = measure_texts(measure, {"text": pa.string()}).text
+    return docs.withColumn("text", F.when(F.col("text").isNotNull(), masked))
 
 
 def anchor_automaton() -> ahocorasick.Automaton:
@@ -116,7 +118,9 @@ def _backward(text: str, at: int, floor: int, allowed: frozenset[str]) -> int:
     return at
 
 
-def _groups(text: str, at: int, allowed: frozenset[str], separators: str, most: int | None = None) -> tuple[list[str], int]:
+def _groups(
+    text: str, at: int, allowed: frozenset[str], separators: str, most: int | None = None
+) -> tuple[list[str], int]:
     """The runs of allowed characters from `at` on that single separators join, and where the last one ends."""
     groups, end = [], at
     while len(groups) != most and (stop := _forward(text, at, allowed)) > at:
@@ -148,8 +152,10 @@ def _email(text: str, at: int, after: int, floor: int) -> _Reading | None:
 def _ip(text: str, at: int, after: int, floor: int) -> _Reading | None:
     start = _backward(text, at, floor, _DIGITS)
     parts, end = _groups(text, start, _DIGITS, ".", most=4)
-    numbers = [part.lstrip("0") or "0" for part in parts]
-    return _Reading(start, end, all(len(part) <= 3 and int(part) <= 255 for part in numbers)) if len(parts) == 4 else None
+    if len(parts) < 4:
+        return None
+    numbers = (part.lstrip("0") or "0" for part in parts)
+    return _Reading(start, end, all(len(number) <= 3 and int(number) <= 255 for number in numbers))
 
 
 def _card(text: str, at: int, after: int, floor: int) -> _Reading:
@@ -263,7 +269,7 @@ _PARSERS: dict[str, tuple[list[str], Callable[[str, int, int, int], _Reading | N
     "phone": (["+"], _phone),
     "local_phone": (["tel:", "tel.", "telephone", "phone", "mobile", "fax"], _local_phone),
     "ipv6": ([":"], _ipv6),
-    "login_url": ([f"{scheme}://" for scheme in ("http", "https", "ftp", "sftp", "ssh", "postgresql", "mysql")], _login_url),
+    "login_url": ([f"{scheme}://" for scheme in _SCHEMES], _login_url),
     "street": ([" street", " avenue", " road", " lane", " drive", " boulevard"], _street),
     "iban": (["iban"], _iban),
     "account": (["account", "acct", "passport"], _account),

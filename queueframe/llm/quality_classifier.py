@@ -83,17 +83,18 @@ def fit_neighbours(
     return NeighbourModel(idf, basis, _unit(weights @ basis), known, float(known.mean()) if len(known) else 0.5)
 
 
-def score_quality(docs: DataFrame, model: NeighbourModel, neighbours: int = 15) -> DataFrame:
+def score_quality(docs: DataFrame, model: NeighbourModel, neighbours: int = 15, sharpness: int = 8) -> DataFrame:
     """Every row of `docs` with `score`, which replaces a column of that name.
 
     It is the mean label of the `neighbours` examples nearest to the whole text, and of all that tie with the last,
-    weighted by their cosines. A text that is like no example, such as a null or empty one, gets the mean label of
-    all examples, or 0.5 if there are none.
+    weighted by their cosines to the power `sharpness`. That lets the few examples of a rare kind outvote the distant
+    ones that fill the list. A text that is like no example, such as a null or empty one, gets the mean label of all
+    examples, or 0.5 if there are none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def measure(texts: pa.Array) -> dict[str, np.ndarray]:
-        return {"score": vote(NeighbourModel(*shared.value), texts, neighbours)}
+        return {"score": vote(NeighbourModel(*shared.value), texts, neighbours, sharpness)}
 
     return docs.withColumn("score", measure_texts(measure, {"score": pa.float64()}).score)
 
@@ -103,7 +104,7 @@ def embed(model: NeighbourModel, texts: pa.Array) -> np.ndarray:
     return _unit(_weights(_term_counts(texts), model.idf) @ model.basis)
 
 
-def vote(model: NeighbourModel, texts: pa.Array, neighbours: int) -> np.ndarray:
+def vote(model: NeighbourModel, texts: pa.Array, neighbours: int, sharpness: int) -> np.ndarray:
     """The scores of a block of texts."""
     scores = np.full(len(texts), model.prior)
     if not len(model.labels):
@@ -114,8 +115,9 @@ def vote(model: NeighbourModel, texts: pa.Array, neighbours: int) -> np.ndarray:
         cosines = vectors[start : start + step] @ model.vectors.T
         least = np.maximum(np.partition(cosines, -rank, axis=1)[:, -rank] - _TIE, _TIE)
         text, example = np.nonzero(cosines >= least[:, None])
-        weights = cosines[text, example].astype(np.float64)
-        total, in_favour = (np.bincount(text, values, len(cosines)) for values in (weights, weights * model.labels[example]))
+        weights = cosines[text, example].astype(np.float64) ** sharpness
+        total = np.bincount(text, weights, len(cosines))
+        in_favour = np.bincount(text, weights * model.labels[example], len(cosines))
         np.divide(in_favour, total, out=scores[start : start + step], where=total > 0)
     return scores.clip(0, 1)
 

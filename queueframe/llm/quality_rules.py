@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from queueframe.llm.blocks import Pieces, measure_texts, words_of
-from queueframe.llm.corpus import add_fields
+from queueframe.llm.corpus import add_fields, literal_map
 from queueframe.llm.sketches import merge, quantiles, sketch
 from queueframe.storage.workspace import materialize
 
@@ -86,7 +86,7 @@ def learn_thresholds(measured: DataFrame, reach: float = 3.0, min_group: int = 1
         .when(F.col("language.n") >= min_group, F.col("language"))
         .otherwise(F.col("overall"))
     )
-    min_spreads = F.create_map(*(F.lit(item) for name, signal in SIGNALS.items() for item in (name, signal.min_spread)))
+    min_spreads = literal_map({name: signal.min_spread for name, signal in SIGNALS.items()})
     slack = reach * F.greatest(usual.q3 - usual.q1, min_spreads[F.col("signal")])
     limits = F.struct((usual.q1 - slack).alias("low"), (usual.q3 + slack).alias("high"))
     by_signal = F.map_from_entries(F.collect_list(F.struct("signal", limits)))
@@ -108,7 +108,7 @@ def apply_rules(measured: DataFrame, thresholds: DataFrame) -> DataFrame:
         value, limits = _value(signal), F.col("learned.limits")[name]
         return F.when((value > limits.high) | (F.lit(signal.low_is_bad) & (value < limits.low)), name)
 
-    base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+    base_failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
     outliers = F.array_compact(F.array(*(beyond(name, signal) for name, signal in SIGNALS.items())))
     judged = joined.select("doc.*", base_failed.alias("base_failed"), outliers.alias("outliers"))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("outliers") == 0))

@@ -1,4 +1,4 @@
-"""The operators bound to a data folder with `documents`, `labels` and `benchmark` tables, one result row per document."""
+"""The operators bound to a data folder with `documents`, `labels` and `benchmark`. Each gives a row per document."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queueframe.llm.corpus import is_held_out, read_corpus
+from queueframe.llm.corpus import is_held_out, literal_map, read_corpus
 from queueframe.llm.decontamination import flag_contaminated
 from queueframe.llm.domains import train_domain_classifier
 from queueframe.llm.language import identify_language, learn_profiles
@@ -38,13 +38,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixture_rates(spark: SparkSession, data_dir: str, domain_column: str = "lang") -> DataFrame:
-    """Each text's rate and drawn copies in a mixture that favours the small domains, with its domain's target weight."""
+    """Each text's rate and drawn copies in a mixture that favours small domains, and its domain's target weight."""
     docs = read_corpus(spark, data_dir)
     mixture = fit_mixture(docs, train_domain_classifier(docs, domain_column))
     total = sum(mixture.targets.values()) or 1
-    weights = F.create_map(*(F.lit(item) for domain, tokens in mixture.targets.items() for item in (domain, tokens / total)))
-    target_weight = weights.cast("map<string,double>")[F.col("domain")].alias("target_weight")
-    return assign_copies(docs, mixture).select("doc_id", "n_tokens", "domain", "posterior", target_weight, "rate", "copies")
+    weights = literal_map({domain: tokens / total for domain, tokens in mixture.targets.items()})
+    drawn = assign_copies(docs, mixture).withColumn("target_weight", weights[F.col("domain")])
+    return drawn.select("doc_id", "n_tokens", "domain", "posterior", "target_weight", "rate", "copies")
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, limit: int = 2048) -> DataFrame:

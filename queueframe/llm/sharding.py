@@ -66,7 +66,8 @@ def assign_shards(
         .agg(F.min("place").alias("first"), F.count("*").alias("length"))
     )
     earlier = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, 0)
-    runs = runs.withColumn("first_slot", F.sum("length").over(earlier) - F.col("length")).withColumnRenamed("part", "run_part")
+    first_slot = F.sum("length").over(earlier) - F.col("length")
+    runs = runs.withColumn("first_slot", first_slot).withColumnRenamed("part", "run_part")
     in_run = F.expr("part = run_part AND place >= first AND place < first + length")
     slot = (F.col("first_slot") + F.col("place") - F.col("first")).alias("slot")
     kept = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in ("size", "shard", "slot")]

@@ -91,7 +91,7 @@ def remove_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance
 def close_fingerprints(fingerprints: DataFrame, max_distance: int, max_bucket: int) -> DataFrame:
     """Links (`a`, `b`) that connect the same distinct values of `fingerprint` as all close pairs would.
 
-    Each sweep gives only a spanning forest of its pairs, so the links are fewer than the rows swept.
+    A sweep links each fingerprint only to the first that it is connected with, so there are fewer links than rows.
     """
     if not 0 <= max_distance < BITS or max_bucket < 2**max_distance:
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}, and max_bucket at least 2 ** max_distance")
@@ -116,7 +116,8 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int, max_bucket: i
 
 def pivots() -> list[int]:
     """Rows of a Hadamard matrix. Any two differ in half their bits, so no column of the table repeats another."""
-    return [_signed(sum((row & bit).bit_count() % 2 << bit for bit in range(BITS))) for row in range(0, BITS, BITS // N_PIVOTS)]
+    rows = range(0, BITS, BITS // N_PIVOTS)
+    return [_signed(sum((row & bit).bit_count() % 2 << bit for bit in range(BITS))) for row in rows]
 
 
 def _signed(bits: int) -> int:
@@ -154,7 +155,7 @@ def _sweep_buckets(table: DataFrame, max_distance: int) -> DataFrame:
             bucket = np.cumsum(np.concatenate(([False], (agreed[1:] != agreed[:-1]) | (value[1:] != value[:-1]))))
             distances = rows["distances"].flatten().to_numpy().reshape(-1, N_PIVOTS)
             root = _forest(len(rows), *_close_pairs(bucket, distances, bits.view(np.uint64), max_distance))
-            joined = root != np.arange(len(rows))
+            joined = bits[root] != bits
             yield pa.record_batch({"a": bits[root[joined]], "b": bits[joined]})
             open_bucket = [rows.slice(np.searchsorted(bucket, bucket[-1]))]
 
@@ -162,8 +163,8 @@ def _sweep_buckets(table: DataFrame, max_distance: int) -> DataFrame:
     return ordered.mapInArrow(sweep, "a bigint, b bigint")
 
 
-def _close_pairs(bucket: np.ndarray, distances: np.ndarray, bits: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The close pairs among rows in order of bucket and of the distance to the first pivot."""
+def _close_pairs(bucket: np.ndarray, distances: np.ndarray, bits: np.ndarray, limit: int) -> np.ndarray:
+    """Both ends of the close pairs, among rows in order of bucket and of the distance to the first pivot."""
     place = bucket * (BITS + limit + 1) + distances[:, 0]
     stop = np.searchsorted(place, place + limit, side="right")
     rows, found = np.arange(len(place)), [np.zeros((2, 0), np.int64)]
@@ -174,7 +175,7 @@ def _close_pairs(bucket: np.ndarray, distances: np.ndarray, bits: np.ndarray, li
         survivors = rows[np.abs(distances[rows] - distances[rows + offset]).max(axis=1) <= limit]
         close = survivors[np.bitwise_count(bits[survivors] ^ bits[survivors + offset]) <= limit]
         found.append(np.stack((close, close + offset)))
-    return tuple(np.hstack(found))
+    return np.hstack(found)
 
 
 def _forest(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:

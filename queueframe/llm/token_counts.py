@@ -85,7 +85,8 @@ def count_block(texts: list[str], transducer: CountingTransducer, specials: list
     """The number of tokens in each text."""
     special = re.compile("|".join(map(re.escape, sorted(specials, key=len, reverse=True))) or "(?!)")
     plain, n_specials = zip(*(special.subn(" ", text) for text in texts), strict=True)
-    composed = [text if unicodedata.is_normalized("NFC", text) else normalizers.NFC().normalize_str(text) for text in plain]
+    compose = normalizers.NFC().normalize_str
+    composed = [text if unicodedata.is_normalized("NFC", text) else compose(text) for text in plain]
     # At least one blank follows each text. It ends the last word and leads back to the start state.
     n_chunks = np.array([len(text) // CHUNK + 1 for text in composed])
     padded = "".join(text.ljust(chunks * CHUNK) for text, chunks in zip(composed, n_chunks, strict=True))
