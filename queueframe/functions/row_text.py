@@ -1,11 +1,14 @@
 """Rows as the bracketed text that every writer sends: `[v1,v2,...]`.
 
 Null is written `null`, and nothing is quoted or escaped. The text is that of a row printed on
-the JVM, built here from column expressions so that it stays in generated code.
+the JVM, built here from column expressions so that it never leaves the JVM.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +20,8 @@ MAP_OPENING = "Map("
 # Doubles of at least the first and below the second magnitude are written without an exponent.
 _PLAIN_RANGE = (1e-3, 1e7)
 _MOST_DIGITS = 17
+# The power of ten of the smallest double.
+_FINEST_PLACE = -324
 
 
 def row_text(rows: DataFrame, *columns: str) -> Column:
@@ -78,14 +83,43 @@ def _double_text(value: Column) -> Column:
     """The fewest digits that identify the double.
 
     Before version 19, Java prints too many digits for some numbers with an exponent, such as 2.0E23.
-    Those are rounded to 15, 16 and 17 digits, and the first that reads back the same is taken.
     """
-    cast = value.cast("string")
+    cast, size = value.cast("string"), F.abs(value)
     smallest_plain, beyond_plain = _PLAIN_RANGE
-    doubtful = ((F.abs(value) < smallest_plain) | (F.abs(value) >= beyond_plain)) & (F.length(cast) > _MOST_DIGITS)
-    candidates = [F.format_string(f"%.{digits - 1}E", value) for digits in range(15, _MOST_DIGITS + 1)]
-    shortest = F.coalesce(*(F.when(text.try_cast("double") == value, text) for text in candidates), cast)
-    return F.when(doubtful, F.regexp_replace(shortest, r"(\.\d+?)0*E\+?(-?)0*(\d+)$", "$1E$2$3")).otherwise(cast)
+    long_with_exponent = ((size < smallest_plain) | (size >= beyond_plain)) & (F.length(cast) > _MOST_DIGITS)
+    doubtful = long_with_exponent | ((size > 0) & (size < sys.float_info.min))
+    parts = F.split(F.replace(size.cast("string"), F.lit("."), F.lit("")), "E")
+    shortest = _with(parts, lambda known: _fewest_digits(size, known[0], known[1].cast("int")))
+    return F.when(doubtful, F.concat(F.when(value < 0, "-").otherwise(""), shortest)).otherwise(cast)
+
+
+def _fewest_digits(size: Column, digits: Column, exponent: Column) -> Column:
+    """Cut the digits at ever finer places, round both ways, nearer first, and take the first that reads back the same.
+
+    Any decimal of up to 15 digits shows at the first place, followed by zeros. The tiniest doubles have fewer digits.
+    """
+    padded = F.rpad(digits, _MOST_DIGITS + 1, "0").cast("bigint")
+    coarsest = F.greatest(exponent - (sys.float_info.dig - 1), F.lit(_FINEST_PLACE + 1))
+
+    def roundings(place: Column) -> Column:
+        unit = F.rpad(F.lit("1"), place - exponent + _MOST_DIGITS + 1, "0").cast("bigint")
+        down, upper_half = F.call_function("div", padded, unit), (2 * (padded % unit) >= unit).cast("int")
+        kept = (down + upper_half, down + 1 - upper_half)
+        return F.array(*(F.struct(whole.cast("string").alias("digits"), place.alias("place")) for whole in kept))
+
+    def written(decimal: Column) -> Column:
+        fraction = F.regexp_replace(F.concat(F.substr(decimal.digits, F.lit(2)), F.lit("0")), r"(?<=\d)0+$", "")
+        power = decimal.place + F.length(decimal.digits) - 1
+        return F.concat_ws("", F.left(decimal.digits, F.lit(1)), F.lit("."), fraction, F.lit("E"), power)
+
+    decimals = F.flatten(F.transform(F.sequence(coarsest, coarsest - 2), roundings))
+    exact = F.filter(decimals, lambda decimal: F.concat_ws("E", decimal.digits, decimal.place).cast("double") == size)
+    return _with(F.get(exact, 0), written)
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, computing the value once however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _bracketed(texts: list[Column]) -> Column:

@@ -29,6 +29,7 @@ def text_of(spark, *expressions):
             "[2024-11-03 04:00:00.0,2024-01-01 00:00:00.25]",
         ),
         (["1E7D", "5E-4D", "12D", "2E23D", "double('-inf')"], "[1.0E7,5.0E-4,12.0,2.0E23,-Infinity]"),
+        (["pow(2, 89)", "-1.6E-322D", "-0D"], "[6.189700196426902E26,-1.6E-322,-0.0]"),
         (
             ["array('gift', NULL)", "array()", "struct('Bakel', 3)", "X'0aff'"],
             "[WrappedArray(gift, null),WrappedArray(),[Bakel,3],0AFF]",
@@ -51,6 +52,9 @@ def test_doubles_have_the_fewest_digits_that_identify_them(spark):
     rng = random.Random(1)
     doubles = [struct.unpack("d", rng.randbytes(8))[0] for _ in range(20_000)]
     doubles += [float(f"{rng.randrange(1, 999)}e{rng.randrange(-30, 30)}") for _ in range(5_000)]
+    powers = [2.0**exponent for exponent in range(-1074, 1024)]
+    doubles += [math.nextafter(power, towards) for power in powers for towards in (0, power, math.inf)]
+    doubles += [-5e-324 * steps for steps in range(1, 3_000)]
     rows = frame(spark, [(value,) for value in doubles if math.isfinite(value)], "value double")
 
     def digits(text):
