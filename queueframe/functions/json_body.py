@@ -11,6 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
+from queueframe.storage.workspace import default_setting
+
+_DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 # Spark's name for the type of a VARIANT value, by its first four letters, as a JSON type.
 _JSON_TYPES = {"STRI": "string", "BOOL": "boolean", "VOID": "null", "ARRA": "array", "OBJE": "object"}
 
@@ -23,10 +27,12 @@ def starts_object(text: str = "content") -> str:
 def with_json_object(rows: DataFrame, text: str = "content", into: str = "body") -> DataFrame:
     """Add a VARIANT column that is null unless `text` is exactly one well-formed JSON object.
 
-    A repeated field takes its last value. Spark offers that only as a session setting, which
-    this call turns on.
+    A repeated field takes its last value. Spark offers that only as a session setting: this call
+    turns it on if it is unset, and refuses a session that has turned it off. Spark's parser also
+    gives up beyond 1,000 levels of nesting, 1,000 digits in a number or 50,000 characters in a name.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if default_setting(rows.sparkSession, _DUPLICATE_KEYS, "true").lower() != "true":
+        raise ValueError(f"Reading JSON bodies needs {_DUPLICATE_KEYS} to be true")
     # The parser stops after the first value. Followed by its own hash inside an array, a body
     # yields that hash as the second element only if nothing else comes after the value.
     sealed = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"

@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queueframe.functions.times import instant
 from queueframe.messages import IS_TEXT, one_per_message
 from queueframe.models.quality import report_quality
-from queueframe.sources.tables import read_table
+from queueframe.sources.tables import read_table, table_path
 from queueframe.storage.append_table import AppendTable
-from queueframe.storage.workspace import materialize, new_folder
+from queueframe.storage.workspace import materialize, result_folder, save_once
 
-# The model is a matrix of types by features, so both are bounded; the most frequent types are learned.
-MAX_TYPES = 500
-FEATURES = 2**13
 SMOOTHING = 0.01
 
 # Words that name a field or a tag, and runs of punctuation. Free words and numbers are values.
@@ -32,29 +28,45 @@ def body_tokens() -> Column:
     return F.array_append(structure, leading).alias("tokens")
 
 
-def train(labelled: DataFrame) -> PipelineModel | None:
-    """Fit naive Bayes to `content` and `jms_type`; None without examples.
+def train(labelled: DataFrame, folder: str) -> None:
+    """Fit naive Bayes to `content` and `jms_type`, and save it as two tables. Every type and token is learned.
 
-    Examples with the same tokens and type are folded into one weighted row first.
+    `counts` says how many messages of a type have a token, and `types` how many messages and tokens each type has.
     """
-    examples = materialize(labelled.groupBy(body_tokens(), "jms_type").agg(F.count("*").alias("weight")))
-    frequent = examples.groupBy("jms_type").agg(F.sum("weight").alias("weight")).orderBy(F.desc("weight"), "jms_type")
-    labels = [row.jms_type for row in frequent.take(MAX_TYPES)]
-    if not labels:
-        return None
-    indexer = StringIndexerModel.from_labels(labels, "jms_type", "label", handleInvalid="skip")
-    hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="tokens", outputCol="features")
-    bayes = NaiveBayes(smoothing=SMOOTHING, weightCol="weight").fit(hashing.transform(indexer.transform(examples)))
-    return PipelineModel(
-        [hashing, bayes, IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels)]
-    )
+    examples = materialize(labelled.groupBy(body_tokens(), "jms_type").agg(F.count("*").alias("messages")))
+    tokens = examples.select("jms_type", "messages", F.explode("tokens").alias("token"))
+    tokens.groupBy("token", "jms_type").agg(F.sum("messages").alias("n")).write.parquet(f"{folder}/counts")
+    totals = F.expr("sum(messages) AS messages"), F.expr("sum(messages * size(tokens)) AS n_tokens")
+    examples.groupBy("jms_type").agg(*totals).write.parquet(f"{folder}/types")
+
 
+def predict(messages: DataFrame, folder: str) -> DataFrame:
+    """The columns other than `content`, with the `predicted_type` by a saved model. It depends on the body alone.
 
-def predict(messages: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add `predicted_type`, which depends on the body alone."""
-    if model is None:
-        return messages.withColumn("predicted_type", F.lit(None).cast("string"))
-    return model.transform(messages.withColumn("tokens", body_tokens())).select(*messages.columns, "predicted_type")
+    That is the likeliest of the types that share a token with the body, the first by name if several are. A body
+    without a known token gets the most frequent type, and null if there is none. Each set of tokens is scored once.
+    """
+    spark = messages.sparkSession
+    counts, types = (spark.read.parquet(f"{folder}/{table}") for table in ("counts", "types"))
+    vocabulary = counts.select("token").distinct()
+    most_frequent = types.selectExpr("min_by(jms_type, struct(-messages, jms_type))").first()[0]
+    tokenized = messages.select("*", body_tokens()).drop("content")
+    shaped = materialize(tokenized.withColumn("shape", F.xxhash64(F.array_sort("tokens"))))
+    tokens = shaped.select("shape", F.explode("tokens").alias("token")).distinct()
+    known = materialize(tokens.join(vocabulary, "token"))
+    # Each known token first counts as unseen with a type; the join adds what having seen it is worth.
+    gain = F.sum(F.log1p(F.col("n") / SMOOTHING)).alias("gain")
+    gains = known.join(counts, "token").groupBy("shape", "jms_type").agg(gain)
+    unseen = F.log(SMOOTHING / (F.col("n_tokens") + SMOOTHING * vocabulary.count()))
+    likelihood = F.round(F.log("messages") + F.col("count") * unseen + F.col("gain"), 9)
+    likeliest = (
+        gains.join(known.groupBy("shape").count(), "shape")
+        .join(types, "jms_type")
+        .groupBy("shape")
+        .agg(F.min_by("jms_type", F.struct(-likelihood, "jms_type")).alias("predicted_type"))
+    )
+    typed = shaped.drop("tokens").join(materialize(likeliest), "shape", "left").drop("shape")
+    return typed.withColumn("predicted_type", F.coalesce("predicted_type", F.lit(most_frequent).cast("string")))
 
 
 def accuracy(predictions: DataFrame) -> float | None:
@@ -66,16 +78,15 @@ def message_type_classifier(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, cutoff: str = "2024-01-21"
 ) -> DataFrame:
     """Learn from the messages before the cutoff, save the model, and type all later messages with it."""
-    folder = work_dir or new_folder(spark, "message-types")
+    folder = result_folder(spark, work_dir, "message-types", [table_path(data_dir, "messages")], cutoff)
     bodies = read_table(spark, data_dir, "messages").where(f"{IS_TEXT} AND content IS NOT NULL")
     earlier = F.col("enqueued_at") < instant(cutoff)
-    model = train(one_per_message(bodies.where(earlier).where("jms_type IS NOT NULL")))
-    if model:
-        model.save(f"{folder}/model")
-        model = PipelineModel.load(f"{folder}/model")
+    labelled = one_per_message(bodies.where(earlier).where("jms_type IS NOT NULL"))
+    save_once(spark, f"{folder}/model", partial(train, labelled))
+    later = one_per_message(bodies.where(~earlier)).select("message_id", "jms_type", "content")
     predictions = AppendTable(
         spark, f"{folder}/predictions", "message_id string, jms_type string, predicted_type string"
     )
-    predictions.append(predict(one_per_message(bodies.where(~earlier)), model), "all")
+    predictions.append(predict(later, f"{folder}/model"), "all")
     report_quality(spark, folder, "Accuracy", accuracy(predictions.read()))
     return predictions.read().drop("jms_type")

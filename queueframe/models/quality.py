@@ -7,6 +7,8 @@ import logging
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from queueframe.storage.workspace import save_once
+
 log = logging.getLogger(__name__)
 
 
@@ -16,4 +18,4 @@ def report_quality(spark: SparkSession, folder: str, measure: str, value: float
     row = spark.range(1, numPartitions=1).select(
         F.lit(measure).alias("measure"), F.lit(value).cast("double").alias("value")
     )
-    row.write.parquet(f"{folder}/quality")
+    save_once(spark, f"{folder}/quality", row.write.parquet)

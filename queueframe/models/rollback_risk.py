@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +15,13 @@ from queueframe.functions.json_body import starts_object, with_json_object
 from queueframe.functions.times import instant
 from queueframe.messages import IS_NOT_TEXT, one_per_message
 from queueframe.models.quality import report_quality
-from queueframe.sources.tables import read_table
+from queueframe.sources.tables import read_table, table_path
 from queueframe.storage.append_table import AppendTable
-from queueframe.storage.workspace import materialize, new_folder
+from queueframe.storage.workspace import materialize, result_folder, save_once
 
 FEATURES = 2**10
 REGULARIZATION = 0.001
 ITERATIONS = 25
-# When the model is judged, risks are counted in this many steps; only those counts are collected.
-RISK_STEPS = 10_000
 
 _BODY_STATE = rf"""
     CASE WHEN {IS_NOT_TEXT} THEN 'not text'
@@ -79,24 +78,24 @@ def score(messages: DataFrame, model: PipelineModel) -> DataFrame:
 
 def ranking_quality(risks: DataFrame, rollbacks: DataFrame) -> float | None:
     """The chance that a failed message has a higher risk than one that did not fail, ties counting half."""
-    steps = with_failures(risks, rollbacks).groupBy(F.expr(f"floor(risk * {RISK_STEPS}) AS step"))
-    pairs_in_order = all_bad = all_good = 0.0
-    for _step, bad, good in sorted(steps.agg(F.sum("failed"), F.expr("sum(1 - failed)")).collect()):
-        pairs_in_order += bad * (all_good + good / 2)
-        all_bad, all_good = all_bad + bad, all_good + good
-    return pairs_in_order / (all_bad * all_good) if all_bad and all_good else None
+    outcomes = materialize(with_failures(risks, rollbacks).groupBy("risk", "failed").count())
+    if outcomes.select("failed").distinct().count() < 2:
+        return None
+    exact = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="failed", weightCol="count", numBins=0)
+    return exact.evaluate(outcomes)
 
 
 def rollback_risk_model(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, cutoff: str = "2024-01-21"
 ) -> DataFrame:
     """Learn from what was known at the cutoff, save the model, and score all later queue messages with it."""
-    folder = work_dir or new_folder(spark, "rollback-risk")
+    inputs = [table_path(data_dir, table) for table in ("messages", "rollbacks")]
+    folder = result_folder(spark, work_dir, "rollback-risk", inputs, cutoff)
     messages = read_table(spark, data_dir, "messages").where(ALL_QUEUES.matches())
     rollbacks = read_table(spark, data_dir, "rollbacks")
     earlier = F.col("enqueued_at") < instant(cutoff)
-    model = train(one_per_message(messages.where(earlier)), rollbacks.where(F.col("rolled_back_at") < instant(cutoff)))
-    model.save(f"{folder}/model")
+    known = one_per_message(messages.where(earlier)), rollbacks.where(F.col("rolled_back_at") < instant(cutoff))
+    save_once(spark, f"{folder}/model", lambda path: train(*known).save(path))
     risks = AppendTable(spark, f"{folder}/risks", "message_id string, risk double")
     risks.append(score(one_per_message(messages.where(~earlier)), PipelineModel.load(f"{folder}/model")), "all")
     report_quality(spark, folder, "Area under the ROC curve", ranking_quality(risks.read(), rollbacks))

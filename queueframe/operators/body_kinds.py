@@ -7,10 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from queueframe.messages import IS_NOT_TEXT, IS_TEXT, MESSAGE_SCHEMA, one_per_message
-from queueframe.sources.tables import read_table
+from queueframe.sources.tables import read_table, table_path
 from queueframe.storage.append_table import AppendTable
 from queueframe.storage.quarantine import NOT_TEXT, Quarantine
-from queueframe.storage.workspace import in_parallel, new_folder
+from queueframe.storage.workspace import in_parallel, result_folder
 
 
 class BodyKindSplit(NamedTuple):
@@ -32,7 +32,7 @@ def split_by_body_kind(messages: DataFrame) -> BodyKindSplit:
 
 def body_kind_split(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write text messages to a table and quarantine the rest; report where each message went."""
-    folder = work_dir or new_folder(spark, "body-kinds")
+    folder = result_folder(spark, work_dir, "body-kinds", [table_path(data_dir, "messages")])
     accepted = AppendTable(spark, f"{folder}/accepted", MESSAGE_SCHEMA)
     quarantine = Quarantine(spark, f"{folder}/quarantine")
     split = split_by_body_kind(read_table(spark, data_dir, "messages"))

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from queueframe.functions.times import MICROS_PER_MINUTE, millis_between
 from queueframe.messages import MESSAGE_SCHEMA, messages_except, pick_messages
 from queueframe.plans.running import Running, with_running
-from queueframe.sources.tables import read_table
+from queueframe.sources.tables import read_table, table_path
 from queueframe.storage.append_table import AppendTable
-from queueframe.storage.workspace import in_parallel, materialize, new_folder
+from queueframe.storage.workspace import in_parallel, materialize, result_folder
 
 LATE_MINUTES = 10
 
@@ -34,7 +34,7 @@ def late_message_split(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, limit_minutes: int = LATE_MINUTES
 ) -> DataFrame:
     """Write late and on-time messages to separate tables, and list the late ones."""
-    folder = work_dir or new_folder(spark, "late-messages")
+    folder = result_folder(spark, work_dir, "late-messages", [table_path(data_dir, "messages")], limit_minutes)
     messages = read_table(spark, data_dir, "messages")
     delays = materialize(find_late(messages, limit_minutes))
     late = AppendTable(spark, f"{folder}/late", f"{MESSAGE_SCHEMA}, frontier timestamp, behind_ms bigint")

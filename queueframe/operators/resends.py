@@ -8,9 +8,9 @@ from queueframe.destinations import ALL_QUEUES
 from queueframe.functions.times import MICROS_PER_MINUTE
 from queueframe.messages import IS_CORRELATED, IS_TEXT, MESSAGE_SCHEMA, messages_except
 from queueframe.plans.running import Running, with_running
-from queueframe.sources.tables import read_table
+from queueframe.sources.tables import read_table, table_path
 from queueframe.storage.append_table import AppendTable
-from queueframe.storage.workspace import new_folder
+from queueframe.storage.workspace import result_folder
 
 RESEND_MINUTES = 10
 
@@ -41,7 +41,7 @@ def find_resends(messages: DataFrame, within_minutes: int = RESEND_MINUTES) -> D
 
 def resend_filter(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the queues' text messages without resends to a clean table; list all, resends with their original."""
-    folder = work_dir or new_folder(spark, "resend-filter")
+    folder = result_folder(spark, work_dir, "resend-filter", [table_path(data_dir, "messages")])
     messages = read_table(spark, data_dir, "messages").where(ALL_QUEUES.matches()).where(IS_TEXT)
     resends = AppendTable(spark, f"{folder}/resends", "message_id string, queue string, original_id string")
     clean = AppendTable(spark, f"{folder}/clean", MESSAGE_SCHEMA)

@@ -10,10 +10,10 @@ from queueframe.messages import one_per_message
 from queueframe.payloads.checked import IS_UNUSABLE, IS_USABLE, with_checked_fields
 from queueframe.plans.extremes import greatest_per_key
 from queueframe.plans.running import Running, with_running
-from queueframe.sources.tables import read_table
+from queueframe.sources.tables import read_table, table_path
 from queueframe.storage.append_table import AppendTable
 from queueframe.storage.quarantine import QUARANTINE_COLUMNS, Quarantine
-from queueframe.storage.workspace import cached, materialize, new_folder
+from queueframe.storage.workspace import cached, materialize, result_folder
 
 ACCOUNT_CHANGES = queue("accounts.changes")
 CHANGE_FIELDS = "op string, account_id bigint, version bigint, account_name string, tier string"
@@ -42,7 +42,7 @@ def version_history(changes: DataFrame) -> DataFrame:
 
 def account_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the history table of all accounts, quarantining invalid changes, and return it."""
-    folder = work_dir or new_folder(spark, "account-history")
+    folder = result_folder(spark, work_dir, "account-history", [table_path(data_dir, "messages")])
     history = AppendTable(spark, f"{folder}/history", _HISTORY_SCHEMA)
     with cached(parse_changes(read_table(spark, data_dir, "messages").where(ACCOUNT_CHANGES.matches()))) as parsed:
         Quarantine(spark, f"{folder}/quarantine").add(

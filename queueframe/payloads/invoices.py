@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from queueframe.destinations import queue
 from queueframe.functions.xml_body import INVOICE_SCHEMA, invoice_fields
 from queueframe.messages import IS_TEXT, one_per_message
-from queueframe.sources.tables import read_table
+from queueframe.sources.tables import read_table, table_path
 from queueframe.storage.append_table import AppendTable
 from queueframe.storage.quarantine import MALFORMED, QUARANTINE_COLUMNS, Quarantine
-from queueframe.storage.workspace import cached, in_parallel, new_folder
+from queueframe.storage.workspace import cached, in_parallel, result_folder
 
 INVOICES = queue("invoices")
 
@@ -29,7 +29,7 @@ def load_invoices(messages: DataFrame, invoices: AppendTable, quarantine: Quaran
 
 def invoice_xml_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load the queue `invoices`, and return the typed table together with the messages that did not parse."""
-    folder = work_dir or new_folder(spark, "invoices")
+    folder = result_folder(spark, work_dir, "invoices", [table_path(data_dir, "messages")])
     invoices = AppendTable(spark, f"{folder}/invoices", f"message_id string, {INVOICE_SCHEMA}")
     quarantine = Quarantine(spark, f"{folder}/quarantine")
     load_invoices(read_table(spark, data_dir, "messages").where(INVOICES.matches()), invoices, quarantine, "all")

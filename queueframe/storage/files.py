@@ -36,6 +36,11 @@ class Files:
         """The last component of each path that matches."""
         return [path.rpartition("/")[2] for path in self.glob(pattern)]
 
+    def usage(self, path: str) -> tuple[int, int]:
+        """The number of files at or below a path, and their bytes."""
+        summary = self._fs.getContentSummary(self._path(path))
+        return summary.getFileCount(), summary.getLength()
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -14,12 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from queueframe.storage.files import Files
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether driver and tasks run in one process, and so see the same disk."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may do without one."""
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="queueframe-"))
     return context.getCheckpointDir()
@@ -30,6 +36,38 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def result_folder(spark: SparkSession, folder: str | None, label: str, inputs: Sequence[str], *settings: object) -> str:
+    """The folder for a batch job's results: a new one, or the given one if it holds no other input's results.
+
+    A rerun with the same input files and settings finishes what is missing. With others it is refused.
+    """
+    if folder is None:
+        return new_folder(spark, label)
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(inputs))
+    (files_hash,) = listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()
+    made_from = hashlib.sha256(repr((label, files_hash, settings)).encode()).hexdigest()
+    files = Files(spark, folder)
+    if set(files.names(f"{folder}/_made_from/*")) - {made_from}:
+        raise ValueError(f"{folder} holds results of other input or settings; give the job a new folder")
+    files.mark(f"{folder}/_made_from/{made_from}")
+    return folder
+
+
+def save_once(spark: SparkSession, path: str, save: Callable[[str], object]) -> None:
+    """Have `save` write a folder unless it exists. It appears whole or not at all."""
+    files = Files(spark, path)
+    if files.exists(path):
+        return
+    parent, _, name = path.rpartition("/")
+    staging = f"{parent}/_staging/{name}-{uuid.uuid4().hex}"
+    try:
+        save(staging)
+        if not files.exists(path):
+            files.move(staging, path)
+    finally:
+        files.discard(staging)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write `rows` to a scratch table, removed when the application ends, and read them back.
 
@@ -49,23 +87,20 @@ def materialize_counted(rows: DataFrame, condition: str = "true") -> tuple[DataF
     return stored, stored.where(condition).count()
 
 
-@contextmanager
-def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a tuning setting of the session for the length of a block."""
-    before = spark.conf.get(key)
+def default_setting(spark: SparkSession, key: str, value: str) -> str:
+    """A session setting's value, which becomes `value` if it has none. It is never changed back, so threads agree."""
+    if (chosen := spark.conf.get(key, None)) is not None:
+        return chosen
     spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+    return value
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` in the executors' cache while several writes read them. Lost blocks are computed again."""
     # Otherwise adaptive execution may not size the cached partitions, and each write makes many tiny files.
-    with session_setting(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
-        rows.persist()
+    default_setting(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+    rows.persist()
     try:
         yield rows
     finally:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from queueframe.destinations import folder_column
 from queueframe.functions.times import utc_day
 from queueframe.messages import MESSAGE_SCHEMA, content_bytes
-from queueframe.storage.workspace import session_setting
+from queueframe.storage.workspace import default_setting
 from queueframe.streaming.job import MessageJob
 
 
@@ -23,9 +23,9 @@ class Archiver(MessageJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         filed = batch.withColumns({"destination": folder_column(), "day": utc_day("enqueued_at")})
-        # A small batch still has many folders to open, so it is spread over all cores.
-        with session_setting(batch.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
-            self.archive.append(filed, batch_id)
+        # A small batch still has many folders to open, so it is spread over all cores. The session is the stream's own.
+        default_setting(batch.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+        self.archive.append(filed, batch_id)
 
     def contents(self) -> DataFrame:
         """What the archive holds per destination and day."""

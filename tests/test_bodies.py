@@ -6,7 +6,7 @@ from xml.etree import ElementTree
 
 import pytest
 
-from queueframe.functions.json_body import with_json_fields
+from queueframe.functions.json_body import with_json_fields, with_json_object
 from queueframe.functions.xml_body import parse_invoice
 from queueframe.payloads.bracketed import relay_unwrap, row_text_parse
 from queueframe.payloads.invoices import invoice_xml_ingest
@@ -142,3 +142,11 @@ def test_row_text_that_does_not_fit_is_quarantined_once(spark, tmp_path, folder,
     job(spark, data, folder)
     held = Quarantine(spark, f"{folder}/quarantine").read()
     assert rows_of(held, "message_id", "content") == {("short", "[1,a]"): 1, ("null", None): 1}
+
+
+def test_a_session_that_forbids_repeated_fields_is_refused_and_left_as_it_is(spark):
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    spark.conf.set(setting, "false")
+    with pytest.raises(ValueError, match=setting):
+        with_json_object(spark.sql("SELECT '{}' AS content"))
+    assert spark.conf.get(setting) == "false"

@@ -78,6 +78,23 @@ def test_the_classifier_copes_with_one_label_or_none_and_never_uses_later_ones(s
     assert rows_of(result) == {("future", expected): 1}
 
 
+def test_every_type_is_learned_however_many_there_are(spark, tmp_path):
+    messages = [
+        message(f"{day}-{n}", f'{{"field_{n}": 1, "shared": 2}}', jms_type=f"type {n}", enqueued_at=at(days=day))
+        for n in range(700)
+        for day in (0, 10)
+    ]
+    result = message_types.message_type_classifier(spark, write_tables(tmp_path, messages=messages))
+    assert dict(rows_of(result).keys()) == {f"10-{n}": f"type {n}" for n in range(700)}
+
+
+@pytest.mark.parametrize("job", [message_types.message_type_classifier, rollback_risk.rollback_risk_model])
+def test_a_model_reruns_in_its_folder_but_not_with_another_cutoff(spark, odd_data, folder, job):
+    assert rows_of(job(spark, odd_data, folder)) == rows_of(job(spark, odd_data, folder))
+    with pytest.raises(ValueError, match="other input or settings"):
+        job(spark, odd_data, folder, cutoff="2024-01-12")
+
+
 def test_failed_messages_get_higher_risks(spark, folder):
     data = sample_data("sf0.01")
     result = rollback_risk.rollback_risk_model(spark, data, folder)
@@ -90,7 +107,7 @@ def test_failed_messages_get_higher_risks(spark, folder):
     bad, good = ([risks[key] for key in risks if failed[key] == outcome] for outcome in (True, False))
     share = sum((high > low) + (high == low) / 2 for high in bad for low in good) / (len(bad) * len(good))
     assert share >= 0.7
-    assert spark.read.parquet(f"{folder}/quality").first().value == pytest.approx(share, abs=0.01)
+    assert spark.read.parquet(f"{folder}/quality").first().value == pytest.approx(share)
 
 
 def test_risks_do_not_depend_on_later_rollbacks(spark, tmp_path):
