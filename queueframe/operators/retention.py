@@ -17,6 +17,7 @@ from queueframe.storage.workspace import in_parallel, new_folder
 from queueframe.subscribers import durable_subscriptions
 
 _PART = "kept"
+_OUTCOME_SCHEMA = "message_id string, queue string, enqueued_at timestamp, outcome string"
 
 
 def retention_outcomes(store: MessageStore, destinations: DataFrame, now: str | datetime) -> DataFrame:
@@ -37,17 +38,17 @@ def retention_outcomes(store: MessageStore, destinations: DataFrame, now: str |
         .otherwise("kept")
     )
     with_limits = queued.unionByName(published).join(destinations, "queue", "left")
-    return with_limits.select("message_id", "queue", outcome.alias("outcome"))
+    return with_limits.select("message_id", "queue", "enqueued_at", outcome.alias("outcome"))
 
 
 def purge(store: MessageStore, destinations: DataFrame, now: str | datetime, new_root: str) -> DataFrame:
-    """Write a new store with the kept messages, their acknowledgements and the subscriptions.
+    """Write a new store with the kept messages, their acknowledgements, the subscriptions and the writers' marks.
 
     The old store is only read, so it serves until its users are pointed at `new_root`; pause its
     writers meanwhile. A rerun finishes what is missing. Returns the outcome of every message.
     """
     spark = store.spark
-    outcomes = AppendTable(spark, f"{new_root}/purge_outcomes", "message_id string, queue string, outcome string")
+    outcomes = AppendTable(spark, f"{new_root}/purge_outcomes", _OUTCOME_SCHEMA)
     outcomes.append(retention_outcomes(store, destinations, now), "all")
     kept = outcomes.read().where("outcome = 'kept'").drop("outcome")
     new_store = MessageStore(spark, new_root)
@@ -56,8 +57,9 @@ def purge(store: MessageStore, destinations: DataFrame, now: str | datetime, new
         lambda: new_store.land(one_per_message(store.messages()).join(kept, "message_id", "left_semi"), _PART),
         lambda: new_store.acknowledge(store.acks().distinct().join(kept, "message_id"), _PART),
         lambda: new_store.subscribe(store.subscriptions(), _PART),
+        lambda: new_store.adopt_writers(store),
     )
-    return outcomes.read()
+    return outcomes.read().drop("enqueued_at")
 
 
 def retention_purge(

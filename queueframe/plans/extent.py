@@ -36,6 +36,14 @@ class Extent:
         }
         return [(date(1970, 1, 1) + timedelta(days=number)).isoformat() for number in sorted(numbers)]
 
+    def bounds(self) -> tuple[int, int] | None:
+        """The first and last microsecond of all stretches; None without rows."""
+        return (self._stretches[0].first_us, self._stretches[-1].last_us) if self._stretches else None
+
+    def overlaps(self, first_us: int, last_us: int) -> bool:
+        """Whether a period shares a moment with a stretch."""
+        return any(stretch.first_us <= last_us and first_us <= stretch.last_us for stretch in self._stretches)
+
     def covers(self, micros_column: str) -> str:
         """The SQL condition that a time lies in a stretch. Parquet tests it against each file's statistics."""
         ranges: list[tuple[int, int]] = []

@@ -40,9 +40,7 @@ class Share:
             raise ValueError(f"There is no reader {self.number} among {self.readers}")
 
     def holds(self) -> Column:
-        if self.readers == 1:
-            return F.lit(True)
-        return F.expr(f"pmod(xxhash64(message_id), {self.readers}) = {self.number - 1}")
+        return F.lit(True) if self.readers == 1 else _share_number(self.readers) == self.number
 
 
 class QueueConsumer:
@@ -65,9 +63,14 @@ class QueueConsumer:
         self._runs = AppendTable(store.spark, f"{self.folder}/runs", MESSAGE_SCHEMA)
         self._outcomes = AppendTable(store.spark, f"{self.folder}/outcomes", _OUTCOME_SCHEMA)
 
-    def consume(self, run: int, handler: Callable[[DataFrame], object] | None = None) -> DataFrame:
-        """Receive all that is pending as one batch, and return it. If the handler raises, none is acknowledged."""
-        received = self._receive(run)
+    def consume(
+        self, run: int, handler: Callable[[DataFrame], object] | None = None, pending: DataFrame | None = None
+    ) -> DataFrame:
+        """Receive all that is pending as one batch, and return it. If the handler raises, none is acknowledged.
+
+        A caller that has already picked the reader's pending messages passes them, which spares the scan.
+        """
+        received = self._receive(run, pending)
         if handler:
             handler(envelope(received))
         self._acknowledge(received, run)
@@ -103,10 +106,12 @@ class QueueConsumer:
         """What `consume_each` did, per run and queue that had pending messages."""
         return self._outcomes.read_with_part().withColumn("run", F.col("part").cast("int")).drop("part")
 
-    def _receive(self, run: int) -> DataFrame:
-        destination, mine = self.source.destination, self._share.holds()
-        arrived, acks = self.store.messages(destination).where(mine), self.store.acks(destination).where(mine)
-        self._runs.append(messages_except(arrived, acks), run)
+    def _receive(self, run: int, pending: DataFrame | None = None) -> DataFrame:
+        if pending is None:
+            destination, mine = self.source.destination, self._share.holds()
+            arrived, acks = self.store.messages(destination).where(mine), self.store.acks(destination).where(mine)
+            pending = messages_except(arrived, acks)
+        self._runs.append(pending, run)
         batch = self._runs.read([run])
         self.quarantine.add_new(batch.where(IS_NOT_TEXT), NOT_TEXT, run)
         return batch.where(IS_TEXT)
@@ -117,10 +122,19 @@ class QueueConsumer:
 
 
 def consume_together(store: MessageStore, options: Options, readers: int, folder: str, run: int = 1) -> DataFrame:
-    """Let several readers drain one queue side by side; return what each handled, with its `consumer` number."""
+    """Let several readers drain one queue side by side; return what each handled, with its `consumer` number.
+
+    The queue and its acknowledgements are scanned once. What is pending is written by share, and each reader
+    opens only its own.
+    """
+    destination = SourceOptions.for_batch(options).destination
+    dealt = AppendTable(store.spark, f"{folder}/pending", f"{MESSAGE_SCHEMA}, share int", ["share"])
+    pending = messages_except(store.messages(destination), store.acks(destination))
+    dealt.append(pending.withColumn("share", _share_number(readers)), run, spread=False)
     shares = [Share(number, readers) for number in range(1, readers + 1)]
     consumers = {s.number: QueueConsumer(store, options, f"{folder}/reader-{s.number}", s) for s in shares}
-    in_parallel(store.spark, *(partial(consumer.consume, run) for consumer in consumers.values()))
+    runs = (partial(consumer.consume, run, pending=dealt.read([run], [str(n)])) for n, consumer in consumers.items())
+    in_parallel(store.spark, *runs)
     handled = (consumer.received().withColumn("consumer", F.lit(number)) for number, consumer in consumers.items())
     return union_all(handled)
 
@@ -130,3 +144,7 @@ def competing_consumers(spark: SparkSession, data_dir: str, work_dir: str | None
     folder = work_dir or new_folder(spark, "competing-consumers")
     store = open_store(spark, data_dir, f"{folder}/store")
     return consume_together(store, {"queue": "orders"}, readers, folder).select("messageId", "content", "consumer")
+
+
+def _share_number(readers: int) -> Column:
+    return F.expr(f"int(pmod(xxhash64(message_id), {readers})) + 1")

@@ -23,14 +23,20 @@ def drain(messages: DataFrame, options: Options, started_at: str | datetime) ->
     `receiver.timeout` of the one before. A timeout of 0 never ends the read.
     """
     source = SourceOptions.for_batch(options)
-    taken = messages.where(source.destination.matches()).where(IS_TEXT)
-    if source.idle_ms:
-        silences = materialize(_first_silences(taken, started_at, source.idle_ms))
-        taken = taken.join(silences, "queue", "left").where("resumes_at IS NULL OR enqueued_at < resumes_at")
+    taken = until_silence(messages.where(source.destination.matches()).where(IS_TEXT), started_at, source.idle_ms)
     marked = one_per_message(taken).withColumn("backlog", F.col("enqueued_at") <= instant(started_at))
     return envelope(marked, "backlog").select(*ENVELOPE_COLUMNS, "backlog")
 
 
+def until_silence(messages: DataFrame, started_at: str | datetime, timeout_ms: int) -> DataFrame:
+    """The messages that arrive before their queue's first longer silence after a moment; with a timeout of 0, all."""
+    if not timeout_ms:
+        return messages
+    silences = materialize(_first_silences(messages, started_at, timeout_ms))
+    joined = messages.join(silences, "queue", "left").where("resumes_at IS NULL OR enqueued_at < resumes_at")
+    return joined.select(messages.columns)
+
+
 def drain_until_idle(spark: SparkSession, data_dir: str, started_at: str = "2024-01-11") -> DataFrame:
     """Drain every queue from one moment on, with the default timeout."""
     return drain(read_table(spark, data_dir, "messages"), {"queue": WILDCARD}, started_at)

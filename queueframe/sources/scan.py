@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,6 +13,7 @@ from queueframe.messages import IS_NOT_TEXT, IS_TEXT, envelope, messages_except
 from queueframe.operators.body_kinds import require_text
 from queueframe.options import Options, SourceOptions
 from queueframe.sources.consume import QueueConsumer
+from queueframe.sources.drain import until_silence
 from queueframe.sources.tables import open_store
 from queueframe.storage.quarantine import NOT_TEXT, Quarantine
 from queueframe.storage.store import MessageStore
@@ -21,7 +23,11 @@ log = logging.getLogger(__name__)
 
 
 def read_queue(
-    store: MessageStore, options: Options, schema: StructType | str | None = None, quarantine: Quarantine | None = None
+    store: MessageStore,
+    options: Options,
+    schema: StructType | str | None = None,
+    quarantine: Quarantine | None = None,
+    started_at: str | datetime | None = None,
 ) -> DataFrame:
     """The pending messages of the queue named in the option `queue`, in the envelope.
 
@@ -29,11 +35,16 @@ def read_queue(
     read, unless there is a `quarantine` to set it aside in. Reading consumes nothing, unless the
     option `acknowledge` is true: the messages are then consumed at once by a `QueueConsumer`, and
     the frame returned keeps them however often it is read.
+
+    With `started_at`, the read is that of a receiver which connects at that moment: it ends at the
+    first silence longer than `receiver.timeout`. By default it takes all that is stored.
     """
     source = SourceOptions.for_batch(options)
     if schema is not None:
         log.info("Messages have a fixed schema; the one supplied is ignored")
     stored, acks = store.messages(source.destination), store.acks(source.destination)
+    if started_at is not None:
+        stored = until_silence(messages_except(stored, acks), started_at, source.idle_ms)
     if quarantine:
         quarantine.add_new(messages_except(stored.where(IS_NOT_TEXT), acks), NOT_TEXT)
     if not source.acknowledge:
@@ -41,7 +52,7 @@ def read_queue(
         return envelope(pending if quarantine else require_text(pending))
     if not quarantine:
         require_text(messages_except(stored.where(IS_NOT_TEXT), acks)).count()
-    return QueueConsumer(store, options).consume(run=1)
+    return QueueConsumer(store, options).consume(run=1, pending=messages_except(stored, acks))
 
 
 def queue_scan(spark: SparkSession, data_dir: str, queue: str = "orders") -> DataFrame:

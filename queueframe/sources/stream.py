@@ -22,18 +22,13 @@ NOT_DURABLE = "A subscription without a client id is not durable: it gets no bac
 
 
 def read_stream(
-    store: MessageStore,
-    options: Options,
-    schema: StructType | str | None = None,
-    skip_non_text: bool = False,
-    copies_within: str | None = None,
+    store: MessageStore, options: Options, schema: StructType | str | None = None, skip_non_text: bool = False
 ) -> DataFrame:
     """A streaming frame of envelopes, for use with Spark's own operators and sinks.
 
     It holds each message once that was unacknowledged when the frame was made. Spark remembers
-    the ids in its state store: all of them, or with `copies_within`, such as "1 hour", only those
-    of that much recent traffic, at the price of dropping what is stored later than that. To
-    acknowledge, or to read for ever without either cost, use a `Receiver`.
+    all the ids in its state store. To acknowledge, or to read for ever without that cost, use a
+    `Receiver`.
     """
     source = stream_source(options, schema)
     if source.acknowledge:
@@ -41,8 +36,6 @@ def read_stream(
     acks = binding_acks(store.acks(source.destination), source).select("message_id")
     rows = arrivals(store, source).join(acks, "message_id", "left_anti")
     rows = rows.where(IS_TEXT) if skip_non_text else require_text(rows)
-    if copies_within:
-        return envelope(rows.withWatermark("enqueued_at", copies_within).dropDuplicatesWithinWatermark(["message_id"]))
     return envelope(one_per_message(rows))
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,9 +64,9 @@ class AppendTable:
         """Whether the part has been added in full."""
         return self._files.exists(self._marker(part))
 
-    def parts(self) -> list[str]:
-        """The names of the parts that have been added in full."""
-        return [name.removeprefix("part=") for name in self._files.names(self._marker("*"))]
+    def parts(self, pattern: str = "*") -> list[str]:
+        """The names of the parts that have been added in full, optionally only those that match a glob."""
+        return [name.removeprefix("part=") for name in self._files.names(self._marker(pattern))]
 
     def read(self, parts: Iterable[str | int] | None = None, partitions: Iterable[str] | None = None) -> DataFrame:
         """The table's rows, optionally only of some parts or some values of the first partition column.
@@ -76,17 +76,23 @@ class AppendTable:
         return self.read_with_part(parts, partitions).drop("part")
 
     def read_with_part(
-        self, parts: Iterable[str | int] | None = None, partitions: Iterable[str] | None = None
+        self,
+        parts: Iterable[str | int] | None = None,
+        partitions: Iterable[str] | None = None,
+        wanted: Callable[[str], bool] | None = None,
     ) -> DataFrame:
-        """Like `read`, with each row's part name in a further column `part`."""
+        """Like `read`, with each row's part name in a further column `part`. `wanted` picks parts by their names."""
         schema = f"{self.schema}, part string"
         levels = [f"{column}=*" for column in self.partition_by] + [f"part={_any_of(parts)}"]
         if self.partition_by:
             levels[0] = f"{self.partition_by[0]}={_any_of(partitions)}"
-        folders = self._files.glob("/".join([self.path, *(levels[:1] if parts is None else levels)]))
+        all_parts = parts is None and wanted is None
+        folders = self._files.glob("/".join([self.path, *(levels[:1] if all_parts else levels)]))
+        if wanted:
+            folders = [folder for folder in folders if wanted(folder.rpartition("/part=")[2])]
         if not folders:
             return empty_frame(self.spark, schema)
-        whole = parts is None and partitions is None
+        whole = all_parts and partitions is None
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(self.path) if whole else reader.parquet(*folders)
 

@@ -25,11 +25,20 @@ def stream_files(
     """Stream a Parquet file, folder or glob. With `nested`, folder names are not read as columns."""
     if max_files and max_bytes:
         raise ValueError("Bound a micro-batch by files or by bytes, not by both")
-    max_bytes = max_bytes or max(BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism, SMALLEST_BATCH_BYTES)
-    bound = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": max_bytes}
+    bound = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": max_bytes or _batch_bytes(spark)}
     if Files(spark, path).is_file(path):
         # The file source refuses a plain file, but takes a glob that matches only that file.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
     reader = spark.readStream.schema(schema).options(maxFileAge=_NEVER_TOO_OLD, recursiveFileLookup=nested, **bound)
     return reader.parquet(path)
+
+
+def fits_one_batch(spark: SparkSession, path: str, max_files: int | None = None, max_bytes: int | None = None) -> bool:
+    """Whether `stream_files` would read a file or folder in a single micro-batch."""
+    n_files, n_bytes = Files(spark, path).usage(path)
+    return n_files <= max_files if max_files else n_files <= 1 or n_bytes <= (max_bytes or _batch_bytes(spark))
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    return max(BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism, SMALLEST_BATCH_BYTES)

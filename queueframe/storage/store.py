@@ -3,21 +3,27 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queueframe.destinations import Destination, folder_column, folder_name
 from queueframe.messages import ACK_SCHEMA, MESSAGE_SCHEMA
 from queueframe.plans.copies import missing_rows
 from queueframe.plans.extent import Extent
+from queueframe.storage.ack_history import AckHistory
 from queueframe.storage.append_table import AppendTable
-from queueframe.storage.file_stream import stream_files
+from queueframe.storage.batch_marks import BatchMarks
+from queueframe.storage.file_stream import fits_one_batch, stream_files
 from queueframe.storage.files import Files
 from queueframe.storage.workspace import new_folder
 
 SUBSCRIPTION_SCHEMA = "topic string, client_id string, subscribed_at timestamp"
 
+# A marker in the message table that tells tasks which add files themselves that these would not be read.
+SEALED = "_sealed"
+
 # The folder for acknowledgements that span destinations. They are too small to be worth a shuffle.
 _SEVERAL = "several"
 
@@ -48,11 +54,13 @@ class MessageStore:
         self.spark = spark
         self.root = root or new_folder(spark, "store")
         self._message_history = message_history
-        self._ack_history = ack_history
+        self._ack_history = ack_history and AckHistory(spark, ack_history, f"{self.root}/ack_index")
         self._files = Files(spark, self.root)
         self._messages = self._by_destination("messages", MESSAGE_SCHEMA)
         self._acks = self._by_destination("acks", f"{ACK_SCHEMA}, queue string, arrival_us bigint")
         self._subscriptions = AppendTable(spark, f"{self.root}/subscriptions", SUBSCRIPTION_SCHEMA)
+        # What batches that broke off had sent to an earlier store, from which this one took over.
+        self._sent_elsewhere = AppendTable(spark, f"{self.root}/sent_elsewhere", MESSAGE_SCHEMA)
 
     @property
     def message_folder(self) -> str:
@@ -79,22 +87,37 @@ class MessageStore:
 
     def acks(self, destination: Destination | None = None) -> DataFrame:
         """A snapshot of acknowledgements that holds at least all those of the destination."""
-        return self._read_acks(destination, F.lit(True))
+        own = self._own_acks(destination).select("message_id", "client_id", "acked_at")
+        return self._ack_history.read().union(own) if self._ack_history else own
+
+    def prepare_acks(self, batch_id: int, max_files: int | None = None, max_bytes: int | None = None) -> None:
+        """Index the acknowledgement history for a stream, unless this batch may be the only one to read it."""
+        history = self._message_history
+        several = batch_id > 0 or history and not fits_one_batch(self.spark, history, max_files, max_bytes)
+        if self._ack_history and several:
+            self._ack_history.index(self.messages())
 
-    def acks_of(self, batch: Extent, destination: Destination, except_part: str = "") -> DataFrame:
+    def acks_of(self, batch: Extent, destination: Destination, except_writer: str | None = None) -> DataFrame:
         """At least the acknowledgements of a micro-batch's messages, without going through all history.
 
-        The store's own files are skipped by the arrival times of the messages that they acknowledge.
-        If the batch is small, what is left is cut down to its ids before anything is shuffled.
+        Files are skipped by the arrival times of the messages that they acknowledge, those of an export after
+        `prepare_acks`. Parts named `<except_writer>.*` are not opened. If the batch is small, what is left is
+        cut down to its ids before anything is shuffled.
         """
-        in_reach = F.expr(f"arrival_us IS NULL OR {batch.covers('arrival_us')}")
-        return batch.narrow(self._read_acks(destination, in_reach & (F.col("part") != except_part)))
+        own = self._own_acks(destination, except_writer and (lambda part: not part.startswith(f"{except_writer}.")))
+        own = own.where(f"arrival_us IS NULL OR {batch.covers('arrival_us')}")
+        own = own.select("message_id", "client_id", "acked_at")
+        return batch.narrow(self._ack_history.near(batch, destination).union(own) if self._ack_history else own)
 
     def subscriptions(self) -> DataFrame:
         """Each durable subscription with the time at which it first subscribed."""
         pairs = self._subscriptions.read().groupBy("topic", "client_id")
         return pairs.agg(F.min("subscribed_at").alias("subscribed_at"))
 
+    def subscriptions_version(self) -> int:
+        """A number that grows whenever subscriptions are recorded."""
+        return len(self._subscriptions.parts())
+
     def subscribe(self, subscriptions: DataFrame, part: str | None = None) -> None:
         """Record durable subscriptions: `topic`, `client_id` and `subscribed_at`."""
         self._subscriptions.append(subscriptions, part)
@@ -107,6 +130,10 @@ class MessageStore:
         rows = _with_defaults(messages, _OPTIONAL).withColumn("destination", folder_column())
         self._messages.append(rows, part, _only_folder(destination))
 
+    def seal(self) -> None:
+        """Stop tasks of an earlier `ingest` that are still running from acknowledging anything more."""
+        self._files.mark(f"{self._messages.path}/{SEALED}")
+
     def send(
         self, outgoing: DataFrame, destination: Destination | None = None, writer: str | None = None, batch_id: int = 0
     ) -> bool:
@@ -126,21 +153,29 @@ class MessageStore:
         if writer is None:
             self._add(outgoing, destination, attempt)
             return True
-        if batch_id <= self.last_batch_id(writer):
+        marks, batch = self._marks(folder_name(writer)), f"{folder_name(writer)}.{batch_id}"
+        if batch_id <= marks.last_completed():
             return False
-        batch = f"{folder_name(writer)}.{batch_id}"
-        started = f"{self._writer_folder(writer)}/started={batch_id}"
-        if self._files.exists(started):
-            outgoing = _unsent(outgoing, self._messages.read(parts=[f"{batch}.*"]))
-        self._files.mark(started)
+        if marks.has_started(batch_id):
+            outgoing = _unsent(outgoing, self._sent(batch))
+        marks.start(batch_id)
         self._add(outgoing, destination, f"{batch}.{attempt}")
-        self._files.mark(f"{self._writer_folder(writer)}/completed={batch_id}")
+        marks.complete(batch_id)
         return True
 
     def last_batch_id(self, writer: str) -> int:
         """The highest batch that the writer has completed, -1 if none."""
-        marks = self._files.names(f"{self._writer_folder(writer)}/completed=*")
-        return max((int(mark.partition("=")[2]) for mark in marks), default=-1)
+        return self._marks(folder_name(writer)).last_completed()
+
+    def adopt_writers(self, old: MessageStore) -> None:
+        """Let the writers of another store go on in this one, without sending again what they sent there."""
+        for name in old._files.names(f"{old.root}/writers/*"):
+            theirs, ours = old._marks(name), self._marks(name)
+            for batch_id in theirs.broken_off():
+                self._sent_elsewhere.append(old._sent(f"{name}.{batch_id}"), f"{name}.{batch_id}")
+                ours.start(batch_id)
+            if (last := theirs.last_completed()) >= 0:
+                ours.complete(last)
 
     def acknowledge(self, handled: DataFrame, part: str | None = None, destination: Destination | None = None) -> None:
         """Record that messages, given by `message_id` and `queue`, have been handled.
@@ -162,17 +197,20 @@ class MessageStore:
         messages = _as_new_messages(placed).withColumn("destination", folder_column())
         self._messages.append(messages, part, _only_folder(destination), spread=False)
 
-    def _read_acks(self, destination: Destination | None, condition: Column) -> DataFrame:
-        own = self._acks.read_with_part(partitions=[destination.folder_pattern, _SEVERAL] if destination else None)
-        own = own.where(destination.matches()) if destination else own
-        rows = own.where(condition).select("message_id", "client_id", "acked_at")
-        return self.spark.read.schema(ACK_SCHEMA).parquet(self._ack_history).union(rows) if self._ack_history else rows
+    def _own_acks(self, destination: Destination | None, wanted: Callable[[str], bool] | None = None) -> DataFrame:
+        folders = [destination.folder_pattern, _SEVERAL] if destination else None
+        own = self._acks.read_with_part(partitions=folders, wanted=wanted)
+        return own.where(destination.matches()) if destination else own
+
+    def _sent(self, batch: str) -> DataFrame:
+        """What all attempts at a writer's batch have stored."""
+        return self._messages.read(parts=[f"{batch}.*"]).drop("destination").union(self._sent_elsewhere.read([batch]))
 
     def _by_destination(self, name: str, schema: str) -> AppendTable:
         return AppendTable(self.spark, f"{self.root}/{name}", f"{schema}, destination string", ["destination"])
 
-    def _writer_folder(self, writer: str) -> str:
-        return f"{self.root}/writers/{folder_name(writer)}"
+    def _marks(self, writer_folder: str) -> BatchMarks:
+        return BatchMarks(self.spark, f"{self.root}/writers/{writer_folder}")
 
 
 def _only_folder(destination: Destination | None) -> str | None:

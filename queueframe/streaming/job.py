@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -98,4 +98,6 @@ class MessageJob(StreamJob):
         if batch_id > 0:
             unwanted = unwanted.union(extent.narrow(self.ledger.before(batch_id, extent).select("message_id")))
         with cached(self.refine(messages_except(batch, unwanted))) as fresh:
-            in_parallel(self.spark, lambda: self.process(fresh, batch_id), lambda: self.ledger.record(fresh, batch_id))
+            # The first batch has had no need to measure its extent.
+            record = partial(self.ledger.record, fresh, batch_id, extent if batch_id > 0 else None)
+            in_parallel(self.spark, partial(self.process, fresh, batch_id), record)

@@ -14,28 +14,36 @@ from queueframe.storage.workspace import empty_frame
 class Ledger:
     """Rows of earlier micro-batches, in a folder per day of their time column.
 
-    A lookup opens only the days that a batch touches, and within a day Parquet's statistics skip
-    files from other times. Its cost follows the batch, not the age of the stream, and no row is
-    ever too late for it.
+    A lookup lists only the days that a batch touches. A batch's folder there is named after its times, so
+    those from other times are not opened, and Parquet's statistics skip more. The cost follows the batch,
+    not the age of the stream, and no row is ever too late for it.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str) -> None:
         self._time = time_column
         self._table = AppendTable(spark, path, f"{schema}, time_us bigint, day date", ["day"])
 
-    def record(self, rows: DataFrame, batch_id: int) -> None:
-        """Remember a batch's rows."""
+    def record(self, rows: DataFrame, batch_id: int, extent: Extent | None = None) -> None:
+        """Remember a batch's rows. Without an extent that holds them, every lookup of their days opens them."""
         timed = rows.withColumns({"time_us": F.unix_micros(self._time), "day": utc_day(self._time)})
-        self._table.append(timed, batch_id)
+        self._table.append(timed, "_".join(map(str, [batch_id, *(extent and extent.bounds() or ())])))
+
+    def has(self, batch_id: int) -> bool:
+        """Whether a batch has been recorded in full."""
+        return bool(self._table.parts(f"{{{batch_id},{batch_id}_*}}"))
 
     def before(self, batch_id: int, near: Extent) -> DataFrame:
         """The rows of earlier batches whose time lies within an extent.
 
         A replayed batch does not find what its own first attempt recorded.
         """
+
+        def may_matter(part: str) -> bool:
+            recorded_by, *bounds = map(int, part.split("_"))
+            return recorded_by < batch_id and (not bounds or near.overlaps(*bounds))
+
         if batch_id > 0 and (days := near.days()):
-            earlier = self._table.read_with_part(partitions=days).where(f"CAST(part AS bigint) < {batch_id}")
-            rows = earlier.where(near.covers("time_us"))
+            rows = self._table.read_with_part(partitions=days, wanted=may_matter).where(near.covers("time_us"))
         else:
             rows = empty_frame(self._table.spark, self._table.schema)
         return rows.withColumn(self._time, F.timestamp_micros("time_us")).drop("time_us", "day", "part")

@@ -44,17 +44,15 @@ class PendingJob(MessageJob):
         return self.start(f"{self.source.idle_ms} milliseconds")
 
     def excluded(self, batch: Extent, batch_id: int) -> DataFrame:
-        # A batch that is replayed after it was acknowledged must not come back empty under the same id.
-        acks = self.store.acks_of(batch, self.source.destination, except_part=self._ack_part(batch_id))
+        self.store.prepare_acks(batch_id, self.source.max_files, self.source.max_bytes)
+        # The ledger covers the job's own earlier batches, and a replayed batch must not come back empty.
+        acks = self.store.acks_of(batch, self.source.destination, except_writer=self.writer)
         return binding_acks(acks, self.source).select("message_id")
 
     def _acknowledge(self, handled: DataFrame, batch_id: int) -> None:
         if self.source.acknowledge:
             acks = handled.withColumn("client_id", F.lit(self.source.client_id).cast("string"))
-            self.store.acknowledge(acks, self._ack_part(batch_id), self.source.destination)
-
-    def _ack_part(self, batch_id: int) -> str:
-        return f"{self.writer}.{batch_id}"
+            self.store.acknowledge(acks, f"{self.writer}.{batch_id}", self.source.destination)
 
 
 class Receiver(PendingJob):

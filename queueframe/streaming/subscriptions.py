@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from queueframe.destinations import ALL_TOPICS
 from queueframe.messages import ENVELOPE_SCHEMA, IS_NOT_TEXT, IS_TEXT, envelope
@@ -14,13 +15,14 @@ from queueframe.plans.intervals import join_periods, periods_by_day
 from queueframe.sources.stream import NOT_DURABLE
 from queueframe.sources.tables import open_store, read_table, stream_table
 from queueframe.storage.quarantine import NOT_TEXT
-from queueframe.storage.store import MessageStore
-from queueframe.storage.workspace import cached, in_parallel, new_folder
+from queueframe.storage.store import SUBSCRIPTION_SCHEMA, MessageStore
+from queueframe.storage.workspace import cached, in_parallel, materialize, new_folder
 from queueframe.streaming.job import MessageJob
 from queueframe.subscribers import due_to_subscribers, durable_subscriptions
 
 log = logging.getLogger(__name__)
 
+_SUBSCRIBER = ["topic", "client_id"]
 _DELIVERY = ["message_id", "client_id"]
 _PROGRESS_SCHEMA = "topic string, client_id string, delivered bigint, newest_at timestamp"
 
@@ -30,8 +32,10 @@ class DurableDelivery(MessageJob):
 
     Messages that arrive while the job is stopped are delivered when it resumes. With
     `acknowledge`, a subscriber is spared what it has acknowledged itself, and acknowledges the
-    rest once that is written to `deliveries`. A subscription that is added to the store later is
-    served from the job's position on.
+    rest once that is written to `deliveries`.
+
+    A subscription that is added to the store later is admitted when the job starts or has finished
+    a batch. It then gets, once, what was due to it in the batches so far, and the next ones as they come.
     """
 
     def __init__(self, store: MessageStore, folder: str | None = None, acknowledge: bool = False) -> None:
@@ -41,7 +45,18 @@ class DurableDelivery(MessageJob):
         self.deliveries = self._append_table(
             "deliveries", f"client_id string, {ENVELOPE_SCHEMA}, enqueued_at timestamp"
         )
-        self.progress = self._merge_table("progress", _PROGRESS_SCHEMA, _sum_progress)
+        self._streamed = self._merge_table("progress", _PROGRESS_SCHEMA, _sum_progress)
+        # The parts of both are named `<last batch delivered before>_<version of the store's subscriptions>`.
+        self._admitted = self._append_table("admitted", f"{SUBSCRIPTION_SCHEMA}, served_from timestamp")
+        self._backfilled = self._append_table("backfilled", _PROGRESS_SCHEMA)
+
+    def progress(self) -> DataFrame:
+        """For each subscriber, how many messages it has been `delivered`, and when the newest arrived."""
+        return _sum_progress(self._streamed.read().union(self._backfilled.read()))
+
+    def start(self, interval: str | None = None) -> StreamingQuery:
+        self._admit()
+        return super().start(interval)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         in_parallel(
@@ -50,19 +65,52 @@ class DurableDelivery(MessageJob):
             lambda: self.quarantine.add(batch.where(IS_NOT_TEXT), NOT_TEXT, batch_id),
         )
 
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        super()._on_batch(batch, batch_id)
+        self._admit()
+
     def _deliver(self, messages: DataFrame, batch_id: int) -> None:
-        due = due_to_subscribers(messages, self.store.subscriptions())
         if self.acknowledge:
-            acked = self.store.acks_of(Extent(messages), ALL_TOPICS)
+            self.store.prepare_acks(batch_id)
+        due = due_to_subscribers(messages, self._subscribers())
+        self._streamed.merge(self._hand_over(due, Extent(messages), batch_id), batch_id)
+
+    def _subscribers(self) -> DataFrame:
+        return self._admitted.read().groupBy(*_SUBSCRIBER).agg(F.min("subscribed_at").alias("subscribed_at"))
+
+    def _admit(self) -> None:
+        """Take on new subscriptions and earlier starts, and finish any backfill that is open."""
+        version = self.store.subscriptions_version()
+        if not any(part.endswith(f"_{version}") for part in self._admitted.parts()):
+            last = max((int(part) for part in self.deliveries.parts() if part.isdigit()), default=-1)
+            # A backfill relies on the ledger, so a batch that broke off is replayed first.
+            if last < 0 or self.ledger.has(last):
+                served = self._subscribers().withColumnRenamed("subscribed_at", "served_from")
+                known = self.store.subscriptions().join(served, _SUBSCRIBER, "left")
+                new = known.where("served_from IS NULL OR subscribed_at < served_from")
+                self._admitted.append(new, f"{last}_{version}")
+        for part in set(self._admitted.parts()) - set(self._backfilled.parts()):
+            if (last := int(part.partition("_")[0])) >= 0:
+                self._backfill(part, last)
+
+    def _backfill(self, part: str, last_batch: int) -> None:
+        due = due_to_subscribers(self.store.messages(ALL_TOPICS).where(IS_TEXT), self._admitted.read([part]))
+        missed = materialize(due.where("served_from IS NULL OR enqueued_at < served_from").dropDuplicates(_DELIVERY))
+        extent = Extent(missed)
+        passed = missed.join(self.ledger.before(last_batch + 1, extent), "message_id", "left_semi")
+        self._backfilled.append(_sum_progress(self._hand_over(passed, extent, f"backfill_{part}")), part)
+
+    def _hand_over(self, due: DataFrame, extent: Extent, part: str | int) -> DataFrame:
+        """Write and acknowledge a part of `deliveries`, and return its rows of progress."""
+        if self.acknowledge:
+            acked = self.store.acks_of(extent, ALL_TOPICS, except_writer=self.writer)
             due = due.join(acked.select(_DELIVERY).distinct(), _DELIVERY, "left_anti")
-        self.deliveries.append(envelope(due, "client_id", "enqueued_at"), batch_id)
-        written = self.deliveries.read([batch_id])
-        self.progress.merge(
-            written.selectExpr("queue AS topic", "client_id", "1L AS delivered", "enqueued_at AS newest_at"), batch_id
-        )
+        self.deliveries.append(envelope(due, "client_id", "enqueued_at"), part)
+        written = self.deliveries.read([part])
         if self.acknowledge:
             acks = written.selectExpr("messageId AS message_id", "queue", "enqueued_at", "client_id")
-            self.store.acknowledge(acks, f"{self.writer}.{batch_id}")
+            self.store.acknowledge(acks, f"{self.writer}.{part}")
+        return written.selectExpr("queue AS topic", "client_id", "1L AS delivered", "enqueued_at AS newest_at")
 
 
 class TemporaryDelivery(MessageJob):
@@ -109,6 +157,6 @@ def topic_ephemeral_stream(spark: SparkSession, data_dir: str, work_dir: str | N
 
 
 def _sum_progress(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("topic", "client_id").agg(
+    return rows.groupBy(*_SUBSCRIBER).agg(
         F.expr("sum(delivered) AS delivered"), F.expr("max(newest_at) AS newest_at")
     )

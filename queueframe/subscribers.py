@@ -14,5 +14,5 @@ def durable_subscriptions(sessions: DataFrame) -> DataFrame:
 
 def due_to_subscribers(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Each message once per `client_id` that had subscribed to its topic when it arrived."""
-    subscribers = subscriptions.selectExpr("topic AS queue", "client_id", "subscribed_at")
+    subscribers = subscriptions.withColumnRenamed("topic", "queue")
     return messages.join(subscribers, "queue").where("enqueued_at >= subscribed_at").drop("subscribed_at")

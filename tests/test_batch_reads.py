@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from queueframe import MessageStore, Quarantine, QueueConsumer, Share, read_queue
 from queueframe.messages import ENVELOPE_COLUMNS
 from queueframe.sources.consume import consume_together
-from tests.support import SimulatedCrash, crash, frame, message, rows_of, values_of
+from tests.support import SimulatedCrash, at, crash, frame, message, rows_of, values_of
 
 ORDERS = {"queue": "orders"}
 
@@ -118,3 +118,18 @@ def test_competing_readers_handle_each_message_once(store, folder):
 def test_a_share_must_be_one_of_the_readers():
     with pytest.raises(ValueError):
         Share(0, 4)
+
+
+def test_a_read_that_starts_at_a_moment_ends_at_the_first_long_silence(spark, store):
+    store.land(frame(spark, [message(str(second), enqueued_at=at(seconds=second)) for second in (-9, 1, 3, 6)]))
+    options = {"queue": "orders", "receiver.timeout": 2000}
+    assert values_of(read_queue(store, options, started_at=at()), "messageId") == ["-9", "1", "3"]
+    read_queue(store, options | {"acknowledge": True}, started_at=at())
+    assert values_of(read_queue(store, options), "messageId") == ["6"]
+
+
+def test_competing_consumers_scan_the_queue_once(spark, store, folder):
+    store.land(frame(spark, [message(str(number)) for number in range(40)]))
+    with patch.object(store, "messages", wraps=store.messages) as scans:
+        handled = consume_together(store, {"queue": "orders"}, 4, folder)
+    assert (scans.call_count, len(set(values_of(handled, "messageId"))), handled.count()) == (1, 40, 40)

@@ -7,14 +7,18 @@ from unittest.mock import patch
 import pytest
 
 from queueframe import MessageStore, Quarantine, read_queue, topic
+from queueframe.operators.body_kinds import body_kind_split
 from queueframe.operators.dead_letters import dead_letters, move_dead_letters, redrive, redriven
 from queueframe.operators.lateness import late_message_split
 from queueframe.operators.replay import archive_replay
-from queueframe.operators.retention import retention_purge
+from queueframe.operators.resends import resend_filter
+from queueframe.operators.retention import purge, retention_purge
 from queueframe.operators.wire_tap import wire_tap_sample
 from queueframe.payloads.accounts import account_history
+from queueframe.payloads.invoices import invoice_xml_ingest
 from queueframe.sinks.outbox import outbox_publish_resume
 from queueframe.sources.tables import SCHEMAS
+from queueframe.storage.batch_marks import BatchMarks
 from queueframe.streaming.latest import account_changes_merge
 from queueframe.streaming.orders import order_ingest
 from queueframe.streaming.router import ContentRouter
@@ -30,6 +34,32 @@ def test_a_rerun_adds_no_message(spark, odd_data, store, job):
     assert store.acks().isEmpty()
 
 
+@pytest.mark.parametrize(
+    "job", [account_history, body_kind_split, invoice_xml_ingest, late_message_split, resend_filter]
+)
+def test_a_folder_with_the_results_of_other_input_is_refused(spark, tmp_path, folder, job):
+    data = write_tables(tmp_path / "data", messages=[message("1")])
+    job(spark, data, folder)
+    write_tables(tmp_path / "data", messages=[message("1"), message("2")])
+    with pytest.raises(ValueError, match="other input"):
+        job(spark, data, folder)
+
+
+def test_writers_go_on_in_a_purged_store_without_sending_twice(spark, store, tmp_path):
+    def bodies(*contents):
+        return frame(spark, [(content,) for content in contents], "content string")
+
+    store.send(bodies("a", "b"), topic("t"), "whole/writer", 0)
+    with patch.object(BatchMarks, "complete", crash), pytest.raises(SimulatedCrash):
+        store.send(bodies("c"), topic("t"), "broken", 0)
+    for name in ("first", "second"):
+        purge(store, frame(spark, [], SCHEMAS["destinations"]), at(), str(tmp_path / name))
+        store = MessageStore(spark, str(tmp_path / name))
+    assert not store.send(bodies("a", "b"), topic("t"), "whole/writer", 0)
+    assert store.send(bodies("c", "d"), topic("t"), "broken", 0)
+    assert values_of(store.messages(), "content") == ["d"]
+
+
 def test_dead_letters_are_copied_once_and_only_then_acknowledged(spark, store):
     store.land(frame(spark, [message("stuck"), message("unlucky")]))
     failures = [

@@ -14,6 +14,7 @@ from queueframe.destinations import ALL_QUEUES, queue, topic
 from queueframe.plans import narrowing
 from queueframe.plans.extent import Extent
 from queueframe.storage.append_table import AppendTable
+from queueframe.storage.batch_marks import BatchMarks
 from queueframe.storage.files import Files
 from queueframe.storage.merge_table import MergeTable
 from queueframe.storage.store import MessageStore
@@ -87,6 +88,25 @@ def test_a_ledger_opens_only_the_days_of_a_batch_and_hides_the_batch_itself(spar
     assert values_of(ledger.before(1, Extent(batch, margin_us=86_400_000_000)), "message_id") == ["1", "2", "3"]
 
 
+def test_a_ledger_does_not_open_batches_from_other_times_of_the_same_day(spark, folder):
+    ledger = Ledger(spark, folder, "message_id string", "enqueued_at")
+    batches = [frame(spark, [message(str(n), enqueued_at=at(minutes=n))]) for n in range(4)]
+    for batch_id, batch in enumerate(batches):
+        ledger.record(batch, batch_id, Extent(batch))
+    near = ledger.before(4, Extent(batches[1]))
+    assert (values_of(near, "message_id"), len(near.inputFiles())) == (["1"], 1)
+    assert [ledger.has(batch_id) for batch_id in (0, 3, 4, 30)] == [True, True, False, False]
+
+
+def test_the_last_batch_is_found_across_folders_of_marks(spark, folder):
+    marks = BatchMarks(spark, folder)
+    for batch_id in (998, 999, 1000, 10_000):
+        marks.start(batch_id)
+    for batch_id in (999, 1000):
+        marks.complete(batch_id)
+    assert (marks.last_completed(), marks.broken_off()) == (1000, [10_000])
+
+
 def test_a_read_of_one_destination_opens_only_its_folder(spark, store):
     names = ["queue://a", "queue://A", "queue://a.b", "topic://a"]
     store.land(frame(spark, [message(name, queue=name) for name in names]))

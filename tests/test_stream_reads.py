@@ -5,16 +5,19 @@ from __future__ import annotations
 import logging
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from queueframe import BatchMonitor, Receiver, TableReceiver, TopicRelay, read_queue, read_stream, topic
-from queueframe.messages import ENVELOPE_COLUMNS
-from queueframe.storage.store import SUBSCRIPTION_SCHEMA
+from queueframe.messages import ACK_SCHEMA, ENVELOPE_COLUMNS
+from queueframe.plans import narrowing
+from queueframe.storage.ack_history import AckHistory
+from queueframe.storage.store import SUBSCRIPTION_SCHEMA, MessageStore
 from queueframe.streaming.archive import Archiver
 from queueframe.streaming.subscriptions import DurableDelivery
-from tests.support import at, crash, crash_after_each_batch, frame, message, rows_of, values_of
+from tests.support import SimulatedCrash, at, crash, crash_after_each_batch, frame, message, rows_of, values_of
 
 ORDERS = {"mqSrcType": "queue", "mqSrcName": "orders"}
 NEWS = "topic://news"
@@ -43,12 +46,11 @@ def test_a_stream_refuses_a_schema(store):
         Receiver(store, ORDERS, print, schema="content string")
 
 
-@pytest.mark.parametrize("copies_within", [None, "1 hour"])
-def test_a_streaming_frame_works_with_sparks_own_sinks(spark, store, folder, copies_within):
+def test_a_streaming_frame_works_with_sparks_own_sinks(spark, store, folder):
     land(store, message("1"), message("done"), message("blob", None, body_kind="bytes"))
     store.acknowledge(store.messages().where("message_id = 'done'"))
     for _ in range(2):
-        stream = read_stream(store, ORDERS, skip_non_text=True, copies_within=copies_within)
+        stream = read_stream(store, ORDERS, skip_non_text=True)
         writer = stream.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{folder}/position")
         writer.format("parquet").start(f"{folder}/out").awaitTermination()
         land(store, message("1"), message("2"))
@@ -155,10 +157,65 @@ def test_durable_delivery_resumes_and_records_progress(spark, store, folder):
     land(store, message("0", queue=NEWS), message("1", queue=NEWS, enqueued_at=at(days=1)))
     job = DurableDelivery(store, folder).catch_up()
     assert rows_of(job.deliveries.read(), "client_id", "messageId") == {("a", "0"): 1, ("a", "1"): 1, ("b", "1"): 1}
-    assert set(rows_of(job.progress.read())) == {(NEWS, "a", 2, at(days=1)), (NEWS, "b", 1, at(days=1))}
+    assert set(rows_of(job.progress())) == {(NEWS, "a", 2, at(days=1)), (NEWS, "b", 1, at(days=1))}
     assert values_of(job.quarantine.read(), "message_id") == ["blob"]
 
 
+@pytest.mark.parametrize("acknowledge", [False, True])
+def test_a_subscriber_added_later_gets_everything_since_its_start_once(spark, store, folder, acknowledge):
+    def subscribe(client, day):
+        store.subscribe(frame(spark, [(NEWS, client, at(days=day))], SUBSCRIPTION_SCHEMA))
+
+    def publish(*days):
+        land(store, *(message(str(day), queue=NEWS, enqueued_at=at(days=day)) for day in days))
+
+    subscribe("a", 1)
+    publish(0, 1, 1)
+    DurableDelivery(store, folder, acknowledge).catch_up()
+    publish(2)
+    run_into_crash(DurableDelivery(store, folder, acknowledge))
+    subscribe("b", 1)
+    publish(1, 3)
+    hand_over = DurableDelivery._hand_over
+    with patch.object(DurableDelivery, "_hand_over", lambda *args: crash(hand_over(*args))):
+        with pytest.raises(SimulatedCrash):
+            DurableDelivery(store, folder, acknowledge).catch_up()
+    DurableDelivery(store, folder, acknowledge).catch_up()
+    subscribe("a", 0)
+    job = DurableDelivery(store, folder, acknowledge).catch_up()
+    expected = dict.fromkeys([*(("a", day) for day in "0123"), *(("b", day) for day in "123")], 1)
+    assert rows_of(job.deliveries.read(), "client_id", "messageId") == expected
+    assert rows_of(store.acks(), "client_id", "message_id") == (expected if acknowledge else {})
+    assert rows_of(job.progress(), "client_id", "delivered") == {("a", 4): 1, ("b", 3): 1}
+
+
+def test_many_batches_read_an_acknowledgement_history_once_and_then_each_its_own(spark, tmp_path, folder):
+    def export(day):
+        rows = [message(f"{day}-{n}", enqueued_at=at(days=day, seconds=n)) for n in range(10)]
+        frame(spark, rows).coalesce(1).write.mode("append").parquet(str(tmp_path / "messages"))
+
+    for day in range(8):
+        export(day)
+    acks = [(f"{day}-{n}", None, at()) for day in range(9) for n in range(1, 10)]
+    frame(spark, acks, ACK_SCHEMA).write.parquet(str(tmp_path / "acks"))
+    store = MessageStore(spark, str(tmp_path / "store"), str(tmp_path / "messages"), str(tmp_path / "acks"))
+    options, looked_at, near = ORDERS | {"maxFilesPerTrigger": 1, "acknowledge": True}, [], AckHistory.near
+
+    def counting(*args):
+        rows = near(*args)
+        looked_at.append(spark.read.parquet(*rows.inputFiles()).count())
+        return rows
+
+    whole_reads = patch.object(AckHistory, "read", autospec=True, side_effect=AckHistory.read)
+    with patch.object(narrowing, "BROADCAST_KEYS", 0), patch.object(AckHistory, "near", counting), whole_reads as read:
+        assert sorted(received(store, options, folder)) == [f"{day}-0" for day in range(8)]
+        export(8)
+        assert received(store, options, folder) == ["8-0"]
+    assert read.call_count == 1
+    # Each batch opens its own day's nine, and the nine whose messages came after the index was made.
+    assert looked_at == [18] * 8 + [9]
+
+
 def test_acknowledged_deliveries_do_not_come_again_even_without_the_saved_position(spark, store):
     store.subscribe(frame(spark, [(NEWS, "a", at())], SUBSCRIPTION_SCHEMA))
     land(store, message("0", queue=NEWS))
