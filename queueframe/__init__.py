@@ -1,7 +1,7 @@
 """Queues and topics as tables that Spark reads and writes in parallel, in batch or as streams."""
 
-from queueframe.broker.ingest import ingest
-from queueframe.broker.publish import BrokerPublisher, publish_to_broker
+from queueframe.broker.ingest import ingest, read_live_queue
+from queueframe.broker.publish import BrokerPublisher, publish_batch_to_broker, publish_to_broker
 from queueframe.broker.receiver import LiveReceiver
 from queueframe.broker.relay import LiveRelay
 from queueframe.destinations import ALL_QUEUES, ALL_TOPICS, Destination, queue, topic
@@ -10,6 +10,7 @@ from queueframe.operators.envelopes import to_envelope
 from queueframe.sinks.publish import publish, publish_batch
 from queueframe.sinks.stream_sink import RoutingPublisher, StreamPublisher
 from queueframe.sources.consume import QueueConsumer, Share
+from queueframe.sources.drain import drain
 from queueframe.sources.scan import read_queue
 from queueframe.sources.stream import read_stream
 from queueframe.storage.quarantine import Quarantine
@@ -35,11 +36,14 @@ __all__ = [
     "StreamPublisher",
     "TableReceiver",
     "TopicRelay",
+    "drain",
     "ingest",
     "publish",
     "publish_batch",
+    "publish_batch_to_broker",
     "publish_to_broker",
     "queue",
+    "read_live_queue",
     "read_queue",
     "read_stream",
     "row_text",

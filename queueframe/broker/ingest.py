@@ -11,7 +11,8 @@ from typing import Any
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem, FileType, LocalFileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,7 +21,13 @@ from queueframe.broker.client import Backoff, Broker, BrokerUnavailable, Provide
 from queueframe.destinations import TOPIC, folder_name
 from queueframe.messages import MESSAGE_SCHEMA
 from queueframe.options import Options, SourceOptions
-from queueframe.storage.store import MessageStore
+from queueframe.sources.scan import read_queue
+from queueframe.storage.quarantine import Quarantine
+from queueframe.storage.store import SEALED, MessageStore
+from queueframe.storage.workspace import is_local
+
+# Says that every executor of a cluster sees the same files under a `file:` path.
+SHARED_DISK_SETTING = "spark.queueframe.sharedDisk"
 
 _REQUIRED = ("message_id", "queue", "body_kind", "enqueued_at")
 
@@ -54,6 +61,11 @@ def ingest(
     """
     source, broker = SourceOptions.for_broker(options), Broker.from_options(options, providers)
     spark = store.spark
+    if limits.max_chunks is not None and not source.acknowledge:
+        raise ValueError("A snapshot that does not acknowledge cannot be continued, so it takes no max_chunks")
+    shared = is_local(spark) or spark.conf.get(SHARED_DISK_SETTING, "false").lower() == "true"
+    if store.message_folder.startswith("file:") and not shared:
+        raise ValueError(f"Each executor would write to its own disk; if all mount it, set {SHARED_DISK_SETTING}=true")
     receivers = receivers or (1 if source.destination.kind == TOPIC else spark.sparkContext.defaultParallelism)
     chunks = _ChunkWriter(store.message_folder, uuid.uuid4().hex, to_arrow_schema(StructType.fromDDL(MESSAGE_SCHEMA)))
 
@@ -66,6 +78,24 @@ def ingest(
     return counts.agg(F.sum("stored")).first()[0]
 
 
+def read_live_queue(
+    spark: SparkSession,
+    options: Options,
+    providers: Mapping[str, Provider],
+    receivers: int | None = None,
+    quarantine: Quarantine | None = None,
+    folder: str | None = None,
+) -> DataFrame:
+    """Like `read_queue`, but from a live broker, until it has been silent for `receiver.timeout`.
+
+    The broker keeps its messages unless the option `acknowledge` is true. They are landed in `folder`, by
+    default a new one in the shared folder, so the frame gives the same rows however often it is read.
+    """
+    source, store = SourceOptions.for_batch(options), MessageStore(spark, folder)
+    ingest(store, {**options, "acknowledge": source.acknowledge}, providers, receivers)
+    return read_queue(store, {"queue": source.destination.name}, quarantine=quarantine)
+
+
 @dataclass(frozen=True)
 class _ChunkWriter:
     """Adds files to a store's message table from inside a task."""
@@ -79,13 +109,19 @@ class _ChunkWriter:
         if missing := [name for name in _REQUIRED if chunk[name].null_count]:
             raise ValueError(f"The client returned messages without {missing}")
         files, table = self._file_system()
-        for destination in pc.unique(chunk["queue"]).to_pylist():
+        chunk, written = chunk.sort_by("queue"), 0
+        for run in pc.value_counts(chunk["queue"]).to_pylist():
+            destination, rows = run["values"], chunk.slice(written, run["counts"])
+            written += len(rows)
             folder = f"{table}/destination={folder_name(destination)}/part={self.part}"
             name = f"{uuid.uuid4().hex}.parquet"
             files.create_dir(folder)
             # Readers skip names that start with a dot, so none of them opens half a file.
-            pq.write_table(chunk.filter(pc.field("queue") == destination), f"{folder}/.{name}", filesystem=files)
+            pq.write_table(rows, f"{folder}/.{name}", filesystem=files)
             files.move(f"{folder}/.{name}", f"{folder}/{name}")
+        # Checked last: if there is no seal yet, whoever seals the store will find these files.
+        if files.get_file_info(f"{table}/{SEALED}").type != FileType.NotFound:
+            raise RuntimeError("The store has been sealed; the broker keeps this chunk")
 
     def _file_system(self) -> tuple[FileSystem, str]:
         scheme, _, path = self.table.partition(":")

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queueframe.broker.client import Broker, Provider
-from queueframe.destinations import Destination, queue
+from queueframe.destinations import Destination, queue, topic
 from queueframe.functions.row_text import as_bodies
 from queueframe.options import SINK_CLIENT_ID, Options, required, sink_destination
 from queueframe.sinks.publish import check_save_mode
 from queueframe.sinks.stream_sink import run_for_state
-from queueframe.storage.files import Files
+from queueframe.storage.batch_marks import BatchMarks
 from queueframe.streaming.job import StreamJob
+from queueframe.streaming.preview import log_batch
 
 
 def send_rows(rows: DataFrame, broker: Broker, destination: Destination) -> int:
@@ -51,6 +52,17 @@ def publish_to_broker(
     return rows
 
 
+def publish_batch_to_broker(
+    rows: DataFrame, options: Options, providers: Mapping[str, Provider], folder: str, batch_id: int
+) -> bool:
+    """Like `publish_batch`, but to the option `topic` on a live broker; True if sent.
+
+    `folder` stands for the writer and keeps its last batch. A batch that broke off is sent again in full.
+    """
+    destination, broker = topic(required(options, "topic")), Broker.from_options(options, providers, SINK_CLIENT_ID)
+    return _send_batch(rows, broker, destination, folder, batch_id)
+
+
 class BrokerPublisher(StreamJob):
     """Like `StreamPublisher`, but to a live broker. A batch that was sent in full is not sent again."""
 
@@ -61,15 +73,24 @@ class BrokerPublisher(StreamJob):
         providers: Mapping[str, Provider],
         folder: str | None = None,
         output_mode: str = "append",
+        preview: bool = False,
     ) -> None:
         super().__init__(rows, folder, output_mode)
         self.broker = Broker.from_options(options, providers, SINK_CLIENT_ID)
         self.destination = sink_destination(options)
+        self._preview = preview
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        files, sent = Files(self.spark, self.folder), f"{self.folder}/sent/{self.writer}/{batch_id}"
-        if files.exists(sent):
+        if self._preview:
+            log_batch(batch, batch_id)
+        if not _send_batch(batch, self.broker, self.destination, f"{self.folder}/sent/{self.writer}", batch_id):
             run_for_state(batch)
-            return
-        send_rows(batch, self.broker, self.destination)
-        files.mark(sent)
+
+
+def _send_batch(rows: DataFrame, broker: Broker, destination: Destination, folder: str, batch_id: int) -> bool:
+    marks = BatchMarks(rows.sparkSession, folder)
+    if batch_id <= marks.last_completed():
+        return False
+    send_rows(rows, broker, destination)
+    marks.complete(batch_id)
+    return True

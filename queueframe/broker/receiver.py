@@ -9,15 +9,20 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from queueframe.broker.client import BrokerUnavailable, Provider
 from queueframe.broker.ingest import IngestLimits, ingest
-from queueframe.messages import IS_NOT_TEXT, IS_TEXT, envelope
+from queueframe.destinations import TOPIC
+from queueframe.messages import IS_NOT_TEXT, IS_TEXT, envelope, messages_except
 from queueframe.options import Options, SourceOptions
-from queueframe.storage.quarantine import NOT_TEXT
+from queueframe.plans.extent import Extent
+from queueframe.storage.batch_marks import BatchMarks
+from queueframe.storage.files import Files
+from queueframe.storage.quarantine import NOT_TEXT, Quarantine
 from queueframe.storage.store import MessageStore
-from queueframe.streaming.job import MessageJob
+from queueframe.storage.workspace import cached
+from queueframe.streaming.ledger import Ledger
 from queueframe.streaming.receiver import Handler
 
 log = logging.getLogger(__name__)
@@ -29,10 +34,12 @@ CHUNKS_PER_POLL = 20
 class LiveReceiver:
     """Consumes a live queue or subscription, and calls `handler(envelopes, batch_id)` with its text messages.
 
-    Each poll moves messages from the broker to a spool under `folder` and then hands over what is
-    new there, once, however often the broker delivered it. A batch comes again until it has
-    succeeded. While the source is down the handler goes on; while a broker that the handler sends
-    to is down, the spool takes up the difference.
+    Each poll moves messages from the broker to a spool of its own under `folder`, which becomes one batch:
+    those that no earlier batch had, however often the broker delivered them. A batch comes again until it has
+    succeeded, and costs the same however many went before. While the source is down the handler goes on; while
+    a broker that the handler sends to is down, the spools take up the difference.
+
+    The connections are closed between polls, so a topic needs a `clientId` for the broker to keep its messages.
     """
 
     def __init__(
@@ -45,22 +52,30 @@ class LiveReceiver:
         receivers: int | None = None,
         limits: IngestLimits = IngestLimits(),
     ) -> None:
-        if not SourceOptions.for_broker(source).acknowledge:
+        parsed = SourceOptions.for_broker(source)
+        if not parsed.acknowledge:
             raise ValueError("Without acknowledging, every poll would receive everything again; use ingest once")
-        self.spool = MessageStore(spark, f"{folder}/spool")
-        self._reader = _SpoolReader(self.spool.stream(), handler, folder)
-        self.quarantine = self._reader.quarantine
+        if parsed.destination.kind == TOPIC and not parsed.client_id:
+            raise ValueError("Without a clientId, what is published on the topic between two polls would be lost")
+        self.quarantine = Quarantine(spark, f"{folder}/quarantine")
+        self._spark, self._handler, self._spools = spark, handler, f"{folder}/spools"
+        self._files = Files(spark, folder)
+        self._handled = BatchMarks(spark, f"{folder}/handled")
+        self._ledger = Ledger(spark, f"{folder}/seen", "message_id string", "enqueued_at")
         limits = replace(limits, max_chunks=limits.max_chunks or CHUNKS_PER_POLL)
-        self._receive = partial(ingest, self.spool, source, providers, receivers, limits)
+        self._receive = partial(ingest, options=source, providers=providers, receivers=receivers, limits=limits)
         self._backoff = limits.backoff
 
     def run(self, until_idle: bool = False) -> None:
         """Poll without end, or until a poll meets no outage and finds nothing to receive."""
-        outages = 0
+        waiting = self._handled.last_completed() + 1
+        filling, outages = max([waiting, *(batch_id + 1 for batch_id in self._spooled())]), 0
         while True:
-            received = _unless_outage("source", self._receive)
-            handled = _unless_outage("target", self._reader.catch_up)
-            if received is None or handled is None:
+            received = _unless_outage("source", partial(self._receive, self._spool(filling)))
+            filling += self._files.exists(f"{self._spools}/{filling}")
+            while waiting < filling and _unless_outage("target", partial(self._handle, waiting)):
+                waiting += 1
+            if received is None or waiting < filling:
                 outages += 1
                 time.sleep(self._backoff.seconds(outages))
             elif until_idle and not received:
@@ -68,23 +83,37 @@ class LiveReceiver:
             else:
                 outages = 0
 
+    def handled_spools(self) -> list[str]:
+        """Folders that are never read again, for housekeeping to archive or remove."""
+        last = self._handled.last_completed()
+        return [f"{self._spools}/{batch_id}" for batch_id in sorted(self._spooled()) if batch_id <= last]
+
+    def _spooled(self) -> list[int]:
+        return list(map(int, self._files.names(f"{self._spools}/*")))
 
-class _SpoolReader(MessageJob):
-    def __init__(self, spooled: DataFrame, handler: Handler, folder: str) -> None:
-        super().__init__(spooled.drop("sent_at", "properties"), folder)
-        self._handler = handler
+    def _spool(self, batch_id: int) -> MessageStore:
+        return MessageStore(self._spark, f"{self._spools}/{batch_id}")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.quarantine.add(batch.where(IS_NOT_TEXT), NOT_TEXT, batch_id)
-        self._handler(envelope(batch.where(IS_TEXT)), batch_id)
+    def _handle(self, batch_id: int) -> bool:
+        spool = self._spool(batch_id)
+        spool.seal()
+        spooled = spool.messages().drop("sent_at", "properties")
+        extent = Extent(spooled)
+        seen = extent.narrow(self._ledger.before(batch_id, extent).select("message_id"))
+        with cached(messages_except(spooled, seen)) as fresh:
+            self.quarantine.add(fresh.where(IS_NOT_TEXT), NOT_TEXT, batch_id)
+            self._handler(envelope(fresh.where(IS_TEXT)), batch_id)
+            self._ledger.record(fresh, batch_id, extent)
+        self._handled.complete(batch_id)
+        return True
 
 
 def _unless_outage(side: str, step: Callable[[], object]) -> object | None:
     """Run a step; None if it met an outage."""
     try:
         return step()
-    except PySparkException as failure:
-        if not BrokerUnavailable.caused(failure):
+    except (BrokerUnavailable, PySparkException) as failure:
+        if not (isinstance(failure, BrokerUnavailable) or BrokerUnavailable.caused(failure)):
             raise
         log.warning("The %s broker is unavailable; trying again", side)
         return None

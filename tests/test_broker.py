@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import patch
 
@@ -10,13 +12,13 @@ from pyspark.errors import PySparkException, StreamingQueryException
 
 from queueframe import read_queue
 from queueframe.broker.client import Backoff, Broker, BrokerUnavailable
-from queueframe.broker.ingest import IngestLimits, ingest
-from queueframe.broker.publish import BrokerPublisher, publish_to_broker
+from queueframe.broker.ingest import IngestLimits, ingest, read_live_queue
+from queueframe.broker.publish import BrokerPublisher, publish_batch_to_broker, publish_to_broker
 from queueframe.broker.receiver import LiveReceiver
 from queueframe.broker.relay import LiveRelay
 from queueframe.storage.file_stream import stream_files
 from tests.fake_broker import FakeBroker
-from tests.support import crash, crash_after_each_batch, message, rows_of, values_of
+from tests.support import SimulatedCrash, at, crash, crash_after_each_batch, message, rows_of, values_of
 
 ORDERS = {"connection": "fake", "queue": "orders"}
 QUICK = IngestLimits(chunk_messages=2, backoff=Backoff(first_seconds=0.01))
@@ -137,7 +139,7 @@ def test_a_live_receiver_keeps_what_a_failed_handler_left(spark, tmp_path, folde
     def handle(envelopes, batch_id):
         handled.append((batch_id, values_of(envelopes, "messageId")))
 
-    with pytest.raises(StreamingQueryException, match="SimulatedCrash"):
+    with pytest.raises(SimulatedCrash):
         LiveReceiver(spark, ORDERS, providers, crash, folder, 1).run(until_idle=True)
     LiveReceiver(spark, ORDERS, providers, handle, folder, 1).run(until_idle=True)
     assert handled == [(0, ["1", "2"])]
@@ -148,6 +150,68 @@ def test_a_live_receiver_must_acknowledge(spark, tmp_path, folder):
         LiveReceiver(spark, ORDERS | {"acknowledge": False}, {"fake": FakeBroker(tmp_path)}, print, folder)
 
 
+def test_a_live_receiver_refuses_a_topic_whose_messages_nobody_keeps_between_polls(spark, tmp_path, folder):
+    providers, news = {"fake": FakeBroker(tmp_path / "broker", [[]])}, {"connection": "fake", "topic": "news"}
+    with pytest.raises(ValueError, match="clientId"):
+        LiveReceiver(spark, news, providers, print, folder)
+    LiveReceiver(spark, news | {"clientId": "me"}, providers, print, folder).run(until_idle=True)
+    assert providers["fake"].calls()[:2] == [["connect", None, None, None, "me"], ["receive", "topic://news", 3000]]
+
+
+def test_each_poll_opens_only_its_own_spool_and_still_knows_old_copies(spark, tmp_path, folder):
+    backlog = [message(str(n), enqueued_at=at(minutes=n)) for n in (0, 1, 2, 3, 0)]
+    providers, handled = {"fake": FakeBroker(tmp_path / "broker", [backlog])}, []
+
+    def handle(envelopes, batch_id):
+        handled.append(values_of(envelopes, "messageId"))
+        assert all(f"/spools/{batch_id}/" in path or "/seen/" in path for path in envelopes.inputFiles())
+
+    receiver = LiveReceiver(spark, ORDERS, providers, handle, folder, 1, IngestLimits(chunk_messages=1, max_chunks=1))
+    receiver.run(until_idle=True)
+    assert handled == [["0"], ["1"], ["2"], ["3"], []]
+    assert receiver.handled_spools() == [f"{folder}/spools/{number}" for number in range(5)]
+
+
+def test_a_task_that_writes_to_a_sealed_store_does_not_acknowledge(store, tmp_path):
+    broker = FakeBroker(tmp_path / "broker", [[message("1")]])
+    store.seal()
+    with pytest.raises(PySparkException, match="sealed"):
+        ingest(store, ORDERS, {"fake": broker}, 1)
+    assert "acknowledge" not in call_names(broker)
+
+
+def test_a_snapshot_cannot_be_cut_short_and_a_cluster_needs_a_shared_disk(store, tmp_path):
+    providers = {"fake": FakeBroker(tmp_path / "broker", [[message("1")]])}
+    with pytest.raises(ValueError, match="max_chunks"):
+        ingest(store, ORDERS | {"acknowledge": False}, providers, 1, replace(QUICK, max_chunks=1))
+    with patch("queueframe.broker.ingest.is_local", return_value=False), pytest.raises(ValueError, match="own disk"):
+        ingest(store, ORDERS, providers, 1)
+    assert not providers["fake"].calls()
+
+
+def test_a_live_queue_is_read_in_one_call_and_consumed_only_on_request(spark, tmp_path):
+    providers = {"fake": FakeBroker(tmp_path / "broker", [[message("1"), message("2"), message("1")]])}
+    options = [ORDERS, ORDERS | {"Acknowledge": "true"}, ORDERS]
+    reads = [read_live_queue(spark, given, providers, 1) for given in options]
+    assert [values_of(read, "messageId") for read in reads] == [["1", "2"], ["1", "2"], []]
+
+
+def test_a_numbered_batch_reaches_a_live_topic_once(spark, tmp_path, folder):
+    broker, options = FakeBroker(tmp_path / "broker"), {"connection": "fake", "topic": "t"}
+    offered = [(number, spark.range(number, number + 1, numPartitions=1)) for number in (0, 0, 2, 1)]
+    sent = [publish_batch_to_broker(rows, options, {"fake": broker}, folder, number) for number, rows in offered]
+    assert sent == [True, False, True, False]
+    assert broker.sent() == [("topic://t", "[0]"), ("topic://t", "[2]")]
+
+
+def test_a_stream_to_a_live_broker_can_show_its_batches(spark, tmp_path, folder, caplog):
+    caplog.set_level(logging.INFO, "queueframe")
+    spark.range(7, 8, numPartitions=1).write.parquet(str(tmp_path / "rows"))
+    rows = stream_files(spark, str(tmp_path / "rows"), "id bigint")
+    BrokerPublisher(rows, ORDERS, {"fake": FakeBroker(tmp_path / "broker")}, folder, preview=True).catch_up()
+    assert "Batch 0\n  '[7]'" in caplog.text
+
+
 def test_the_live_relay_outlasts_outages_on_both_sides(spark, tmp_path, folder, caplog):
     backlog = [message("1", "a"), message("2", None), message("blob", None, body_kind="bytes")]
     source = FakeBroker(tmp_path / "source", [backlog], outages=("connect",) * 4 + ("acknowledge",))
