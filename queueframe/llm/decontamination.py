@@ -8,7 +8,7 @@ are joined, and the words around each hit are compared.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -30,6 +30,10 @@ _PROBES = 4
 
 # What stands for the words beyond the ends of a text and of an item. They differ, and no word hashes to them.
 _BEYOND_TEXT, _BEYOND_ITEM = 0, 1
+_SEEDS_AT_ONCE = 1 << 16
+
+# Takes seeds, and gives the positions of those to keep.
+Selection = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -130,39 +134,45 @@ def _offsets(mask: str) -> list[int]:
     return [offset for offset, sign in enumerate(mask) if sign == "#"]
 
 
-def _seeds(
-    rows: DataFrame, family: SeedFamily, beyond: int, select: Callable[[np.ndarray], np.ndarray] | None = None
-) -> DataFrame:
+def _seeds(rows: DataFrame, family: SeedFamily, beyond: int, select: Selection | None = None) -> DataFrame:
     """A row per seed that `select` picks, with the word hashes around it and the other columns of its text."""
-    carried = rows.drop("text").schema.toDDL()
-    context_offsets = np.arange(-family.lead, family.window)
 
     def seeds_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch[bounds] for batch in batches for bounds in block_bounds(batch["text"])):
             owner, words = _word_hashes(block["text"])
             starts = offsets_of(np.bincount(owner, minlength=len(block)))
-            for number, mask in enumerate(family.masks):
-                places = max(len(words) - len(mask) + 1, 0)
-                seeds = np.full(places, number, np.uint64)
-                for offset in _offsets(mask):
-                    seeds += words[offset : offset + places]
-                    seeds *= MULTIPLIER
-                at = select(seeds) if select else np.arange(places)
-                at = at[owner[at] == owner[at + len(mask) - 1]]
+            for at, seeds in _hash_under_masks(words, owner, family.masks, select):
                 first, end = starts[owner[at]], starts[owner[at] + 1]
-                around = at[:, None] + context_offsets
+                around = at[:, None] + np.arange(-family.lead, family.window)
                 inside = (around >= first[:, None]) & (around < end[:, None])
                 context = np.where(inside, words.take(around, mode="clip").astype(np.int32) | 2, beyond)
-                found = block.drop_columns("text").take(owner[at])
+                carried = block.drop_columns("text").take(owner[at])
                 columns = {
-                    "seed": seeds[at].view(np.int64),
+                    "seed": seeds.view(np.int64),
                     "position": at - first,
                     "n_words": end - first,
-                    "context": pa.ListArray.from_arrays(np.arange(len(at) + 1) * len(context_offsets), context.ravel()),
+                    "context": pa.ListArray.from_arrays(np.arange(len(at) + 1) * context.shape[1], context.ravel()),
                 }
-                yield pa.record_batch(dict(zip(found.schema.names, found.columns, strict=True)) | columns)
-
-    return rows.mapInArrow(seeds_of, f"{carried}, seed bigint, position bigint, n_words bigint, context array<int>")
+                yield pa.record_batch(dict(zip(carried.schema.names, carried.columns, strict=True)) | columns)
+
+    added = "seed bigint, position bigint, n_words bigint, context array<int>"
+    return rows.mapInArrow(seeds_of, f"{rows.drop('text').schema.toDDL()}, {added}")
+
+
+def _hash_under_masks(
+    words: np.ndarray, owner: np.ndarray, masks: Sequence[str], select: Selection | None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places and values of the selected seeds that lie within one text, a bounded number at a time."""
+    for number, mask in enumerate(masks):
+        places = len(words) - len(mask) + 1
+        for start in range(0, places, _SEEDS_AT_ONCE):
+            seeds = np.full(min(_SEEDS_AT_ONCE, places - start), number, np.uint64)
+            for offset in _offsets(mask):
+                seeds += words[start + offset :][: len(seeds)]
+                seeds *= MULTIPLIER
+            at = start + (select(seeds) if select else np.arange(len(seeds)))
+            if len(at := at[owner[at] == owner[at + len(mask) - 1]]):
+                yield at, seeds[at - start]
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -32,6 +32,7 @@ MAX_LANGUAGES = 1000
 _FIELDS = {"lang_pred": pa.string(), "score": pa.float64(), "margin": pa.float64()}
 # Small blocks keep the sorts in the processor's cache.
 _BLOCK_BYTES = 1 << 17
+_CHARACTERS_AT_ONCE = 1 << 18
 # A text's number in its block and the hash of an n-gram share one 64-bit sort key.
 _OWNER_BITS = np.uint64(BLOCK_ROWS.bit_length())
 _GRAM_BITS = np.uint64(64) - _OWNER_BITS
@@ -39,10 +40,11 @@ _GRAM_BITS = np.uint64(64) - _OWNER_BITS
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """`ranks[g, l]` is the place of `grams[g]`, which are sorted, in the profile of `languages[l]`, or -1."""
+    """All profiles as one list sorted by n-gram: `grams[i]` has the place `ranks[i]` in `languages[language[i]]`."""
 
     languages: list[str]
     grams: np.ndarray
+    language: np.ndarray
     ranks: np.ndarray
     size: int
     longest_gram: int
@@ -81,11 +83,9 @@ def learn_profiles(
         .collect()
     )
     languages = sorted({row.label for row in places}, key=lambda label: (-sizes[label], label))
-    column_of = {label: column for column, label in enumerate(languages)}
-    grams, rows = np.unique(np.array([row.gram for row in places], np.int64), return_inverse=True)
-    ranks = np.full((len(grams), len(languages)), -1, np.int32)
-    ranks[rows, [column_of[row.label] for row in places]] = [row.place - 1 for row in places]
-    return LanguageProfiles(languages, grams, ranks, size, longest_gram)
+    number_of = {label: number for number, label in enumerate(languages)}
+    entries = sorted((row.gram, number_of[row.label], row.place - 1) for row in places)
+    return LanguageProfiles(languages, *np.array(entries, np.int64).reshape(-1, 3).T.copy(), size, longest_gram)
 
 
 def identify_language(docs: DataFrame, profiles: LanguageProfiles, text_profile_size: int = 300) -> DataFrame:
@@ -120,16 +120,15 @@ def _nearest(texts: pa.Array, profiles: LanguageProfiles, text_profile_size: int
     if not profiles.languages:
         return {"lang_pred": [UNDETERMINED] * count, "score": np.zeros(count), "margin": np.zeros(count)}
     owner, gram, rank = _top_grams(texts, profiles.longest_gram, min(text_profile_size, profiles.size))
-    row = np.searchsorted(profiles.grams, gram).clip(max=len(profiles.grams) - 1)
-    known = profiles.grams[row] == gram
-    known_owner, row, rank = owner[known], row[known], rank[known]
-    listed = np.bincount(owner, minlength=count)
+    first = np.searchsorted(profiles.grams, gram)
+    n_entries = np.searchsorted(profiles.grams, gram, side="right") - first
+    entry = np.repeat(first - offsets_of(n_entries)[:-1], n_entries) + np.arange(n_entries.sum())
     # An n-gram that a profile lacks is out of place by the profile's whole length, and so earns nothing.
-    scores = np.zeros((count, len(profiles.languages) + 1))
-    for column, places in enumerate(profiles.ranks.T):
-        place = places[row]
-        closeness = np.where(place < 0, 0, profiles.size - np.abs(place - rank))
-        scores[:, column] = np.bincount(known_owner, closeness, count) / (np.maximum(listed, 1) * profiles.size)
+    closeness = profiles.size - np.abs(profiles.ranks[entry] - np.repeat(rank, n_entries))
+    # One more column of zeros is the runner-up where there is only one language.
+    width, listed = len(profiles.languages) + 1, np.bincount(owner, minlength=count)
+    earned = np.bincount(np.repeat(owner, n_entries) * width + profiles.language[entry], closeness, count * width)
+    scores = earned.reshape(count, width) / (np.maximum(listed, 1) * profiles.size)[:, None]
     second, best = np.sort(scores, axis=1)[:, -2:].T
     names = np.array(profiles.languages, object)[scores[:, :-1].argmax(axis=1)]
     return {"lang_pred": np.where(listed > 0, names, UNDETERMINED), "score": best, "margin": best - second}
@@ -148,13 +147,28 @@ def _top_grams(texts: pa.Array, longest_gram: int, size: int) -> tuple[np.ndarra
 def _count_grams(texts: pa.Array, owners: np.ndarray, longest_gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sorted (owner, n-gram hash, count) over lower-case words, each with a blank at both ends."""
     strings = strings_of(texts)
+    # A text owns the blank before it, and the n-grams that start in it.
     points = code_points(" " + " ".join(strings) + " ")
+    offsets, prefixes = offsets_of([len(string) + 1 for string in strings]), owners.astype(np.uint64) << _GRAM_BITS
+    counted = []
+    for start in range(0, offsets[-1], _CHARACTERS_AT_ONCE):
+        stop = start + _CHARACTERS_AT_ONCE
+        prefix = np.repeat(prefixes, np.diff(offsets.clip(start, stop)))
+        keys = _gram_keys(points[start : stop + longest_gram], prefix, longest_gram)
+        counted.append(np.unique(keys, return_counts=True))
+    keys, count = map(np.concatenate, zip(*counted, strict=True))
+    if len(counted) > 1:
+        keys, same = np.unique(keys, return_inverse=True)
+        count = np.bincount(same, count).astype(np.int64)
+    return (keys >> _GRAM_BITS).astype(np.int64), (keys << _OWNER_BITS >> _OWNER_BITS).astype(np.int64), count
+
+
+def _gram_keys(points: np.ndarray, prefix: np.ndarray, longest_gram: int) -> np.ndarray:
+    """For each n-gram that starts at one of the first `len(prefix)` characters, that prefix and its hash."""
     present = np.flatnonzero(np.bincount(points))
     letter_of = np.zeros(present[-1] + 1, np.uint64)
     letter_of[present] = [ord(char.lower()[0]) if char.isalpha() else 0 for char in map(chr, present)]
     letters = letter_of[points]
-    owner = np.repeat(owners.astype(np.uint64) << _GRAM_BITS, [len(string) + 1 for string in strings])
-
     keys, hashes, is_letter = [], np.zeros(len(letters), np.uint64), letters != 0
     inner_letters = is_letter[1:]
     for n in range(1, min(longest_gram, len(letters)) + 1):
@@ -164,7 +178,5 @@ def _count_grams(texts: pa.Array, owners: np.ndarray, longest_gram: int) -> tupl
             in_a_word = is_letter[:starts] | is_letter[n - 1 :]
         else:
             in_a_word = inner_letters = inner_letters[:starts] & is_letter[n - 2 : -1]
-        keys.append((owner[:starts] | hashes[: len(owner)] >> _OWNER_BITS)[in_a_word[: len(owner)]])
-    distinct, count = np.unique(np.concatenate(keys), return_counts=True)
-    gram = distinct << _OWNER_BITS >> _OWNER_BITS
-    return (distinct >> _GRAM_BITS).astype(np.int64), gram.astype(np.int64), count
+        keys.append((prefix[:starts] | hashes[: len(prefix)] >> _OWNER_BITS)[in_a_word[: len(prefix)]])
+    return np.concatenate(keys)

@@ -2,8 +2,8 @@
 
 A text adds its tokens to each domain in proportion to its posterior, times the rate at which it is
 drawn. The rates are fitted so that these expected totals meet the targets, by least squares with
-projected gradient descent: each step is one aggregation over all texts, of which the driver sees only
-a few totals per domain.
+projected gradient descent: each step is one aggregation over all texts, of which only a few totals
+per domain are collected.
 """
 
 from __future__ import annotations

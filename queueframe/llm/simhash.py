@@ -1,6 +1,6 @@
 """Near duplicates by SimHash fingerprints, with pivot distance tables to avoid comparing them.
 
-Each distinct fingerprint gets its Hamming distances to a set of reference fingerprints, the pivots.
+Each distinct fingerprint gets its Hamming distances to many fixed fingerprints, the pivots.
 By the triangle inequality, two fingerprints are at least as far apart as their distances to any pivot
 differ. So pairs are discarded by the largest difference in the table, and only the rest are verified.
 

@@ -29,7 +29,9 @@ def plain_grams(text: str, longest: int = 4) -> Counter:
     return Counter(gram for gram in grams if gram != " ")
 
 
-def test_counts_are_those_of_padded_words():
+@pytest.mark.parametrize("characters_at_once", [1000, 7, 1])
+def test_counts_are_those_of_padded_words(monkeypatch, characters_at_once):
+    monkeypatch.setattr(language, "_CHARACTERS_AT_ONCE", characters_at_once)
     texts = ["Banana, BANANA!", "", "a", "12", "Ça va?  ça\nva", prose(1, lang="cc")]
     owner, _, count = language._count_grams(pa.array(texts), np.arange(len(texts)), 4)
     assert [sorted(count[owner == n]) for n in range(len(texts))] == [sorted(plain_grams(t).values()) for t in texts]
@@ -40,8 +42,9 @@ def test_the_score_is_the_out_of_place_distance(spark, profiles):
     _, grams, counts = language._count_grams(pa.array([text]), np.arange(1), 4)
     ranked = [gram for _, gram in sorted(zip(-counts, grams, strict=True))][:300]
     distances = {}
-    for name, ranks in zip(profiles.languages, profiles.ranks.T, strict=True):
-        places = {gram: place for gram, place in zip(profiles.grams, ranks, strict=True) if place >= 0}
+    for number, name in enumerate(profiles.languages):
+        own = profiles.language == number
+        places = dict(zip(profiles.grams[own], profiles.ranks[own], strict=True))
         distances[name] = sum(abs(places[g] - rank) if g in places else 1000 for rank, g in enumerate(ranked))
     row = identify_language(numbered(spark, [text]), profiles).first()
     assert row.lang_pred == min(distances, key=distances.get) == "aa"
