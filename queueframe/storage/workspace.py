@@ -16,7 +16,7 @@ from queueframe.storage.files import Files
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether driver and tasks run in one process, and so see the same disk."""
+    """Whether the whole application runs in one process, and so sees one disk."""
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
