@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queueframe.llm.blocks import MULTIPLIER, hashes_of, measure_texts, offsets_of, words_of
-from queueframe.llm.corpus import KEY, key_columns
 
 # The most labelled texts that a model may hold: with 64 dimensions, 25 MB of vectors.
 MAX_EXAMPLES = 100_000
@@ -62,11 +61,11 @@ def fit_neighbours(
     sample = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
-        .select(*key_columns(), "label", measure_texts(_sparse_counts, fields).alias("sparse"))
-        .where(F.size("sparse.terms") > 0)
-        .groupBy(KEY[1])
+        .where(F.col("text").rlike(r"\S"))
+        .select(F.xxhash64("text").alias("text_hash"), "label", measure_texts(_sparse_counts, fields).alias("sparse"))
+        .groupBy("text_hash")
         .agg(F.avg("label").alias("label"), F.first("sparse").alias("sparse"))
-        .orderBy(KEY[1])
+        .orderBy("text_hash")
         .limit(examples)
         .select("label", "sparse.*")
         .toArrow()
