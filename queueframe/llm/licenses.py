@@ -99,24 +99,27 @@ def match_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], min_c
         raise ValueError(f"The templates are broadcast and may have {MAX_TEMPLATE_BYTES} bytes at most")
     postings, idf, unseen_idf = _index(files, templates)
     passages = materialize(_passages(files).withColumn("passage_hash", F.xxhash64("passage")))
-    # The same header stands in very many files and is scored once.
-    weighted = (
-        _term_weights(passages.select("passage_hash", "passage").distinct(), "passage_hash")
-        .join(F.broadcast(idf), "term", "left")
-        .select("passage_hash", "term", (F.col("weight") * F.coalesce("idf", F.lit(unseen_idf))).alias("weight"))
-    )
-    norms = weighted.groupBy("passage_hash").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+    # The same header stands in very many files and is scored once. All that follows stays in these partitions.
+    distinct = passages.select("passage_hash", "passage").dropDuplicates(["passage_hash"])
+    weight = F.col("weight") * F.coalesce("idf", F.lit(unseen_idf))
+    squares = {"norm": F.col("weight") ** 2, "known_norm": F.when(F.col("idf").isNotNull(), F.col("weight") ** 2)}
+    norms = {name: F.sqrt(F.sum(square).over(Window.partitionBy("passage_hash"))) for name, square in squares.items()}
     products = (
-        weighted.join(F.broadcast(postings), "term")
-        .groupBy("passage_hash", "template", "license", "template_norm")
+        _term_weights(distinct, "passage_hash")
+        .join(F.broadcast(idf), "term", "left")
+        .withColumn("weight", weight)
+        .withColumns(norms)
+        # No cosine exceeds the share of a passage's length that lies in terms of the templates.
+        .where(F.round(F.col("known_norm") / F.col("norm"), 9) >= min_cosine)
+        .join(F.broadcast(postings), "term")
+        .groupBy("passage_hash", "norm", "template", "license", "template_norm")
         .agg(F.sum(F.col("weight") * F.col("template_weight")).alias("product"))
     )
     # Rounded, so that the order in which a task adds up cannot decide a tie.
     cosine = F.round(F.col("product") / (F.col("norm") * F.col("template_norm")), 9)
     match = F.struct("license", "cosine", F.round(F.col("cosine") * F.col("template_norm"), 6).alias("shared"))
     nearest = (
-        products.join(norms, "passage_hash")
-        .withColumn("cosine", cosine)
+        products.withColumn("cosine", cosine)
         .where(F.col("cosine") >= min_cosine)
         .groupBy("passage_hash")
         .agg(F.min_by(match, F.struct(-F.col("cosine"), "license", "template")).alias("match"))
@@ -151,8 +154,9 @@ def _term_weights(passages: DataFrame, *keys: str) -> DataFrame:
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("weight"))
 
 
-def _has_cue(lower_case: Column) -> Column:
-    return reduce(or_, (lower_case.contains(cue) for cue in CUES))
+def _has_cue(text: Column) -> Column:
+    # As the argument of a function the text is lower-cased once, and not for every cue.
+    return F.exists(F.array(F.lower(text)), lambda lowered: reduce(or_, (lowered.contains(cue) for cue in CUES)))
 
 
 def _passages(files: DataFrame) -> DataFrame:
@@ -161,11 +165,10 @@ def _passages(files: DataFrame) -> DataFrame:
     That is each sentence and line with a cue, each header, and a whole licence file. Lines and headers are also taken
     with the line after them, which may end their last sentence.
     """
-    texts = files.select("text", F.col("path").rlike(LICENSE_FILE).alias("is_license_file")).where(
-        _has_cue(F.lower("text"))
-    )
+    is_license_file = F.col("path").rlike(LICENSE_FILE).alias("is_license_file")
+    texts = files.select("text", is_license_file).where(_has_cue(F.col("text")))
     lined = texts.select("*", F.split("text", "\n").alias("lines"))
-    places = F.transform("lines", lambda line, place: F.when(_has_cue(F.lower(line)), place))
+    places = F.transform("lines", lambda line, place: F.when(_has_cue(line), place))
     cued = lined.withColumn("cued", F.array_compact(places))
     bounded = cued.selectExpr(
         "*",
@@ -183,8 +186,7 @@ def _passages(files: DataFrame) -> DataFrame:
     line_pairs = F.expr(r"transform(cued, line -> concat_ws('\n', lines[line], get(lines, line + 1)))")
     sentences = F.flatten(F.transform(lines, lambda line: F.split(line, r"(?<=[.!?])\s+")))
     whole = F.array_compact(F.array(F.when(F.col("is_license_file"), F.col("text"))))
-    cued_sentences = F.filter(sentences, lambda sentence: _has_cue(F.lower(sentence)))
-    found = F.concat(cued_sentences, lines, line_pairs, headers(0), headers(1), whole)
+    found = F.concat(F.filter(sentences, _has_cue), lines, line_pairs, headers(0), headers(1), whole)
     keyed = bounded.select(F.xxhash64("text").alias("text_hash"), F.array_distinct(found).alias("passages"))
     # For a plain explode the optimizer adds a filter that splits the whole text again for each line with a cue.
     return keyed.select("text_hash", F.explode_outer("passages").alias("passage"))
