@@ -49,9 +49,9 @@ def domain_posteriors(docs: DataFrame, classifier: DomainClassifier) -> DataFram
     Tokens are the runs of characters other than ASCII white space in the whole text. A text without a known word,
     such as a null or empty one, has the priors as its posteriors.
     """
-    # Keyed first, so that the hash of a text is computed once and not for each of its words.
+    # Keyed first, so that a text is hashed once and not for each of its words. A plain explode would split it twice.
     keyed = docs.select(*key_columns(), _words().alias("words"))
-    words = keyed.select(*KEY, F.posexplode("words").alias("place", "word"))
+    words = keyed.select(*KEY, F.posexplode_outer("words").alias("place", "word"))
     words = words.select(*KEY, "place", (F.col("word") != "").alias("is_token"), _bucket())
     n_rows = F.count_if(F.col("place") == 0)
     logits = [
