@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from queueframe.destinations import NAMES_NO_TARGET, target_uri
 from queueframe.messages import IS_TEXT, message_facts
+from queueframe.plans.unions import union_all
 from queueframe.sources.tables import read_table
 from queueframe.storage.workspace import materialize, materialize_counted
 
@@ -94,11 +95,15 @@ def _with_known_type(messages: DataFrame, rules: DataFrame) -> DataFrame:
 def _search(starts: DataFrame, rules: DataFrame) -> DataFrame:
     """Breadth-first search from each `origin` and `jms_type` at once, until a step finds nothing new."""
     at_home = starts.distinct().selectExpr("origin", "jms_type", "origin AS destination", "0 AS hops")
-    (reached, count), hops, before = materialize_counted(at_home), 0, 0
-    while count > before:
-        frontier = reached.where(F.col("hops") == hops).withColumnRenamed("destination", "queue")
-        step = frontier.join(rules, "queue").where(RULE_APPLIES).selectExpr("origin", "jms_type", "target", "hops + 1")
-        nearest = reached.union(step).groupBy("origin", "jms_type", "destination").agg(F.min("hops").alias("hops"))
-        hops, before = hops + 1, count
-        reached, count = materialize_counted(nearest)
-    return reached
+    levels = [materialize(at_home)]
+    while True:
+        frontier = levels[-1].withColumnRenamed("destination", "queue")
+        step = frontier.join(rules, "queue").where(RULE_APPLIES).select("origin", "jms_type", "target")
+        reached = union_all(levels)
+        new = step.subtract(reached.drop("hops")).selectExpr(
+            "origin", "jms_type", "target AS destination", f"{len(levels)} AS hops"
+        )
+        level, count = materialize_counted(new)
+        if not count:
+            return reached
+        levels.append(level)
