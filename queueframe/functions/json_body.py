@@ -42,6 +42,15 @@ def with_json_object(rows: DataFrame, text: str = "content", into: str = "body")
     return parsed.withColumn(into, F.expr(f"IF({whole}, variant_get(_sealed, '$[0]'), NULL)")).drop("_sealed")
 
 
+def exceeds_parser(text: str = "content") -> Column:
+    """Whether a text that looks like a whole object is nested too deep, or has too long a number or name, to parse."""
+    # Strings are replaced by a mark, except names of 50,000 characters or more.
+    outline = F.regexp_replace(text, r'"(?:[^"\\]|\\.){0,49999}+"|("(?:[^"\\]++|\\.)*+")', "$1_")
+    nesting = F.regexp_replace(F.regexp_replace(outline, r"[^\[\]{}]+", ""), r"\[\]|\{\}", "")
+    enclosed = F.expr(starts_object(text)) & F.col(text).rlike(r"\}\s*\z")
+    return enclosed & (outline.rlike(r'"_\s*:|[:,\[]\s*-?[\d.]{1001}') | nesting.rlike(r"[\[{]{999}"))
+
+
 def with_json_fields(rows: DataFrame, schema: str, text: str = "content") -> DataFrame:
     """Add `well_formed` and the top-level `bigint` and `string` fields that `schema` declares.
 

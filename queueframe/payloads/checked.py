@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from queueframe.functions.json_body import with_json_fields
+from queueframe.functions.json_body import exceeds_parser, with_json_fields
 from queueframe.messages import IS_NOT_TEXT
-from queueframe.storage.quarantine import INCOMPLETE, MALFORMED, NOT_TEXT
+from queueframe.storage.quarantine import BEYOND_LIMITS, INCOMPLETE, MALFORMED, NOT_TEXT
 
 IS_USABLE = "reason IS NULL"
 IS_UNUSABLE = "reason IS NOT NULL"
@@ -16,10 +16,11 @@ IS_UNUSABLE = "reason IS NOT NULL"
 def with_checked_fields(messages: DataFrame, schema: str, complete: str) -> DataFrame:
     """Add the fields that `schema` declares, and the `reason` why a message is unusable, null if it is not.
 
-    `complete` is an SQL test of the fields.
+    `complete` is an SQL test of the fields. A body that the parser gave up on is not called malformed.
     """
     reason = (
-        f"CASE WHEN {IS_NOT_TEXT} THEN '{NOT_TEXT}' WHEN NOT well_formed THEN '{MALFORMED}' "
-        f"WHEN ({complete}) IS NOT TRUE THEN '{INCOMPLETE}' END"
+        F.when(F.expr(IS_NOT_TEXT), NOT_TEXT)
+        .when(~F.col("well_formed"), F.when(exceeds_parser(), BEYOND_LIMITS).otherwise(MALFORMED))
+        .when(F.expr(f"({complete}) IS NOT TRUE"), INCOMPLETE)
     )
-    return with_json_fields(messages, schema).withColumn("reason", F.expr(reason)).drop("well_formed")
+    return with_json_fields(messages, schema).withColumn("reason", reason).drop("well_formed")

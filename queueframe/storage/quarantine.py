@@ -9,6 +9,7 @@ from queueframe.storage.append_table import AppendTable
 
 NOT_TEXT = "not_text"
 MALFORMED = "malformed"
+BEYOND_LIMITS = "beyond_limits"
 INCOMPLETE = "incomplete"
 
 QUARANTINE_COLUMNS = ("message_id", "queue", "body_kind", "content", "enqueued_at")

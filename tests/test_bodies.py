@@ -9,6 +9,7 @@ import pytest
 from queueframe.functions.json_body import with_json_fields, with_json_object
 from queueframe.functions.xml_body import parse_invoice
 from queueframe.payloads.bracketed import relay_unwrap, row_text_parse
+from queueframe.payloads.checked import with_checked_fields
 from queueframe.payloads.invoices import invoice_xml_ingest
 from queueframe.payloads.orders import line_totals
 from queueframe.payloads.profile import field_profile
@@ -150,3 +151,18 @@ def test_a_session_that_forbids_repeated_fields_is_refused_and_left_as_it_is(spa
     with pytest.raises(ValueError, match=setting):
         with_json_object(spark.sql("SELECT '{}' AS content"))
     assert spark.conf.get(setting) == "false"
+
+
+def test_bodies_beyond_the_limits_of_the_parser_get_their_own_reason(spark):
+    cases = {
+        "deep": ('{"n":1,"a":' + '[{"b":' * 550 + "1" + "}]" * 550 + "}", "beyond_limits"),
+        "long number": ('{"n":1,"a":' + "7" * 1100 + "}", "beyond_limits"),
+        "long name": ('{"n":1,"' + "a" * 60_000 + '":1}', "beyond_limits"),
+        "long value": ('{"n":1,"a":"' + "a" * 60_000 + '"}', None),
+        "long and broken": ('{"n":1,"a":"' + "a" * 60_000 + '",}', "malformed"),
+        "wide and broken": ('{"n":1,"a":[' + '{"b":"[7"},' * 2000 + "}", "malformed"),
+        "null": (None, "malformed"),
+    }
+    messages = frame(spark, [message(name, body) for name, (body, _) in cases.items()])
+    reasons = rows_of(with_checked_fields(messages, "n bigint", "n IS NOT NULL"), "message_id", "reason")
+    assert dict(reasons.keys()) == {name: reason for name, (_, reason) in cases.items()}
