@@ -45,17 +45,17 @@ def add_fields(rows: DataFrame, struct: Column, names: Iterable[str]) -> DataFra
     return rows.withColumns({name: struct[name] for name in names})
 
 
-def join_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+def join_findings(docs: DataFrame, findings: DataFrame, how: str, may_broadcast: bool = True) -> DataFrame:
     """Join documents with a table that has one row per `KEY`. Its other columns replace those of the same name.
 
-    The texts stay where they are if the findings number `BROADCAST_ROWS` at most.
+    With `may_broadcast`, the texts stay where they are if the findings number `BROADCAST_ROWS` at most.
     """
     stored, size = materialize_counted(findings)
     added = [name for name in findings.columns if name not in KEY and how in ("inner", "left")]
     # Hashed in a column of its own, so that a query that leaves out the texts does not shuffle them.
     hashed = f"text_hash_{uuid.uuid4().hex}"
     left = docs.drop(*added).withColumn(hashed, F.xxhash64("text")).alias("doc")
-    right = (F.broadcast(stored) if size <= BROADCAST_ROWS else stored).alias("found")
+    right = (F.broadcast(stored) if may_broadcast and size <= BROADCAST_ROWS else stored).alias("found")
     joined = left.join(right, F.expr(f"doc.doc_id <=> found.doc_id AND doc.{hashed} = found.text_hash"), how)
     return joined.select("doc.*", *(f"found.{name}" for name in added)).drop(hashed)
 

@@ -114,7 +114,7 @@ def assign_copies(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame
     findings = mixture.rates.select(
         *KEY, "n_tokens", domain.alias("domain"), top.alias("posterior"), "rate", _copies(seed).alias("copies")
     )
-    return join_findings(docs, findings, "inner")
+    return join_findings(docs, findings, "inner", may_broadcast=False)
 
 
 def draw_mixture(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
