@@ -62,10 +62,10 @@ def near_duplicate_groups(
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), *KEY)
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min(order).alias("leader")))
     labels = connected_components(close_fingerprints(distinct, max_distance, max_bucket))
+    # Each side of the joins below is stored, so that a very large group or a very frequent fingerprint can be split.
     linked = materialize(distinct.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint"))
-    leaders = linked.groupBy("label").agg(F.min("leader").alias("group_leader"))
+    leaders = materialize(linked.groupBy("label").agg(F.min("leader").alias("group_leader")))
     led = distinct.join(linked.join(leaders, "label").select("fingerprint", "group_leader"), "fingerprint", "left")
-    # Stored, so that the join below stands alone and a fingerprint with very many rows can be split.
     led = materialize(led.select("fingerprint", F.coalesce("group_leader", "leader").alias("leader")))
     return rows.join(led, "fingerprint").select(
         *KEY, "fingerprint", F.col("leader.doc_id").alias("component_id"), (order == F.col("leader")).alias("leads")
