@@ -42,12 +42,24 @@ class IngestLimits:
     backoff: Backoff = Backoff()
 
 
+@dataclass(frozen=True)
+class StopSignal:
+    """A marker, at the full address `path`, that ends receivers. Unless `at_silence`, nothing else does."""
+
+    path: str
+    at_silence: bool = False
+
+    def is_given(self) -> bool:
+        return _exists(*_file_system(self.path))
+
+
 def ingest(
     store: MessageStore,
     options: Options,
     providers: Mapping[str, Provider],
     receivers: int | None = None,
     limits: IngestLimits = IngestLimits(),
+    stop: StopSignal | None = None,
 ) -> int:
     """Receive in parallel until the source has been idle for `receiver.timeout`; return the number stored.
 
@@ -58,6 +70,8 @@ def ingest(
 
     By default a queue gets one receiver per core. A topic gets one, because a broker gives each
     connection its own copy unless the client sets up a shared subscription.
+
+    With `stop`, the receivers also end when that signal is given, each after storing the chunk in hand.
     """
     source, broker = SourceOptions.for_broker(options), Broker.from_options(options, providers)
     spark = store.spark
@@ -71,7 +85,7 @@ def ingest(
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            stored = [_drain(broker, task, source, chunks, limits) for task in batch["id"].to_pylist()]
+            stored = [_drain(broker, task, source, chunks, limits, stop) for task in batch["id"].to_pylist()]
             yield pa.record_batch({"stored": pa.array(stored, pa.int64())})
 
     counts = spark.range(receivers, numPartitions=receivers).mapInArrow(receive, "stored bigint")
@@ -108,7 +122,7 @@ class _ChunkWriter:
         chunk = pa.Table.from_pylist(list(messages), self.schema)
         if missing := [name for name in _REQUIRED if chunk[name].null_count]:
             raise ValueError(f"The client returned messages without {missing}")
-        files, table = self._file_system()
+        files, table = _file_system(self.table)
         chunk, written = chunk.sort_by("queue"), 0
         for run in pc.value_counts(chunk["queue"]).to_pylist():
             destination, rows = run["values"], chunk.slice(written, run["counts"])
@@ -120,24 +134,40 @@ class _ChunkWriter:
             pq.write_table(rows, f"{folder}/.{name}", filesystem=files)
             files.move(f"{folder}/.{name}", f"{folder}/{name}")
         # Checked last: if there is no seal yet, whoever seals the store will find these files.
-        if files.get_file_info(f"{table}/{SEALED}").type != FileType.NotFound:
+        if _exists(files, f"{table}/{SEALED}"):
             raise RuntimeError("The store has been sealed; the broker keeps this chunk")
 
-    def _file_system(self) -> tuple[FileSystem, str]:
-        scheme, _, path = self.table.partition(":")
-        if scheme == "file":
-            return LocalFileSystem(), path
-        return FileSystem.from_uri(f"s3:{path}" if scheme == "s3a" else self.table)
 
+def _file_system(address: str) -> tuple[FileSystem, str]:
+    scheme, _, path = address.partition(":")
+    if scheme == "file":
+        return LocalFileSystem(), path
+    return FileSystem.from_uri(f"s3:{path}" if scheme == "s3a" else address)
 
-def _drain(broker: Broker, task: int, source: SourceOptions, chunks: _ChunkWriter, limits: IngestLimits) -> int:
+
+def _exists(files: FileSystem, path: str) -> bool:
+    return files.get_file_info(path).type != FileType.NotFound
+
+
+def _drain(
+    broker: Broker,
+    task: int,
+    source: SourceOptions,
+    chunks: _ChunkWriter,
+    limits: IngestLimits,
+    stop: StopSignal | None,
+) -> int:
     stored = chunks_done = outages = 0
     while True:
         try:
             with broker.connect(task) as client:
-                while chunks_done != limits.max_chunks and (
-                    messages := client.receive(source.destination.uri, limits.chunk_messages, source.idle_ms)
-                ):
+                while chunks_done != limits.max_chunks and not (stop and stop.is_given()):
+                    messages = client.receive(source.destination.uri, limits.chunk_messages, source.idle_ms)
+                    if not messages:
+                        if not stop or stop.at_silence:
+                            break
+                        outages = 0
+                        continue
                     chunks.write(messages)
                     stored += len(messages)
                     if source.acknowledge:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import replace
 from functools import partial
 
@@ -13,6 +14,7 @@ from pyspark.sql import SparkSession
 
 from queueframe.broker.client import BrokerUnavailable, Provider
 from queueframe.broker.ingest import IngestLimits, ingest
+from queueframe.broker.listener import Poll, listening
 from queueframe.destinations import TOPIC
 from queueframe.messages import IS_NOT_TEXT, IS_TEXT, envelope, messages_except
 from queueframe.options import Options, SourceOptions
@@ -39,7 +41,9 @@ class LiveReceiver:
     succeeded, and costs the same however many went before. While the source is down the handler goes on; while
     a broker that the handler sends to is down, the spools take up the difference.
 
-    The connections are closed between polls, so a topic needs a `clientId` for the broker to keep its messages.
+    A broker keeps nothing for a topic subscriber without a `clientId`. Its receivers therefore stay connected, in
+    a job that holds a core each, and a poll collects what they have stored every `readInterval`. Such a subscriber
+    misses only what is published while it is stopped or cut off. All others connect anew for each poll.
     """
 
     def __init__(
@@ -55,23 +59,41 @@ class LiveReceiver:
         parsed = SourceOptions.for_broker(source)
         if not parsed.acknowledge:
             raise ValueError("Without acknowledging, every poll would receive everything again; use ingest once")
-        if parsed.destination.kind == TOPIC and not parsed.client_id:
-            raise ValueError("Without a clientId, what is published on the topic between two polls would be lost")
+        self._stays_connected = parsed.destination.kind == TOPIC and not parsed.client_id
+        if self._stays_connected and spark.sparkContext.defaultParallelism <= (receivers or 1):
+            raise ValueError("Receivers without a clientId stay connected, and would leave the handler no core")
+        if self._stays_connected and not parsed.idle_ms:
+            raise ValueError("Receivers without a clientId need a receiver.timeout to notice that they are stopped")
         self.quarantine = Quarantine(spark, f"{folder}/quarantine")
         self._spark, self._handler, self._spools = spark, handler, f"{folder}/spools"
         self._files = Files(spark, folder)
         self._handled = BatchMarks(spark, f"{folder}/handled")
         self._ledger = Ledger(spark, f"{folder}/seen", "message_id string", "enqueued_at")
-        limits = replace(limits, max_chunks=limits.max_chunks or CHUNKS_PER_POLL)
+        self._inbox, self._interval_ms = f"{folder}/inbox", SourceOptions.for_stream(source).idle_ms
+        limits = replace(limits, max_chunks=None if self._stays_connected else limits.max_chunks or CHUNKS_PER_POLL)
         self._receive = partial(ingest, options=source, providers=providers, receivers=receivers, limits=limits)
         self._backoff = limits.backoff
 
     def run(self, until_idle: bool = False) -> None:
         """Poll without end, or until a poll meets no outage and finds nothing to receive."""
+        with self._polling(until_idle) as poll:
+            self._follow(poll, until_idle)
+
+    def handled_spools(self) -> list[str]:
+        """Folders that are never read again, for housekeeping to archive or remove."""
+        last = self._handled.last_completed()
+        return [f"{self._spools}/{batch_id}" for batch_id in sorted(self._spooled()) if batch_id <= last]
+
+    def _polling(self, until_idle: bool) -> AbstractContextManager[Poll]:
+        if not self._stays_connected:
+            return nullcontext(self._receive)
+        return listening(MessageStore(self._spark, self._inbox), self._receive, self._interval_ms, until_idle)
+
+    def _follow(self, poll: Poll, until_idle: bool) -> None:
         waiting = self._handled.last_completed() + 1
         filling, outages = max([waiting, *(batch_id + 1 for batch_id in self._spooled())]), 0
         while True:
-            received = _unless_outage("source", partial(self._receive, self._spool(filling)))
+            received = _unless_outage("source", partial(poll, self._spool(filling)))
             filling += self._files.exists(f"{self._spools}/{filling}")
             while waiting < filling and _unless_outage("target", partial(self._handle, waiting)):
                 waiting += 1
@@ -83,11 +105,6 @@ class LiveReceiver:
             else:
                 outages = 0
 
-    def handled_spools(self) -> list[str]:
-        """Folders that are never read again, for housekeeping to archive or remove."""
-        last = self._handled.last_completed()
-        return [f"{self._spools}/{batch_id}" for batch_id in sorted(self._spooled()) if batch_id <= last]
-
     def _spooled(self) -> list[int]:
         return list(map(int, self._files.names(f"{self._spools}/*")))
 

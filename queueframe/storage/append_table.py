@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from queueframe.storage.files import Files
@@ -31,12 +32,12 @@ class AppendTable:
         self._files = Files(spark, path)
 
     def append(
-        self, rows: DataFrame, part: str | int | None = None, partition: str | None = None, spread: bool = True
+        self, rows: DataFrame, part: str | int | None = None, partition: Sequence[str] = (), spread: bool = True
     ) -> bool:
         """Add `rows` as the named part, or as a new one. Returns False if the part is there already.
 
         Rows are spread over the partition folders with a shuffle that splits large folders over
-        several tasks. If all belong in one folder, name its value in `partition` to spare that; if
+        several tasks. If all belong in one folder, name its values in `partition` to spare that; if
         they have been through such a shuffle already, turn `spread` off.
         """
         part = uuid.uuid4().hex if part is None else part
@@ -49,17 +50,31 @@ class AppendTable:
                 rows.select(columns).write.parquet(staging)
                 self._files.move(staging, self._marker(part))
                 return True
-            if partition is None:
+            if not partition:
                 placed = rows.select(columns).hint("rebalance", *self.partition_by) if spread else rows.select(columns)
                 placed.write.partitionBy(*self.partition_by).parquet(staging)
             else:
-                (key,) = self.partition_by
-                rows.select([c for c in columns if c != key]).write.parquet(f"{staging}/{key}={partition}")
+                folder = "/".join(f"{key}={value}" for key, value in zip(self.partition_by, partition, strict=True))
+                rows.select([c for c in columns if c not in self.partition_by]).write.parquet(f"{staging}/{folder}")
             self._move_partitions(staging, part)
             return True
         finally:
             self._files.discard(staging)
 
+    def append_if_any(self, rows: DataFrame, part: str | int | None = None) -> None:
+        """Like `append` for a table without partition columns, but no rows leave no folder and no file."""
+        part = uuid.uuid4().hex if part is None else part
+        if self.contains(part):
+            return
+        staging, columns = f"{self.path}/_staging/{uuid.uuid4().hex}", StructType.fromDDL(self.schema).fieldNames()
+        try:
+            # Spark makes a partition's folder only for a row, so no job is needed to count them.
+            rows.select(*columns, F.lit("new").alias("part")).write.partitionBy("part").parquet(staging)
+            if self._files.exists(f"{staging}/part=new"):
+                self._files.move(f"{staging}/part=new", self._marker(part))
+        finally:
+            self._files.discard(staging)
+
     def contains(self, part: str | int) -> bool:
         """Whether the part has been added in full."""
         return self._files.exists(self._marker(part))
@@ -68,6 +83,12 @@ class AppendTable:
         """The names of the parts that have been added in full, optionally only those that match a glob."""
         return [name.removeprefix("part=") for name in self._files.names(self._marker(pattern))]
 
+    def subpartitions(self, partitions: Iterable[str] | None = None) -> list[str]:
+        """The values that the second partition column has, optionally only under some values of the first."""
+        first, second = self.partition_by
+        names = self._files.names(f"{self.path}/{first}={_any_of(partitions)}/{second}=*")
+        return sorted({name.partition("=")[2] for name in names})
+
     def read(self, parts: Iterable[str | int] | None = None, partitions: Iterable[str] | None = None) -> DataFrame:
         """The table's rows, optionally only of some parts or some values of the first partition column.
 
@@ -80,13 +101,17 @@ class AppendTable:
         parts: Iterable[str | int] | None = None,
         partitions: Iterable[str] | None = None,
         wanted: Callable[[str], bool] | None = None,
+        subpartitions: Iterable[str] | None = None,
     ) -> DataFrame:
-        """Like `read`, with each row's part name in a further column `part`. `wanted` picks parts by their names."""
+        """Like `read`, with each row's part name in a further column `part`.
+
+        `wanted` picks parts by their names, and `subpartitions` values of the second partition column.
+        """
         schema = f"{self.schema}, part string"
-        levels = [f"{column}=*" for column in self.partition_by] + [f"part={_any_of(parts)}"]
-        if self.partition_by:
-            levels[0] = f"{self.partition_by[0]}={_any_of(partitions)}"
-        all_parts = parts is None and wanted is None
+        chosen = dict(zip(self.partition_by, (partitions, subpartitions), strict=False))
+        levels = [f"{column}={_any_of(chosen.get(column))}" for column in self.partition_by]
+        levels.append(f"part={_any_of(parts)}")
+        all_parts = parts is None and wanted is None and subpartitions is None
         folders = self._files.glob("/".join([self.path, *(levels[:1] if all_parts else levels)]))
         if wanted:
             folders = [folder for folder in folders if wanted(folder.rpartition("/part=")[2])]

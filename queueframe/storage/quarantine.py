@@ -23,8 +23,8 @@ class Quarantine:
         self._table = AppendTable(spark, path, _SCHEMA)
 
     def add(self, messages: DataFrame, reason: str | Column, part: str | int | None = None) -> None:
-        """Set messages aside. A named part is added only once."""
-        self._table.append(messages.withColumn("reason", F.lit(reason)), part)
+        """Set messages aside. A named part is added only once, and the usual empty one not at all."""
+        self._table.append_if_any(messages.withColumn("reason", F.lit(reason)), part)
 
     def add_new(self, messages: DataFrame, reason: str | Column, part: str | int | None = None) -> None:
         """Like `add`, for a job that may meet a message again: those already held are left out."""

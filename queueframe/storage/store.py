@@ -27,6 +27,10 @@ SEALED = "_sealed"
 # The folder for acknowledgements that span destinations. They are too small to be worth a shuffle.
 _SEVERAL = "several"
 
+# Below that, acknowledgements lie in a folder for the day on which the last of their messages arrived.
+# This one holds those for which that is not known. It sorts after every date, so every lookup lists it.
+_ANY_DAY = "open"
+
 # The columns that a sender may leave out, with the SQL values that they then take.
 _OPTIONAL = {
     "correlation_id": "string(NULL)",
@@ -56,8 +60,8 @@ class MessageStore:
         self._message_history = message_history
         self._ack_history = ack_history and AckHistory(spark, ack_history, f"{self.root}/ack_index")
         self._files = Files(spark, self.root)
-        self._messages = self._by_destination("messages", MESSAGE_SCHEMA)
-        self._acks = self._by_destination("acks", f"{ACK_SCHEMA}, queue string, arrival_us bigint")
+        self._messages = self._partitioned("messages", MESSAGE_SCHEMA, "destination")
+        self._acks = self._partitioned("acks", f"{ACK_SCHEMA}, queue string, arrival_us bigint", "destination", "until")
         self._subscriptions = AppendTable(spark, f"{self.root}/subscriptions", SUBSCRIPTION_SCHEMA)
         # What batches that broke off had sent to an earlier store, from which this one took over.
         self._sent_elsewhere = AppendTable(spark, f"{self.root}/sent_elsewhere", MESSAGE_SCHEMA)
@@ -100,11 +104,12 @@ class MessageStore:
     def acks_of(self, batch: Extent, destination: Destination, except_writer: str | None = None) -> DataFrame:
         """At least the acknowledgements of a micro-batch's messages, without going through all history.
 
-        Files are skipped by the arrival times of the messages that they acknowledge, those of an export after
-        `prepare_acks`. Parts named `<except_writer>.*` are not opened. If the batch is small, what is left is
-        cut down to its ids before anything is shuffled.
+        Folders of earlier days are not listed, and files are skipped by the arrival times of the messages that
+        they acknowledge, those of an export after `prepare_acks`. Parts named `<except_writer>.*` are not opened.
+        If the batch is small, what is left is cut down to its ids before anything is shuffled.
         """
-        own = self._own_acks(destination, except_writer and (lambda part: not part.startswith(f"{except_writer}.")))
+        of_others = except_writer and (lambda part: not part.startswith(f"{except_writer}."))
+        own = self._own_acks(destination, of_others, since=min(batch.days(), default=_ANY_DAY))
         own = own.where(f"arrival_us IS NULL OR {batch.covers('arrival_us')}")
         own = own.select("message_id", "client_id", "acked_at")
         return batch.narrow(self._ack_history.near(batch, destination).union(own) if self._ack_history else own)
@@ -134,6 +139,13 @@ class MessageStore:
         """Stop tasks of an earlier `ingest` that are still running from acknowledging anything more."""
         self._files.mark(f"{self._messages.path}/{SEALED}")
 
+    def hand_over(self, other: MessageStore) -> int:
+        """Move the files that `ingest` has finished so far, also while it runs, to another store; say how many."""
+        finished = self._files.glob(f"{self._messages.path}/destination=*/part=*/[!.]*.parquet")
+        for path in finished:
+            self._files.move(path, "/".join([other._messages.path, *path.split("/")[-3:]]))
+        return len(finished)
+
     def send(
         self, outgoing: DataFrame, destination: Destination | None = None, writer: str | None = None, batch_id: int = 0
     ) -> bool:
@@ -177,15 +189,25 @@ class MessageStore:
             if (last := theirs.last_completed()) >= 0:
                 ours.complete(last)
 
-    def acknowledge(self, handled: DataFrame, part: str | None = None, destination: Destination | None = None) -> None:
+    def acknowledge(
+        self,
+        handled: DataFrame,
+        part: str | None = None,
+        destination: Destination | None = None,
+        within: Extent | None = None,
+    ) -> None:
         """Record that messages, given by `message_id` and `queue`, have been handled.
 
         `client_id` says by whom, null if absent; `acked_at` says when, now if absent. The message's
-        `enqueued_at`, if present, lets `acks_of` skip the record for batches of other times.
+        `enqueued_at`, if present, lets `acks_of` skip the record for batches of other times. With an extent
+        `within` which all arrived, batches of later days do not even list it.
         """
+        days = within.days() if within else [_ANY_DAY]
+        if not days:
+            return
         defaults = {"client_id": "string(NULL)", "acked_at": "current_timestamp()", "enqueued_at": "timestamp(NULL)"}
         acks = _with_defaults(handled, defaults).withColumn("arrival_us", F.unix_micros("enqueued_at"))
-        self._acks.append(acks, part, partition=_only_folder(destination) or _SEVERAL)
+        self._acks.append(acks, part, partition=[*(_only_folder(destination) or [_SEVERAL]), days[-1]])
 
     def _add(self, outgoing: DataFrame, destination: Destination | None, part: str) -> None:
         """Write rows as new messages. They are numbered after the last shuffle, by the task that writes them.
@@ -197,24 +219,28 @@ class MessageStore:
         messages = _as_new_messages(placed).withColumn("destination", folder_column())
         self._messages.append(messages, part, _only_folder(destination), spread=False)
 
-    def _own_acks(self, destination: Destination | None, wanted: Callable[[str], bool] | None = None) -> DataFrame:
+    def _own_acks(
+        self, destination: Destination | None, wanted: Callable[[str], bool] | None = None, since: str | None = None
+    ) -> DataFrame:
         folders = [destination.folder_pattern, _SEVERAL] if destination else None
-        own = self._acks.read_with_part(partitions=folders, wanted=wanted)
+        days = since and {_ANY_DAY, *(day for day in self._acks.subpartitions(folders) if day >= since)}
+        own = self._acks.read_with_part(partitions=folders, wanted=wanted, subpartitions=days)
         return own.where(destination.matches()) if destination else own
 
     def _sent(self, batch: str) -> DataFrame:
         """What all attempts at a writer's batch have stored."""
         return self._messages.read(parts=[f"{batch}.*"]).drop("destination").union(self._sent_elsewhere.read([batch]))
 
-    def _by_destination(self, name: str, schema: str) -> AppendTable:
-        return AppendTable(self.spark, f"{self.root}/{name}", f"{schema}, destination string", ["destination"])
+    def _partitioned(self, name: str, schema: str, *keys: str) -> AppendTable:
+        columns = ", ".join([schema, *(f"{key} string" for key in keys)])
+        return AppendTable(self.spark, f"{self.root}/{name}", columns, keys)
 
     def _marks(self, writer_folder: str) -> BatchMarks:
         return BatchMarks(self.spark, f"{self.root}/writers/{writer_folder}")
 
 
-def _only_folder(destination: Destination | None) -> str | None:
-    return folder_name(destination.uri) if destination and not destination.is_wildcard else None
+def _only_folder(destination: Destination | None) -> list[str]:
+    return [folder_name(destination.uri)] if destination and not destination.is_wildcard else []
 
 
 def _with_defaults(rows: DataFrame, defaults: dict[str, str]) -> DataFrame:

@@ -83,6 +83,8 @@ class MessageJob(StreamJob):
     def __init__(self, messages: DataFrame, folder: str | None = None) -> None:
         super().__init__(messages, folder)
         self.ledger = Ledger(self.spark, f"{self.folder}/seen", self.ledger_schema, "enqueued_at")
+        # The arrival times of the batch in hand.
+        self.extent: Extent | None = None
 
     def excluded(self, batch: Extent, batch_id: int) -> DataFrame:
         """The `message_id`s to leave out of a batch, besides those seen before."""
@@ -93,7 +95,7 @@ class MessageJob(StreamJob):
         return messages
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        extent = Extent(batch)
+        extent = self.extent = Extent(batch)
         unwanted = self.excluded(extent, batch_id)
         if batch_id > 0:
             unwanted = unwanted.union(extent.narrow(self.ledger.before(batch_id, extent).select("message_id")))

@@ -52,7 +52,7 @@ class PendingJob(MessageJob):
     def _acknowledge(self, handled: DataFrame, batch_id: int) -> None:
         if self.source.acknowledge:
             acks = handled.withColumn("client_id", F.lit(self.source.client_id).cast("string"))
-            self.store.acknowledge(acks, f"{self.writer}.{batch_id}", self.source.destination)
+            self.store.acknowledge(acks, f"{self.writer}.{batch_id}", self.source.destination, self.extent)
 
 
 class Receiver(PendingJob):

@@ -109,7 +109,7 @@ class DurableDelivery(MessageJob):
         written = self.deliveries.read([part])
         if self.acknowledge:
             acks = written.selectExpr("messageId AS message_id", "queue", "enqueued_at", "client_id")
-            self.store.acknowledge(acks, f"{self.writer}.{part}")
+            self.store.acknowledge(acks, f"{self.writer}.{part}", within=extent)
         return written.selectExpr("queue AS topic", "client_id", "1L AS delivered", "enqueued_at AS newest_at")
 
 

@@ -1,6 +1,7 @@
 """A broker client for tests, which writes every call to a journal that the test can read."""
 
 import json
+import time
 from dataclasses import dataclass, field
 from pathlib import Path
 
@@ -61,3 +62,42 @@ class _Client:
             print(json.dumps(["failed", call] if fails else [call, *details]), file=journal)
         if fails:
             raise ConnectionError(f"outage during {call}")
+
+
+@dataclass(frozen=True)
+class FakeTopic:
+    """A provider for a topic that keeps nothing: a client gets only what is published while it is connected."""
+
+    folder: Path
+
+    def __call__(self, connection: Connection) -> "_Subscriber":
+        return _Subscriber(self)
+
+    def publish(self, *message_ids: str) -> None:
+        for message_id in message_ids:
+            (self.folder / f"{message_id}.message").touch()
+
+    def published(self) -> set[str]:
+        return {path.stem for path in self.folder.glob("*.message")}
+
+    def count(self, event: str) -> int:
+        return len(list(self.folder.glob(f"*.{event}")))
+
+
+class _Subscriber:
+    def __init__(self, topic: FakeTopic) -> None:
+        self._topic, self._passed = topic, topic.published()
+        self._number = topic.count("connected")
+        (topic.folder / f"{self._number}.connected").touch()
+
+    def receive(self, source: str, limit: int, timeout_ms: int) -> list[dict]:
+        time.sleep(timeout_ms / 1000)
+        new = sorted(self._topic.published() - self._passed)[:limit]
+        self._passed.update(new)
+        return [{"message_id": name, "queue": source, "body_kind": "text", "enqueued_at": 0} for name in new]
+
+    def acknowledge(self) -> None:
+        pass
+
+    def close(self) -> None:
+        (self._topic.folder / f"{self._number}.closed").touch()

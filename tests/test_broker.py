@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 from unittest.mock import patch
@@ -17,10 +19,11 @@ from queueframe.broker.publish import BrokerPublisher, publish_batch_to_broker,
 from queueframe.broker.receiver import LiveReceiver
 from queueframe.broker.relay import LiveRelay
 from queueframe.storage.file_stream import stream_files
-from tests.fake_broker import FakeBroker
+from tests.fake_broker import FakeBroker, FakeTopic
 from tests.support import SimulatedCrash, at, crash, crash_after_each_batch, message, rows_of, values_of
 
 ORDERS = {"connection": "fake", "queue": "orders"}
+NEWS = {"connection": "fake", "topic": "news"}
 QUICK = IngestLimits(chunk_messages=2, backoff=Backoff(first_seconds=0.01))
 
 
@@ -150,11 +153,58 @@ def test_a_live_receiver_must_acknowledge(spark, tmp_path, folder):
         LiveReceiver(spark, ORDERS | {"acknowledge": False}, {"fake": FakeBroker(tmp_path)}, print, folder)
 
 
-def test_a_live_receiver_refuses_a_topic_whose_messages_nobody_keeps_between_polls(spark, tmp_path, folder):
-    providers, news = {"fake": FakeBroker(tmp_path / "broker", [[]])}, {"connection": "fake", "topic": "news"}
-    with pytest.raises(ValueError, match="clientId"):
-        LiveReceiver(spark, news, providers, print, folder)
-    LiveReceiver(spark, news | {"clientId": "me"}, providers, print, folder).run(until_idle=True)
+def test_a_subscriber_without_an_id_misses_nothing_that_is_published_while_it_handles_a_batch(spark, tmp_path, folder):
+    news, handled = FakeTopic(tmp_path), []
+
+    def handle(envelopes, batch_id):
+        handled.extend(values_of(envelopes, "messageId"))
+        if len(handled) == 4:
+            raise SimulatedCrash
+        news.publish(f"m{len(handled)}")
+
+    options = NEWS | {"receiver.timeout": 20, "readInterval": 50}
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(LiveReceiver(spark, options, {"fake": news}, handle, folder).run)
+        while not (news.count("connected") or running.done()):
+            time.sleep(0.05)
+        # Several silences pass before the first message.
+        time.sleep(0.2)
+        news.publish("m0")
+        assert isinstance(running.exception(), SimulatedCrash)
+    assert handled == ["m0", "m1", "m2", "m3"]
+    assert news.count("connected") == news.count("closed") == 1
+
+    again = {}
+
+    def handle_again(envelopes, batch_id):
+        again[batch_id] = values_of(envelopes, "messageId")
+
+    LiveReceiver(spark, options, {"fake": news}, handle_again, folder).run(until_idle=True)
+    assert again == {3: ["m3"]}
+
+
+def test_a_connected_subscriber_outlasts_more_outages_than_one_task_does(spark, tmp_path, folder):
+    backlog, handled = [message(str(n), queue="topic://news") for n in range(5)], []
+    broker = FakeBroker(tmp_path / "broker", [backlog], outages=("connect",) * 5 + ("acknowledge",))
+
+    def handle(envelopes, batch_id):
+        handled.extend(values_of(envelopes, "messageId"))
+
+    LiveReceiver(spark, NEWS | {"readInterval": 50}, {"fake": broker}, handle, folder, 1, QUICK).run(until_idle=True)
+    assert sorted(handled) == ["0", "1", "2", "3", "4"]
+
+
+def test_connected_subscribers_must_leave_a_core_and_be_able_to_stop(spark, tmp_path, folder):
+    providers = {"fake": FakeTopic(tmp_path)}
+    with pytest.raises(ValueError, match="no core"):
+        LiveReceiver(spark, NEWS, providers, print, folder, receivers=spark.sparkContext.defaultParallelism)
+    with pytest.raises(ValueError, match="receiver.timeout"):
+        LiveReceiver(spark, NEWS | {"receiver.timeout": 0}, providers, print, folder)
+
+
+def test_a_durable_subscriber_connects_under_its_id(spark, tmp_path, folder):
+    providers = {"fake": FakeBroker(tmp_path / "broker", [[]])}
+    LiveReceiver(spark, NEWS | {"clientId": "me"}, providers, print, folder).run(until_idle=True)
     assert providers["fake"].calls()[:2] == [["connect", None, None, None, "me"], ["receive", "topic://news", 3000]]
 
 

@@ -17,6 +17,7 @@ from queueframe.storage.append_table import AppendTable
 from queueframe.storage.batch_marks import BatchMarks
 from queueframe.storage.files import Files
 from queueframe.storage.merge_table import MergeTable
+from queueframe.storage.quarantine import NOT_TEXT, Quarantine
 from queueframe.storage.store import MessageStore
 from queueframe.storage.workspace import in_parallel, shared_folder
 from queueframe.streaming.ledger import Ledger
@@ -128,6 +129,29 @@ def test_a_batch_meets_only_acknowledgements_that_can_be_its_own(spark, store):
         assert values_of(store.acks_of(only_first, queue("orders")), "message_id") == ["0", "3"]
 
 
+def test_a_batch_does_not_list_the_acknowledgements_of_earlier_days(spark, store):
+    days = [frame(spark, [message(str(day), enqueued_at=at(days=day))]) for day in range(4)]
+    for number, handled in enumerate([*days[:3], days[0].union(days[3]), days[0].limit(0)]):
+        store.acknowledge(handled, f"writer.{number}", queue("orders"), within=Extent(handled))
+    listed, glob = [], Files.glob
+    with patch.object(Files, "glob", lambda files, pattern: listed.extend(found := glob(files, pattern)) or found):
+        assert values_of(store.acks_of(Extent(days[2]), queue("orders")), "message_id") == ["2"]
+    assert sorted(path.rpartition("part=")[2] for path in listed if "part=" in path) == ["writer.2", "writer.3"]
+    assert values_of(store.acks_of(Extent(days[0]), queue("orders")), "message_id") == ["0", "0"]
+    assert values_of(store.acks(), "message_id") == ["0", "0", "1", "2", "3"]
+    assert not list(Path(store.root).rglob("part=writer.4"))
+
+
+def test_a_batch_with_nothing_to_set_aside_leaves_nothing_in_the_quarantine(spark, tmp_path):
+    quarantine, blobs = Quarantine(spark, str(tmp_path)), frame(spark, [message("blob", None, body_kind="bytes")])
+    quarantine.add(blobs.where("content IS NOT NULL"), NOT_TEXT, 0)
+    assert quarantine.read().isEmpty()
+    for _ in range(2):
+        quarantine.add(blobs, NOT_TEXT, 1)
+    assert values_of(quarantine.read(), "message_id") == ["blob"]
+    assert [path.name for path in tmp_path.rglob("part=*")] == ["part=1"]
+
+
 def test_routed_messages_are_numbered_by_the_task_that_writes_them(spark, store):
     store.send(spark.range(8, numPartitions=4).selectExpr("string(id) AS content", "'queue://a' AS queue"))
     producers, numbers = zip(*(name.rsplit(":", 1) for name in values_of(store.messages(), "message_id")), strict=True)
