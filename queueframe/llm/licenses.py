@@ -84,7 +84,7 @@ def scan_licenses(
         "cosine": decided.cosine,
         "license_path": decided.license_path,
     }
-    kept = [F.col("row")[name].alias(name) for name in files.columns if name not in ("text", *added)]
+    kept = [F.col("row")[name].alias(name) for name in files.columns if name.lower() not in ("text", *added)]
     joined = own.join(materialize(inherited), "directory", "left")
     return joined.select(*kept, *(column.alias(name) for name, column in added.items()))
 

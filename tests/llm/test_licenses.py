@@ -86,5 +86,12 @@ def test_files_inherit_from_the_nearest_licence_file(spark):
     assert rows_of(scanned, "path", "license", "origin", "license_path", "directory") == expected
 
 
+def test_a_column_that_differs_from_a_result_only_in_case_is_replaced(spark):
+    files = frame(spark, [("f", "Released under the MIT License.", "mine")], "path string, Text string, License string")
+    scanned = scan_licenses(files)
+    assert scanned.columns == ["path", "license", "origin", "cosine", "license_path"]
+    assert scanned.first().license == "MIT"
+
+
 def test_an_empty_table(spark):
     assert scan_licenses(frame(spark, [], FILES)).collect() == []
