@@ -16,15 +16,17 @@ from queueframe.storage.workspace import materialize
 
 
 def assign_batches(messages: DataFrame, read_interval_ms: int = READ_INTERVAL_MS) -> DataFrame:
-    """Each message with its `batch_id`, from 0 per destination, and the size of that batch."""
-    arrivals = materialize(message_facts(messages, "queue", "enqueued_at"))
-    spans = materialize(tick_spans(arrivals.withColumn("content_bytes", F.lit(0)), read_interval_ms))
-    ticks = materialize(
-        number_bursts(spans, read_interval_ms).selectExpr("queue", "tick", "burst AS batch_id", "messages")
-    )
-    sizes = ticks.groupBy("queue", "batch_id").agg(F.sum("messages").alias("batch_size"))
-    batches = ticks.join(sizes, ["queue", "batch_id"])
-    placed = arrivals.select("message_id", "queue", tick(read_interval_ms)).join(batches, ["queue", "tick"])
+    """Each message with its `batch_id`, from 0 per destination, and the size of that batch.
+
+    Copies move no silence, so the batches are found from the arrival times alone, and only ticks are stored.
+    """
+    spans = materialize(tick_spans(messages.withColumn("content_bytes", F.lit(0)), read_interval_ms))
+    ticks = materialize(number_bursts(spans, read_interval_ms).selectExpr("queue", "tick", "burst AS batch_id"))
+    # Both uses of the arrivals read the one shuffle that folds their copies.
+    arrivals = message_facts(messages, "queue", "enqueued_at").select("message_id", "queue", tick(read_interval_ms))
+    counted = arrivals.groupBy("queue", "tick").count().join(ticks, ["queue", "tick"])
+    sizes = counted.groupBy("queue", "batch_id").agg(F.sum("count").alias("batch_size"))
+    placed = arrivals.join(ticks.join(sizes, ["queue", "batch_id"]), ["queue", "tick"])
     return placed.select("message_id", "queue", "batch_id", "batch_size")
 
 

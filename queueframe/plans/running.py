@@ -6,6 +6,7 @@ window runs within each slice, and a table with one row per slice carries in wha
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,7 @@ from queueframe.storage.workspace import materialize
 
 LARGE_GROUP_SETTING = "spark.queueframe.largeGroupRows"
 DEFAULT_LARGE_GROUP_ROWS = 100_000
+ROWS_PER_SLICE = 1_000_000
 
 _PROBE_HITS = 100
 _SLICES_PER_TASK = 4
@@ -48,11 +50,12 @@ def with_running(rows: DataFrame, keys: Sequence[str], **measures: Running) -> D
     more than once, so it should be a scan or a stored table. Which groups count as large is
     estimated, and affects only the speed.
     """
-    large_keys = _large_keys(rows, keys)
-    if large_keys.isEmpty():
+    large = _large_groups(rows, keys)
+    if large.isEmpty():
         return _in_windows(rows, keys, measures)
-    ordinary = _in_windows(rows.join(large_keys, list(keys), "left_anti"), keys, measures)
-    return ordinary.unionByName(_in_ranges(rows.join(large_keys, list(keys), "left_semi"), keys, measures))
+    ordinary = _in_windows(rows.join(large, list(keys), "left_anti"), keys, measures)
+    sliced = _in_ranges(rows.join(large, list(keys), "left_semi"), keys, measures, _slice_count(large))
+    return ordinary.unionByName(sliced)
 
 
 def with_running_in_slices(rows: DataFrame, keys: Sequence[str], slice_column: str, **measures: Running) -> DataFrame:
@@ -75,11 +78,19 @@ def with_running_in_slices(rows: DataFrame, keys: Sequence[str], slice_column: s
     return rows
 
 
-def _large_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of the large groups, each with an estimate of its `_rows`."""
     limit = int(rows.sparkSession.conf.get(LARGE_GROUP_SETTING, str(DEFAULT_LARGE_GROUP_ROWS)))
     fraction = min(1.0, _PROBE_HITS / limit)
     hits = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    return materialize(hits.where(F.col("count") > limit * fraction).drop("count"))
+    return materialize(hits.select(*keys, (F.col("count") / fraction).alias("_rows")).where(F.col("_rows") > limit))
+
+
+def _slice_count(large: DataFrame) -> int:
+    """Enough slices to keep all tasks busy, and more if each would otherwise exceed `ROWS_PER_SLICE`."""
+    (rows,) = large.agg(F.sum("_rows")).first()
+    tasks = int(large.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(_SLICES_PER_TASK * tasks, math.ceil(rows / ROWS_PER_SLICE))
 
 
 def _in_windows(rows: DataFrame, keys: Sequence[str], measures: dict[str, Running]) -> DataFrame:
@@ -90,8 +101,7 @@ def _in_windows(rows: DataFrame, keys: Sequence[str], measures: dict[str, Runnin
     return rows
 
 
-def _in_ranges(rows: DataFrame, keys: Sequence[str], measures: dict[str, Running]) -> DataFrame:
-    slices = _SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _in_ranges(rows: DataFrame, keys: Sequence[str], measures: dict[str, Running], slices: int) -> DataFrame:
     rows, sliced_by = rows.distinct(), None
     for name, measure in measures.items():
         if not measure.order:

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from queueframe.operators.idle_gaps import assign_batches
-from queueframe.plans import chains, copies, narrowing
+from queueframe.plans import chains, copies, narrowing, running
 from queueframe.plans.bursts import SPAN_SCHEMA, merge_spans
 from queueframe.plans.extent import Extent
 from queueframe.plans.running import Running, with_running
@@ -51,6 +51,15 @@ def test_running_measures_across_slices(spark, small_groups_count_as_large, cell
     )
 
 
+def test_a_larger_group_gets_more_slices_and_not_larger_ones(spark, small_groups_count_as_large):
+    rows = spark.range(1000).selectExpr("'hot' AS key", "id")
+    in_slices = patch.object(running, "with_running_in_slices", wraps=running.with_running_in_slices)
+    with patch.object(running, "ROWS_PER_SLICE", 10), in_slices as spy:
+        result = with_running(rows, ["key"], before=Running("max", "id", ["id"]))
+    assert rows_of(result, "id", "before") == Counter((n, n - 1 if n else None) for n in range(1000))
+    assert max(values_of(spy.call_args.args[0].groupBy("_slice").count(), "count")) <= 20
+
+
 @few_examples
 @given(st.lists(st.tuples(st.integers(-300, 300), st.sampled_from([0, 0, 1, 150])), min_size=5, max_size=30))
 def test_spans_merge_into_bursts_across_slices(spark, starts):
@@ -75,6 +84,12 @@ def test_a_gap_equal_to_the_interval_stays_in_the_batch(spark):
     }
 
 
+def test_copies_of_a_message_count_once_in_its_batch(spark):
+    arrivals = frame(spark, [message(str(ms), enqueued_at=at(milliseconds=ms)) for ms in (0, 0, 0, 900, 5000, 5000)])
+    expected = {("0", 0, 2): 1, ("900", 0, 2): 1, ("5000", 1, 1): 1}
+    assert rows_of(assign_batches(arrivals), "message_id", "batch_id", "batch_size") == expected
+
+
 def test_a_drain_ends_at_the_first_long_silence_unless_the_timeout_is_zero(spark):
     arrivals = frame(
         spark, [message(str(ms), enqueued_at=at(milliseconds=ms)) for ms in (-9000, 3000, 6000, 9001, 9002)]
