@@ -68,15 +68,16 @@ def save_once(spark: SparkSession, path: str, save: Callable[[str], object]) ->
         files.discard(staging)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str, **options: int) -> DataFrame:
     """Write `rows` to a scratch table, removed when the application ends, and read them back.
 
     This cuts the lineage in a way that survives lost executors. It also gives Spark the true
     size, so a join broadcasts the table only if it is under the session's threshold.
+    `partition_by` and `options` are those of the Parquet writer.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder, partitionBy=list(partition_by) or None)
     Files(spark, folder).discard_at_exit(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
