@@ -75,6 +75,13 @@ def hashes_of(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxh64_intdigest, strings_of(strings.cast(pa.binary()))), np.uint64, len(strings))
 
 
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit numbers, scrambled one to one so that every bit of a result depends on all of its value's."""
+    values = (values ^ values >> 32) * MULTIPLIER
+    values = (values ^ values >> 29) * MULTIPLIER
+    return values ^ values >> 32
+
+
 class Pieces(NamedTuple):
     """The words or lines of a block in order: the text that each belongs to, and its place among the distinct ones."""
 

@@ -1,4 +1,4 @@
-"""The operators bound to a data folder with `documents`, `labels` and `benchmark`. Each gives a row per document."""
+"""The operators bound to a data folder with `documents`, `labels` and `benchmark`."""
 
 from __future__ import annotations
 
@@ -8,10 +8,13 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from queueframe.llm.collocations import index_corpus, mine_collocations, top_collocations
 from queueframe.llm.corpus import is_held_out, literal_map, read_corpus
 from queueframe.llm.decontamination import flag_contaminated
 from queueframe.llm.domains import train_domain_classifier
 from queueframe.llm.language import identify_language, learn_profiles
+from queueframe.llm.language_model import score_texts, train_language_model
+from queueframe.llm.merkle import build_manifest, fold_proof, leaf_digest, proof_digest
 from queueframe.llm.mixing import assign_copies, fit_mixture
 from queueframe.llm.personal_data import BASE_KINDS, find_personal_data
 from queueframe.llm.quality_classifier import fit_neighbours, score_quality
@@ -114,3 +117,36 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     sharded = assign_shards(records, SHARDS, F.col("size"), [F.col("doc_id"), F.col("text_crc32")])
     grown_shard = F.lit(None).cast("int").alias("grown_shard")
     return sharded.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", grown_shard)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of 2 to 5 words among those that occur at least 100 times.
+
+    `a` is the phrase's count, `l` and `r` are those of the parts at its weakest cut, and `n` counts all words.
+    """
+    collocations = mine_collocations(index_corpus(read_corpus(spark, data_dir), max_words=5), min_count=100)
+    return top_collocations(collocations, 2000).selectExpr(
+        "lang", "rank", "phrase", "count AS a", "left_count AS l", "right_count AS r", "n", "score"
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's log10 probability under a recurrent and a unigram model. A seventh are `held_out` of training."""
+    docs = read_corpus(spark, data_dir).select("doc_id", is_held_out(7, 2).alias("held_out"), "text")
+    model = train_language_model(docs.where(~F.col("held_out")))
+    scored = score_texts(docs, model).withColumn("train_tokens", F.lit(model.n_tokens).cast("bigint"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in a ternary Merkle manifest by source, and whether its proof still holds for a copy.
+
+    In that copy, the documents whose id has an even checksum have lost their line feeds.
+    """
+    fields = ("doc_id", "source", "lang", "n_chars")
+    copied_text = F.when(is_held_out(2, 0), F.replace("text", F.lit("\n"))).otherwise(F.col("text"))
+    digests = leaf_digest(*fields, "text").alias("leaf"), leaf_digest(*fields, copied_text).alias("copied_leaf")
+    manifest = build_manifest(read_corpus(spark, data_dir).select("doc_id", "source", *digests), arity=3)
+    checks = proof_digest().alias("proof_sha256"), fold_proof("copied_leaf").alias("folded_root")
+    checked = manifest.entries.select("doc_id", "leaf", "subroot", "root", *checks)
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
