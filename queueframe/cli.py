@@ -16,6 +16,7 @@ from queueframe.broker.relay import LiveRelay
 from queueframe.catalog import jobs
 from queueframe.session import build_session
 from queueframe.sources.tables import open_store
+from queueframe.storage.compaction import FILE_BYTES
 from queueframe.storage.store import MessageStore
 from queueframe.streaming.monitor import BatchMonitor
 from queueframe.streaming.receiver import Receiver
@@ -66,6 +67,12 @@ def _ingest(args: argparse.Namespace) -> None:
     log.info("Stored %d messages", ingest(_store(args), dict(args.option), _providers(args), args.receivers))
 
 
+def _compact(args: argparse.Namespace) -> None:
+    store = _store(args)
+    log.info("Replaced %d files by %d", *store.compact(args.file_mib << 20))
+    print(*store.superseded(), sep="\n")
+
+
 def _live_relay(args: argparse.Namespace) -> None:
     source, target = dict(args.option), dict(args.target)
     LiveRelay(_session(args), source, target, _providers(args), args.folder, args.receivers).run(args.until_idle)
@@ -128,6 +135,8 @@ def _parser() -> argparse.ArgumentParser:
     relay = command("relay", _relay, "republish a queue or subscription on a topic", source, stored, streamed)
     relay.add_argument("--topic", required=True)
     command("ingest", _ingest, "land a live broker's messages in a store", source, stored, live)
+    compact = command("compact", _compact, "merge a store's small files and print those no longer needed", stored)
+    compact.add_argument("--file-mib", type=int, default=FILE_BYTES >> 20, help="size of a file before compression")
     live_relay = command("live-relay", _live_relay, "relay between two live brokers", source, live)
     live_relay.add_argument("-t", "--target", help="an option of the target, such as topic=copies", **pairs)
     live_relay.add_argument("--folder", required=True, help="where the relay keeps its spool and position")

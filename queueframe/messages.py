@@ -13,6 +13,7 @@ MESSAGE_SCHEMA = (
     "body_kind string, sent_at timestamp, enqueued_at timestamp, properties map<string,string>"
 )
 ACK_SCHEMA = "message_id string, client_id string, acked_at timestamp"
+ACK_COLUMNS = ("message_id", "client_id", "acked_at")
 
 # The envelope's columns in their fixed order, each with the stored column that fills it.
 ENVELOPE_SOURCES = {

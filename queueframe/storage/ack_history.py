@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Collection, Iterable
+from functools import partial
+from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queueframe.destinations import Destination
@@ -10,49 +16,120 @@ from queueframe.functions.times import utc_day
 from queueframe.messages import ACK_SCHEMA, one_per_message
 from queueframe.plans.extent import Extent
 from queueframe.storage.files import Files
-from queueframe.storage.workspace import empty_frame, save_once
+from queueframe.storage.workspace import empty_frame, in_parallel, save_once
 
-# The folder for acknowledgements of messages that were not stored when the index was made. They may still arrive.
+# The folder for acknowledgements of messages that are not stored. They may still arrive.
 _UNMATCHED = "unmatched"
+_ARRIVAL_SCHEMA = "message_id string, queue string, enqueued_at timestamp"
+
+
+class _Step(NamedTuple):
+    """The files that one step of the index takes in."""
+
+    acks: list[str]
+    messages: list[str]
 
 
 class AckHistory:
-    """An export does not say when the acknowledged messages arrived; its index, under `index_root`, does."""
+    """An export does not say when the acknowledged messages arrived; its index, under `index_root`, does.
+
+    The index grows in steps, each for the files that are new since the last, and files every acknowledgement once
+    under the day of its message. Those whose message is not stored wait apart: no batch reads them, and they are
+    compared with each new file of messages once. To find the older messages of new acknowledgements, the index
+    also knows which files hold each block of ids.
+    """
 
     def __init__(self, spark: SparkSession, path: str, index_root: str) -> None:
         self._spark = spark
         self._path = path
         self._index_root = index_root
+        self._files = Files(spark, index_root)
+        self._known_steps: list[_Step] = []
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(ACK_SCHEMA).parquet(self._path)
+        """The whole export."""
+        return self._read(ACK_SCHEMA, [self._path])
 
-    def index(self, messages: DataFrame) -> None:
-        """File the acknowledgements by their messages' days, in order of arrival, unless that has been done."""
+    def covers(self, messages: DataFrame) -> bool:
+        """Whether the index holds the whole export, compared with all files of a scan of messages."""
+        return not any(self._missing(_Step(self._export_files(), _files_of(messages)), self._steps()))
 
-        def save(folder: str) -> None:
-            day = F.coalesce(utc_day("enqueued_at").cast("string"), F.lit(_UNMATCHED)).alias("day")
-            arrivals = one_per_message(messages.select("message_id", "queue", "enqueued_at"))
-            joined = self.read().distinct().join(arrivals, "message_id", "left")
-            filed = joined.select("*", F.unix_micros("enqueued_at").alias("arrival_us"), day).drop("enqueued_at")
-            ordered = filed.hint("rebalance", "day").sortWithinPartitions("day", "arrival_us")
-            ordered.write.partitionBy("day").parquet(folder)
-
-        save_once(self._spark, self._index_folder(), save)
+    def update(self, messages: DataFrame) -> None:
+        """Take in the new files of the export and of a scan of all stored messages."""
+        present = _Step(self._export_files(), _files_of(messages))
+        # Another job may add the next step first, with other files.
+        while any(new := self._missing(present, steps := self._steps())):
+            save = partial(self._write_step, new, steps, set(present.messages))
+            save_once(self._spark, f"{self._index_root}/step={len(steps)}", save)
 
     def near(self, batch: Extent, destination: Destination) -> DataFrame:
-        """At least the acknowledgements of a batch's messages. Without an index that is all of them."""
-        folder = self._index_folder()
-        files = Files(self._spark, folder)
-        if not files.exists(folder):
-            return self.read()
-        if not (days := files.glob(f"{folder}/day={{{','.join([*batch.days(), _UNMATCHED])}}}")):
-            return empty_frame(self._spark, ACK_SCHEMA)
-        filed = self._spark.read.schema(f"{ACK_SCHEMA}, queue string, arrival_us bigint").parquet(*days)
-        matched = destination.matches() & F.expr(batch.covers("arrival_us"))
-        return filed.where(F.col("arrival_us").isNull() | matched).drop("queue", "arrival_us")
-
-    def _index_folder(self) -> str:
-        """An export that has grown gets a new index."""
-        n_files, n_bytes = Files(self._spark, self._path).usage(self._path)
-        return f"{self._index_root}/{n_files}-files-{n_bytes}-bytes"
+        """At least the acknowledgements of a batch's messages, if the index `covers` them."""
+        days = self._files.glob(f"{self._index_root}/step=*/acks/day={{{','.join(batch.days())}}}")
+        filed = self._read(f"{ACK_SCHEMA}, queue string, arrival_us bigint", days)
+        return filed.where(destination.matches()).where(batch.covers("arrival_us")).drop("queue", "arrival_us")
+
+    def _write_step(self, new: _Step, earlier: list[_Step], stored: set[str], folder: str) -> None:
+        acks = self._read(ACK_SCHEMA, [self._path] if self._is_one_file() and new.acks else new.acks)
+        older = self._files_with_ids(acks) & stored if earlier and new.acks else set()
+        if new.messages and earlier:
+            # A step with new messages takes over all that were unmatched before it.
+            since = max((number for number, step in enumerate(earlier) if step.messages), default=0)
+            steps = ",".join(map(str, range(since, len(earlier))))
+            waiting = self._files.glob(f"{self._index_root}/step={{{steps}}}/acks/day={_UNMATCHED}")
+            acks = acks.union(self._read(ACK_SCHEMA, waiting))
+
+        new_messages = self._read(_ARRIVAL_SCHEMA, new.messages)
+        arrivals = one_per_message(new_messages.union(self._read(_ARRIVAL_SCHEMA, older)))
+        day = F.coalesce(utc_day("enqueued_at").cast("string"), F.lit(_UNMATCHED)).alias("day")
+        joined = acks.distinct().join(arrivals, "message_id", "left")
+        filed = joined.select("*", F.unix_micros("enqueued_at").alias("arrival_us"), day).drop("enqueued_at")
+        ordered = filed.hint("rebalance", "day").sortWithinPartitions("day", "arrival_us")
+        writes = [lambda: ordered.write.partitionBy("day").parquet(f"{folder}/acks")]
+        if new.messages:
+            blocks = new_messages.select(_id_block(), "_metadata.file_path").distinct()
+            writes.append(lambda: blocks.write.parquet(f"{folder}/blocks"))
+        in_parallel(self._spark, *writes)
+        self._files.write_text(f"{folder}/files.json", json.dumps(new._asdict()))
+
+    def _files_with_ids(self, acks: DataFrame) -> set[str]:
+        """The message files of earlier steps that may hold an acknowledged id."""
+        blocks = self._read("block bigint, file_path string", self._files.glob(f"{self._index_root}/step=*/blocks"))
+        found = blocks.join(acks.select(_id_block()).distinct(), "block", "left_semi").select("file_path").distinct()
+        return set(_as_paths(row.file_path for row in found.collect()))
+
+    def _steps(self) -> list[_Step]:
+        steps = list(self._known_steps)
+        while self._files.exists(folder := f"{self._index_root}/step={len(steps)}"):
+            steps.append(_Step(**json.loads(self._files.read_text(f"{folder}/files.json"))))
+        self._known_steps = steps
+        return steps
+
+    @staticmethod
+    def _missing(present: _Step, steps: list[_Step]) -> _Step:
+        return _Step(*(sorted(set(files).difference(*taken)) for files, *taken in zip(present, *steps, strict=True)))
+
+    def _export_files(self) -> list[str]:
+        """An export in one file grows by being replaced, so each of its sizes counts as another file."""
+        if self._is_one_file():
+            return [f"{self._path} of {Files(self._spark, self._path).usage(self._path)[1]} bytes"]
+        return _files_of(self._spark.read.schema(ACK_SCHEMA).parquet(self._path))
+
+    def _is_one_file(self) -> bool:
+        return Files(self._spark, self._path).is_file(self._path)
+
+    def _read(self, schema: str, paths: Collection[str]) -> DataFrame:
+        return self._spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self._spark, schema)
+
+
+def _id_block() -> Column:
+    """A provider's ids end in a running number, so a thousand that follow each other share a block, and few files."""
+    return F.expr("xxhash64(left(message_id, length(message_id) - 3)) AS block")
+
+
+def _files_of(scan: DataFrame) -> list[str]:
+    return _as_paths(scan.inputFiles())
+
+
+def _as_paths(uris: Iterable[str]) -> list[str]:
+    """The addresses that Spark gives for files, in one spelling that it also takes."""
+    return [f"{uri.scheme}://{uri.netloc}{unquote(uri.path)}" for uri in map(urlsplit, uris)]

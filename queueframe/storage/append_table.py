@@ -108,9 +108,7 @@ class AppendTable:
         `wanted` picks parts by their names, and `subpartitions` values of the second partition column.
         """
         schema = f"{self.schema}, part string"
-        chosen = dict(zip(self.partition_by, (partitions, subpartitions), strict=False))
-        levels = [f"{column}={_any_of(chosen.get(column))}" for column in self.partition_by]
-        levels.append(f"part={_any_of(parts)}")
+        levels = [*self._levels(partitions, subpartitions), f"part={_any_of(parts)}"]
         all_parts = parts is None and wanted is None and subpartitions is None
         folders = self._files.glob("/".join([self.path, *(levels[:1] if all_parts else levels)]))
         if wanted:
@@ -121,6 +119,11 @@ class AppendTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(self.path) if whole else reader.parquet(*folders)
 
+    def _levels(self, partitions: Iterable[str] | None, subpartitions: Iterable[str] | None) -> list[str]:
+        """A glob for each level of partition folders."""
+        chosen = dict(zip(self.partition_by, (partitions, subpartitions), strict=False))
+        return [f"{column}={_any_of(chosen.get(column))}" for column in self.partition_by]
+
     def _marker(self, part: str | int) -> str:
         """The path whose existence says that a part is whole: its only folder, or a mark made last."""
         return f"{self.path}/_parts/part={part}" if self.partition_by else f"{self.path}/part={part}"

@@ -48,6 +48,22 @@ class Files:
         finally:
             stream.close()
 
+    def write_text(self, path: str, text: str) -> None:
+        """Write a new small file."""
+        stream = self._fs.create(self._path(path), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def stamp(self, path: str, seconds: float) -> None:
+        """Leave a marker that holds a time since 1970, or change the time that it holds."""
+        self.mark(path)
+        self._fs.setTimes(self._path(path), int(1000 * seconds), -1)
+
+    def stamp_of(self, path: str) -> float:
+        return self._fs.getFileStatus(self._path(path)).getModificationTime() / 1000
+
     def mark(self, path: str) -> None:
         """Leave an empty marker. It is a folder, since making one is atomic and repeatable."""
         self._fs.mkdirs(self._path(path))

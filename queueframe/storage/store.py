@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from queueframe.destinations import Destination, folder_column, folder_name
-from queueframe.messages import ACK_SCHEMA, MESSAGE_SCHEMA
+from queueframe.messages import ACK_COLUMNS, ACK_SCHEMA, MESSAGE_SCHEMA, one_per_message
 from queueframe.plans.copies import missing_rows
 from queueframe.plans.extent import Extent
 from queueframe.storage.ack_history import AckHistory
 from queueframe.storage.append_table import AppendTable
 from queueframe.storage.batch_marks import BatchMarks
+from queueframe.storage.compaction import FILE_BYTES, CompactingTable, Compaction
 from queueframe.storage.file_stream import fits_one_batch, stream_files
 from queueframe.storage.files import Files
-from queueframe.storage.workspace import new_folder
+from queueframe.storage.workspace import in_parallel, new_folder
 
 SUBSCRIPTION_SCHEMA = "topic string, client_id string, subscribed_at timestamp"
 
@@ -31,6 +34,12 @@ _SEVERAL = "several"
 # This one holds those for which that is not known. It sorts after every date, so every lookup lists it.
 _ANY_DAY = "open"
 
+# Indexing an export of acknowledgements costs about as much as reading it this often.
+_READS_PER_INDEX = 3
+
+# Once compaction has merged the parts `<writer>.<batch>`, `recorded_by` says from which writer's a row came.
+_OWN_ACK_SCHEMA = f"{ACK_SCHEMA}, queue string, arrival_us bigint, recorded_by string"
+
 # The columns that a sender may leave out, with the SQL values that they then take.
 _OPTIONAL = {
     "correlation_id": "string(NULL)",
@@ -61,7 +70,7 @@ class MessageStore:
         self._ack_history = ack_history and AckHistory(spark, ack_history, f"{self.root}/ack_index")
         self._files = Files(spark, self.root)
         self._messages = self._partitioned("messages", MESSAGE_SCHEMA, "destination")
-        self._acks = self._partitioned("acks", f"{ACK_SCHEMA}, queue string, arrival_us bigint", "destination", "until")
+        self._acks = self._partitioned("acks", _OWN_ACK_SCHEMA, "destination", "until")
         self._subscriptions = AppendTable(spark, f"{self.root}/subscriptions", SUBSCRIPTION_SCHEMA)
         # What batches that broke off had sent to an earlier store, from which this one took over.
         self._sent_elsewhere = AppendTable(spark, f"{self.root}/sent_elsewhere", MESSAGE_SCHEMA)
@@ -91,28 +100,39 @@ class MessageStore:
 
     def acks(self, destination: Destination | None = None) -> DataFrame:
         """A snapshot of acknowledgements that holds at least all those of the destination."""
-        own = self._own_acks(destination).select("message_id", "client_id", "acked_at")
+        own = self._own_acks(destination).select(*ACK_COLUMNS)
         return self._ack_history.read().union(own) if self._ack_history else own
 
-    def prepare_acks(self, batch_id: int, max_files: int | None = None, max_bytes: int | None = None) -> None:
-        """Index the acknowledgement history for a stream, unless this batch may be the only one to read it."""
+    def contents(self, destination: Destination | None = None) -> DataFrame:
+        """Each stored message once, and whether any client has `acknowledged` it."""
+        acked = self.acks(destination).selectExpr("message_id", "true AS acknowledged").distinct()
+        return one_per_message(self.messages(destination)).join(acked, "message_id", "left").fillna(False)
+
+    def ack_index_pays(self, batch_id: int, max_files: int | None = None, max_bytes: int | None = None) -> bool:
+        """Whether a stream at this batch would spend more on reading the acknowledgement export than on indexing it."""
         history = self._message_history
-        several = batch_id > 0 or history and not fits_one_batch(self.spark, history, max_files, max_bytes)
-        if self._ack_history and several:
-            self._ack_history.index(self.messages())
+        has_backlog = bool(history) and not fits_one_batch(self.spark, history, max_files, max_bytes)
+        return batch_id >= _READS_PER_INDEX or has_backlog
 
-    def acks_of(self, batch: Extent, destination: Destination, except_writer: str | None = None) -> DataFrame:
-        """At least the acknowledgements of a micro-batch's messages, without going through all history.
+    def acks_of(
+        self, batch: Extent, destination: Destination, except_writer: str | None = None, indexed: bool = False
+    ) -> DataFrame:
+        """At least the acknowledgements of a micro-batch's stored messages, without going through all history.
 
-        Folders of earlier days are not listed, and files are skipped by the arrival times of the messages that
-        they acknowledge, those of an export after `prepare_acks`. Parts named `<except_writer>.*` are not opened.
+        Folders of earlier days are not listed, and files are skipped by the arrival times of the messages that they
+        acknowledge; those of an export only if `indexed`. What the parts `<except_writer>.*` hold is left out.
         If the batch is small, what is left is cut down to its ids before anything is shuffled.
         """
         of_others = except_writer and (lambda part: not part.startswith(f"{except_writer}."))
         own = self._own_acks(destination, of_others, since=min(batch.days(), default=_ANY_DAY))
-        own = own.where(f"arrival_us IS NULL OR {batch.covers('arrival_us')}")
-        own = own.select("message_id", "client_id", "acked_at")
-        return batch.narrow(self._ack_history.near(batch, destination).union(own) if self._ack_history else own)
+        if except_writer:
+            own = own.where(~F.col("recorded_by").eqNullSafe(except_writer))
+        acks = own.where(f"arrival_us IS NULL OR {batch.covers('arrival_us')}").select(*ACK_COLUMNS)
+        if not (history := self._ack_history):
+            return batch.narrow(acks)
+        if indexed and not history.covers(self.messages(destination)):
+            history.update(self.messages())
+        return batch.narrow((history.near(batch, destination) if indexed else history.read()).union(acks))
 
     def subscriptions(self) -> DataFrame:
         """Each durable subscription with the time at which it first subscribed."""
@@ -136,7 +156,7 @@ class MessageStore:
         self._messages.append(rows, part, _only_folder(destination))
 
     def seal(self) -> None:
-        """Stop tasks of an earlier `ingest` that are still running from acknowledging anything more."""
+        """Stop tasks of `ingest` from acknowledging anything more, before the store is given up for another."""
         self._files.mark(f"{self._messages.path}/{SEALED}")
 
     def hand_over(self, other: MessageStore) -> int:
@@ -196,7 +216,7 @@ class MessageStore:
         destination: Destination | None = None,
         within: Extent | None = None,
     ) -> None:
-        """Record that messages, given by `message_id` and `queue`, have been handled.
+        """Record that messages, given by `message_id` and if known by `queue`, have been handled.
 
         `client_id` says by whom, null if absent; `acked_at` says when, now if absent. The message's
         `enqueued_at`, if present, lets `acks_of` skip the record for batches of other times. With an extent
@@ -205,10 +225,38 @@ class MessageStore:
         days = within.days() if within else [_ANY_DAY]
         if not days:
             return
-        defaults = {"client_id": "string(NULL)", "acked_at": "current_timestamp()", "enqueued_at": "timestamp(NULL)"}
+        unknown = dict.fromkeys(("queue", "client_id", "recorded_by"), "string(NULL)")
+        defaults = {**unknown, "acked_at": "current_timestamp()", "enqueued_at": "timestamp(NULL)"}
         acks = _with_defaults(handled, defaults).withColumn("arrival_us", F.unix_micros("enqueued_at"))
         self._acks.append(acks, part, partition=[*(_only_folder(destination) or [_SEVERAL]), days[-1]])
 
+    def compact(self, file_bytes: int = FILE_BYTES) -> Compaction:
+        """Merge the files added since the last time into few of about `file_bytes`, with each message once.
+
+        Nothing is purged, and readers and writers may go on meanwhile. Batch readers switch to the new files at once.
+        A stream meets their rows as redelivered copies, which it leaves out like any others. What a batch that broke
+        off has sent stays apart until that batch is completed.
+        """
+        marks = {name: self._marks(name) for name in self._files.names(f"{self.root}/writers/*")}
+        completed = {name: writer.last_completed() for name, writer in marks.items()}
+
+        def is_final(part: str) -> bool:
+            attempt = re.fullmatch(r"(.+)\.(\d+)\.[0-9a-f]{32}", part)
+            return not attempt or int(attempt[2]) <= completed.get(attempt[1], -1)
+
+        writer = F.expr("coalesce(recorded_by, nullif(regexp_extract(part, '(.*)[.]', 1), ''))")
+        ack = StructType.fromDDL(_OWN_ACK_SCHEMA).fieldNames()
+        done = in_parallel(
+            self.spark,
+            lambda: self._messages.compact(["message_id"], "enqueued_at", file_bytes, is_final),
+            lambda: self._acks.compact(ack, "arrival_us", file_bytes, from_part={"recorded_by": writer}),
+        )
+        return Compaction(*map(sum, zip(*done, strict=True)))
+
+    def superseded(self) -> list[str]:
+        """The files that compaction has replaced. Remove them once the reads and micro-batches under way have ended."""
+        return [*self._messages.superseded(), *self._acks.superseded()]
+
     def _add(self, outgoing: DataFrame, destination: Destination | None, part: str) -> None:
         """Write rows as new messages. They are numbered after the last shuffle, by the task that writes them.
 
@@ -225,15 +273,15 @@ class MessageStore:
         folders = [destination.folder_pattern, _SEVERAL] if destination else None
         days = since and {_ANY_DAY, *(day for day in self._acks.subpartitions(folders) if day >= since)}
         own = self._acks.read_with_part(partitions=folders, wanted=wanted, subpartitions=days)
-        return own.where(destination.matches()) if destination else own
+        return own.where(F.col("queue").isNull() | destination.matches()) if destination else own
 
     def _sent(self, batch: str) -> DataFrame:
         """What all attempts at a writer's batch have stored."""
         return self._messages.read(parts=[f"{batch}.*"]).drop("destination").union(self._sent_elsewhere.read([batch]))
 
-    def _partitioned(self, name: str, schema: str, *keys: str) -> AppendTable:
+    def _partitioned(self, name: str, schema: str, *keys: str) -> CompactingTable:
         columns = ", ".join([schema, *(f"{key} string" for key in keys)])
-        return AppendTable(self.spark, f"{self.root}/{name}", columns, keys)
+        return CompactingTable(self.spark, f"{self.root}/{name}", columns, keys)
 
     def _marks(self, writer_folder: str) -> BatchMarks:
         return BatchMarks(self.spark, f"{self.root}/writers/{writer_folder}")

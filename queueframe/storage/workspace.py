@@ -6,14 +6,18 @@ import hashlib
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from threading import Thread
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from queueframe.storage.files import Files
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process, and so sees one disk."""
@@ -69,7 +73,7 @@ def save_once(spark: SparkSession, path: str, save: Callable[[str], object]) ->
 
 
 def materialize(rows: DataFrame, *partition_by: str, **options: int) -> DataFrame:
-    """Write `rows` to a scratch table, removed when the application ends, and read them back.
+    """Write `rows` to a scratch table, removed when the application or `scratch_scope` ends, and read them back.
 
     This cuts the lineage in a way that survives lost executors. It also gives Spark the true
     size, so a join broadcasts the table only if it is under the session's threshold.
@@ -78,10 +82,21 @@ def materialize(rows: DataFrame, *partition_by: str, **options: int) -> DataFram
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
     rows.write.options(**options).parquet(folder, partitionBy=list(partition_by) or None)
-    Files(spark, folder).discard_at_exit(folder)
+    if scope := _scope.get():
+        scope.callback(Files(spark, folder).discard, folder)
+    else:
+        Files(spark, folder).discard_at_exit(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that this thread makes within the block at its end, as a long job must."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
     """`materialize`, and the number of rows that meet an SQL condition, for loops that run until nothing changes."""
     stored = materialize(rows)
@@ -108,12 +123,25 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> None:
-    """Run independent Spark actions side by side. Waits for all, then raises the first failure."""
+def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions side by side. Waits for all, then gives their results or the first failure."""
     with ThreadPoolExecutor(len(actions)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in started:
-        action.result()
+    return [action.result() for action in started]
+
+
+def in_background(action: Callable[[], object]) -> Future:
+    """Start an action that neither keeps the application alive nor is cancelled with its caller's Spark jobs."""
+    outcome = Future()
+
+    def run() -> None:
+        try:
+            outcome.set_result(action())
+        except BaseException as failure:
+            outcome.set_exception(failure)
+
+    Thread(target=run, daemon=True).start()
+    return outcome
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:

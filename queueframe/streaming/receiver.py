@@ -44,9 +44,9 @@ class PendingJob(MessageJob):
         return self.start(f"{self.source.idle_ms} milliseconds")
 
     def excluded(self, batch: Extent, batch_id: int) -> DataFrame:
-        self.store.prepare_acks(batch_id, self.source.max_files, self.source.max_bytes)
+        indexed = self.store.ack_index_pays(batch_id, self.source.max_files, self.source.max_bytes)
         # The ledger covers the job's own earlier batches, and a replayed batch must not come back empty.
-        acks = self.store.acks_of(batch, self.source.destination, except_writer=self.writer)
+        acks = self.store.acks_of(batch, self.source.destination, except_writer=self.writer, indexed=indexed)
         return binding_acks(acks, self.source).select("message_id")
 
     def _acknowledge(self, handled: DataFrame, batch_id: int) -> None:

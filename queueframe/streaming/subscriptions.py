@@ -70,10 +70,8 @@ class DurableDelivery(MessageJob):
         self._admit()
 
     def _deliver(self, messages: DataFrame, batch_id: int) -> None:
-        if self.acknowledge:
-            self.store.prepare_acks(batch_id)
-        due = due_to_subscribers(messages, self._subscribers())
-        self._streamed.merge(self._hand_over(due, Extent(messages), batch_id), batch_id)
+        due, indexed = due_to_subscribers(messages, self._subscribers()), self.store.ack_index_pays(batch_id)
+        self._streamed.merge(self._hand_over(due, Extent(messages), batch_id, indexed), batch_id)
 
     def _subscribers(self) -> DataFrame:
         return self._admitted.read().groupBy(*_SUBSCRIBER).agg(F.min("subscribed_at").alias("subscribed_at"))
@@ -100,10 +98,10 @@ class DurableDelivery(MessageJob):
         passed = missed.join(self.ledger.before(last_batch + 1, extent), "message_id", "left_semi")
         self._backfilled.append(_sum_progress(self._hand_over(passed, extent, f"backfill_{part}")), part)
 
-    def _hand_over(self, due: DataFrame, extent: Extent, part: str | int) -> DataFrame:
+    def _hand_over(self, due: DataFrame, extent: Extent, part: str | int, indexed: bool = False) -> DataFrame:
         """Write and acknowledge a part of `deliveries`, and return its rows of progress."""
         if self.acknowledge:
-            acked = self.store.acks_of(extent, ALL_TOPICS, except_writer=self.writer)
+            acked = self.store.acks_of(extent, ALL_TOPICS, except_writer=self.writer, indexed=indexed)
             due = due.join(acked.select(_DELIVERY).distinct(), _DELIVERY, "left_anti")
         self.deliveries.append(envelope(due, "client_id", "enqueued_at"), part)
         written = self.deliveries.read([part])

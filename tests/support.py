@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -34,6 +35,14 @@ def crash(*_args: object, **_keywords: object) -> None:
     raise SimulatedCrash
 
 
+def eventually(condition: Callable[[], object], seconds: float = 60) -> None:
+    """Wait for something that another thread brings about."""
+    due = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < due, "it did not happen in time"
+        time.sleep(0.02)
+
+
 def start_session() -> SparkSession:
     """A local session. Its time zone is far from UTC on purpose: no result may depend on it."""
     settings = {

@@ -9,7 +9,7 @@ import pytest
 
 from queueframe import cli, topic
 from tests.fake_broker import FakeBroker
-from tests.support import message, values_of, write_tables
+from tests.support import frame, message, values_of, write_tables
 
 
 @pytest.fixture
@@ -57,6 +57,14 @@ def test_the_relay_publishes(run, data, store, folder):
     assert store.messages(topic("out")).count() == 1
 
 
+def test_compaction_prints_the_files_that_it_has_replaced(spark, run, store, capsys):
+    for name in "12":
+        store.land(frame(spark, [message(name)]))
+    run("compact", "--store", store.root)
+    assert capsys.readouterr().out.split() == store.superseded()
+    assert (len(store.superseded()), len(store.messages().inputFiles())) == (2, 1)
+
+
 def test_ingest_loads_a_provider_and_a_password_from_the_environment(run, store, tmp_path, monkeypatch):
     broker = FakeBroker(tmp_path / "broker", [[message("1")]])
     monkeypatch.setattr("tests.fake_broker.PROVIDER", broker, raising=False)
