@@ -40,6 +40,11 @@ class Connection:
     client_id: str | None = None
     task: int = 0
 
+    @property
+    def unique_id(self) -> str | None:
+        """The client id for task 0 and a suffixed one for the others, for brokers that allow an id one connection."""
+        return f"{self.client_id}-{self.task}" if self.client_id and self.task else self.client_id
+
 
 class Client(Protocol):
     """One open connection. It signals an outage by raising `ConnectionError`."""
@@ -88,13 +93,9 @@ class Broker:
 
     @contextmanager
     def connect(self, task: int) -> Iterator[Client]:
-        """A client for one task, closed whatever happens. Task 0 keeps the client id; the others get a suffix."""
-        client_id = self.settings.client_id
-        settings = replace(
-            self.settings, task=task, client_id=f"{client_id}-{task}" if client_id and task else client_id
-        )
+        """A client for one task, under the job's client id, and closed whatever happens."""
         try:
-            client = self.provider(settings)
+            client = self.provider(replace(self.settings, task=task))
             try:
                 yield client
             finally:

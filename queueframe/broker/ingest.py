@@ -2,32 +2,34 @@
 
 from __future__ import annotations
 
+import logging
 import time
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem, FileType, LocalFileSystem
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from queueframe.broker.client import Backoff, Broker, BrokerUnavailable, Provider
+from queueframe.broker.client import Backoff, Broker, BrokerUnavailable, Client, Provider
+from queueframe.broker.executors import exists, file_system, mark, require_shared, sum_over_tasks
 from queueframe.destinations import TOPIC, folder_name
 from queueframe.messages import MESSAGE_SCHEMA
 from queueframe.options import Options, SourceOptions
 from queueframe.sources.scan import read_queue
 from queueframe.storage.quarantine import Quarantine
 from queueframe.storage.store import SEALED, MessageStore
-from queueframe.storage.workspace import is_local
 
-# Says that every executor of a cluster sees the same files under a `file:` path.
-SHARED_DISK_SETTING = "spark.queueframe.sharedDisk"
+log = logging.getLogger(__name__)
+
+Messages = Sequence[Mapping[str, Any]]
 
 _REQUIRED = ("message_id", "queue", "body_kind", "enqueued_at")
 
@@ -44,13 +46,137 @@ class IngestLimits:
 
 @dataclass(frozen=True)
 class StopSignal:
-    """A marker, at the full address `path`, that ends receivers. Unless `at_silence`, nothing else does."""
+    """A marker, at the full address `path`, that ends receivers. Unless `at_silence`, only a failure does so too."""
 
     path: str
     at_silence: bool = False
 
-    def is_given(self) -> bool:
-        return _exists(*_file_system(self.path))
+
+@dataclass(frozen=True)
+class Backlog:
+    """A limit on the UTF-8 bytes of the bodies that receivers have stored under some `folders`, given by full address.
+
+    Each file has its bytes in its name, so every task can add them up, and nothing has to be kept across restarts.
+    Files move from earlier folders to later ones, so one that moves meanwhile is counted twice rather than never.
+    """
+
+    max_bytes: int
+    folders: Sequence[str]
+
+    def is_full(self) -> bool:
+        return sum(map(self._bytes_under, self.folders)) > self.max_bytes
+
+    @staticmethod
+    def _bytes_under(address: str) -> int:
+        files, folder = file_system(address)
+        listed = files.get_file_info(FileSelector(folder, allow_not_found=True, recursive=True))
+        return sum(int(info.base_name.split(".")[-2]) for info in listed if info.extension == "parquet")
+
+
+class Receivers:
+    """Tasks that each hold one connection to a source, and add what they receive to a store.
+
+    A broker takes an acknowledgement only on the connection that received the message, so each task writes its own
+    chunks and acknowledges each once it is in place. A failure in between stores a chunk twice, and readers collapse
+    such copies.
+
+    While the `backlog` is full they take nothing. A chunk ends once it exceeds its receiver's part of that limit, so
+    the backlog stays within twice the limit plus one message per receiver.
+    """
+
+    def __init__(
+        self,
+        store: MessageStore,
+        source: SourceOptions,
+        broker: Broker,
+        count: int,
+        limits: IngestLimits = IngestLimits(),
+        backlog: Backlog | None = None,
+    ) -> None:
+        if limits.max_chunks is not None and not source.acknowledge:
+            raise ValueError("A snapshot that does not acknowledge cannot be continued, so it takes no max_chunks")
+        require_shared(store.spark, store.message_folder)
+        self.count = count
+        self._source, self._broker, self._limits, self._backlog = source, broker, limits, backlog
+        self._table, self._part = store.message_folder, uuid.uuid4().hex
+        self._schema = to_arrow_schema(StructType.fromDDL(MESSAGE_SCHEMA))
+
+    def run(self, spark: SparkSession, stop: StopSignal | None = None) -> int:
+        """Receive until the source is idle or the backlog full, and return the number of messages stored.
+
+        With `stop` they stay connected through both. They end, each after storing the chunk in hand, once the signal
+        is given, which one that fails does for the others.
+        """
+        return sum_over_tasks(spark, self.count, partial(self._receive_or_stop_all, stop=stop))
+
+    def _receive_or_stop_all(self, task: int, stop: StopSignal | None) -> int:
+        try:
+            return self._receive(task, stop)
+        except Exception:
+            if stop:
+                mark(stop.path)
+            raise
+
+    def _receive(self, task: int, stop: StopSignal | None) -> int:
+        stored = chunks = outages = 0
+        while True:
+            try:
+                with self._broker.connect(task) as client:
+                    while chunks != self._limits.max_chunks and not (stop and exists(stop.path)):
+                        if self._backlog and self._backlog.is_full():
+                            if not stop:
+                                break
+                            time.sleep(self._source.idle_ms / 1000)
+                        elif messages := self._next_chunk(client):
+                            self._store(messages)
+                            stored += len(messages)
+                            if self._source.acknowledge:
+                                client.acknowledge()
+                                # Only an acknowledged chunk is progress; after an outage all others come again.
+                                outages = 0
+                            chunks += 1
+                        elif not stop or stop.at_silence:
+                            break
+                        else:
+                            outages = 0
+                return stored
+            except BrokerUnavailable:
+                outages += 1
+                if outages > self._limits.reconnects:
+                    raise
+                time.sleep(self._limits.backoff.seconds(outages))
+
+    def _next_chunk(self, client: Client) -> Messages:
+        uri, idle_ms, most = self._source.destination.uri, self._source.idle_ms, self._limits.chunk_messages
+        if not self._backlog:
+            return client.receive(uri, most, idle_ms)
+        # A message's size is known only once it is taken, so under a limit they are taken one at a time.
+        chunk, room, due = [], self._backlog.max_bytes // self.count, time.monotonic() + idle_ms / 1000
+        while more := client.receive(uri, 1, idle_ms):
+            chunk.extend(more)
+            room -= len((more[0].get("content") or "").encode())
+            if room < 0 or len(chunk) >= most or time.monotonic() > due:
+                break
+        return chunk
+
+    def _store(self, messages: Messages) -> None:
+        chunk = pa.Table.from_pylist(list(messages), self._schema)
+        if missing := [name for name in _REQUIRED if chunk[name].null_count]:
+            raise ValueError(f"The client returned messages without {missing}")
+        files, table = file_system(self._table)
+        chunk, written = chunk.sort_by("queue"), 0
+        for run in pc.value_counts(chunk["queue"]).to_pylist():
+            destination, rows = run["values"], chunk.slice(written, run["counts"])
+            written += len(rows)
+            folder = f"{table}/destination={folder_name(destination)}/part={self._part}"
+            name = f"{uuid.uuid4().hex}.{pc.sum(pc.binary_length(rows['content']), min_count=0)}.parquet"
+            files.create_dir(folder)
+            # Readers skip names that start with a dot, so none of them opens half a file.
+            pq.write_table(rows, f"{folder}/.{name}", filesystem=files)
+            files.move(f"{folder}/.{name}", f"{folder}/{name}")
+        # Checked last: if there is no seal yet, whoever seals the store will find these files.
+        if exists(f"{self._table}/{SEALED}"):
+            raise RuntimeError("The store has been sealed; the broker keeps this chunk")
 
 
 def ingest(
@@ -59,37 +185,18 @@ def ingest(
     providers: Mapping[str, Provider],
     receivers: int | None = None,
     limits: IngestLimits = IngestLimits(),
-    stop: StopSignal | None = None,
 ) -> int:
     """Receive in parallel until the source has been idle for `receiver.timeout`; return the number stored.
 
-    A broker takes an acknowledgement only on the connection that received the message, so each
-    task writes its own chunks to the store and acknowledges each once it is in place. A failure
-    in between stores a chunk twice, and readers collapse such copies. With the option `acknowledge`
-    set to false, the store gets a snapshot and the broker keeps its messages.
+    Each chunk is acknowledged once it is stored. With the option `acknowledge` set to false, the store
+    gets a snapshot and the broker keeps its messages.
 
     By default a queue gets one receiver per core. A topic gets one, because a broker gives each
     connection its own copy unless the client sets up a shared subscription.
-
-    With `stop`, the receivers also end when that signal is given, each after storing the chunk in hand.
     """
     source, broker = SourceOptions.for_broker(options), Broker.from_options(options, providers)
-    spark = store.spark
-    if limits.max_chunks is not None and not source.acknowledge:
-        raise ValueError("A snapshot that does not acknowledge cannot be continued, so it takes no max_chunks")
-    shared = is_local(spark) or spark.conf.get(SHARED_DISK_SETTING, "false").lower() == "true"
-    if store.message_folder.startswith("file:") and not shared:
-        raise ValueError(f"Each executor would write to its own disk; if all mount it, set {SHARED_DISK_SETTING}=true")
-    receivers = receivers or (1 if source.destination.kind == TOPIC else spark.sparkContext.defaultParallelism)
-    chunks = _ChunkWriter(store.message_folder, uuid.uuid4().hex, to_arrow_schema(StructType.fromDDL(MESSAGE_SCHEMA)))
-
-    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            stored = [_drain(broker, task, source, chunks, limits, stop) for task in batch["id"].to_pylist()]
-            yield pa.record_batch({"stored": pa.array(stored, pa.int64())})
-
-    counts = spark.range(receivers, numPartitions=receivers).mapInArrow(receive, "stored bigint")
-    return counts.agg(F.sum("stored")).first()[0]
+    receivers = receivers or (1 if source.destination.kind == TOPIC else store.spark.sparkContext.defaultParallelism)
+    return Receivers(store, source, broker, receivers, limits).run(store.spark)
 
 
 def read_live_queue(
@@ -100,84 +207,16 @@ def read_live_queue(
     quarantine: Quarantine | None = None,
     folder: str | None = None,
 ) -> DataFrame:
-    """Like `read_queue`, but from a live broker, until it has been silent for `receiver.timeout`.
+    """The text messages of a live queue in the envelope, received until it has been silent for `receiver.timeout`.
 
-    The broker keeps its messages unless the option `acknowledge` is true. They are landed in `folder`, by
-    default a new one in the shared folder, so the frame gives the same rows however often it is read.
+    The broker keeps its messages unless the option `acknowledge` is true. They are landed in `folder`, by default a
+    new one in the shared folder that is named in the log, so the frame gives the same rows however often it is read.
+    Other body kinds are set aside in `quarantine`, by default the one in that folder.
     """
     source, store = SourceOptions.for_batch(options), MessageStore(spark, folder)
+    # The only copy of consumed messages must not lie where nobody knows of it.
+    level = logging.WARNING if source.acknowledge and folder is None else logging.INFO
+    log.log(level, "Landing %s in %s", source.destination.uri, store.root)
     ingest(store, {**options, "acknowledge": source.acknowledge}, providers, receivers)
+    quarantine = quarantine or Quarantine(spark, f"{store.root}/quarantine")
     return read_queue(store, {"queue": source.destination.name}, quarantine=quarantine)
-
-
-@dataclass(frozen=True)
-class _ChunkWriter:
-    """Adds files to a store's message table from inside a task."""
-
-    table: str
-    part: str
-    schema: pa.Schema
-
-    def write(self, messages: Sequence[Mapping[str, Any]]) -> None:
-        chunk = pa.Table.from_pylist(list(messages), self.schema)
-        if missing := [name for name in _REQUIRED if chunk[name].null_count]:
-            raise ValueError(f"The client returned messages without {missing}")
-        files, table = _file_system(self.table)
-        chunk, written = chunk.sort_by("queue"), 0
-        for run in pc.value_counts(chunk["queue"]).to_pylist():
-            destination, rows = run["values"], chunk.slice(written, run["counts"])
-            written += len(rows)
-            folder = f"{table}/destination={folder_name(destination)}/part={self.part}"
-            name = f"{uuid.uuid4().hex}.parquet"
-            files.create_dir(folder)
-            # Readers skip names that start with a dot, so none of them opens half a file.
-            pq.write_table(rows, f"{folder}/.{name}", filesystem=files)
-            files.move(f"{folder}/.{name}", f"{folder}/{name}")
-        # Checked last: if there is no seal yet, whoever seals the store will find these files.
-        if _exists(files, f"{table}/{SEALED}"):
-            raise RuntimeError("The store has been sealed; the broker keeps this chunk")
-
-
-def _file_system(address: str) -> tuple[FileSystem, str]:
-    scheme, _, path = address.partition(":")
-    if scheme == "file":
-        return LocalFileSystem(), path
-    return FileSystem.from_uri(f"s3:{path}" if scheme == "s3a" else address)
-
-
-def _exists(files: FileSystem, path: str) -> bool:
-    return files.get_file_info(path).type != FileType.NotFound
-
-
-def _drain(
-    broker: Broker,
-    task: int,
-    source: SourceOptions,
-    chunks: _ChunkWriter,
-    limits: IngestLimits,
-    stop: StopSignal | None,
-) -> int:
-    stored = chunks_done = outages = 0
-    while True:
-        try:
-            with broker.connect(task) as client:
-                while chunks_done != limits.max_chunks and not (stop and stop.is_given()):
-                    messages = client.receive(source.destination.uri, limits.chunk_messages, source.idle_ms)
-                    if not messages:
-                        if not stop or stop.at_silence:
-                            break
-                        outages = 0
-                        continue
-                    chunks.write(messages)
-                    stored += len(messages)
-                    if source.acknowledge:
-                        client.acknowledge()
-                        # Only an acknowledged chunk is progress; after an outage all others come again.
-                        outages = 0
-                    chunks_done += 1
-            return stored
-        except BrokerUnavailable:
-            outages += 1
-            if outages > limits.reconnects:
-                raise
-            time.sleep(limits.backoff.seconds(outages))

@@ -3,47 +3,68 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor, wait
-from contextlib import contextmanager
+from collections import Counter
+from concurrent.futures import Future, wait
+from threading import Lock
+from typing import Self
 
-from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
 
-from queueframe.broker.ingest import StopSignal
+from queueframe.broker.ingest import Receivers, StopSignal
 from queueframe.storage.files import Files
-from queueframe.storage.store import MessageStore
+from queueframe.storage.workspace import in_background
 
-# Fills a spool, and says whether another poll may still find something.
-Poll = Callable[[MessageStore], object]
+# The cores that listeners hold, by application.
+_held_cores: Counter[str] = Counter()
+_held_cores_lock = Lock()
 
 
-@contextmanager
-def listening(
-    inbox: MessageStore, receive: Callable[..., int], interval_ms: int, until_idle: bool = False
-) -> Iterator[Poll]:
-    """Run `receive(inbox, stop=...)` as a Spark job of its own, and give a poll that collects from it.
+def require_spare_core(spark: SparkSession, receivers: int) -> None:
+    """Refuse receivers that, with those already listening, would hold every core and so never be relieved."""
+    context = spark.sparkContext
+    if _held_cores[context.applicationId] + receivers >= context.defaultParallelism:
+        raise ValueError("Receivers that stay connected hold a core each, and would leave the handler no core")
 
-    A poll waits for `interval_ms` and moves the inbox's finished files to its spool, so a batch cannot change
-    once it is handled. If the job has failed, the poll raises its failure and the next one starts it again.
-    The receivers end with the block, or with `until_idle` at their first silence. What they have stored by
-    then stays in the inbox for the next run.
+
+class Listener:
+    """Runs receivers as a Spark job of its own, from the first `poll` to the end of a `with` block.
+
+    With `until_idle` each receiver ends at its first silence instead. Stop signals are left in `folder`.
     """
-    files = Files(inbox.spark, inbox.root)
-    stop = StopSignal(files.qualified(f"{inbox.root}/stopped/{uuid.uuid4().hex}"), at_silence=until_idle)
-    job: Future | None = None
-
-    def poll(spool: MessageStore) -> bool:
-        nonlocal job
-        job = job or pool.submit(inheritable_thread_target(inbox.spark)(lambda: receive(inbox, stop=stop)))
-        ended = bool(wait([job], interval_ms / 1000).done)
-        moved = inbox.hand_over(spool)
-        if ended and (failure := job.exception()):
-            job = None
-            raise failure
-        return moved > 0 or not ended
 
-    with ThreadPoolExecutor(1) as pool:
+    def __init__(self, spark: SparkSession, receivers: Receivers, folder: str, until_idle: bool = False) -> None:
+        self._spark, self._receivers, self._until_idle = spark, receivers, until_idle
+        self._application, self._files = spark.sparkContext.applicationId, Files(spark, folder)
+        self._folder = self._files.qualified(folder)
+        self._job: Future | None = None
+        self._stop: StopSignal | None = None
+
+    def __enter__(self) -> Self:
+        with _held_cores_lock:
+            require_spare_core(self._spark, self._receivers.count)
+            _held_cores[self._application] += self._receivers.count
+        return self
+
+    def __exit__(self, *_failure: object) -> None:
         try:
-            yield poll
+            if self._job:
+                self._files.mark(self._stop.path)
+                wait([self._job])
         finally:
-            files.mark(stop.path)
+            with _held_cores_lock:
+                _held_cores[self._application] -= self._receivers.count
+
+    def poll(self, seconds: float) -> bool:
+        """Let the receivers work for so long, and say whether they still do.
+
+        If they have failed, that failure is raised, and the next poll starts them again.
+        """
+        if not self._job:
+            stop = self._stop = StopSignal(f"{self._folder}/{uuid.uuid4().hex}", at_silence=self._until_idle)
+            self._job = in_background(lambda: self._receivers.run(self._spark, stop))
+        if not wait([self._job], seconds).done:
+            return True
+        if failure := self._job.exception():
+            self._job = None
+            raise failure
+        return False

@@ -10,15 +10,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from queueframe.broker.batches import BatchSender
 from queueframe.broker.client import Broker, Provider
-from queueframe.destinations import Destination, queue, topic
+from queueframe.destinations import Destination, queue
 from queueframe.functions.row_text import as_bodies
-from queueframe.options import SINK_CLIENT_ID, Options, required, sink_destination
+from queueframe.options import SINK_CLIENT_ID, Options, required, sink_destination, text
 from queueframe.sinks.publish import check_save_mode
 from queueframe.sinks.stream_sink import run_for_state
-from queueframe.storage.batch_marks import BatchMarks
 from queueframe.streaming.job import StreamJob
-from queueframe.streaming.preview import log_batch
 
 
 def send_rows(rows: DataFrame, broker: Broker, destination: Destination) -> int:
@@ -53,18 +52,26 @@ def publish_to_broker(
 
 
 def publish_batch_to_broker(
-    rows: DataFrame, options: Options, providers: Mapping[str, Provider], folder: str, batch_id: int
+    rows: DataFrame,
+    options: Options,
+    providers: Mapping[str, Provider],
+    folder: str,
+    batch_id: int,
+    parts: int | None = None,
 ) -> bool:
-    """Like `publish_batch`, but to the option `topic` on a live broker; True if sent.
+    """Like `publish_batch`, but to the option `topic`, or else `queue`, on a live broker; True if sent.
 
-    `folder` stands for the writer and keeps its last batch. A batch that broke off is sent again in full.
+    `folder` stands for the writer. Each offer is logged with a preview, and a batch that broke off is resumed
+    without its finished `parts`; see `BatchSender`.
     """
-    destination, broker = topic(required(options, "topic")), Broker.from_options(options, providers, SINK_CLIENT_ID)
-    return _send_batch(rows, broker, destination, folder, batch_id)
+    broker = Broker.from_options(options, providers, SINK_CLIENT_ID)
+    if not (text(options, "topic") or text(options, "queue")):
+        raise ValueError("One of the options 'topic' and 'queue' is required")
+    return BatchSender(rows.sparkSession, broker, sink_destination(options), folder, parts).send(rows, batch_id)
 
 
 class BrokerPublisher(StreamJob):
-    """Like `StreamPublisher`, but to a live broker. A batch that was sent in full is not sent again."""
+    """Like `StreamPublisher`, but offers each micro-batch to a `BatchSender` for a live broker."""
 
     def __init__(
         self,
@@ -73,24 +80,17 @@ class BrokerPublisher(StreamJob):
         providers: Mapping[str, Provider],
         folder: str | None = None,
         output_mode: str = "append",
-        preview: bool = False,
+        preview: bool = True,
+        parts: int | None = None,
     ) -> None:
         super().__init__(rows, folder, output_mode)
         self.broker = Broker.from_options(options, providers, SINK_CLIENT_ID)
         self.destination = sink_destination(options)
-        self._preview = preview
+        self._preview, self._parts = preview, parts
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self._preview:
-            log_batch(batch, batch_id)
-        if not _send_batch(batch, self.broker, self.destination, f"{self.folder}/sent/{self.writer}", batch_id):
+        folder = f"{self.folder}/sent/{self.writer}"
+        sender = BatchSender(self.spark, self.broker, self.destination, folder, self._parts, self._preview)
+        if not sender.is_new(batch_id):
             run_for_state(batch)
-
-
-def _send_batch(rows: DataFrame, broker: Broker, destination: Destination, folder: str, batch_id: int) -> bool:
-    marks = BatchMarks(rows.sparkSession, folder)
-    if batch_id <= marks.last_completed():
-        return False
-    send_rows(rows, broker, destination)
-    marks.complete(batch_id)
-    return True
+        sender.send(batch, batch_id)

@@ -3,27 +3,30 @@
 from __future__ import annotations
 
 import logging
+import math
 import time
 from collections.abc import Callable, Mapping
-from contextlib import AbstractContextManager, nullcontext
+from concurrent.futures import Future, wait
 from dataclasses import replace
 from functools import partial
+from threading import Event
+from typing import Self
 
 from pyspark.errors import PySparkException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from queueframe.broker.client import BrokerUnavailable, Provider
-from queueframe.broker.ingest import IngestLimits, ingest
-from queueframe.broker.listener import Poll, listening
+from queueframe.broker.client import Broker, BrokerUnavailable, Provider
+from queueframe.broker.ingest import IngestLimits, Receivers
+from queueframe.broker.listener import Listener, require_spare_core
+from queueframe.broker.spools import Spools
 from queueframe.destinations import TOPIC
-from queueframe.messages import IS_NOT_TEXT, IS_TEXT, envelope, messages_except
+from queueframe.messages import ENVELOPE_SCHEMA, IS_NOT_TEXT, IS_TEXT, envelope, messages_except
 from queueframe.options import Options, SourceOptions
 from queueframe.plans.extent import Extent
-from queueframe.storage.batch_marks import BatchMarks
-from queueframe.storage.files import Files
+from queueframe.sources.stream import NOT_DURABLE
+from queueframe.storage.append_table import AppendTable
 from queueframe.storage.quarantine import NOT_TEXT, Quarantine
-from queueframe.storage.store import MessageStore
-from queueframe.storage.workspace import cached
+from queueframe.storage.workspace import cached, in_background, in_parallel
 from queueframe.streaming.ledger import Ledger
 from queueframe.streaming.receiver import Handler
 
@@ -31,19 +34,23 @@ log = logging.getLogger(__name__)
 
 # A poll ends after this many chunks per receiver, so steady traffic does not hold up the handler.
 CHUNKS_PER_POLL = 20
+DELIVERY_SCHEMA = f"{ENVELOPE_SCHEMA}, enqueued_at timestamp"
 
 
 class LiveReceiver:
-    """Consumes a live queue or subscription, and calls `handler(envelopes, batch_id)` with its text messages.
+    """Streams a live queue or subscription, and calls `handler(envelopes, batch_id)` with its text messages.
 
-    Each poll moves messages from the broker to a spool of its own under `folder`, which becomes one batch:
-    those that no earlier batch had, however often the broker delivered them. A batch comes again until it has
-    succeeded, and costs the same however many went before. While the source is down the handler goes on; while
-    a broker that the handler sends to is down, the spools take up the difference.
+    Receivers store what they get under `folder`, and only then acknowledge it, if the option `acknowledge` says so.
+    Each of their waits ends after `readInterval`. What they have stored becomes a batch: the messages that no earlier
+    one had, however often the broker delivered them. Other body kinds go to `quarantine`. A batch comes again until
+    it has succeeded, and its files are then freed, so the handler must not keep the frame.
 
-    A broker keeps nothing for a topic subscriber without a `clientId`. Its receivers therefore stay connected, in
-    a job that holds a core each, and a poll collects what they have stored every `readInterval`. Such a subscriber
-    misses only what is published while it is stopped or cut off. All others connect anew for each poll.
+    With `stay_connected`, the receivers are a job that holds a core each from start to stop. That is the default but
+    for an acknowledged queue, which loses nothing by connecting anew for each batch and can so use every core. A
+    subscriber without a `clientId` misses only what is published while it is stopped or cut off.
+
+    While the source is down the handler goes on. A handler that raises `ConnectionError`, or finds a broker down, is
+    tried again, and the receivers pause once more than `maxUnhandledBytes` of bodies wait for it.
     """
 
     def __init__(
@@ -55,82 +62,139 @@ class LiveReceiver:
         folder: str,
         receivers: int | None = None,
         limits: IngestLimits = IngestLimits(),
+        stay_connected: bool = False,
     ) -> None:
-        parsed = SourceOptions.for_broker(source)
-        if not parsed.acknowledge:
-            raise ValueError("Without acknowledging, every poll would receive everything again; use ingest once")
-        self._stays_connected = parsed.destination.kind == TOPIC and not parsed.client_id
-        if self._stays_connected and spark.sparkContext.defaultParallelism <= (receivers or 1):
-            raise ValueError("Receivers without a clientId stay connected, and would leave the handler no core")
-        if self._stays_connected and not parsed.idle_ms:
-            raise ValueError("Receivers without a clientId need a receiver.timeout to notice that they are stopped")
+        self._source, broker = SourceOptions.for_stream(source), Broker.from_options(source, providers)
+        on_topic, cores = self._source.destination.kind == TOPIC, spark.sparkContext.defaultParallelism
+        if not self._source.idle_ms:
+            raise ValueError("Receivers need a readInterval above 0 to notice that they are stopped")
+        self._stays_connected = stay_connected or on_topic or not self._source.acknowledge
+        if self._stays_connected:
+            receivers = receivers or (1 if on_topic else max(cores // 2, 1))
+            require_spare_core(spark, receivers)
+        if on_topic and not self._source.client_id:
+            log.warning(NOT_DURABLE)
         self.quarantine = Quarantine(spark, f"{folder}/quarantine")
-        self._spark, self._handler, self._spools = spark, handler, f"{folder}/spools"
-        self._files = Files(spark, folder)
-        self._handled = BatchMarks(spark, f"{folder}/handled")
+        self._spark, self._handler, self._folder, self._backoff = spark, handler, folder, limits.backoff
+        self._spools = Spools(spark, folder)
         self._ledger = Ledger(spark, f"{folder}/seen", "message_id string", "enqueued_at")
-        self._inbox, self._interval_ms = f"{folder}/inbox", SourceOptions.for_stream(source).idle_ms
+        most = self._source.max_unhandled_bytes
+        backlog = None if most is None else self._spools.backlog(most)
         limits = replace(limits, max_chunks=None if self._stays_connected else limits.max_chunks or CHUNKS_PER_POLL)
-        self._receive = partial(ingest, options=source, providers=providers, receivers=receivers, limits=limits)
-        self._backoff = limits.backoff
+        self._receivers = Receivers(self._spools.inbox, self._source, broker, receivers or cores, limits, backlog)
+        self._stopping, self._running = Event(), None
+        # All that had been stored by this moment has been handled.
+        self._handled_until = -math.inf
 
     def run(self, until_idle: bool = False) -> None:
-        """Poll without end, or until a poll meets no outage and finds nothing to receive."""
-        with self._polling(until_idle) as poll:
-            self._follow(poll, until_idle)
+        """Receive and handle until `stop` is called, or until the source is idle and all is handled."""
+        self._spools.resume()
+        if self._stays_connected:
+            with Listener(self._spark, self._receivers, f"{self._folder}/stopped", until_idle) as listener:
+                self._follow(partial(listener.poll, self._source.idle_ms / 1000), until_idle)
+        else:
+            self._follow(lambda: self._receivers.run(self._spark) > 0, until_idle)
+        self._spools.cut()
+        self._handle_waiting()
+
+    def start(self) -> Future:
+        """`run` in the background, after any earlier run has ended. The future holds the failure that ends it."""
+        if self._running:
+            self.stop(wait_for_end=False)
+            wait([self._running])
+        self._stopping.clear()
+        self._running = in_background(self.run)
+        return self._running
+
+    def stop(self, wait_for_end: bool = True) -> None:
+        """Close every client, and handle what they have stored. If the target is down, that waits for the next run."""
+        self._stopping.set()
+        if wait_for_end and self._running:
+            self._running.result()
+
+    def __enter__(self) -> Self:
+        self.start()
+        return self
+
+    def __exit__(self, *_failure: object) -> None:
+        self.stop()
+
+    def wait_until_handled(self) -> None:
+        """Block until a started receiver has handled all that is stored now, or has ended. Raises its failure."""
+        asked_at = time.monotonic()
+        while self._running and self._handled_until < asked_at:
+            if wait([self._running], 0.05).done:
+                return self._running.result()
 
     def handled_spools(self) -> list[str]:
-        """Folders that are never read again, for housekeeping to archive or remove."""
-        last = self._handled.last_completed()
-        return [f"{self._spools}/{batch_id}" for batch_id in sorted(self._spooled()) if batch_id <= last]
-
-    def _polling(self, until_idle: bool) -> AbstractContextManager[Poll]:
-        if not self._stays_connected:
-            return nullcontext(self._receive)
-        return listening(MessageStore(self._spark, self._inbox), self._receive, self._interval_ms, until_idle)
-
-    def _follow(self, poll: Poll, until_idle: bool) -> None:
-        waiting = self._handled.last_completed() + 1
-        filling, outages = max([waiting, *(batch_id + 1 for batch_id in self._spooled())]), 0
-        while True:
-            received = _unless_outage("source", partial(poll, self._spool(filling)))
-            filling += self._files.exists(f"{self._spools}/{filling}")
-            while waiting < filling and _unless_outage("target", partial(self._handle, waiting)):
-                waiting += 1
-            if received is None or waiting < filling:
-                outages += 1
-                time.sleep(self._backoff.seconds(outages))
-            elif until_idle and not received:
+        """Handled batches that an earlier run had received. They are never read again, and are yours to remove."""
+        return self._spools.kept()
+
+    def _follow(self, poll: Callable[[], bool], until_idle: bool) -> None:
+        outages = 0
+        while not self._stopping.is_set():
+            may_get_more = _unless_outage("source broker", poll)
+            cut_at = time.monotonic()
+            self._spools.cut()
+            # With a batch waiting, the receivers may have ended for lack of room and not of messages.
+            is_idle = may_get_more is False and not self._spools.waiting()
+            if handled := self._handle_waiting():
+                self._handled_until = cut_at
+            if until_idle and is_idle:
                 return
-            else:
-                outages = 0
-
-    def _spooled(self) -> list[int]:
-        return list(map(int, self._files.names(f"{self._spools}/*")))
+            outages = 0 if handled and may_get_more is not None else outages + 1
+            if outages:
+                self._stopping.wait(self._backoff.seconds(outages))
 
-    def _spool(self, batch_id: int) -> MessageStore:
-        return MessageStore(self._spark, f"{self._spools}/{batch_id}")
+    def _handle_waiting(self) -> bool:
+        """Whether all waiting batches were handled before the target went down."""
+        return all(_unless_outage("target", partial(self._handle, batch_id)) for batch_id in self._spools.waiting())
 
     def _handle(self, batch_id: int) -> bool:
-        spool = self._spool(batch_id)
-        spool.seal()
-        spooled = spool.messages().drop("sent_at", "properties")
+        spooled = self._spools.messages(batch_id).drop("sent_at", "properties")
         extent = Extent(spooled)
         seen = extent.narrow(self._ledger.before(batch_id, extent).select("message_id"))
         with cached(messages_except(spooled, seen)) as fresh:
-            self.quarantine.add(fresh.where(IS_NOT_TEXT), NOT_TEXT, batch_id)
-            self._handler(envelope(fresh.where(IS_TEXT)), batch_id)
-            self._ledger.record(fresh, batch_id, extent)
-        self._handled.complete(batch_id)
+            in_parallel(
+                self._spark,
+                lambda: self._handler(self._as_delivered(fresh.where(IS_TEXT)), batch_id),
+                lambda: self.quarantine.add(fresh.where(IS_NOT_TEXT), NOT_TEXT, batch_id),
+                lambda: self._ledger.record(fresh, batch_id, extent),
+            )
+        self._spools.complete(batch_id)
         return True
 
+    def _as_delivered(self, messages: DataFrame) -> DataFrame:
+        return envelope(messages)
+
+
+class LiveTableReceiver(LiveReceiver):
+    """A live receiver that appends each message once to its table `delivered`: the envelope and `enqueued_at`."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: Options,
+        providers: Mapping[str, Provider],
+        folder: str,
+        receivers: int | None = None,
+        limits: IngestLimits = IngestLimits(),
+        stay_connected: bool = False,
+    ) -> None:
+        self.delivered = AppendTable(spark, f"{folder}/delivered", DELIVERY_SCHEMA)
+        handler = self.delivered.append_if_any
+        super().__init__(spark, source, providers, handler, folder, receivers, limits, stay_connected)
+
+    def _as_delivered(self, messages: DataFrame) -> DataFrame:
+        return envelope(messages, "enqueued_at")
+
 
-def _unless_outage(side: str, step: Callable[[], object]) -> object | None:
+def _unless_outage(side: str, step: Callable[[], bool]) -> bool | None:
     """Run a step; None if it met an outage."""
     try:
         return step()
-    except (BrokerUnavailable, PySparkException) as failure:
-        if not (isinstance(failure, BrokerUnavailable) or BrokerUnavailable.caused(failure)):
+    except (BrokerUnavailable, ConnectionError, PySparkException) as failure:
+        if isinstance(failure, PySparkException) and not BrokerUnavailable.caused(failure):
             raise
-        log.warning("The %s broker is unavailable; trying again", side)
+        log.warning("The %s is unavailable; trying again", side)
         return None

@@ -4,21 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+from queueframe.broker.batches import BatchSender
 from queueframe.broker.client import Broker, Provider
 from queueframe.broker.ingest import IngestLimits
-from queueframe.broker.publish import send_rows
 from queueframe.broker.receiver import LiveReceiver
 from queueframe.destinations import topic
 from queueframe.options import SINK_CLIENT_ID, Options, required
-from queueframe.streaming.preview import log_batch
 
 
 class LiveRelay(LiveReceiver):
     """Receives from a queue or subscription and republishes each envelope, as row text, on a topic.
 
-    Copies that the source redelivers are forwarded once; a batch cut off by the target is sent again.
+    It consumes the source unless the option `acknowledge` is false. Copies that the source redelivers are
+    forwarded once; of a batch cut off by the target, only the unfinished parts are sent again.
     """
 
     def __init__(
@@ -31,10 +31,6 @@ class LiveRelay(LiveReceiver):
         receivers: int | None = None,
         limits: IngestLimits = IngestLimits(),
     ) -> None:
-        self._broker = Broker.from_options(target, providers, SINK_CLIENT_ID)
-        self._topic = topic(required(target, "topic"))
-        super().__init__(spark, source, providers, self._forward, folder, receivers, limits)
-
-    def _forward(self, envelopes: DataFrame, batch_id: int) -> None:
-        log_batch(envelopes, batch_id)
-        send_rows(envelopes, self._broker, self._topic)
+        broker = Broker.from_options(target, providers, SINK_CLIENT_ID)
+        sender = BatchSender(spark, broker, topic(required(target, "topic")), f"{folder}/sent")
+        super().__init__(spark, {"acknowledge": True, **source}, providers, sender.send, folder, receivers, limits)

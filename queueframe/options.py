@@ -23,7 +23,8 @@ class SourceOptions:
     """What to read and how.
 
     `idle_ms` is the silence that ends a batch read, where 0 waits for ever, and the time between a
-    stream's looks for new messages. One of `max_files` and `max_bytes` may bound a micro-batch.
+    stream's looks for new messages. One of `max_files` and `max_bytes` may bound a micro-batch, and
+    `max_unhandled_bytes` what a live stream stores ahead of its handler.
     """
 
     destination: Destination
@@ -32,6 +33,7 @@ class SourceOptions:
     idle_ms: int = RECEIVER_TIMEOUT_MS
     max_files: int | None = None
     max_bytes: int | None = None
+    max_unhandled_bytes: int | None = None
 
     @classmethod
     def for_batch(cls, options: Options) -> SourceOptions:
@@ -45,7 +47,7 @@ class SourceOptions:
 
     @classmethod
     def for_stream(cls, options: Options) -> SourceOptions:
-        """Parse the source, `acknowledge`, `clientId`, `readInterval` and the micro-batch bound.
+        """Parse the source, `acknowledge`, `clientId`, `readInterval` and the bounds on sizes.
 
         The source is `mqSrcType` with `mqSrcName`, or for short one of `queue` and `topic`.
         """
@@ -56,6 +58,7 @@ class SourceOptions:
             idle_ms=_number(options, "readInterval", READ_INTERVAL_MS),
             max_files=_number(options, "maxFilesPerTrigger", None),
             max_bytes=_number(options, "maxBytesPerTrigger", None),
+            max_unhandled_bytes=_number(options, "maxUnhandledBytes", None),
         )
 
     @classmethod

@@ -18,5 +18,11 @@ PREVIEW_CHARS = 200
 def log_batch(rows: DataFrame, batch_id: int) -> None:
     """Log a batch's id with the start of its first rows' text, one line each."""
     if log.isEnabledFor(logging.INFO):
-        shown = as_bodies(rows).select(F.substring("content", 1, PREVIEW_CHARS)).take(PREVIEW_ROWS)
+        log_bodies(as_bodies(rows), batch_id)
+
+
+def log_bodies(bodies: DataFrame, batch_id: int) -> None:
+    """Like `log_batch`, for rows whose text is already in the column `content`."""
+    if log.isEnabledFor(logging.INFO):
+        shown = bodies.select(F.substring("content", 1, PREVIEW_CHARS)).take(PREVIEW_ROWS)
         log.info("Batch %d%s", batch_id, "".join(f"\n  {text!r}" for (text,) in shown) or " is empty")
