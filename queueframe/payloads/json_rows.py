@@ -9,26 +9,20 @@ from pyspark.sql.types import StructType
 from queueframe.destinations import Destination, queue
 from queueframe.functions.json_body import with_json_fields
 from queueframe.functions.numbers import wide_sum
+from queueframe.functions.times import JSON_TIME_FORMATS
 from queueframe.sources.scan import read_queue
 from queueframe.sources.tables import read_table
 from queueframe.storage.store import MessageStore
 
-# Spark's default formats stop at milliseconds.
-_TIME_FORMATS = {
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
-
 
 def publish_json(rows: DataFrame, store: MessageStore, destination: Destination) -> None:
     """Send each row as one JSON object."""
-    store.send(rows.select(F.to_json(F.struct("*"), _TIME_FORMATS).alias("content")), destination)
+    store.send(rows.select(F.to_json(F.struct("*"), JSON_TIME_FORMATS).alias("content")), destination)
 
 
 def json_rows(envelopes: DataFrame, schema: StructType | str) -> DataFrame:
     """The rows that `publish_json` sent. A body that does not fit the schema fails the read."""
-    parsed = F.from_json("content", schema, {**_TIME_FORMATS, "mode": "FAILFAST"})
+    parsed = F.from_json("content", schema, {**JSON_TIME_FORMATS, "mode": "FAILFAST"})
     return envelopes.select(parsed.alias("row")).select("row.*")
 
 

@@ -18,7 +18,7 @@ from queueframe.streaming.ledger import Ledger
 TELEMETRY = topic("telemetry.>")
 
 # A reading is device,metric,value.
-_READING = r"\A[^,]+,[^,]+,-?[0-9]{1,9}(\.[0-9]{1,2})?\z"
+READING = r"\A[^,]+,[^,]+,-?[0-9]{1,9}(\.[0-9]{1,2})?\z"
 _HOUR = ["queue", "metric", "hour_start"]
 _FIGURE_SCHEMA = (
     "queue string, metric string, hour_start timestamp, readings bigint, devices bigint, "
@@ -41,7 +41,7 @@ class TelemetryWindows(MessageJob):
         )
 
     def refine(self, messages: DataFrame) -> DataFrame:
-        return messages.withColumn("fields", F.when(F.col("content").rlike(_READING), F.split("content", ",")))
+        return messages.withColumn("fields", F.when(F.col("content").rlike(READING), F.split("content", ",")))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         readings = batch.where("fields IS NOT NULL").select(
