@@ -2,15 +2,18 @@
 
 from queueframe.broker.ingest import ingest, read_live_queue
 from queueframe.broker.publish import BrokerPublisher, publish_batch_to_broker, publish_to_broker
-from queueframe.broker.receiver import LiveReceiver
+from queueframe.broker.receiver import LiveReceiver, LiveTableReceiver
 from queueframe.broker.relay import LiveRelay
+from queueframe.broker.stream import LiveStream, read_live_stream
 from queueframe.destinations import ALL_QUEUES, ALL_TOPICS, Destination, queue, topic
 from queueframe.functions.row_text import row_text
 from queueframe.operators.envelopes import to_envelope
 from queueframe.sinks.publish import publish, publish_batch
+from queueframe.sinks.snapshots import SnapshotPublisher
 from queueframe.sinks.stream_sink import RoutingPublisher, StreamPublisher
 from queueframe.sources.consume import QueueConsumer, Share
 from queueframe.sources.drain import drain
+from queueframe.sources.groups import ConsumerGroup
 from queueframe.sources.scan import read_queue
 from queueframe.sources.stream import read_stream
 from queueframe.storage.quarantine import Quarantine
@@ -24,15 +27,19 @@ __all__ = [
     "ALL_TOPICS",
     "BatchMonitor",
     "BrokerPublisher",
+    "ConsumerGroup",
     "Destination",
     "LiveReceiver",
     "LiveRelay",
+    "LiveStream",
+    "LiveTableReceiver",
     "MessageStore",
     "Quarantine",
     "QueueConsumer",
     "Receiver",
     "RoutingPublisher",
     "Share",
+    "SnapshotPublisher",
     "StreamPublisher",
     "TableReceiver",
     "TopicRelay",
@@ -44,6 +51,7 @@ __all__ = [
     "publish_to_broker",
     "queue",
     "read_live_queue",
+    "read_live_stream",
     "read_queue",
     "read_stream",
     "row_text",

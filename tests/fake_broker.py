@@ -2,6 +2,7 @@
 
 import json
 import time
+import uuid
 from dataclasses import dataclass, field
 from pathlib import Path
 
@@ -13,19 +14,27 @@ send_with_tasks(__name__)
 
 @dataclass(frozen=True)
 class FakeBroker:
-    """A provider. Connection n serves `backlogs[n]`; each call named in `outages` fails the first time."""
+    """A provider. Connection n serves `backlogs[n]`; each call named in `outages` fails the first time.
+
+    It does not accept the body `refused`. If `patient`, it waits out the timeout before it says that it has nothing.
+    """
 
     folder: Path
     backlogs: list[list[dict]] = field(default_factory=list)
     outages: tuple[str, ...] = ()
     watched: Path | None = None
+    refused: str | None = None
+    patient: bool = False
 
     def __call__(self, connection: Connection) -> "_Client":
         return _Client(self, connection)
 
     def calls(self, task: int = 0) -> list[list]:
         journal = self.folder / f"{task}.jsonl"
-        return [json.loads(line) for line in journal.read_text().splitlines()] if journal.exists() else []
+        return [json.loads(line) for line in journal.read_text().split("\n")[:-1]] if journal.exists() else []
+
+    def call_names(self, task: int = 0) -> list[str]:
+        return [call[0] for call in self.calls(task)]
 
     def sent(self) -> list[tuple[str, str]]:
         tasks = [int(journal.stem) for journal in self.folder.glob("*.jsonl")]
@@ -36,12 +45,14 @@ class _Client:
     def __init__(self, broker: FakeBroker, connection: Connection) -> None:
         self._broker, self._task = broker, connection.task
         self._position = max((call[1] for call in broker.calls(self._task) if call[0] == "acknowledge"), default=0)
-        self._note("connect", connection.url, connection.username, connection.password, connection.client_id)
+        self._note("connect", connection.url, connection.username, connection.password, connection.unique_id)
 
     def receive(self, source: str, limit: int, timeout_ms: int) -> list[dict]:
         self._note("receive", source, timeout_ms)
         messages = self._broker.backlogs[self._task][self._position : self._position + limit]
         self._position += len(messages)
+        if self._broker.patient and not messages:
+            time.sleep(timeout_ms / 1000)
         return messages
 
     def acknowledge(self) -> None:
@@ -49,6 +60,8 @@ class _Client:
         self._note("acknowledge", self._position, files)
 
     def send(self, destination: str, body: str) -> None:
+        if body == self._broker.refused:
+            raise ConnectionError(f"refusing {body}")
         self._note("send", destination, body)
 
     def close(self) -> None:
@@ -66,12 +79,12 @@ class _Client:
 
 @dataclass(frozen=True)
 class FakeTopic:
-    """A provider for a topic that keeps nothing: a client gets only what is published while it is connected."""
+    """A provider for a topic that keeps messages only for subscribers with an id, until they acknowledge them."""
 
     folder: Path
 
     def __call__(self, connection: Connection) -> "_Subscriber":
-        return _Subscriber(self)
+        return _Subscriber(self, connection.client_id)
 
     def publish(self, *message_ids: str) -> None:
         for message_id in message_ids:
@@ -85,19 +98,22 @@ class FakeTopic:
 
 
 class _Subscriber:
-    def __init__(self, topic: FakeTopic) -> None:
-        self._topic, self._passed = topic, topic.published()
-        self._number = topic.count("connected")
-        (topic.folder / f"{self._number}.connected").touch()
+    def __init__(self, topic: FakeTopic, client_id: str | None) -> None:
+        self._topic, self._name = topic, uuid.uuid4().hex
+        self._position = topic.folder / f"{client_id or self._name}.position"
+        self._passed = set(json.loads(self._position.read_text())) if self._position.exists() else topic.published()
+        self.acknowledge()
+        (topic.folder / f"{self._name}.connected").touch()
 
     def receive(self, source: str, limit: int, timeout_ms: int) -> list[dict]:
         time.sleep(timeout_ms / 1000)
         new = sorted(self._topic.published() - self._passed)[:limit]
         self._passed.update(new)
-        return [{"message_id": name, "queue": source, "body_kind": "text", "enqueued_at": 0} for name in new]
+        kinds = {name: "bytes" if name.startswith("blob") else "text" for name in new}
+        return [{"message_id": name, "queue": source, "body_kind": kinds[name], "enqueued_at": 0} for name in new]
 
     def acknowledge(self) -> None:
-        pass
+        self._position.write_text(json.dumps(sorted(self._passed)))
 
     def close(self) -> None:
-        (self._topic.folder / f"{self._number}.closed").touch()
+        (self._topic.folder / f"{self._name}.closed").touch()

@@ -16,21 +16,18 @@ from queueframe import read_queue
 from queueframe.broker.client import Backoff, Broker, BrokerUnavailable
 from queueframe.broker.ingest import IngestLimits, ingest, read_live_queue
 from queueframe.broker.publish import BrokerPublisher, publish_batch_to_broker, publish_to_broker
-from queueframe.broker.receiver import LiveReceiver
+from queueframe.broker.receiver import LiveReceiver, LiveTableReceiver
 from queueframe.broker.relay import LiveRelay
 from queueframe.storage.file_stream import stream_files
 from tests.fake_broker import FakeBroker, FakeTopic
 from tests.support import SimulatedCrash, at, crash, crash_after_each_batch, message, rows_of, values_of
 
 ORDERS = {"connection": "fake", "queue": "orders"}
+CONSUMED = ORDERS | {"acknowledge": True}
 NEWS = {"connection": "fake", "topic": "news"}
 QUICK = IngestLimits(chunk_messages=2, backoff=Backoff(first_seconds=0.01))
 
 
-def call_names(broker, task=0):
-    return [call[0] for call in broker.calls(task)]
-
-
 @pytest.mark.parametrize("options", [{"queue": "q"}, {"connection": "other", "queue": "q"}, {"connection": "fake"}])
 def test_bad_options_are_refused_before_connecting(spark, store, tmp_path, options):
     broker = FakeBroker(tmp_path / "broker")
@@ -78,7 +75,7 @@ def test_without_acknowledging_the_broker_keeps_its_messages(store, tmp_path):
     broker = FakeBroker(tmp_path / "broker", [[message("1"), message("2"), message("3")]])
     snapshots = [ingest(store, ORDERS | {"acknowledge": False}, {"fake": broker}, 1, QUICK) for _ in range(2)]
     assert snapshots == [3, 3]
-    assert "acknowledge" not in call_names(broker)
+    assert "acknowledge" not in broker.call_names()
     assert values_of(read_queue(store, ORDERS), "messageId") == ["1", "2", "3"]
 
 
@@ -92,7 +89,7 @@ def test_parallel_receivers_reconnect_and_readers_see_each_message_once(store, t
         ("2", ""): 1,
         ("3", "body"): 1,
     }
-    assert call_names(broker).count("connect") == call_names(broker).count("close") == 2
+    assert broker.call_names().count("connect") == broker.call_names().count("close") == 2
     assert broker.calls(1)[1][-1] == "me-1"
 
 
@@ -100,7 +97,7 @@ def test_a_chunk_that_cannot_be_stored_is_not_acknowledged(store, tmp_path):
     broker = FakeBroker(tmp_path / "broker", [[message(None)]])
     with pytest.raises(PySparkException, match="message_id"):
         ingest(store, ORDERS, {"fake": broker}, 1)
-    assert call_names(broker) == ["connect", "receive", "close"]
+    assert broker.call_names() == ["connect", "receive", "close"]
 
 
 def test_a_receiver_gives_up_on_a_broker_that_stays_down(store, tmp_path):
@@ -115,14 +112,14 @@ def test_publishing_opens_one_connection_per_partition_with_rows(spark, tmp_path
     broker = FakeBroker(tmp_path / "broker")
     publish_to_broker(spark.range(9, numPartitions=3).where("id < 6"), ORDERS, {"fake": broker})
     assert broker.sent() == [("queue://orders", f"[{number}]") for number in range(6)]
-    assert [call_names(broker, task) for task in (1, 2)] == [["connect", "send", "send", "send", "close"], []]
+    assert [broker.call_names(task) for task in (1, 2)] == [["connect", "send", "send", "send", "close"], []]
 
 
 def test_a_failed_send_fails_the_job_and_closes_the_client(spark, tmp_path):
     broker = FakeBroker(tmp_path / "broker", outages=("send",))
     with pytest.raises(PySparkException, match="outage during send"):
         publish_to_broker(spark.range(3, numPartitions=1), ORDERS, {"fake": broker})
-    assert call_names(broker) == ["connect", "failed", "close"]
+    assert broker.call_names() == ["connect", "failed", "close"]
 
 
 def test_a_stream_does_not_send_a_finished_batch_again(spark, tmp_path, folder):
@@ -143,14 +140,18 @@ def test_a_live_receiver_keeps_what_a_failed_handler_left(spark, tmp_path, folde
         handled.append((batch_id, values_of(envelopes, "messageId")))
 
     with pytest.raises(SimulatedCrash):
-        LiveReceiver(spark, ORDERS, providers, crash, folder, 1).run(until_idle=True)
-    LiveReceiver(spark, ORDERS, providers, handle, folder, 1).run(until_idle=True)
+        LiveReceiver(spark, CONSUMED, providers, crash, folder, 1).run(until_idle=True)
+    LiveReceiver(spark, CONSUMED, providers, handle, folder, 1).run(until_idle=True)
     assert handled == [(0, ["1", "2"])]
 
 
-def test_a_live_receiver_must_acknowledge(spark, tmp_path, folder):
-    with pytest.raises(ValueError, match="ingest once"):
-        LiveReceiver(spark, ORDERS | {"acknowledge": False}, {"fake": FakeBroker(tmp_path)}, print, folder)
+def test_by_default_a_live_receiver_acknowledges_nothing_and_a_fresh_one_gets_everything_again(spark, tmp_path):
+    broker = FakeBroker(tmp_path / "broker", [[message("1"), message("2"), message("1")]])
+    for name in ("first", "second", "second"):
+        receiver = LiveTableReceiver(spark, ORDERS, {"fake": broker}, str(tmp_path / name), 1, QUICK)
+        receiver.run(until_idle=True)
+        assert values_of(receiver.delivered.read(), "messageId") == ["1", "2"]
+    assert broker.call_names() == ["connect", "receive", "receive", "receive", "close"] * 3
 
 
 def test_a_subscriber_without_an_id_misses_nothing_that_is_published_while_it_handles_a_batch(spark, tmp_path, folder):
@@ -162,7 +163,7 @@ def test_a_subscriber_without_an_id_misses_nothing_that_is_published_while_it_ha
             raise SimulatedCrash
         news.publish(f"m{len(handled)}")
 
-    options = NEWS | {"receiver.timeout": 20, "readInterval": 50}
+    options = NEWS | {"readInterval": 50}
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(LiveReceiver(spark, options, {"fake": news}, handle, folder).run)
         while not (news.count("connected") or running.done()):
@@ -198,14 +199,14 @@ def test_connected_subscribers_must_leave_a_core_and_be_able_to_stop(spark, tmp_
     providers = {"fake": FakeTopic(tmp_path)}
     with pytest.raises(ValueError, match="no core"):
         LiveReceiver(spark, NEWS, providers, print, folder, receivers=spark.sparkContext.defaultParallelism)
-    with pytest.raises(ValueError, match="receiver.timeout"):
-        LiveReceiver(spark, NEWS | {"receiver.timeout": 0}, providers, print, folder)
+    with pytest.raises(ValueError, match="readInterval"):
+        LiveReceiver(spark, NEWS | {"readInterval": 0}, providers, print, folder)
 
 
 def test_a_durable_subscriber_connects_under_its_id(spark, tmp_path, folder):
     providers = {"fake": FakeBroker(tmp_path / "broker", [[]])}
     LiveReceiver(spark, NEWS | {"clientId": "me"}, providers, print, folder).run(until_idle=True)
-    assert providers["fake"].calls()[:2] == [["connect", None, None, None, "me"], ["receive", "topic://news", 3000]]
+    assert providers["fake"].calls()[:2] == [["connect", None, None, None, "me"], ["receive", "topic://news", 1000]]
 
 
 def test_each_poll_opens_only_its_own_spool_and_still_knows_old_copies(spark, tmp_path, folder):
@@ -216,10 +217,10 @@ def test_each_poll_opens_only_its_own_spool_and_still_knows_old_copies(spark, tm
         handled.append(values_of(envelopes, "messageId"))
         assert all(f"/spools/{batch_id}/" in path or "/seen/" in path for path in envelopes.inputFiles())
 
-    receiver = LiveReceiver(spark, ORDERS, providers, handle, folder, 1, IngestLimits(chunk_messages=1, max_chunks=1))
-    receiver.run(until_idle=True)
+    one_by_one = IngestLimits(chunk_messages=1, max_chunks=1)
+    LiveReceiver(spark, CONSUMED, providers, handle, folder, 1, one_by_one).run(until_idle=True)
     assert handled == [["0"], ["1"], ["2"], ["3"], []]
-    assert receiver.handled_spools() == [f"{folder}/spools/{number}" for number in range(5)]
+    assert not list(Path(folder, "spools").iterdir())
 
 
 def test_a_task_that_writes_to_a_sealed_store_does_not_acknowledge(store, tmp_path):
@@ -227,14 +228,15 @@ def test_a_task_that_writes_to_a_sealed_store_does_not_acknowledge(store, tmp_pa
     store.seal()
     with pytest.raises(PySparkException, match="sealed"):
         ingest(store, ORDERS, {"fake": broker}, 1)
-    assert "acknowledge" not in call_names(broker)
+    assert "acknowledge" not in broker.call_names()
 
 
 def test_a_snapshot_cannot_be_cut_short_and_a_cluster_needs_a_shared_disk(store, tmp_path):
     providers = {"fake": FakeBroker(tmp_path / "broker", [[message("1")]])}
     with pytest.raises(ValueError, match="max_chunks"):
         ingest(store, ORDERS | {"acknowledge": False}, providers, 1, replace(QUICK, max_chunks=1))
-    with patch("queueframe.broker.ingest.is_local", return_value=False), pytest.raises(ValueError, match="own disk"):
+    on_a_cluster = patch("queueframe.broker.executors.is_local", return_value=False)
+    with on_a_cluster, pytest.raises(ValueError, match="own disk"):
         ingest(store, ORDERS, providers, 1)
     assert not providers["fake"].calls()
 
@@ -258,7 +260,7 @@ def test_a_stream_to_a_live_broker_can_show_its_batches(spark, tmp_path, folder,
     caplog.set_level(logging.INFO, "queueframe")
     spark.range(7, 8, numPartitions=1).write.parquet(str(tmp_path / "rows"))
     rows = stream_files(spark, str(tmp_path / "rows"), "id bigint")
-    BrokerPublisher(rows, ORDERS, {"fake": FakeBroker(tmp_path / "broker")}, folder, preview=True).catch_up()
+    BrokerPublisher(rows, ORDERS, {"fake": FakeBroker(tmp_path / "broker")}, folder).catch_up()
     assert "Batch 0\n  '[7]'" in caplog.text
 
 
@@ -275,7 +277,7 @@ def test_the_live_relay_outlasts_outages_on_both_sides(spark, tmp_path, folder,
     ]
     assert values_of(relay.quarantine.read(), "message_id") == ["blob"]
     assert "source broker is unavailable" in caplog.text
-    assert "target broker is unavailable" in caplog.text
+    assert "target is unavailable" in caplog.text
 
 
 def test_the_live_relay_stops_at_a_failure_that_is_no_outage(spark, tmp_path, folder):
