@@ -1,120 +1,118 @@
 """Find benchmark passages in training texts, also where some of their words were replaced.
 
 Words are compared in lower case and without punctuation. A text overlaps a benchmark item if, in some
-alignment, `min_matches` of `window` consecutive words agree. Such alignments are found with spaced
-seeds: hashes of the words under a fixed mask, which ignores some positions. The seeds of both sides
-are joined, and the words around each hit are compared.
+alignment, `min_matches` of `window` consecutive words agree. Such windows are found with spaced seeds:
+hashes of the words under a fixed mask, which ignores some positions. The seeds of both sides are joined,
+and the words around each hit are compared.
+
+Equal windows are folded on both sides before that, so a passage costs the same however often it occurs.
+A seed that many different windows of items share, such as one in a common prompt, is not joined at all.
+Its windows are hashed under every mask that ignores only as many words as may differ. Windows with such
+a seed in common are sure to overlap, so one item's can stand for all, and no hit has many partners.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import logging
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from queueframe.llm.blocks import MULTIPLIER, Pieces, block_bounds, hashes_of, offsets_of, readable_text
+from queueframe.llm.bloom import MAX_BITS, BloomFilter
 from queueframe.llm.corpus import KEY, join_findings, key_columns
-from queueframe.storage.workspace import materialize_counted
+from queueframe.storage.workspace import materialize, materialize_counted
 
-# The Bloom filter that spares the join most seeds. A fuller one lets more through but changes no result.
-_FILTER_BITS_PER_SEED = 64
-_MIN_FILTER_BITS = 1 << 23
-_MAX_FILTER_BITS = 1 << 28
-_PROBES = 4
+log = logging.getLogger(__name__)
 
-# What stands for the words beyond the ends of a text and of an item. They differ, and no word hashes to them.
-_BEYOND_TEXT, _BEYOND_ITEM = 0, 1
-_SEEDS_AT_ONCE = 1 << 16
-
-# Takes seeds, and gives the positions of those to keep.
-Selection = Callable[[np.ndarray], np.ndarray]
+# The Bloom filter that spares the join most windows. A fuller one lets more through but changes no result.
+_MAX_FILTER_BITS = MAX_BITS
+# A seed that more windows of items share is crowded. This changes no result either.
+_MAX_PARTNERS = 16
+# What stands for the words beyond the ends of a text. No word hashes to it.
+_BEYOND = 0
+_ROWS_AT_ONCE = 1 << 16
+_WINDOW_HASH = "xxhash64(words) AS window"
 
 
 @dataclass(frozen=True)
 class SeedFamily:
     """Masks, with `#` for a hashed word and `-` for an ignored one, and the overlap that they are sure to find.
 
-    A family with which some overlap could slip through is refused.
+    A family with which some overlap could slip through is refused. An item shorter than the window is one window,
+    of which the same share of words may differ, rounded down; it gets further masks as far as it needs them. One of
+    fewer than `min_words` words cannot be told from chance and is not searched.
     """
 
     masks: tuple[str, ...] = ("##-####", "##--#-###")
     window: int = 13
     min_matches: int = 11
+    min_words: int = 5
 
     def __post_init__(self) -> None:
         if any(mask[0] != "#" or mask[-1] != "#" or len(mask) > self.window for mask in self.masks):
             raise ValueError("A mask must start and end with '#' and fit into the window")
-        placed = [
-            {start + offset for offset in _offsets(mask)}
-            for mask in self.masks
-            for start in range(self.window - len(mask) + 1)
-        ]
-        for replaced in combinations(range(self.window), self.window - self.min_matches):
-            if not any(positions.isdisjoint(replaced) for positions in placed):
-                raise ValueError(f"No mask finds an overlap whose words {replaced} are replaced")
-
-    @property
-    def shortest(self) -> int:
-        return min(map(len, self.masks))
-
-    @property
-    def lead(self) -> int:
-        """How many words before a seed a window that holds it can start."""
-        return self.window - self.shortest
+        if not (0 < self.min_words <= self.window < 64 and 0 < self.min_matches <= self.window):
+            raise ValueError("min_words and min_matches must be from 1 to the window, which has 63 words at most")
+        for agreeing in self.full_masks(self.window):
+            if not _finds(self.masks, agreeing):
+                raise ValueError(f"No mask finds an overlap whose words agree as in {agreeing}")
+
+    def replaceable(self, length: int) -> int:
+        """How many words of a window of that length may differ."""
+        return length * (self.window - self.min_matches) // self.window
+
+    def full_masks(self, length: int) -> list[str]:
+        """A mask for each way to replace as many words of a window as may differ."""
+        ways = combinations(range(length), self.replaceable(length))
+        return ["".join("-" if at in replaced else "#" for at in range(length)) for replaced in ways]
+
+    def masks_for(self, length: int) -> list[str]:
+        """Masks that find every overlap with a window of that length."""
+        masks = [mask for mask in self.masks if len(mask) <= length]
+        for shorter in range(self.min_words, length + 1) if length < self.window else ():
+            for agreeing in self.full_masks(shorter):
+                if self.replaceable(shorter) == self.replaceable(length) and not _finds(masks, agreeing):
+                    masks.append(agreeing.strip("-"))
+        return masks
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, family: SeedFamily | None = None) -> DataFrame:
-    """One row per text, item and alignment that overlap: `doc_id`, `text_hash`, `item_id`, `first_word`, `last_word`.
+    """One row per leaked passage of a text: `doc_id`, `text_hash`, `item_id`, `first_word` and `last_word`.
 
-    The last two are the first and last agreeing word of the text, counted from 0. An item with fewer than
-    `min_matches` words must agree in full. One shorter than every mask (7 words), null or empty cannot be told
-    from chance and overlaps nothing, nor does such a text. Repeated rows on either side count once.
+    A passage runs from the first to the last agreeing word, counted from 0, of windows that overlap items and each
+    other; `item_id` is the least of those items. Null and empty texts overlap nothing. Nor do null, empty and too
+    short items, of which a warning gives the number; see `search_report`. Repeated rows on either side count once,
+    and an empty table on either side gives no rows.
     """
-    family = family or SeedFamily()
-    items = benchmark.select("item_id", readable_text().alias("text")).distinct()
-    item_seeds, n_seeds = materialize_counted(_seeds(items, family, _BEYOND_ITEM))
-    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds, n_seeds))
-    texts = docs.select(*key_columns(), readable_text().alias("text"))
-    hits = _seeds(texts, family, _BEYOND_TEXT, lambda seeds: _passing(bloom.value, seeds))
-
-    pairs = hits.alias("doc").join(item_seeds.alias("item"), "seed")
-    agreeing = sum(
-        F.when(F.col("doc.context")[at] == F.col("item.context")[at], 1 << at).otherwise(0).cast("bigint")
-        for at in range(family.lead + family.window)
-    )
-    aligned = pairs.select(
+    search = _Search(docs, benchmark, family or SeedFamily())
+    least_item, digits = F.min("item_id").alias("item_id"), F.bin("agreeing")
+    leaked = search.matches().groupBy("window").agg(least_item, F.bit_or("agreeing").alias("agreeing"))
+    # Both sides are stored, so that the join can be split at a window that very many texts hold.
+    spans = search.text_windows.selectExpr(*KEY, "start", _WINDOW_HASH).join(materialize(leaked), "window").select(
         *KEY,
         "item_id",
-        (F.col("doc.position") - F.col("item.position")).alias("shift"),
-        (F.col("doc.position") - family.lead).alias("origin"),
-        F.least("item.n_words", F.lit(family.min_matches)).alias("needed"),
-        agreeing.alias("agreeing"),
-    )
-    windows = F.lit([(1 << family.window) - 1 << start for start in range(family.lead + 1)])
-    verified = F.col("agreeing").bitwiseAND(F.col("window"))
-    digits = F.bin(verified)
-    return (
-        aligned.withColumn("window", F.explode(windows))
-        .where(F.bit_count(verified) >= F.col("needed"))
-        .groupBy(*KEY, "item_id", "shift")
-        .agg(
-            F.min(F.col("origin") + F.instr(F.reverse(digits), "1") - 1).alias("first_word"),
-            F.max(F.col("origin") + F.length(digits) - 1).alias("last_word"),
-        )
-        .drop("shift")
+        (F.col("start") + F.instr(F.reverse(digits), "1") - 1).alias("first_word"),
+        (F.col("start") + F.length(digits) - 1).alias("last_word"),
     )
+    in_order = Window.partitionBy(*KEY).orderBy("first_word")
+    reach = F.max("last_word").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    opening = F.when(F.col("first_word") > F.coalesce(reach, F.lit(-1)), F.col("first_word"))
+    passages = spans.withColumn("opening", opening).withColumn("first_word", F.max("opening").over(in_order))
+    merged = passages.groupBy(*KEY, "first_word").agg(least_item, F.max("last_word").alias("last_word"))
+    return merged.select(*KEY, "item_id", "first_word", "last_word")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, family: SeedFamily | None = None) -> DataFrame:
     """Every row of `docs` with `contaminated`, `n_overlaps` and `longest_overlap` in words (0 if there is none).
 
-    They replace columns of the same name. See `find_overlaps` for null, empty and short texts.
+    They replace columns of the same name. See `find_overlaps` for the passages counted, and for odd rows.
     """
     findings = (
         find_overlaps(docs, benchmark, family)
@@ -127,52 +125,157 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, family: SeedFamily
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, family: SeedFamily | None = None) -> DataFrame:
     """The rows of `docs`, unchanged, that overlap no benchmark item."""
-    return join_findings(docs, find_overlaps(docs, benchmark, family).select(*KEY).distinct(), "left_anti")
+    search = _Search(docs, benchmark, family or SeedFamily())
+    leaked = materialize(search.matches().select("window").distinct())
+    hits = search.text_windows.selectExpr(*KEY, _WINDOW_HASH).join(leaked, "window", "left_semi")
+    return join_findings(docs, hits.select(*KEY).distinct(), "left_anti")
+
+
+def search_report(benchmark: DataFrame, family: SeedFamily | None = None) -> DataFrame:
+    """For each distinct item, its `item_id`, `n_words` and whether it is `searched`."""
+    n_words = F.size("words")
+    searched = n_words >= (family or SeedFamily()).min_words
+    return _items(benchmark).select("item_id", n_words.alias("n_words"), searched.alias("searched"))
+
+
+class _Search:
+    """The distinct windows of the items, and the `text_windows` that may share a seed with one."""
+
+    def __init__(self, docs: DataFrame, benchmark: DataFrame, family: SeedFamily) -> None:
+        self._family = family
+        items = materialize(_items(benchmark)).withColumn("length", F.least(F.size("words"), F.lit(family.window)))
+        sizes = items.groupBy("length").agg(F.expr("count(*) AS items"), F.expr("sum(size(words)) AS words")).collect()
+        if n_short := sum(size.items for size in sizes if size.length < family.min_words):
+            log.warning("%d benchmark items have fewer than %d words and are not searched", n_short, family.min_words)
+        lengths = {family.window, *(size.length for size in sizes if size.length >= family.min_words)}
+        masks = self._masks = {length: family.masks_for(length) for length in sorted(lengths)}
+
+        searched = items.where(F.col("length") >= family.min_words)
+        n_seeds = sum(size.words * len(masks.get(size.length, ())) for size in sizes)
+        seeds = searched.select("words").mapInArrow(lambda batches: _item_seeds(batches, masks), "seed bigint")
+        bloom = docs.sparkSession.sparkContext.broadcast(BloomFilter.of(seeds, 2 * n_seeds, _MAX_FILTER_BITS))
+        texts = docs.select(*key_columns(), readable_text().alias("text"))
+        schema = f"{texts.drop('text').schema.toDDL()}, start bigint, words array<int>"
+        hit = texts.mapInArrow(lambda batches: _hit_windows(batches, masks, bloom.value.passing), schema)
+        self.text_windows = materialize(hit)
+        windows = F.expr("explode(transform(sequence(1, size(words) - length + 1), at -> slice(words, at, length)))")
+        each = searched.select("item_id", windows.alias("words"))
+        self._item_windows = materialize(each.groupBy("words").agg(F.min("item_id").alias("item_id")))
+
+    def matches(self) -> DataFrame:
+        """The hash of each text `window` that overlaps items, in rows with `item_id` and the `agreeing` words' bits.
+
+        Not every item has a row, but the least one has, and every agreeing word is in some row.
+        """
+        texts, items = self.text_windows.select("words").distinct(), self._item_windows
+        placed = {length: _placements(masks, length) for length, masks in self._masks.items()}
+        texts, items = _with_seeds(texts, placed), _with_seeds(items, placed)
+        crowded, n_crowded = materialize_counted(items.groupBy("seed").count().where(F.col("count") > _MAX_PARTNERS))
+        if n_crowded:
+            full = {length: self._family.full_masks(length) for length in self._masks}
+            fine_texts, fine_items = (
+                _with_seeds(side.join(crowded, "seed", "left_semi").drop("seed").distinct(), full)
+                for side in (texts, items)
+            )
+            folded = fine_items.groupBy("seed").agg(F.min("item_id").alias("item_id"), F.min("words").alias("words"))
+            texts, items = texts.unionByName(fine_texts), items.join(crowded, "seed", "left_anti").unionByName(folded)
+        pairs = texts.join(items.withColumnRenamed("words", "item_words"), "seed")
+        same = "zip_with(words, item_words, (ours, theirs) -> bigint(ours = theirs))"
+        compared = pairs.selectExpr("*", f"aggregate(reverse({same}), 0L, (bits, bit) -> 2 * bits + bit) AS agreeing")
+        needed = F.lit([length - self._family.replaceable(length) for length in range(self._family.window + 1)])
+        verified = compared.where(F.bit_count("agreeing") >= needed[F.size("words")])
+        return verified.selectExpr(_WINDOW_HASH, "item_id", "agreeing")
 
 
 def _offsets(mask: str) -> list[int]:
     return [offset for offset, sign in enumerate(mask) if sign == "#"]
 
 
-def _seeds(rows: DataFrame, family: SeedFamily, beyond: int, select: Selection | None = None) -> DataFrame:
-    """A row per seed that `select` picks, with the word hashes around it and the other columns of its text."""
+def _placements(masks: Sequence[str], length: int) -> list[str]:
+    """The masks at each place in a window of that length."""
+    return ["-" * start + mask for mask in masks for start in range(length - len(mask) + 1)]
+
+
+def _finds(masks: Sequence[str], agreeing: str) -> bool:
+    """Whether some mask fits on the agreeing words of a window."""
+    return any(set(_offsets(placed)) <= set(_offsets(agreeing)) for placed in _placements(masks, len(agreeing)))
+
 
-    def seeds_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_seeds(windows: DataFrame, masks: Mapping[int, Sequence[str]]) -> DataFrame:
+    """Each window of `words` with its `seed` under each of the masks for its length."""
+
+    def as_bits(length: int) -> Column:
+        return F.expr(f"array({', '.join(f'{sum(1 << at for at in _offsets(mask))}L' for mask in masks[length])})")
+
+    by_length = F.create_map(*(item for length in masks for item in (F.lit(length), as_bits(length))))
+    hashed = (F.expr(f"IF(bit_get(mask, {at}) = 1, get(words, {at}), NULL)") for at in range(max(masks)))
+    masked = windows.withColumn("mask", F.explode(by_length[F.size("words")]))
+    return masked.withColumn("seed", F.xxhash64("mask", F.size("words"), *hashed)).drop("mask")
+
+
+def _items(benchmark: DataFrame) -> DataFrame:
+    """The distinct items, with the hashes of their `words` in place of the text."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch[bounds] for batch in batches for bounds in block_bounds(batch["text"])):
             owner, words = _word_hashes(block["text"])
             starts = offsets_of(np.bincount(owner, minlength=len(block)))
-            for at, seeds in _hash_under_masks(words, owner, family.masks, select):
-                first, end = starts[owner[at]], starts[owner[at] + 1]
-                around = at[:, None] + np.arange(-family.lead, family.window)
-                inside = (around >= first[:, None]) & (around < end[:, None])
-                context = np.where(inside, words.take(around, mode="clip").astype(np.int32) | 2, beyond)
-                carried = block.drop_columns("text").take(owner[at])
-                columns = {
-                    "seed": seeds.view(np.int64),
-                    "position": at - first,
-                    "n_words": end - first,
-                    "context": pa.ListArray.from_arrays(np.arange(len(at) + 1) * context.shape[1], context.ravel()),
-                }
-                yield pa.record_batch(dict(zip(carried.schema.names, carried.columns, strict=True)) | columns)
-
-    added = "seed bigint, position bigint, n_words bigint, context array<int>"
-    return rows.mapInArrow(seeds_of, f"{rows.drop('text').schema.toDDL()}, {added}")
-
-
-def _hash_under_masks(
-    words: np.ndarray, owner: np.ndarray, masks: Sequence[str], select: Selection | None
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The places and values of the selected seeds that lie within one text, a bounded number at a time."""
-    for number, mask in enumerate(masks):
-        places = len(words) - len(mask) + 1
-        for start in range(0, places, _SEEDS_AT_ONCE):
-            seeds = np.full(min(_SEEDS_AT_ONCE, places - start), number, np.uint64)
-            for offset in _offsets(mask):
-                seeds += words[start + offset :][: len(seeds)]
-                seeds *= MULTIPLIER
-            at = start + (select(seeds) if select else np.arange(len(seeds)))
-            if len(at := at[owner[at] == owner[at + len(mask) - 1]]):
-                yield at, seeds[at - start]
+            yield block.drop_columns("text").append_column("words", pa.ListArray.from_arrays(starts, words))
+
+    items = benchmark.select("item_id", readable_text().alias("text")).distinct()
+    return items.mapInArrow(hashed, f"{items.drop('text').schema.toDDL()}, words array<int>")
+
+
+def _item_seeds(batches: Iterator[pa.RecordBatch], masks: Mapping[int, Sequence[str]]) -> Iterator[pa.RecordBatch]:
+    """The keys of the Bloom filter: each seed of an item, alone and plus the length of the item's windows."""
+    for batch in batches:
+        lengths = np.minimum(pc.list_value_length(batch["words"]).to_numpy(), max(masks))
+        for length, chosen in masks.items():
+            items = batch["words"].filter(lengths == length)
+            words, owner = items.flatten().to_numpy().astype(np.uint64), pc.list_parent_indices(items).to_numpy()
+            for mask in chosen:
+                _, seeds = _hash_under_mask(words, owner, mask, lambda seeds: np.arange(len(seeds)))
+                yield pa.record_batch({"seed": np.concatenate((seeds, seeds + length)).view(np.int64)})
+
+
+def _hit_windows(
+    batches: Iterator[pa.RecordBatch], masks: Mapping[int, Sequence[str]], passing: Callable[[np.ndarray], np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    """Once each, the windows of texts that hold a seed which passes. They may reach beyond the ends of their text."""
+    for block in (batch[bounds] for batch in batches for bounds in block_bounds(batch["text"])):
+        owner, words = _word_hashes(block["text"])
+        starts, wide = offsets_of(np.bincount(owner, minlength=len(block))), words.astype(np.uint64)
+        hits = {mask: _hash_under_mask(wide, owner, mask, passing) for mask in set().union(*masks.values())}
+        for length, chosen in masks.items():
+            # A window is told by its text and its end, packed into one number.
+            ends = []
+            for mask in chosen:
+                at = hits[mask][0][passing(hits[mask][1] + length)]
+                ends += [owner[at] << 32 | at + reach for reach in range(len(mask), length + 1)]
+            ends = np.unique(np.concatenate(ends))
+            for first in range(0, len(ends), _ROWS_AT_ONCE):
+                text, end = np.divmod(ends[first : first + _ROWS_AT_ONCE], 1 << 32)
+                places = end[:, None] + np.arange(-length, 0)
+                inside = (places >= starts[text, None]) & (places < starts[text + 1, None])
+                found = np.where(inside, words.take(places, mode="clip"), _BEYOND).ravel()
+                rows = block.select(KEY).take(text).append_column("start", pa.array(end - length - starts[text]))
+                yield rows.append_column("words", pa.ListArray.from_arrays(np.arange(len(text) + 1) * length, found))
+
+
+def _hash_under_mask(
+    words: np.ndarray, owner: np.ndarray, mask: str, select: Callable[[np.ndarray], np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places and values of the seeds within one text whose positions `select` gives."""
+    places, found = len(words) - len(mask) + 1, [(np.zeros(0, np.int64), words[:0])]
+    for start in range(0, places, _ROWS_AT_ONCE):
+        seeds = np.full(min(_ROWS_AT_ONCE, places - start), sum(1 << at for at in _offsets(mask)), np.uint64)
+        for offset in _offsets(mask):
+            seeds += words[start + offset :][: len(seeds)]
+            seeds *= MULTIPLIER
+        at = start + select(seeds)
+        at = at[owner[at] == owner[at + len(mask) - 1]]
+        found.append((at, seeds[at - start]))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -180,30 +283,4 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     pieces = Pieces.of(pc.utf8_split_whitespace(texts))
     forms = pc.replace_substring_regex(pc.utf8_lower(pieces.distinct), r"[^\pL\pN]+", "")
     words = pieces.without_empty(forms)
-    return words.owner, hashes_of(forms)[words.ids]
-
-
-def _bloom_filter(seeds: DataFrame, n_seeds: int) -> np.ndarray:
-    """The filter's bits, put together by Spark. Its size is bounded however large the benchmark is."""
-    bits = min(max(1 << (n_seeds * _FILTER_BITS_PER_SEED).bit_length(), _MIN_FILTER_BITS), _MAX_FILTER_BITS)
-    high, low = F.shiftrightunsigned("seed", 32), F.col("seed").bitwiseAND(0xFFFFFFFF)
-    probes = F.array(*((high + probe * low) % bits for probe in range(_PROBES)))
-    filled = (
-        seeds.select(F.explode(probes).alias("bit"))
-        .groupBy(F.shiftright("bit", 6).alias("word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("bits"))
-        .toArrow()
-    )
-    words = np.zeros(bits // 64, "<i8")
-    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return words.view(np.uint8)
-
-
-def _passing(bloom: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """The positions of the seeds that the filter may hold."""
-    at = np.arange(len(seeds))
-    for probe in range(_PROBES):
-        bit = ((seeds >> 32) + probe * (seeds & 0xFFFFFFFF)).view(np.int64) & 8 * len(bloom) - 1
-        present = np.flatnonzero(bloom[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
-        at, seeds = at[present], seeds[present]
-    return at
+    return words.owner, (hashes_of(forms).astype(np.int32) | 1)[words.ids]

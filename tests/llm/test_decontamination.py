@@ -10,7 +10,13 @@ import pytest
 
 from queueframe.llm import corpus, decontamination
 from queueframe.llm.corpus import SCHEMAS
-from queueframe.llm.decontamination import SeedFamily, find_overlaps, flag_contaminated, remove_contaminated
+from queueframe.llm.decontamination import (
+    SeedFamily,
+    find_overlaps,
+    flag_contaminated,
+    remove_contaminated,
+    search_report,
+)
 from tests.llm.texts import by_id, document, documents, numbered, prose, with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -21,16 +27,30 @@ def benchmark(spark, *texts):
     return frame(spark, enumerate(texts), SCHEMAS["benchmark"])
 
 
-def brute_force(text: str, item: str) -> set[tuple[int, int]]:
-    """The first and last agreeing word of each alignment in which 11 of 13 consecutive words agree."""
-    words, wanted = (re.findall(r"\w+", value.lower()) for value in (text, item))
-    found = set()
-    for shift in range(-len(wanted), len(words)):
-        agree = [at for at, word in enumerate(words) if 0 <= at - shift < len(wanted) and wanted[at - shift] == word]
-        runs = [agree[i : i + 11] for i in range(len(agree) - 10) if agree[i + 10] - agree[i] < 13]
-        if runs:
-            found.add((runs[0][0], runs[-1][-1]))
-    return found
+def brute_force(text: str, items: list[str]) -> set[tuple[int, int, int]]:
+    """The least item, first word and last word of each passage, by trying every window of every item everywhere."""
+    words, spans, passages = re.findall(r"\w+", text.lower()), set(), []
+    for item_id, wanted in enumerate(re.findall(r"\w+", item.lower()) for item in items):
+        size = min(len(wanted), 13)
+        needed = size - (size >= 7) - (size >= 13)
+        for window in {tuple(wanted[at : at + size]) for at in range(len(wanted) - size + 1)} if size >= 5 else ():
+            for start in range(-2, len(words)):
+                agree = [at for at, word in enumerate(window, start) if 0 <= at < len(words) and words[at] == word]
+                if len(agree) >= needed:
+                    spans.add((agree[0], agree[-1], item_id))
+    for first, last, item_id in sorted(spans):
+        if passages and first <= passages[-1][2]:
+            least, first, end = passages.pop()
+            item_id, last = min(least, item_id), max(end, last)
+        passages.append((item_id, first, last))
+    return set(passages)
+
+
+def assert_equals_brute_force(spark, texts, items):
+    expected = {(number, *passage): 1 for number, text in enumerate(texts) for passage in brute_force(text, items)}
+    found = find_overlaps(numbered(spark, texts), benchmark(spark, *items))
+    assert len(expected) > 20
+    assert rows_of(found, "doc_id", "item_id", "first_word", "last_word") == expected
 
 
 def test_every_way_to_replace_two_words_is_found_and_none_to_replace_three(spark):
@@ -40,21 +60,27 @@ def test_every_way_to_replace_two_words_is_found_and_none_to_replace_three(spark
     assert flagged == {number: len(way) == 2 for number, way in enumerate(ways)}
 
 
-@pytest.mark.parametrize("filter_bits", [1 << 28, 64])
-def test_overlaps_equal_a_brute_force_search_however_full_the_filter_is(spark, monkeypatch, filter_bits):
+@pytest.mark.parametrize(("filter_bits", "max_partners"), [(1 << 28, 16), (64, 1)])
+def test_overlaps_equal_a_brute_force_search_however_full_or_crowded(spark, monkeypatch, filter_bits, max_partners):
     monkeypatch.setattr(decontamination, "_MAX_FILTER_BITS", filter_bits)
+    monkeypatch.setattr(decontamination, "_MAX_PARTNERS", max_partners)
     draw = random.Random(5)
-    items = [" ".join(draw.choices("abc", k=draw.randint(11, 30))) for _ in range(6)]
-    texts = [" ".join(draw.choices("abc", k=draw.randint(0, 400))) for _ in range(40)] + items
-    expected = {
-        (number, item_id, *span)
-        for number, text in enumerate(texts)
-        for item_id, item in enumerate(items)
-        for span in brute_force(text, item)
-    }
-    found = find_overlaps(numbered(spark, texts), benchmark(spark, *items))
-    assert len(expected) > 20
-    assert set(rows_of(found, "doc_id", "item_id", "first_word", "last_word")) == expected
+    items = [" ".join(draw.choices("abc", k=length)) for length in (30, 22, 13, 40, 12, 10, 7, 6, 4)]
+    texts = [" ".join(draw.choices("abc", k=draw.randint(0, 400))) for _ in range(40)]
+    assert_equals_brute_force(spark, texts + items, items)
+
+
+def test_runs_of_one_word_and_a_shared_prompt_do_not_multiply(spark):
+    def with_prompt(side, count):
+        return [f"{' '.join(ITEM)} now {' '.join(f'{side}{n}x{at}' for at in range(8))}" for n in range(count)]
+
+    def n_matches(size):
+        texts, items = ["0 " * 50 * size, *with_prompt("text", size)], ["0 " * 3 * size, *with_prompt("item", size)]
+        return decontamination._Search(numbered(spark, texts), benchmark(spark, *items), SeedFamily()).matches().count()
+
+    assert n_matches(400) <= 4 * n_matches(100)
+    items = ["0 " * 30, *with_prompt("item", 30)]
+    assert_equals_brute_force(spark, ["0 " * 500, *with_prompt("text", 25), items[9][20:]], items)
 
 
 def test_case_punctuation_and_line_breaks_hide_nothing_even_at_the_end_of_a_long_text(spark):
@@ -69,10 +95,16 @@ def test_a_passage_does_not_run_from_one_text_into_the_next(spark):
     assert find_overlaps(docs, benchmark(spark, " ".join(ITEM))).isEmpty()
 
 
-def test_short_items_must_agree_in_full_and_very_short_ones_are_ignored(spark):
-    docs = numbered(spark, ["x a b c d e f g h y", "x a b X d e f g h y", "p q r"])
-    flagged = flag_contaminated(docs, benchmark(spark, "a b c d e f g h", "p q r", "", None))
-    assert by_id(flagged, "contaminated") == {0: True, 1: False, 2: False}
+def test_short_items_are_found_with_any_one_word_replaced_and_too_short_ones_are_reported(spark, caplog):
+    items = [[f"i{size}x{at}" for at in range(size)] for size in range(4, 13)]
+    cases = [(item, replaced) for item in items for replaced in range(-1, len(item))]
+    texts = [" ".join("other" if at == replaced else word for at, word in enumerate(item)) for item, replaced in cases]
+    table = benchmark(spark, *map(" ".join, items), "", None)
+    expected = [len(item) >= (5 if replaced < 0 else 7) for item, replaced in cases]
+    assert by_id(flag_contaminated(numbered(spark, texts), table), "contaminated") == dict(enumerate(expected))
+    assert "3 benchmark items have fewer than 5 words" in caplog.text
+    assert set(rows_of(search_report(table).where("NOT searched"), "item_id", "n_words")) == {(0, 4), (9, 0), (10, 0)}
+    assert find_overlaps(numbered(spark, texts[:2]), table, SeedFamily(min_words=1)).count() == 1
 
 
 @pytest.mark.parametrize("broadcast_rows", [1000, -1])
