@@ -6,7 +6,9 @@ differ. So pairs are discarded by the largest difference in the table, and only
 
 To spread the table over tasks it is dealt into buckets by blocks of bits: of one block more than bits
 may differ, two close fingerprints agree in at least one. A crowded bucket is dealt again in the same
-way by the bits that are left, so every bucket is small and no link is lost.
+way by the bits that vary in it, so every bucket is small and no link is lost. Before that, what is known
+to be connected gets one label. Only different labels are compared, and a bucket of one label is done, so
+a dense cluster is not linked over and over.
 """
 
 from __future__ import annotations
@@ -56,7 +58,7 @@ def near_duplicate_groups(
     Fingerprints that differ in at most `max_distance` bits are linked, and a group is what links connect. Its
     `component_id` is its smallest `doc_id`; that is null only if all its ids are. `leads` marks the rows with that
     id, and of several such the ones with the least text hash. Texts without a word link like any other.
-    `max_bucket` bounds the fingerprints that meet in one sweep and changes no result.
+    `max_bucket` bounds the fingerprints that meet in one sweep and changes no result. An empty table gives no rows.
     """
     rows = materialize(docs.select(*key_columns(), fingerprint(shingle_words).alias("fingerprint")))
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), *KEY)
@@ -91,27 +93,33 @@ def remove_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance
 def close_fingerprints(fingerprints: DataFrame, max_distance: int, max_bucket: int) -> DataFrame:
     """Links (`a`, `b`) that connect the same distinct values of `fingerprint` as all close pairs would.
 
-    A sweep links each fingerprint only to the first that it is connected with, so there are fewer links than rows.
+    A sweep links each label only to the first that it is connected with, so there are a few links per fingerprint.
     """
     if not 0 <= max_distance < BITS or max_bucket < 2**max_distance:
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}, and max_bucket at least 2 ** max_distance")
-    distances = F.array(*(F.bit_count(F.col("fingerprint").bitwiseXOR(pivot)).cast("tinyint") for pivot in pivots()))
-    table = fingerprints.select("fingerprint", distances.alias("distances"), F.lit(0).cast("bigint").alias("agreed"))
-    links, masks = [], {0}
-    while masks:
-        finer = {mask: _with_one_more_block(mask, max_distance + 1) for mask in masks}
-        choices = F.create_map(*(_long(item) for mask, more in finer.items() for item in (mask, more)))
-        table = table.withColumn("agreed", F.explode(choices[F.col("agreed")]))
-        table = table.withColumn("value", F.col("fingerprint").bitwiseAND(F.col("agreed")))
-        sizes = table.groupBy(*_BUCKET).agg(F.count("*").alias("size"))
-        crowded, n_crowded = materialize_counted(sizes.where(F.col("size") > max_bucket).drop("size"))
-        if not n_crowded:
-            links.append(_sweep_buckets(table, max_distance))
-            break
-        links.append(_sweep_buckets(table.join(crowded, list(_BUCKET), "left_anti"), max_distance))
-        table = materialize(table.join(crowded, list(_BUCKET), "left_semi").dropDuplicates(["fingerprint", "agreed"]))
-        masks = {row.agreed for row in crowded.select("agreed").distinct().collect()}
-    return reduce(DataFrame.union, links)
+    blocks = [_signed(sum(1 << int(bit) for bit in block)) for block in np.array_split(range(BITS), max_distance + 1)]
+    table = fingerprints.selectExpr("fingerprint", "fingerprint AS label", "0L AS agreed")
+    table = _deal(table, F.lit(blocks).cast("array<bigint>"))
+    crowded, n_crowded = materialize_counted(_crowded_buckets(table, max_bucket))
+    if not n_crowded:
+        return _sweep_buckets(table, max_distance, max_bucket)
+
+    # Sweeping crowded buckets in slices misses some pairs, but connects most of a dense cluster.
+    crowd = materialize(table.join(crowded, list(_BUCKET), "left_semi"))
+    known = _sweep_buckets(table.join(crowded, list(_BUCKET), "left_anti"), max_distance, max_bucket)
+    known = known.union(_sweep_buckets(crowd, max_distance, max_bucket, in_slices=True))
+    labels = materialize(connected_components(known))
+    links = [labels.where("node != label").toDF("a", "b")]
+    labelled = crowd.drop("label").join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    crowd = labelled.withColumn("label", F.coalesce("label", "fingerprint"))
+    while n_crowded:
+        crowd = materialize(crowd)
+        open_buckets = materialize(_blocks_of_varying_bits(crowd, max_distance + 1))
+        table = materialize(_deal(crowd.join(open_buckets, list(_BUCKET)), F.col("blocks")))
+        crowded, n_crowded = materialize_counted(_crowded_buckets(table, max_bucket))
+        links.append(_sweep_buckets(table.join(crowded, list(_BUCKET), "left_anti"), max_distance, max_bucket))
+        crowd = table.join(crowded, list(_BUCKET), "left_semi").distinct()
+    return reduce(DataFrame.union, links).distinct()
 
 
 def pivots() -> list[int]:
@@ -124,14 +132,27 @@ def _signed(bits: int) -> int:
     return (bits + 2 ** (BITS - 1)) % 2**BITS - 2 ** (BITS - 1)
 
 
-def _long(value: int | list[int]) -> Column:
-    return F.lit(value).cast("array<bigint>" if isinstance(value, list) else "bigint")
+def _deal(table: DataFrame, blocks: Column) -> DataFrame:
+    """Each row once for each of the blocks, in the bucket of those that also agree with it in that block."""
+    dealt = table.withColumn("block", F.explode(blocks)).withColumn("agreed", F.expr("agreed | block"))
+    return dealt.selectExpr("fingerprint", "label", "agreed", "fingerprint & agreed AS value")
+
 
+def _crowded_buckets(table: DataFrame, max_bucket: int) -> DataFrame:
+    return table.groupBy(*_BUCKET).count().where(F.col("count") > max_bucket).drop("count")
 
-def _with_one_more_block(mask: int, blocks: int) -> list[int]:
-    """`mask` together with each of so many blocks into which the other bits are cut."""
-    free = [bit for bit in range(BITS) if not mask >> bit & 1]
-    return [_signed(mask | sum(1 << bit for bit in block.tolist())) for block in np.array_split(free, blocks)]
+
+def _blocks_of_varying_bits(table: DataFrame, n_blocks: int) -> DataFrame:
+    """For each bucket with several labels, `blocks` that share out all bits so that each splits it about equally."""
+    ones = F.array(*(F.expr(f"sum(bit_get(fingerprint, {bit}))") for bit in range(BITS))).alias("ones")
+    is_open = F.expr("min(label) < max(label) AS is_open")
+    buckets = table.groupBy(*_BUCKET).agg(ones, F.count("*").alias("size"), is_open)
+    evenest_first = "array_sort(transform(ones, (n, bit) -> struct(abs(size - 2 * n), bit AS bit))).bit AS bits"
+    # The bits are dealt to the blocks forwards and backwards in turn.
+    turn = f"least(rank % {2 * n_blocks}, {2 * n_blocks - 1} - rank % {2 * n_blocks})"
+    own = f"transform(bits, (bit, rank) -> IF({turn} = number, shiftleft(1L, bit), 0L))"
+    blocks = f"transform(sequence(0, {n_blocks - 1}), number -> aggregate({own}, 0L, (block, bit) -> block | bit))"
+    return buckets.where("is_open").selectExpr(*_BUCKET, evenest_first).selectExpr(*_BUCKET, f"{blocks} AS blocks")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
@@ -145,34 +166,42 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(hashes), bitorder="little").tobytes(), "little", signed=True)
 
 
-def _sweep_buckets(table: DataFrame, max_distance: int) -> DataFrame:
+def _sweep_buckets(table: DataFrame, max_distance: int, max_bucket: int, in_slices: bool = False) -> DataFrame:
+    """Links between the labels of close fingerprints in a bucket, or only in a slice of `max_bucket` of its rows."""
+    reference = np.array(pivots(), np.int64)
+
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The last bucket of a batch may go on in the next, so its rows are swept again with those.
         open_bucket = []
         for batch in batches:
             rows = pa.concat_batches([*open_bucket, batch])
-            agreed, value, bits = (rows[name].to_numpy() for name in (*_BUCKET, "fingerprint"))
-            bucket = np.cumsum(np.concatenate(([False], (agreed[1:] != agreed[:-1]) | (value[1:] != value[:-1]))))
-            distances = rows["distances"].flatten().to_numpy().reshape(-1, N_PIVOTS)
-            root = _forest(len(rows), *_close_pairs(bucket, distances, bits.view(np.uint64), max_distance))
-            joined = bits[root] != bits
-            yield pa.record_batch({"a": bits[root[joined]], "b": bits[joined]})
+            agreed, value, bits, label = (rows[name].to_numpy() for name in (*_BUCKET, "fingerprint", "label"))
+            opens = np.concatenate(([True], (agreed[1:] != agreed[:-1]) | (value[1:] != value[:-1])))
+            place = np.arange(len(rows))
+            bucket = np.cumsum((place - np.maximum.accumulate(place * opens)) % max_bucket == 0)
+            distances = np.bitwise_count((bits[:, None] ^ reference).view(np.uint64)).view(np.int8)
+            order = np.lexsort((distances[:, 0], bucket))
+            labels, group = np.unique(label[order], return_inverse=True)
+            pairs = _close_pairs(bucket, group, distances[order], bits[order].view(np.uint64), max_distance)
+            root = labels[_forest(len(labels), *group[pairs])]
+            yield pa.record_batch({"a": root[root != labels], "b": labels[root != labels]})
             open_bucket = [rows.slice(np.searchsorted(bucket, bucket[-1]))]
 
-    ordered = table.repartition(*_BUCKET).sortWithinPartitions(*_BUCKET, F.col("distances")[0])
-    return ordered.mapInArrow(sweep, "a bigint, b bigint")
+    placed = table.repartitionByRange(*_BUCKET, "fingerprint") if in_slices else table.repartition(*_BUCKET)
+    return placed.sortWithinPartitions(*_BUCKET, "fingerprint").mapInArrow(sweep, "a bigint, b bigint")
 
 
-def _close_pairs(bucket: np.ndarray, distances: np.ndarray, bits: np.ndarray, limit: int) -> np.ndarray:
-    """Both ends of the close pairs, among rows in order of bucket and of the distance to the first pivot."""
-    place = bucket * (BITS + limit + 1) + distances[:, 0]
+def _close_pairs(bucket: np.ndarray, group: np.ndarray, table: np.ndarray, bits: np.ndarray, limit: int) -> np.ndarray:
+    """Both ends of the close pairs across groups, among rows in order of bucket and of the first pivot's distance."""
+    place = bucket * (BITS + limit + 1) + table[:, 0]
     stop = np.searchsorted(place, place + limit, side="right")
     rows, found = np.arange(len(place)), [np.zeros((2, 0), np.int64)]
     for offset in range(1, len(place)):
         rows = rows[rows + offset < stop[rows]]
         if not len(rows):
             break
-        survivors = rows[np.abs(distances[rows] - distances[rows + offset]).max(axis=1) <= limit]
+        apart = rows[group[rows] != group[rows + offset]]
+        survivors = apart[np.abs(table[apart] - table[apart + offset]).max(axis=1) <= limit]
         close = survivors[np.bitwise_count(bits[survivors] ^ bits[survivors + offset]) <= limit]
         found.append(np.stack((close, close + offset)))
     return np.hstack(found)

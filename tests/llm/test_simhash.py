@@ -7,6 +7,7 @@ import re
 from collections import defaultdict
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
@@ -25,11 +26,13 @@ def plain_fingerprint(text: str | None) -> int:
 
 
 def groups_of(links) -> set[frozenset]:
-    group = defaultdict(set)
-    for a, b in links:
-        merged = group[a] | group[b] | {a, b}
-        group.update(dict.fromkeys(merged, merged))
-    return set(map(frozenset, group.values()))
+    group = {}
+    for ends in links:
+        smaller, larger = sorted((group.setdefault(node, {node}) for node in ends), key=len)
+        if smaller is not larger:
+            larger |= smaller
+            group.update(dict.fromkeys(smaller, larger))
+    return set(map(frozenset, {id(members): members for members in group.values()}.values()))
 
 
 def is_close(a: int, b: int) -> bool:
@@ -69,6 +72,16 @@ def test_no_link_is_lost_in_crowded_buckets_or_between_batches(spark, max_bucket
     assert groups_of(links) == groups_of(pair for pair in combinations(signed, 2) if is_close(*pair))
 
 
+def test_a_dense_cluster_gives_few_links_and_the_groups_of_all_pairs(spark):
+    draw = np.random.default_rng(9)
+    flips = draw.random((6000, 63)) < draw.permutation(0.4 * 0.9 ** np.arange(63))
+    values = np.unique(flips @ (1 << np.arange(63)))
+    pairs = np.argwhere(np.triu(np.bitwise_count(values[:, None] ^ values) <= 3, 1))
+    links = list(rows_of(close_fingerprints(frame(spark, zip(values.tolist()), "fingerprint bigint"), 3, 256)))
+    assert len(links) < 2 * len(values) < len(pairs) / 5
+    assert groups_of(links) == groups_of(values[pairs].tolist())
+
+
 def test_long_paths_stars_and_repeated_links(spark):
     links = [*pairwise(range(200)), *((1000, leaf) for leaf in range(1001, 1300)), (-1, -2), (-2, -1), (-1, -2)]
     members = defaultdict(set)
