@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from queueframe.llm.corpus import KEY, key_columns, label_sizes, labelled_texts, sample_per_label
 from queueframe.storage.workspace import materialize
 
-# These two bound the model, which is broadcast, to 64 MiB.
 BUCKETS = 1 << 17
-MAX_DOMAINS = 64
+# Up to so many domains the model has 64 MiB at most and is broadcast. A larger one is joined, with the same result.
+BROADCAST_DOMAINS = 64
 
 _SMOOTHING = 0.1
 
@@ -27,10 +27,16 @@ class DomainClassifier:
     weights: DataFrame
 
 
-def train_domain_classifier(labelled: DataFrame, label_column: str, rows_per_domain: int = 2000) -> DomainClassifier:
-    """Learn from about `rows_per_domain` texts of each non-null label, and the priors from all labelled rows."""
+def train_domain_classifier(
+    labelled: DataFrame, label_column: str, rows_per_domain: int = 2000, max_domains: int = 1000
+) -> DomainClassifier:
+    """Learn from about `rows_per_domain` texts of each non-null label, and the priors from all labelled rows.
+
+    Every text gets a posterior for every domain, so a column with more than `max_domains` labels is refused as a
+    likely mistake. An empty table gives a classifier without domains.
+    """
     texts = labelled_texts(labelled, label_column)
-    sizes = label_sizes(texts, MAX_DOMAINS)
+    sizes = label_sizes(texts, max_domains)
     words = sample_per_label(texts, sizes, rows_per_domain).select("label", F.explode(_words()).alias("word"))
     per_domain = F.array(*(F.count_if(F.col("label") == domain) for domain in sizes)).cast("array<bigint>")
     counts = materialize(words.where("word != ''").groupBy(_bucket()).agg(per_domain.alias("n")))
@@ -52,18 +58,25 @@ def domain_posteriors(docs: DataFrame, classifier: DomainClassifier) -> DataFram
     # Keyed first, so that a text is hashed once and not for each of its words. A plain explode would split it twice.
     keyed = docs.select(*key_columns(), _words().alias("words"))
     words = keyed.select(*KEY, F.posexplode_outer("words").alias("place", "word"))
-    words = words.select(*KEY, "place", (F.col("word") != "").alias("is_token"), _bucket())
-    n_rows = F.count_if(F.col("place") == 0)
+    counts = {"starts": (F.col("place") == 0).cast("int"), "tokens": (F.col("word") != "").cast("int")}
+    words = words.select(*KEY, _bucket(), *(count.alias(name) for name, count in counts.items()))
+    if len(classifier.domains) <= BROADCAST_DOMAINS:
+        weights = F.broadcast(classifier.weights)
+    else:
+        # Counted first, so that the commonest word is shuffled no more often than a rare one: once per text.
+        weights = classifier.weights.hint("merge")
+        words = words.groupBy(*KEY, "bucket").agg(*(F.sum(name).alias(name) for name in counts))
+    n_rows = F.sum("starts")
     logits = [
-        prior + F.coalesce(F.sum(F.when(F.col("is_token"), F.col("log_likelihoods")[index])), F.lit(0.0)) / n_rows
+        prior + F.coalesce(F.sum(F.col("tokens") * F.col("log_likelihoods")[index]), F.lit(0.0)) / n_rows
         for index, prior in enumerate(classifier.log_priors)
     ]
     summed = (
-        words.join(F.broadcast(classifier.weights), "bucket", "left")
+        words.join(weights, "bucket", "left")
         .groupBy(*KEY)
         .agg(
             n_rows.alias("n_rows"),
-            (F.count_if("is_token") / n_rows).cast("bigint").alias("n_tokens"),
+            (F.sum("tokens") / n_rows).cast("bigint").alias("n_tokens"),
             F.array(*logits).cast("array<double>").alias("logits"),
         )
     )

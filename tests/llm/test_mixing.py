@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from itertools import product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +66,40 @@ def test_overlapping_domains_converge_within_the_bounds(spark):
     assert lowest == 0 < highest <= 1
 
 
+def test_targets_out_of_reach_are_missed_as_little_as_by_an_exact_bounded_least_squares_solution(spark):
+    labelled = documents(spark, [document(1, "x x x y y", "p"), document(2, "x x y y y", "q")])
+    texts, classifier = numbered(spark, ["x x x x", "x x y", "x y y y"]), train_domain_classifier(labelled, "lang")
+    mixture = fit_mixture(texts, classifier, {"p": 9, "q": 1}, budget=0.6)
+    tokens = np.array([np.multiply(row.posteriors, row.n_tokens) for row in mixture.rates.collect()]).T
+    scale, targets = tokens.sum(axis=1) ** -0.5, np.array(list(mixture.targets.values()))
+
+    def loss(totals):
+        return np.sum((scale * (totals - targets)) ** 2)
+
+    # Each rate lies at a bound or is free, and the free ones then solve a plain least-squares problem.
+    losses = []
+    for choice in product((0, 1, np.nan), repeat=3):
+        free, rates = np.isnan(choice), np.nan_to_num(np.array(choice, float))
+        rates[free] = np.linalg.lstsq(scale[:, None] * tokens[:, free], scale * (targets - tokens @ rates))[0]
+        losses.append(loss(tokens @ rates.clip(0, 1)))
+    assert loss(np.array(list(expected_tokens(mixture).values()))) == pytest.approx(min(losses), rel=0.01)
+
+
+def test_of_equally_likely_domains_the_first_is_given(spark):
+    classifier = train_domain_classifier(documents(spark, [document(1, "x", "q"), document(2, "x", "p")]), "lang")
+    docs = numbered(spark, ["x x", None])
+    assigned = assign_copies(docs, fit_mixture(docs, classifier))
+    assert by_id(assigned, "domain", "posterior") == {0: ("p", 0.5), 1: ("p", 0.5)}
+
+
+def test_two_hundred_sources_mix_without_broadcasting_the_model(spark):
+    docs = documents(spark, [document(n, f"w{n % 200} " * 9 + "shared", source=f"s{n % 200:03}") for n in range(400)])
+    classifier, weights = train_domain_classifier(docs, "source"), {f"s{n:03}": 1 + n % 2 for n in range(200)}
+    assert "Broadcast" not in domain_posteriors(docs, classifier)._jdf.queryExecution().executedPlan().toString()
+    mixture = fit_mixture(docs, classifier, weights, budget=0.6)
+    assert expected_tokens(mixture) == pytest.approx({name: 8 * weight for name, weight in weights.items()}, rel=2e-3)
+
+
 def test_an_unreachable_target_takes_all_there_is_and_warns(docs, classifier, caplog):
     mixture = fit_mixture(docs, classifier, {"web": 1, "news": 1}, budget=0.5)
     assert mixture.expected["news"] == pytest.approx(mixture.available["news"], rel=1e-2)
