@@ -23,11 +23,24 @@ _UNMATCHED = "unmatched"
 _ARRIVAL_SCHEMA = "message_id string, queue string, enqueued_at timestamp"
 
 
+class _Files(NamedTuple):
+    """Files of the export, and of stored messages."""
+
+    acks: list[str]
+    messages: list[str]
+
+
 class _Step(NamedTuple):
-    """The files that one step of the index takes in."""
+    """The files that a step of the index has taken in, and what waits after it.
+
+    That is the `waiting` unmatched rows of the steps from `waiting_since` on, of which `resolved` have since matched.
+    """
 
     acks: list[str]
     messages: list[str]
+    waiting_since: int = 0
+    waiting: int = 0
+    resolved: int = 0
 
 
 class AckHistory:
@@ -52,11 +65,11 @@ class AckHistory:
 
     def covers(self, messages: DataFrame) -> bool:
         """Whether the index holds the whole export, compared with all files of a scan of messages."""
-        return not any(self._missing(_Step(self._export_files(), _files_of(messages)), self._steps()))
+        return not any(self._missing(_Files(self._export_files(), _files_of(messages)), self._steps()))
 
     def update(self, messages: DataFrame) -> None:
         """Take in the new files of the export and of a scan of all stored messages."""
-        present = _Step(self._export_files(), _files_of(messages))
+        present = _Files(self._export_files(), _files_of(messages))
         # Another job may add the next step first, with other files.
         while any(new := self._missing(present, steps := self._steps())):
             save = partial(self._write_step, new, steps, set(present.messages))
@@ -68,28 +81,33 @@ class AckHistory:
         filed = self._read(f"{ACK_SCHEMA}, queue string, arrival_us bigint", days)
         return filed.where(destination.matches()).where(batch.covers("arrival_us")).drop("queue", "arrival_us")
 
-    def _write_step(self, new: _Step, earlier: list[_Step], stored: set[str], folder: str) -> None:
+    def _write_step(self, new: _Files, earlier: list[_Step], stored: set[str], folder: str) -> None:
         acks = self._read(ACK_SCHEMA, [self._path] if self._is_one_file() and new.acks else new.acks)
         older = self._files_with_ids(acks) & stored if earlier and new.acks else set()
-        if new.messages and earlier:
-            # A step with new messages takes over all that were unmatched before it.
-            since = max((number for number, step in enumerate(earlier) if step.messages), default=0)
-            steps = ",".join(map(str, range(since, len(earlier))))
-            waiting = self._files.glob(f"{self._index_root}/step={{{steps}}}/acks/day={_UNMATCHED}")
-            acks = acks.union(self._read(ACK_SCHEMA, waiting))
+        step = earlier[-1]._replace(**new._asdict()) if earlier else _Step(*new)
+        steps = ",".join(map(str, range(step.waiting_since, len(earlier)))) if new.messages else ""
+        waiting = self._read(ACK_SCHEMA, self._files.glob(f"{self._index_root}/step={{{steps}}}/acks/day={_UNMATCHED}"))
+        acks = acks.withColumn("waited", F.lit(False)).distinct().union(waiting.withColumn("waited", F.lit(True)))
 
         new_messages = self._read(_ARRIVAL_SCHEMA, new.messages)
         arrivals = one_per_message(new_messages.union(self._read(_ARRIVAL_SCHEMA, older)))
-        day = F.coalesce(utc_day("enqueued_at").cast("string"), F.lit(_UNMATCHED)).alias("day")
-        joined = acks.distinct().join(arrivals, "message_id", "left")
-        filed = joined.select("*", F.unix_micros("enqueued_at").alias("arrival_us"), day).drop("enqueued_at")
-        ordered = filed.hint("rebalance", "day").sortWithinPartitions("day", "arrival_us")
-        writes = [lambda: ordered.write.partitionBy("day").parquet(f"{folder}/acks")]
+        joined = acks.join(arrivals, "message_id", "left")
+        # What still waits is written anew only once that halves it, so all rewrites together cost less than the export.
+        if new.messages and 2 * step.resolved >= step.waiting:
+            step = _Step(*new, waiting_since=len(earlier))
+        else:
+            joined = joined.where("enqueued_at IS NOT NULL OR NOT waited")
+        writes = [partial(_write_by_day, joined, f"{folder}/acks")]
         if new.messages:
             blocks = new_messages.select(_id_block(), "_metadata.file_path").distinct()
-            writes.append(lambda: blocks.write.parquet(f"{folder}/blocks"))
+            writes.append(partial(blocks.write.parquet, f"{folder}/blocks"))
         in_parallel(self._spark, *writes)
-        self._files.write_text(f"{folder}/files.json", json.dumps(new._asdict()))
+
+        written = self._spark.read.schema("waited boolean, day string").parquet(f"{folder}/acks")
+        is_waiting = F.col("day") == _UNMATCHED
+        n_waiting, n_resolved = written.agg(F.count_if(is_waiting), F.count_if(F.col("waited") & ~is_waiting)).first()
+        step = step._replace(waiting=step.waiting + n_waiting, resolved=step.resolved + n_resolved)
+        self._files.write_text(f"{folder}/step.json", json.dumps(step._asdict()))
 
     def _files_with_ids(self, acks: DataFrame) -> set[str]:
         """The message files of earlier steps that may hold an acknowledged id."""
@@ -100,13 +118,14 @@ class AckHistory:
     def _steps(self) -> list[_Step]:
         steps = list(self._known_steps)
         while self._files.exists(folder := f"{self._index_root}/step={len(steps)}"):
-            steps.append(_Step(**json.loads(self._files.read_text(f"{folder}/files.json"))))
+            steps.append(_Step(**json.loads(self._files.read_text(f"{folder}/step.json"))))
         self._known_steps = steps
         return steps
 
     @staticmethod
-    def _missing(present: _Step, steps: list[_Step]) -> _Step:
-        return _Step(*(sorted(set(files).difference(*taken)) for files, *taken in zip(present, *steps, strict=True)))
+    def _missing(present: _Files, steps: list[_Step]) -> _Files:
+        acks = set(present.acks).difference(*(step.acks for step in steps))
+        return _Files(sorted(acks), sorted(set(present.messages).difference(*(step.messages for step in steps))))
 
     def _export_files(self) -> list[str]:
         """An export in one file grows by being replaced, so each of its sizes counts as another file."""
@@ -121,6 +140,13 @@ class AckHistory:
         return self._spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self._spark, schema)
 
 
+def _write_by_day(acks: DataFrame, folder: str) -> None:
+    """File acknowledgements by the day of their message's `enqueued_at`, in order of arrival."""
+    day = F.coalesce(utc_day("enqueued_at").cast("string"), F.lit(_UNMATCHED))
+    filed = acks.withColumns({"arrival_us": F.unix_micros("enqueued_at"), "day": day}).drop("enqueued_at")
+    filed.hint("rebalance", "day").sortWithinPartitions("day", "arrival_us").write.partitionBy("day").parquet(folder)
+
+
 def _id_block() -> Column:
     """A provider's ids end in a running number, so a thousand that follow each other share a block, and few files."""
     return F.expr("xxhash64(left(message_id, length(message_id) - 3)) AS block")

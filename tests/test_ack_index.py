@@ -74,8 +74,8 @@ def test_waves_of_batches_read_the_export_once_and_then_each_only_its_own(spark,
             exports.add_messages(traffic(day))
         receiver = TableReceiver(exports.store, options, folder).catch_up()
     assert values_of(receiver.delivered.read(), "messageId") == [ids(traffic(day))[0] for day in range(9)]
-    # The export once, and at each later wave those whose messages had not yet come.
-    assert +rows_read == {"acks": 81 + 54 + 27, "looked up": 81, "message_id": 90}
+    # The export once, and at each later wave those that were not matched in the first.
+    assert +rows_read == {"acks": 81 + 54 + 54, "looked up": 81, "message_id": 90}
 
 
 def test_an_export_that_grows_at_each_batch_is_never_indexed_again(spark, tmp_path, rows_read):
@@ -89,10 +89,19 @@ def test_an_export_that_grows_at_each_batch_is_never_indexed_again(spark, tmp_pa
     assert (rows_read["acks"], rows_read["looked up"], rows_read["message_id"]) == (75, 40, 80 + 70)
 
 
+def test_acknowledgements_that_never_match_are_stored_once(spark, tmp_path):
+    exports = Exports(spark, tmp_path)
+    exports.add_acks([*(f"unknown {number}" for number in range(50)), *(ids(traffic(day))[0] for day in range(4))])
+    for day in range(4):
+        exports.add_messages(traffic(day))
+        assert found_by_index(exports.store, traffic(day)) == {ids(traffic(day))[0]}
+    assert sum(pq.read_metadata(path).num_rows for path in exports.folder.rglob("day=unmatched/*.parquet")) == 53
+
+
 def test_any_order_of_arrivals_finds_every_acknowledgement(spark, tmp_path):
     exports, draw, stored, acked = Exports(spark, tmp_path), random.Random(3), [], set()
-    waiting = [message(f"{draw.getrandbits(draw.choice((8, 64))):x}-{n}", enqueued_at=at(days=n % 3)) for n in range(40)]
-    names = [*ids(waiting), "unknown"]
+    names = [f"{draw.getrandbits(draw.choice((8, 64))):x}-{number}" for number in range(43)]
+    waiting = [message(name, enqueued_at=at(days=number % 3)) for number, name in enumerate(names)]
     for step in "amaalcmba":
         if step in "mlb":
             new, waiting = waiting[:10], waiting[10:]
