@@ -9,9 +9,10 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType, LocalFileSystem
 from pyspark.sql import SparkSession
 
+from queueframe.storage.files import Files
 from queueframe.storage.workspace import is_local
 
-# Says that every executor of a cluster sees the same files under a `file:` path.
+# Says that every executor of a cluster sees the same files under a `file:` path outside the shared folder.
 SHARED_DISK_SETTING = "spark.queueframe.sharedDisk"
 
 
@@ -36,8 +37,10 @@ def sum_over_tasks(spark: SparkSession, tasks: int, work: Callable[[int], int])
 
 def require_shared(spark: SparkSession, address: str) -> None:
     """Refuse a full address under which each executor would find its own disk."""
-    shared = is_local(spark) or spark.conf.get(SHARED_DISK_SETTING, "false").lower() == "true"
-    if address.startswith("file:") and not shared:
+    if not address.startswith("file:") or is_local(spark) or spark.conf.get(SHARED_DISK_SETTING, "").lower() == "true":
+        return
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    if not (shared and address.startswith(f"{Files(spark, shared).qualified(shared)}/")):
         raise ValueError(f"Each executor would write to its own disk; if all mount it, set {SHARED_DISK_SETTING}=true")
 
 

@@ -70,7 +70,9 @@ class Backlog:
     def _bytes_under(address: str) -> int:
         files, folder = file_system(address)
         listed = files.get_file_info(FileSelector(folder, allow_not_found=True, recursive=True))
-        return sum(int(info.base_name.split(".")[-2]) for info in listed if info.extension == "parquet")
+        # A hidden file is being written, or was left by a lost executor and will never be handled.
+        finished = (info.base_name for info in listed if info.extension == "parquet" and info.base_name[0] != ".")
+        return sum(int(name.split(".")[-2]) for name in finished)
 
 
 class Receivers:

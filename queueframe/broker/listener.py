@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections import Counter
 from concurrent.futures import Future, wait
@@ -14,6 +15,8 @@ from queueframe.broker.ingest import Receivers, StopSignal
 from queueframe.storage.files import Files
 from queueframe.storage.workspace import in_background
 
+log = logging.getLogger(__name__)
+
 # The cores that listeners hold, by application.
 _held_cores: Counter[str] = Counter()
 _held_cores_lock = Lock()
@@ -49,7 +52,8 @@ class Listener:
         try:
             if self._job:
                 self._files.mark(self._stop.path)
-                wait([self._job])
+                if failure := self._job.exception():
+                    log.warning("A receiver failed while it was being stopped: %s", failure)
         finally:
             with _held_cores_lock:
                 _held_cores[self._application] -= self._receivers.count

@@ -88,14 +88,8 @@ class LiveReceiver:
 
     def run(self, until_idle: bool = False) -> None:
         """Receive and handle until `stop` is called, or until the source is idle and all is handled."""
-        self._spools.resume()
-        if self._stays_connected:
-            with Listener(self._spark, self._receivers, f"{self._folder}/stopped", until_idle) as listener:
-                self._follow(partial(listener.poll, self._source.idle_ms / 1000), until_idle)
-        else:
-            self._follow(lambda: self._receivers.run(self._spark) > 0, until_idle)
-        self._spools.cut()
-        self._handle_waiting()
+        self._stopping.clear()
+        self._run(until_idle)
 
     def start(self) -> Future:
         """`run` in the background, after any earlier run has ended. The future holds the failure that ends it."""
@@ -103,7 +97,7 @@ class LiveReceiver:
             self.stop(wait_for_end=False)
             wait([self._running])
         self._stopping.clear()
-        self._running = in_background(self.run)
+        self._running = in_background(partial(self._run, until_idle=False))
         return self._running
 
     def stop(self, wait_for_end: bool = True) -> None:
@@ -130,6 +124,16 @@ class LiveReceiver:
         """Handled batches that an earlier run had received. They are never read again, and are yours to remove."""
         return self._spools.kept()
 
+    def _run(self, until_idle: bool) -> None:
+        self._spools.resume()
+        if self._stays_connected:
+            with Listener(self._spark, self._receivers, f"{self._folder}/stopped", until_idle) as listener:
+                self._follow(partial(listener.poll, self._source.idle_ms / 1000), until_idle)
+        else:
+            self._follow(lambda: self._receivers.run(self._spark) > 0, until_idle)
+        self._spools.cut()
+        self._handle_waiting()
+
     def _follow(self, poll: Callable[[], bool], until_idle: bool) -> None:
         outages = 0
         while not self._stopping.is_set():

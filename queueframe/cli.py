@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from queueframe.broker.client import Provider
 from queueframe.broker.ingest import ingest
+from queueframe.broker.receiver import LiveTableReceiver
 from queueframe.broker.relay import LiveRelay
 from queueframe.catalog import jobs
 from queueframe.session import build_session
@@ -67,6 +68,12 @@ def _ingest(args: argparse.Namespace) -> None:
     log.info("Stored %d messages", ingest(_store(args), dict(args.option), _providers(args), args.receivers))
 
 
+def _receive(args: argparse.Namespace) -> None:
+    receiver = LiveTableReceiver(_session(args), dict(args.option), _providers(args), args.folder, args.receivers)
+    log.info("Appending the messages to %s", receiver.delivered.path)
+    receiver.run(args.until_idle)
+
+
 def _compact(args: argparse.Namespace) -> None:
     store = _store(args)
     log.info("Replaced %d files by %d", *store.compact(args.file_mib << 20))
@@ -108,7 +115,7 @@ def _pair(argument: str) -> tuple[str, str]:
 
 def _parser() -> argparse.ArgumentParser:
     pairs = {"action": "append", "default": [], "type": _pair, "metavar": "KEY=VALUE"}
-    source, stored, streamed, live = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    source, stored, streamed, live, spooled = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     source.add_argument("-o", "--option", help="a source option, such as mqSrcType=queue", **pairs)
     stored.add_argument("--store", required=True, help="root folder of the message store")
     stored.add_argument("--data", help="a data folder whose messages and acks the store starts with")
@@ -116,6 +123,8 @@ def _parser() -> argparse.ArgumentParser:
     streamed.add_argument("--follow", action="store_true", help="keep running after catching up")
     live.add_argument("--provider", help="a client factory, such as mine=my_package.clients:connect", **pairs)
     live.add_argument("--receivers", type=int, help="number of parallel connections to the source")
+    spooled.add_argument("--folder", required=True, help="where the job keeps its spools, position and tables")
+    spooled.add_argument("--until-idle", action="store_true", help="stop once there is nothing left to receive")
 
     parser = argparse.ArgumentParser(prog="queueframe", description="Message queues and topics on Spark.")
     parser.add_argument("--master", help="Spark master, such as local[*]; by default that of spark-submit")
@@ -137,8 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     command("ingest", _ingest, "land a live broker's messages in a store", source, stored, live)
     compact = command("compact", _compact, "merge a store's small files and print those no longer needed", stored)
     compact.add_argument("--file-mib", type=int, default=FILE_BYTES >> 20, help="size of a file before compression")
-    live_relay = command("live-relay", _live_relay, "relay between two live brokers", source, live)
+    command("receive", _receive, "stream a live queue or subscription into a table", source, live, spooled)
+    live_relay = command("live-relay", _live_relay, "relay between two live brokers", source, live, spooled)
     live_relay.add_argument("-t", "--target", help="an option of the target, such as topic=copies", **pairs)
-    live_relay.add_argument("--folder", required=True, help="where the relay keeps its spool and position")
-    live_relay.add_argument("--until-idle", action="store_true", help="stop once there is nothing left to relay")
     return parser

@@ -68,6 +68,8 @@ class SnapshotPublisher:
     def _save(self, table: DataFrame, folder: str) -> None:
         if (last := self.last_published()) is not None and dict(last.dtypes) != dict(table.dtypes):
             raise ValueError(f"The table has the columns {table.dtypes}, but subscribers know {last.dtypes}")
+        # Only planned, so that a table whose rows cannot be compared is refused before it is stored.
+        table_changes(table, table, self.keys)
         table.write.parquet(folder)
         saved = self.store.spark.read.schema(table.schema).parquet(folder)
         if repeated := saved.groupBy(F.struct(*self.keys)).count().where("count > 1").first():

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queueframe.destinations import folder_name
-from queueframe.messages import IS_NOT_TEXT, IS_TEXT, MESSAGE_SCHEMA, envelope, messages_except
+from queueframe.messages import IS_TEXT, MESSAGE_SCHEMA, envelope, messages_except
 from queueframe.options import Options, SourceOptions
 from queueframe.storage.files import Files
 from queueframe.storage.quarantine import NOT_TEXT, Quarantine
@@ -27,6 +27,7 @@ log = logging.getLogger(__name__)
 # Turns a share's envelopes into the rows of its output.
 Transform = Callable[[DataFrame], DataFrame]
 
+_NOBODY = "nobody"
 _REVOKED = "_revoked"
 _RENEWALS_PER_LEASE = 4
 
@@ -109,13 +110,18 @@ class ConsumerGroup:
         if revoked := [claim for claim in claims if self._is_revoked(claim)]:
             pending = self._messages(*revoked)
         else:
-            stored, acks = self.store.messages(self.source.destination), self.store.acks(self.source.destination)
-            self.quarantine.add_new(messages_except(stored.where(IS_NOT_TEXT), acks), NOT_TEXT)
-            pending = messages_except(stored.where(IS_TEXT), acks)
+            destination = self.source.destination
+            pending = messages_except(self.store.messages(destination), self.store.acks(destination))
         # The deal's number enters the hash, so that a revoked share is spread however many members are left.
         seat = F.pmod(F.xxhash64("message_id", F.lit(last)), F.lit(len(members))).cast("int")
-        shares = pending.withColumn("reader", F.lit(members)[seat]).write.partitionBy("reader")
-        self._put_first(f"{self.folder}/deals/deal={last + 1}", shares.parquet)
+        reader = F.when(F.expr(IS_TEXT), F.lit(list(map(str, members)))[seat]).otherwise(_NOBODY)
+
+        def save(folder: str) -> None:
+            pending.withColumn("reader", reader).write.partitionBy("reader").parquet(folder)
+            if self._files.exists(not_text := f"{folder}/reader={_NOBODY}"):
+                self.quarantine.add_new(self.store.spark.read.schema(MESSAGE_SCHEMA).parquet(not_text), NOT_TEXT)
+
+        self._put_first(f"{self.folder}/deals/deal={last + 1}", save)
         return True
 
     def take(self, reader: int) -> Claim | None:
@@ -146,6 +152,11 @@ class ConsumerGroup:
         reader = self.store.spark.read.schema(schema)
         return reader.parquet(folder) if self._files.exists(folder) else empty_frame(self.store.spark, schema)
 
+    def superseded(self) -> list[str]:
+        """The messages of the settled deals. They are yours to remove."""
+        settled = (claim for deal in range(self._last_deal()) for claim in self._claims(deal))
+        return [f"{self.folder}/deals/{claim.path}" for claim in settled]
+
     @contextmanager
     def _membership(self, reader: int) -> Iterator[None]:
         ended = Event()
@@ -203,8 +214,8 @@ class ConsumerGroup:
         return max((int(name.partition("=")[2]) for name in self._files.names(f"{self.folder}/deals/*")), default=-1)
 
     def _claims(self, deal: int) -> list[Claim]:
-        names = self._files.names(f"{self.folder}/deals/deal={deal}/reader=*")
-        return [Claim(deal, int(name.partition("=")[2])) for name in names]
+        readers = (name.partition("=")[2] for name in self._files.names(f"{self.folder}/deals/deal={deal}/reader=*"))
+        return [Claim(deal, int(reader)) for reader in readers if reader != _NOBODY]
 
     def _messages(self, *claims: Claim) -> DataFrame:
         folders = (f"{self.folder}/deals/{claim.path}" for claim in claims)

@@ -123,8 +123,9 @@ def test_a_batch_looks_up_only_its_own_devices_between_the_nearest_low_readings(
 
 def test_only_exact_readings_of_the_metric_count(store, folder):
     # Bodies that are malformed on purpose.
-    bodies = [None, "", ",load,90", "d,Load,90", "d,load, 90", "d,load,90.", "d,load,90.123", "d,load,90\n", "d,load,9,0"]
-    others = [message(str(n), body, "topic://telemetry.north") for n, body in enumerate([*bodies, "d,load,1234567890"])]
+    bodies = [None, "", ",load,90", "d,Load,90", "d,load, 90", "d,load,90.", "d,load,90.123", "d,load,90\n"]
+    bodies += ["d,load,9,0", "d,load,1234567890"]
+    others = [message(str(n), body, "topic://telemetry.north") for n, body in enumerate(bodies)]
     job = deliver(store, folder, *others, reading("bytes", 90) | {"body_kind": "bytes"}, reading("real", 90, " d\n"))
     assert rows_of(job.alarms(), "message_id", "device") == {("real", " d\n"): 1}
 

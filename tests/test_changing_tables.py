@@ -37,7 +37,8 @@ def test_early_facts_wait_for_their_message_and_repeats_count_once(spark, folder
     with crash_after_each_batch(), pytest.raises(StreamingQueryException):
         messages = [message("1"), message("2", None, body_kind="bytes"), message("topic", queue="topic://t")]
         deliver(spark, folder, messages=messages, rollbacks=[("1", "", at(days=-400), None), ("2", "a", at(), "e")])
-    job = deliver(spark, folder, messages=[message("1"), message("3")], acks=[("2", None, at(days=-1))], rollbacks=[failure])
+    messages = [message("1"), message("3")]
+    job = deliver(spark, folder, messages=messages, acks=[("2", None, at(days=-1))], rollbacks=[failure])
     assert rows_of(job.states().drop("queue")) == {
         ("1", "rolled_back", None, 2): 1,
         ("2", "acknowledged", at(days=-1), 1): 1,

@@ -78,6 +78,13 @@ def test_ingest_loads_a_provider_and_a_password_from_the_environment(run, store,
     assert store.messages().count() == 1
 
 
+def test_a_live_queue_is_streamed_into_a_table(spark, run, tmp_path, folder, monkeypatch):
+    monkeypatch.setattr("tests.fake_broker.PROVIDER", FakeBroker(tmp_path / "broker", [[message("1")]]), raising=False)
+    source = ("--provider", "fake=tests.fake_broker:PROVIDER", "-oconnection=fake", "-oqueue=orders", "--receivers", 1)
+    run("receive", *source, "--folder", folder, "--until-idle")
+    assert values_of(spark.read.parquet(f"{folder}/delivered"), "messageId") == ["1"]
+
+
 @pytest.mark.parametrize(("option", "complaint"), [("queue", "KEY=VALUE"), ("mqSrcType=Queue", "exactly 'queue'")])
 def test_a_bad_option_ends_with_a_usage_message(run, store, capsys, option, complaint):
     with pytest.raises(SystemExit):

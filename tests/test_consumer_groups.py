@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from types import SimpleNamespace
 from unittest.mock import patch
 
@@ -76,6 +77,8 @@ def test_a_reader_whose_handler_fails_acknowledges_nothing_and_leaves_at_once(gr
 
 def test_a_joining_reader_gets_a_share_of_new_messages_only(spark, group):
     group.drain(1)
+    for folder in group.superseded():
+        shutil.rmtree(folder)
     later = [f"later {number}" for number in range(10, 50)]
     group.store.land(frame(spark, map(message, later + IDS[:5])))
     group.drain_together([1, 5])

@@ -95,7 +95,10 @@ def test_receivers_pause_in_every_outage_of_the_target_and_lose_nothing(spark, t
     assert broker.call_names().count("connect") == broker.call_names().count("close")
 
 
-def test_a_limit_below_one_message_still_makes_progress(spark, tmp_path, folder):
+def test_neither_a_limit_below_one_message_nor_a_lost_executors_file_stalls_receiving(spark, tmp_path, folder):
+    half_written = Path(folder, "inbox/messages/destination=d/part=p/.chunk.500.parquet")
+    half_written.parent.mkdir(parents=True)
+    half_written.touch()
     broker = FakeBroker(tmp_path / "broker", [[message("1", None), message("2", "x" * 99), message("3")]])
     options = ORDERS | {"acknowledge": True, "maxUnhandledBytes": 0}
     receiver = LiveTableReceiver(spark, options, {"fake": broker}, folder, 1)
@@ -110,7 +113,8 @@ def test_what_an_earlier_run_received_is_handled_and_kept_outside_the_backlog(sp
         LiveReceiver(spark, options, providers, crash, folder, 1).run()
     receiver = LiveTableReceiver(spark, options, providers, folder, 1)
     receiver.run(until_idle=True)
-    assert (delivered(receiver), receiver.handled_spools(), stored_bytes(folder)) == (["1", "2"], [f"{folder}/kept/0"], 0)
+    assert delivered(receiver) == ["1", "2"]
+    assert (receiver.handled_spools(), stored_bytes(folder)) == ([f"{folder}/kept/0"], 0)
 
 
 def test_a_consuming_read_sets_other_body_kinds_aside(spark, tmp_path, folder):
