@@ -89,7 +89,7 @@ def learn_profiles(
 
 
 def identify_language(docs: DataFrame, profiles: LanguageProfiles, text_profile_size: int = 300) -> DataFrame:
-    """Every row of `docs` with three more columns, which replace any of the same name.
+    """Every row of `docs` with three more columns, which replace any of the same name. An empty table stays empty.
 
     - `lang_pred`: the nearest language to the whole text; of several, the most frequent one. It is `und` if the
       text is null or has no letter, or if no language was learned.

@@ -107,7 +107,8 @@ def fit_mixture(
 def assign_copies(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     """Every row of `docs` with `n_tokens`, the likeliest `domain`, its `posterior`, `rate` and the `copies` drawn.
 
-    These replace columns of the same name. Of equally likely domains, the first by name is given.
+    These replace columns of the same name. Of equally likely domains, the first by name is given. An empty table
+    stays empty.
     """
     top = F.array_max("posteriors")
     domain = F.get(F.lit(mixture.domains).cast("array<string>"), F.array_position("posteriors", top).cast("int") - 1)

@@ -49,6 +49,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Positions count code points, and `end` is exclusive. Spans are ordered by start, then by kind as in `KINDS`.
     Those of one kind never overlap; those of different kinds may. A null or empty text has none.
+    An empty table stays empty.
     """
 
     def measure(texts: pa.Array) -> dict[str, list]:

@@ -88,7 +88,7 @@ def score_quality(docs: DataFrame, model: NeighbourModel, neighbours: int = 15,
     It is the mean label of the `neighbours` examples nearest to the whole text, and of all that tie with the last,
     weighted by their cosines to the power `sharpness`. That lets the few examples of a rare kind outvote the distant
     ones that fill the list. A text that is like no example, such as a null or empty one, gets the mean label of all
-    examples, or 0.5 if there are none.
+    examples, or 0.5 if there are none. An empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 

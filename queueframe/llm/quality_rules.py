@@ -99,6 +99,7 @@ def apply_rules(measured: DataFrame, thresholds: DataFrame) -> DataFrame:
     `base_failed` holds for texts of under `MIN_WORDS` words, null and empty ones included, and for those with over
     `MAX_REPEAT_PERCENT` of their words in repeats. `outliers` names the signals beyond the group's limits; a value
     on a limit is within them, and a group without thresholds has no limits. `kept` means neither applies.
+    An empty table has no thresholds and gives no rows.
     """
     same_group = F.expr("doc.lang <=> learned.lang AND doc.source <=> learned.source")
     rows = measured.drop("base_failed", "outliers", "kept").alias("doc")

@@ -38,6 +38,7 @@ def assign_shards(
     nulls first, then a hash of the text. Rows that tie in it take neighbouring slots, and may span shards.
     A row lies in the shard that holds its middle byte, so a shard's bytes differ from an equal share by at most
     the largest row. Some shards stay empty if there are too few rows, or one is larger than a share.
+    An empty table gives no rows.
     """
     if not 0 < shards <= MAX_SHARDS:
         raise ValueError(f"shards must be from 1 to {MAX_SHARDS}")

@@ -66,7 +66,7 @@ def count_tokens(docs: DataFrame, tokenizer: WordBpe) -> DataFrame:
     """Every row of `docs` with `n_bytes` (UTF-8) and `n_tokens`, which replace columns of the same name.
 
     The count is that of the `tokenizers` library for the whole text, with nothing added at either end. A special
-    string inside a text is one token. Null and empty texts have no bytes and no tokens.
+    string inside a text is one token. Null and empty texts have no bytes and no tokens. An empty table stays empty.
     """
     specials = tokenizer.specials
     shared = docs.sparkSession.sparkContext.broadcast({"merges": tokenizer.merges})

@@ -43,8 +43,8 @@ def plain_ranking(rows, min_count, covered_percent, per_language) -> Counter:
             longer = [own[other] for name, other in candidates.items() if name != text and f" {text} " in f" {name} "]
             if all(100 * count < covered_percent * own[phrase] for count in longer):
                 parts = [(k, own[phrase[:k]], own[phrase[k:]]) for k in range(1, len(phrase))]
-                score, *cut = min((1000 * own[phrase] * n // (left * right), k, left, right) for k, left, right in parts)
-                scored.append((text, own[phrase], n, score, *cut))
+                weakest = min((1000 * own[phrase] * n // (left * right), k, left, right) for k, left, right in parts)
+                scored.append((text, own[phrase], n, *weakest))
         scored.sort(key=lambda row: (-row[3], -row[1], row[0].encode()))
         ranking.update((lang, rank, *row) for rank, row in enumerate(scored[:per_language], 1))
     return ranking

@@ -4,23 +4,26 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from queueframe.llm import language
+from queueframe.llm.blocks import MULTIPLIER
 from queueframe.llm.corpus import read_corpus
 from queueframe.llm.language import identify_language, keep_identified, learn_profiles
 from queueframe.llm.queries import document_languages
 from tests.llm.texts import SYLLABLES, by_id, document, documents, numbered, prose, with_clashing_columns
 from tests.support import rows_of, sample_data
 
+LABELLED = [document(number, prose(number, lang=lang), lang) for number, lang in enumerate(["aa", "bb"] * 20 + ["aa"])]
+
 
 @pytest.fixture(scope="module")
 def profiles(session):
-    rows = [document(number, prose(number, lang=lang), lang) for number, lang in enumerate(["aa", "bb"] * 20 + ["aa"])]
-    return learn_profiles(documents(session, rows))
+    return learn_profiles(documents(session, LABELLED))
 
 
 def plain_grams(text: str, longest: int = 4) -> Counter:
@@ -37,14 +40,23 @@ def test_counts_are_those_of_padded_words(monkeypatch, characters_at_once):
     assert [sorted(count[owner == n]) for n in range(len(texts))] == [sorted(plain_grams(t).values()) for t in texts]
 
 
-def test_the_score_is_the_out_of_place_distance(spark, profiles):
-    text = f"{prose(70, 40)} {prose(70, 10, 'bb')}"
-    _, grams, counts = language._count_grams(pa.array([text]), np.arange(1), 4)
-    ranked = [gram for _, gram in sorted(zip(-counts, grams, strict=True))][:300]
-    distances = {}
-    for number, name in enumerate(profiles.languages):
-        own = profiles.language == number
-        places = dict(zip(profiles.grams[own], profiles.ranks[own], strict=True))
+def plain_profile(text: str, size: int) -> list[str]:
+    """The most frequent n-grams. Equally frequent ones are in the order of a polynomial hash."""
+
+    def hashed(gram):
+        points = (1 if char == " " else ord(char) + 1 for char in gram)
+        return reduce(lambda so_far, point: (so_far + point) * int(MULTIPLIER) % 2**64, points, 0)
+
+    counts = plain_grams(text)
+    return sorted(counts, key=lambda gram: (-counts[gram], hashed(gram)))[:size]
+
+
+def test_the_score_is_the_out_of_place_distance_between_plain_profiles(spark, profiles):
+    text, distances = f"{prose(70, 40)} {prose(70, 10, 'bb')}", {}
+    ranked = plain_profile(text, 300)
+    for name in ("aa", "bb"):
+        learned = plain_profile(" ".join(row[1] for row in LABELLED if row[2] == name), 1000)
+        places = {gram: rank for rank, gram in enumerate(learned)}
         distances[name] = sum(abs(places[g] - rank) if g in places else 1000 for rank, g in enumerate(ranked))
     row = identify_language(numbered(spark, [text]), profiles).first()
     assert row.lang_pred == min(distances, key=distances.get) == "aa"

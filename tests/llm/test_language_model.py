@@ -105,11 +105,9 @@ def test_the_querys_counts_and_base_scores_are_exact_on_odd_rows(spark, odd_corp
         base = math.fsum(math.log10((count + 1) / (counts.total() + len(counts) + 1)) for count in seen)
         expected.append((doc_id, held_out, len(seen), len(seen) - seen.count(0), counts.total(), base))
     found = language_model_scores(spark, odd_corpus).collect()
-
-    def in_order(results):
-        return sorted(results, key=lambda row: (str(row[0]), row[5]))
-
-    assert [row[:6] for row in in_order(found)] == [(*row[:5], pytest.approx(row[5], 1e-9)) for row in in_order(expected)]
+    for results in (found, expected):
+        results.sort(key=lambda row: (str(row[0]), row[5]))
+    assert [row[:6] for row in found] == [(*row[:5], pytest.approx(row[5], rel=1e-9)) for row in expected]
     assert all(-math.inf < row.score < 0 for row in found)
 
 
@@ -130,6 +128,6 @@ def test_held_out_texts_are_likelier_than_under_the_unigram_model(spark):
 
 
 def test_a_model_of_an_empty_table_knows_no_token(spark):
-    model = train_language_model(numbered(spark, []), SMALL)
-    scored = by_id(score_texts(numbered(spark, [None, "a b"]), model), "n_tokens", "n_known", "base_score", "perplexity")
-    assert scored == {0: (1, 0, 0, pytest.approx(6)), 1: (3, 0, 0, pytest.approx(6))}
+    scored = score_texts(numbered(spark, [None, "a b"]), train_language_model(numbered(spark, []), SMALL))
+    found = by_id(scored, "n_tokens", "n_known", "base_score", "perplexity")
+    assert found == {0: (1, 0, 0, pytest.approx(6)), 1: (3, 0, 0, pytest.approx(6))}

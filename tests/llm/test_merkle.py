@@ -60,7 +60,7 @@ def leaves_of(spark, rows):
 def test_the_query_equals_a_plain_tree_on_odd_rows(spark, tmp_path):
     sizes = {"": 1, "Web": 2, "é": 3, "￮": 4, "𝄞": 9, "z": 10}
     rows = odd_documents()
-    rows += [document(100 * size + n, f"é\n{n}\r\n", source=source) for source, size in sizes.items() for n in range(size)]
+    rows += [document(100 * size + n, f"é\n{n}\r\n", source=name) for name, size in sizes.items() for n in range(size)]
     expected = Counter()
     for (doc_id, text, *rest), subroot, root, steps in plain_manifest(rows, 3):
         is_changed = text and doc_id is not None and crc32(str(doc_id).encode()) % 2 == 0
@@ -95,8 +95,8 @@ def test_an_audit_of_a_copy_trusts_nothing_but_the_root(spark, tmp_path):
     copy = [*rows[:2], document(2, "changed"), rows[4], rows[4], document(5, "forged"), document(6, "new")]
     forged_leaf = F.when(F.col("doc_id") == 5, plain_leaf(*copy[5])).otherwise(F.col("leaf"))
     entries = spark.read.parquet(str(tmp_path / "entries")).withColumn("leaf", forged_leaf)
-    statuses = dict(rows_of(audit(leaves_of(spark, copy), entries, manifest.root)).keys())
-    assert statuses == {None: "intact", 1: "intact", 2: "altered", 3: "missing", 4: "altered", 5: "unlisted", 6: "unlisted"}
+    statuses = {None: "intact", 1: "intact", 2: "altered", 3: "missing", 4: "altered", 5: "unlisted", 6: "unlisted"}
+    assert rows_of(audit(leaves_of(spark, copy), entries, manifest.root)) == Counter(statuses.items())
 
 
 def test_an_empty_table_has_no_root(spark):

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from xxhash import xxh64_intdigest
 
 from queueframe.llm import quality_classifier
+from queueframe.llm.blocks import MULTIPLIER
 from queueframe.llm.corpus import SCHEMAS, read_corpus
 from queueframe.llm.quality_classifier import embed, fit_neighbours, score_quality, vote
 from queueframe.llm.queries import quality_scores
@@ -41,6 +45,32 @@ def test_blocked_voting_equals_a_plain_search(model, monkeypatch):
     assert vote(model, texts, 25, 2) == pytest.approx(expected, abs=1e-5)
 
 
+def plain_counts(text: str) -> np.ndarray:
+    """Words, shapes with their pairs, and kinds of repeat, counted one word at a time."""
+    counts, seen, before, shape_before = np.zeros(1536), set(), None, 0
+    for word in text.split():
+        shape = xxh64_intdigest(re.sub("[A-Z]+", "A", re.sub("[a-z]+", "a", word)).encode())
+        pair = (shape_before * int(MULTIPLIER) + shape) * int(MULTIPLIER) % 2**64 >> 32
+        repeat = 3 if word == before else (word in seen) + ((before, word) in seen)
+        terms = xxh64_intdigest(word.lower().encode()) % 1024, 1024 + shape % 508, 1024 + pair % 508, 1532 + repeat
+        np.add.at(counts, list(terms), 1)
+        seen |= {word, (before, word)}
+        before, shape_before = word, shape
+    return counts
+
+
+def test_the_latent_space_is_that_of_a_plain_singular_value_decomposition(spark):
+    known, new = [f"{prose(n, n)} {junk(n)}" for n in range(30)], [prose(40), junk(41), f"Ka {prose(42)}!"]
+    model = fit_neighbours(numbered(spark, known), labels(spark, [(n, n % 2) for n in range(30)]), dimensions=4)
+    counts = np.array(list(map(plain_counts, known + new)))
+    weighted = np.sqrt(counts) * (1 + np.log(31 / (1 + np.count_nonzero(counts[:30], axis=0))))
+    weights = np.hstack([part / np.linalg.norm(part, axis=1)[:, None] for part in np.hsplit(weighted, [1024, 1532])])
+    vectors = weights @ np.linalg.svd(weights[:30], full_matrices=False).Vh[:4].T
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    found = embed(model, pa.array(known + new))
+    assert found @ found.T == pytest.approx(vectors @ vectors.T, abs=1e-3)
+
+
 def test_held_out_accuracy_on_both_labels(spark):
     data = sample_data("sf0.01")
     scored = quality_scores(spark, data).where("held_out").join(read_corpus(spark, data, "labels"), "doc_id")

@@ -70,6 +70,24 @@ def test_what_is_usual_in_one_source_fails_in_another_and_small_groups_borrow_th
     assert "symbols" in verdicts[200][1]
 
 
+def test_verdicts_equal_those_from_exact_quartiles_but_for_values_on_a_limit(spark):
+    draw = random.Random(6)
+    symbols = {n: int(draw.lognormvariate(2 + n % 2, 1.2)) for n in range(400)}
+    rows = [document(n, f"{prose(n, 100)}{'#' * count}", source=str(n % 2)) for n, count in symbols.items()]
+    kept, expected = by_id(judge(documents(spark, rows)), "kept"), {}
+    for source in "01":
+        group = {row[0]: brute_force(row[1]) for row in rows if row[3] == source}
+        # For each text, how far its word length and its symbols reach towards their upper limits.
+        reached = dict.fromkeys(group, 0.0)
+        for column, min_spread in ((1, 0.5), (2, 0.05)):
+            values = {n: counts[column] / counts[0] for n, counts in group.items()}
+            q1, q3 = (sorted(values.values())[math.ceil(share * len(values)) - 1] for share in (0.25, 0.75))
+            reached = {n: max(reached[n], values[n] / (q3 + 3 * max(q3 - q1, min_spread))) for n in group}
+        expected |= {n: share < 1 for n, share in reached.items() if abs(share - 1) > 3 * ACCURACY}
+    assert len(expected) > 390 and 5 < list(expected.values()).count(False) < 40
+    assert {n: kept[n] for n in expected} == expected
+
+
 def test_the_fixed_rules_at_their_borders(spark):
     def with_repeat(words):
         return " ".join(f"w{n}" for n in [*range(15), *range(15), *range(100, 70 + words)])

@@ -13,7 +13,16 @@ from queueframe.llm.queries import balanced_shards
 from queueframe.llm.sharding import assign_shards, write_shards
 from queueframe.plain_sql import sql_of
 from queueframe.sources.tables import table_path
-from tests.llm.texts import document, documents, numbered, odd_documents, prose, with_clashing_columns, write_corpus
+from tests.llm.texts import (
+    by_id,
+    document,
+    documents,
+    numbered,
+    odd_documents,
+    prose,
+    with_clashing_columns,
+    write_corpus,
+)
 from tests.support import rows_of, sample_data
 
 
@@ -52,6 +61,18 @@ def test_shards_are_contiguous_balanced_and_gapless_when_most_rows_are_one(spark
         assert abs(sum(row.size for row in members) - total / 12) <= largest
 
 
+def test_places_equal_those_of_a_plain_loop(spark):
+    texts = [prose(n, n * n % 97, "cc") for n in range(200)]
+    sizes = [len(text.encode()) + 16 for text in texts]
+    expected, filled, offset = {}, Counter(), 0
+    for doc_id, size in enumerate(sizes):
+        shard = (2 * offset + size) * 7 // (2 * sum(sizes))
+        expected[doc_id] = (shard, filled[shard])
+        filled[shard] += 1
+        offset += size
+    assert by_id(assign_shards(numbered(spark, texts), 7), "shard", "slot") == expected
+
+
 def test_written_shards_read_back(spark, tmp_path):
     sharded = assign_shards(numbered(spark, map(prose, range(40))), 4)
     write_shards(sharded, str(tmp_path / "shards"))
