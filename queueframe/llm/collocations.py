@@ -5,13 +5,13 @@ word ids. Extending intervals lists a shard's phrases with their counts, and Spa
 
 A phrase may be frequent although no shard holds it twice, so shards cannot leave out what is rare in
 them. The search instead goes one word deeper per pass, and extends only what was frequent in the whole
-corpus. Those passes sum hashes and hand them back as a Bloom filter. Both can only let too much through,
-and the last pass sums by the words themselves, so all counts are exact.
+corpus, which comes back to the shards as a Bloom filter. That can only let too much through. Phrases are
+summed by their hashes, and in the end each frequent one is spelt out by a single shard that holds it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,10 +20,12 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
-from queueframe.llm.blocks import MULTIPLIER, block_bounds, hashes_of, mixed, readable_text, words_of
+from queueframe.llm.blocks import MULTIPLIER, block_bounds, mixed, readable_text, strings_of, words_of
 from queueframe.llm.bloom import MAX_BITS, BloomFilter
 from queueframe.llm.fm_index import BOUNDARY, FmIndex, Intervals, Transform
+from queueframe.plans.unions import union_all
 from queueframe.storage.workspace import materialize, materialize_counted
 
 UNKNOWN_LANGUAGE = "und"
@@ -32,13 +34,13 @@ SHARD_BYTES = 4 << 20
 
 # The word with the id i is `words[i - 1]` in the language `langs[word_langs[i - 1]]`.
 _SHARD_SCHEMA = (
-    "length bigint, forward binary, backward binary, word_hashes binary, word_langs binary, words string, "
+    "length bigint, forward binary, backward binary, words binary, word_langs binary, "
     "langs array<string>, lang_words array<bigint>"
 )
 # A shard is one large row, so the writer must look at the size of its row group after each.
 _LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+# One hash picks a phrase's bucket, and another of 64 bits tells it from the at most about so many others there.
 _WORDS_PER_BUCKET = 2_000_000
-_MAX_BUCKETS = 1 << 18
 _RANKING_SLICES = 256
 
 
@@ -67,7 +69,8 @@ def index_corpus(docs: DataFrame, max_words: int = 5, shard_bytes: int = SHARD_B
 
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE))
     texts = docs.select(lang.alias("lang"), readable_text().alias("text"))
-    shards = materialize(texts.mapInArrow(indexed, _SHARD_SCHEMA), **_LARGE_ROWS)
+    numbered = texts.mapInArrow(indexed, _SHARD_SCHEMA).withColumn("shard", F.monotonically_increasing_id())
+    shards = materialize(numbered, **_LARGE_ROWS)
     per_shard = shards.select(F.inline(F.arrays_zip("langs", "lang_words")).alias("lang", "n"))
     return CorpusIndex(shards, materialize(per_shard.groupBy("lang").agg(F.sum("n").alias("n"))), max_words)
 
@@ -75,29 +78,33 @@ def index_corpus(docs: DataFrame, max_words: int = 5, shard_bytes: int = SHARD_B
 def count_phrases(index: CorpusIndex, min_count: int = 100, filter_bits: int = MAX_BITS) -> DataFrame:
     """`lang`, `phrase`, `n_words` and `count` of all words and phrases that occur at least `min_count` times.
 
-    Occurrences lie within a piece and may overlap. `filter_bits` bounds what is broadcast for each length, and
+    Occurrences lie within a piece and may overlap. The chance that a phrase shares its hashes with another, and so
+    its count, is about 1e-13 in a corpus of any size. `filter_bits` bounds what is broadcast for each length, and
     changes no result.
     """
     context = index.shards.sparkSession.sparkContext
     n_words = index.totals.agg(F.sum("n")).first()[0] or 0
-    buckets = min(max(n_words // _WORDS_PER_BUCKET, context.defaultParallelism), _MAX_BUCKETS)
-    filters: list[Broadcast] = []
-    while len(filters) + 1 < index.max_words:
-        search = _Search(buckets, tuple(filters))
-        shards = index.shards.select("length", "forward", "backward", "word_hashes")
-        # A shard's keys travel as one array per bucket, which is a third of their size as rows.
-        packed = shards.mapInArrow(search.longest_keys, "bucket int, keys array<int>, counts array<int>")
-        pairs = F.inline_outer(F.arrays_zip("keys", "counts")).alias("key", "count")
-        summed = packed.repartitionById(buckets, "bucket").select("bucket", pairs).groupBy("bucket", "key").sum("count")
-        frequent = summed.where(F.col("sum(count)") >= min_count)
-        keys, n_keys = materialize_counted(frequent.selectExpr("shiftleft(bigint(bucket), 31) + key AS key"))
-        filters.append(context.broadcast(BloomFilter.of(keys, n_keys, filter_bits)))
-        if not n_keys:
+    search, found = _Search(max(n_words // _WORDS_PER_BUCKET, context.defaultParallelism), ()), []
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        return _frequent_keys(bucket, min_count)
+
+    for _ in range(index.max_words):
+        # A shard's keys travel as one array per bucket, which is far smaller and quicker to sum than rows.
+        packed = index.shards.mapInArrow(search.longest_keys, "bucket bigint, shard bigint, keys binary, counts binary")
+        summed = packed.groupBy("bucket").applyInArrow(add_up, "key bigint, count bigint, shard bigint")
+        frequent, size = materialize_counted(summed)
+        found.append(frequent)
+        if not size:
             break
-    search = _Search(buckets, tuple(filters))
-    listed = index.shards.mapInArrow(search.phrases, "lang string, phrase string, n_words int, count bigint")
-    counted = listed.groupBy("lang", "phrase", "n_words").agg(F.sum("count").alias("count"))
-    return materialize(counted.where(F.col("count") >= min_count))
+        keys = context.broadcast(BloomFilter.of(frequent.select("key"), size, filter_bits))
+        search = _Search(search.buckets, (*search.filters, keys))
+
+    frequent = union_all(found)
+    chosen = context.broadcast(BloomFilter.of(frequent.selectExpr("key ^ shard"), frequent.count(), filter_bits))
+    schema = "lang string, phrase string, n_words int, key bigint, shard bigint"
+    spelt = index.shards.mapInArrow(lambda batches: search.spellings(batches, chosen.value), schema)
+    return materialize(spelt.join(frequent.hint("merge"), ["key", "shard"]).drop("key", "shard"))
 
 
 def mine_collocations(index: CorpusIndex, min_count: int = 100, covered_percent: int = 100) -> DataFrame:
@@ -157,18 +164,30 @@ def _index_shard(rows: pa.RecordBatch, depth: int) -> pa.RecordBatch:
         "length": len(text),
         "forward": index.forward.pack(),
         "backward": index.backward.pack(),
-        "word_hashes": (hashes_of(words.distinct)[forms] + mixed(hashes_of(langs.dictionary))[word_langs]).tobytes(),
+        "words": b" ".join(strings_of(words.distinct.take(forms).cast(pa.binary()))),
         "word_langs": word_langs.astype("<u2").tobytes(),
-        "words": " ".join(words.distinct.take(forms).to_numpy(zero_copy_only=False)),
         "langs": langs.dictionary.to_pylist(),
         "lang_words": np.bincount(lang, minlength=len(langs.dictionary)),
     }
     return pa.RecordBatch.from_pylist([shard])
 
 
+def _frequent_keys(bucket: pa.Table, min_count: int) -> pa.Table:
+    """Sum the shards' counts in one bucket, and name for each frequent key a shard that holds it."""
+    parts = bucket["keys"].to_pylist()
+    keys, counts = np.frombuffer(b"".join(parts), "<i8"), np.frombuffer(b"".join(bucket["counts"].to_pylist()), "<i4")
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    sums = np.add.reduceat(counts[order], starts, dtype=np.int64)
+    starts, sums = starts[sums >= min_count], sums[sums >= min_count]
+    holders = np.searchsorted(np.cumsum([len(part) // keys.itemsize for part in parts]), order[starts], side="right")
+    return pa.table({"key": keys[starts], "count": sums, "shard": bucket["shard"].take(holders)})
+
+
 @dataclass(frozen=True)
 class _Search:
-    """A walk through each shard, one word further than there are `filters` of frequent keys, one for each length."""
+    """A walk through each shard, guided by `filters` of the frequent keys, one for each length so far."""
 
     buckets: int
     filters: Sequence[Broadcast]
@@ -176,43 +195,52 @@ class _Search:
     def longest_keys(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The keys and counts of the phrases for whose length there is no filter yet."""
         for shard in _each_row(batches):
-            *_, (phrases, keys) = self._walk(shard)
-            order = np.argsort(keys)
-            buckets, starts = np.unique((keys[order] >> 31).astype(np.int32), return_index=True)
-            offsets = np.append(starts, len(keys)).astype(np.int32)
+            *_, (phrases, hashes) = self._walk(shard, len(self.filters) + 1)
+            bucket = (hashes[1] % self.buckets).astype(np.min_scalar_type(self.buckets))
+            order = np.argsort(bucket, kind="stable")
+            numbers, starts = np.unique(bucket[order], return_index=True)
             packed = {
-                name: pa.ListArray.from_arrays(offsets, values[order].astype(np.int32))
-                for name, values in (("keys", keys & 0x7FFFFFFF), ("counts", phrases.size))
+                name: pa.array([part.tobytes() for part in np.split(values[order], starts)[1:]], pa.binary())
+                for name, values in (("keys", hashes[0].astype("<u8")), ("counts", phrases.size.astype("<i4")))
             }
-            yield pa.record_batch({"bucket": buckets, **packed})
+            places = {"bucket": numbers.astype(np.int64), "shard": np.full(len(numbers), shard["shard"])}
+            yield pa.record_batch(places | packed)
 
-    def phrases(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The words and counts of all phrases that may be frequent."""
+    def spellings(self, batches: Iterator[pa.RecordBatch], chosen: BloomFilter) -> Iterator[pa.RecordBatch]:
+        """The words of those frequent phrases whose key, XOR their shard's number, may be `chosen`."""
         for shard in _each_row(batches):
-            words = pc.split_pattern(shard["words"], " ").values.cast(pa.string())
-            word_langs = np.frombuffer(shard["word_langs"].as_buffer(), "<u2")
-            spelt = None
-            for n_words, (phrases, _) in enumerate(self._walk(shard), 1):
-                last, lang = words.take(phrases.symbol - 1), shard["langs"].values.take(word_langs[phrases.symbol - 1])
-                spelt = last if spelt is None else pc.binary_join_element_wise(spelt.take(phrases.parent), last, " ")
-                lengths = np.full(len(spelt), n_words, np.int32)
-                yield pa.record_batch({"lang": lang, "phrase": spelt, "n_words": lengths, "count": phrases.size})
-
-    def _walk(self, shard: pa.StructScalar) -> Iterator[tuple[Intervals, np.ndarray]]:
-        """For each length, the phrases that may be frequent, and their keys: a bucket above 31 bits of a hash."""
-        length, word_hashes = shard["length"].as_py(), np.frombuffer(shard["word_hashes"].as_py(), np.uint64)
-        index = FmIndex(*(Transform.unpack(shard[side].as_buffer(), length) for side in ("forward", "backward")))
-        phrases, hashes = index.words(), np.zeros(1, np.uint64)
-        for frequent in (*self.filters, None):
-            hashes = mixed(hashes[phrases.parent] * MULTIPLIER + word_hashes[phrases.symbol - 1])
-            keys = ((hashes >> 32) * self.buckets >> 32 << 31 | hashes & 0x7FFFFFFF).view(np.int64)
-            if frequent:
-                kept = frequent.value.passing(keys)
-                phrases, hashes, keys = phrases.take(kept), hashes[kept], keys[kept]
-            yield phrases, keys
-            if frequent:
-                phrases = index.extend_both(phrases)
-
-
-def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
-    return (row for batch in batches for row in batch.to_struct_array())
+            words, langs = pa.array(shard["words"].split(), pa.string()), pa.array(shard["langs"], pa.string())
+            ids = np.zeros((0, 1), np.int64)
+            for phrases, hashes in self._walk(shard, len(self.filters)):
+                ids, keys = np.vstack((ids[:, phrases.parent], phrases.symbol - 1)), hashes[0].view(np.int64)
+                own = chosen.passing(keys ^ shard["shard"])
+                columns = {
+                    "lang": langs.take(np.frombuffer(shard["word_langs"], "<u2")[ids[0, own]]),
+                    "phrase": pc.binary_join_element_wise(*map(words.take, ids[:, own]), " "),
+                    "n_words": np.full(len(own), len(ids), np.int32),
+                    "key": keys[own],
+                    "shard": np.full(len(own), shard["shard"]),
+                }
+                yield pa.record_batch(columns)
+
+    def _walk(self, shard: dict, max_words: int) -> Iterator[tuple[Intervals, np.ndarray]]:
+        """For each length, the phrases that may be frequent, and a row of their keys above one of second hashes."""
+        index = FmIndex(*(Transform.unpack(shard[side], shard["length"]) for side in ("forward", "backward")))
+        langs = mixed(_two_hashes(lang.encode() for lang in shard["langs"]))
+        words = _two_hashes(shard["words"].split()) + langs.take(np.frombuffer(shard["word_langs"], "<u2"), axis=1)
+        phrases, hashes = index.words(), np.zeros((2, 1), np.uint64)
+        for length in range(max_words):
+            phrases = index.extend_both(phrases) if length else phrases
+            hashes = mixed(hashes.take(phrases.parent, axis=1) * MULTIPLIER + words.take(phrases.symbol - 1, axis=1))
+            if length < len(self.filters):
+                kept = self.filters[length].value.passing(hashes[0])
+                phrases, hashes = phrases.take(kept), hashes.take(kept, axis=1)
+            yield phrases, hashes
+
+
+def _two_hashes(strings: Iterable[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(map(xxh3_128_digest, strings)), "<u8").reshape(-1, 2).T.copy()
+
+
+def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row.as_py() for batch in batches for row in batch.to_struct_array())

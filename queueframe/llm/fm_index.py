@@ -48,7 +48,7 @@ class Transform:
         return cls(text[_suffix_order(text, depth) - 1].astype("<u4"))
 
     @classmethod
-    def unpack(cls, packed: pa.Buffer, length: int) -> Transform:
+    def unpack(cls, packed: bytes, length: int) -> Transform:
         planes = np.frombuffer(pa.decompress(packed, 4 * length, "zstd"), np.uint8).reshape(4, length)
         return cls(np.stack(planes, axis=1).view("<u4").ravel())
 
