@@ -1,4 +1,8 @@
-"""The customary wordings by which texts name their licence, under SPDX identifiers."""
+"""The public texts of licences, and the customary wordings by which texts name them, under SPDX identifiers."""
+
+import re
+from functools import reduce
+from pathlib import Path
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
@@ -12,6 +16,7 @@ _GNU_HEADER = (
 _GNU = {
     "GPL-2.0": ("GNU General Public License", "2", "June 1991"),
     "GPL-3.0": ("GNU General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": ("GNU Library General Public License", "2", "June 1991"),
     "LGPL-2.1": ("GNU Lesser General Public License", "2.1", "February 1999"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3", "29 June 2007"),
     "AGPL-3.0": ("GNU Affero General Public License", "3", "19 November 2007"),
@@ -95,8 +100,37 @@ _WORDINGS = {
     },
 }
 
+# Whole licence texts, each in a file named after its identifier.
+FULL_TEXTS = {
+    path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(__file__).with_name("license_texts").iterdir())
+}
+# The Affero licence is nearly the GPL 3. These patterns and replacements make its name, date, preamble and section 13.
+_AFFERO_CHANGES = {
+    "GNU GENERAL": "GNU AFFERO GENERAL",
+    "GNU General": "GNU Affero General",
+    "29 June": "19 November",
+    r"To protect your rights.*?(?=The precise terms)": (
+        "A secondary benefit of defending all users' freedom is that improvements made in alternate versions of the "
+        "program, if they receive widespread use, become available for other developers to incorporate. The GNU Affero "
+        "General Public License is designed specifically to ensure that, in such cases, the modified source code "
+        "becomes available to the community. It requires the operator of a network server to provide the source code "
+        "of the modified version running there to the users of that server. "
+    ),
+    "13. Use with the": (
+        "13. Remote Network Interaction. If you modify the Program, your modified version must prominently offer all "
+        "users interacting with it remotely through a computer network (if your version supports such interaction) an "
+        "opportunity to receive the Corresponding Source of your version by providing access to the Corresponding "
+        "Source from a network server at no charge, through some standard or customary means of facilitating copying "
+        "of software. Use with the"
+    ),
+}
+FULL_TEXTS["AGPL-3.0"] = reduce(
+    lambda text, change: re.sub(*change, text, flags=re.DOTALL), _AFFERO_CHANGES.items(), FULL_TEXTS["GPL-3.0"]
+)
+
 # Pairs of a licence and one of its wordings.
-TEMPLATES = [
+NOTICES = [
     *((spdx, wording) for spdx, wordings in _WORDINGS.items() for wording in wordings),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _WORDINGS if spdx != ALL_RIGHTS_RESERVED),
 ]
+TEMPLATES = [*NOTICES, *FULL_TEXTS.items()]

@@ -8,6 +8,8 @@ nearest directory above it.
 from __future__ import annotations
 
 import math
+import re
+from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -16,14 +18,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from queueframe.llm.corpus import literal_table
-from queueframe.llm.license_templates import TEMPLATES
+from queueframe.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
 from queueframe.storage.workspace import materialize
 
 UNKNOWN = "NOASSERTION"
 MAX_TEMPLATE_BYTES = 8 << 20
 
-LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying|copyright)([-._](mit|apache|bsd|lesser|txt|md|rst))*$"
-# Every licence notice has one of these, in lower case, in at least one of its lines.
+# LICENSE, COPYING and the like, also as in MIT-LICENSE.txt, LICENSE-GPL-2.0 and COPYING.LESSER, but not license.py.
+LICENSE_FILE = (
+    r"(^|/)([A-Z][A-Z0-9.]*[-_])?(?i)((un)?licen[sc]e|copying|copyright)v?\d?([-_][a-z0-9+]+(\.\d+)*)*"
+    r"(\.(txt|md|rst|html|lesser|lib|mit|(apache|bsd|[al]?gpl|mpl)[-v\d.]*))*\z"
+)
+# A passage is scored if it has one of these in lower case, or one that `cue_words` adds for the templates.
 CUES = (
     "licen",
     "copyright",
@@ -37,6 +43,17 @@ CUES = (
 )
 # Lines with cues belong to one header unless more lines than this lie between them.
 _GAP = 4
+# A longer template is a whole licence, and not a notice whose every sentence needs a cue.
+_NOTICE_CHARS = 2000
+# In a licence file, a passage other than the title counts only if it is at least this share of the text.
+_LEAST_SHARE = 0.2
+
+_SENTENCE_END = r"(?<=[.!?])\s+"
+_VERSION = r"(?i)\b((version\s+|v\.?\s*)\d+(\.\d+)?|\d\.\d+\b|\d-clause)"
+_TAG = r"SPDX-License-Identifier:[ \t]*([(\w][\w.+()-]*(?: (?:OR|AND|WITH) [(\w][\w.+()-]*)*)(?<![.-])"
+_DECLARATION = r"(?i)\blicen[sc]ed\s+under\b|\b(released|distributed|available)\s+under\b[^.]{0,80}\blicen[sc]e"
+# What a passage may say of its text, from the strongest evidence to the weakest.
+_WHOLE_FILE, _TAGGED, _NOTICE, _UNKNOWN_NOTICE, _RESERVATION = range(5)
 
 
 def scan_licenses(
@@ -44,14 +61,14 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per row of `files` (`path`, `text`), without its text, and with four columns that replace any namesakes.
 
-    - `license`: the file's own, else the inherited one, else null. A licence file that matches no template has
-      `NOASSERTION`, which is inherited too, since it hides the licences further up.
+    - `license`: the file's own, else the inherited one, else null. A licence file or a notice that matches no
+      template gives `NOASSERTION`, which hides the licences further up, and is inherited like any other.
     - `origin`: `own`, `inherited` or null.
-    - `cosine`: how well the deciding passage matches its template.
+    - `cosine`: how well the deciding passage matches its template, if it has one.
     - `license_path`: the file in which that passage stands.
 
     Of several licence files in a directory, the best match decides, then the first by path. Null and empty texts
-    name no licence, and files with a null path inherit none. Paths are separated by `/`.
+    name no licence, and files with a null path inherit none. Paths are separated by `/`. An empty table gives no rows.
     """
     rows = files.select(F.struct("*").dropFields("text").alias("row"), "text")
     own = materialize(
@@ -90,54 +107,95 @@ def scan_licenses(
 
 
 def match_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float) -> DataFrame:
-    """`text_hash`, `license` and `cosine` for each distinct text with a passage at least `min_cosine` from a template.
+    """`text_hash`, `license` and `cosine` for each distinct text that says something of its licence.
 
-    A passage takes its nearest template. Of a text's passages, the one that shares most with its template decides,
-    so a full header outweighs the "All rights reserved" above it. Ties go to the first licence by name.
+    A passage takes the nearest template that is at least `min_cosine` from it, unless it names other versions than
+    that does. A licence file that matches as a whole is decided by that. Next comes an SPDX tag, taken at its word,
+    and then the passage that shares most with its template. A notice without a template gives `NOASSERTION`, and
+    "All rights reserved" counts only where nothing else is said. Ties go to the first licence by name.
     """
     if sum(len(wording.encode()) for _, wording in templates) > MAX_TEMPLATE_BYTES:
         raise ValueError(f"The templates are broadcast and may have {MAX_TEMPLATE_BYTES} bytes at most")
     postings, idf, unseen_idf = _index(files, templates)
-    passages = materialize(_passages(files).withColumn("passage_hash", F.xxhash64("passage")))
-    # The same header stands in very many files and is scored once. All that follows stays in these partitions.
-    distinct = passages.select("passage_hash", "passage").dropDuplicates(["passage_hash"])
+    passages = materialize(_passages(files, cue_words(templates)).withColumn("passage_hash", F.xxhash64("passage")))
+    # The same header stands in very many files and is scored once. All that follows stays in these partitions, whose
+    # number is fixed since the terms are far larger than the passages from which adaptive execution would judge.
+    partitions = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = materialize(passages.select("passage_hash", "passage").dropDuplicates(["passage_hash"]))
     weight = F.col("weight") * F.coalesce("idf", F.lit(unseen_idf))
     squares = {"norm": F.col("weight") ** 2, "known_norm": F.when(F.col("idf").isNotNull(), F.col("weight") ** 2)}
     norms = {name: F.sqrt(F.sum(square).over(Window.partitionBy("passage_hash"))) for name, square in squares.items()}
     products = (
-        _term_weights(distinct, "passage_hash")
+        _term_weights(distinct.repartition(partitions, "passage_hash"), "passage_hash")
         .join(F.broadcast(idf), "term", "left")
         .withColumn("weight", weight)
         .withColumns(norms)
         # No cosine exceeds the share of a passage's length that lies in terms of the templates.
         .where(F.round(F.col("known_norm") / F.col("norm"), 9) >= min_cosine)
         .join(F.broadcast(postings), "term")
-        .groupBy("passage_hash", "norm", "template", "license", "template_norm")
+        .groupBy("passage_hash", "norm", "template", "license", "version", "template_norm")
         .agg(F.sum(F.col("weight") * F.col("template_weight")).alias("product"))
     )
     # Rounded, so that the order in which a task adds up cannot decide a tie.
     cosine = F.round(F.col("product") / (F.col("norm") * F.col("template_norm")), 9)
-    match = F.struct("license", "cosine", F.round(F.col("cosine") * F.col("template_norm"), 6).alias("shared"))
-    nearest = (
-        products.withColumn("cosine", cosine)
-        .where(F.col("cosine") >= min_cosine)
-        .groupBy("passage_hash")
-        .agg(F.min_by(match, F.struct(-F.col("cosine"), "license", "template")).alias("match"))
-    )
+    shared = F.round(F.col("cosine") * F.col("template_norm"), 6).alias("shared")
+    match = F.struct(-F.col("cosine"), "license", "template", "cosine", "version", shared)
+    # A passage's list has at most an entry for each template.
+    near = products.withColumn("cosine", cosine).where(F.col("cosine") >= min_cosine).groupBy("passage_hash")
+    scored = distinct.join(near.agg(F.sort_array(F.collect_list(match)).alias("near")), "passage_hash", "left")
+    rank = F.when(F.col("is_whole") & F.col("cosine").isNotNull(), _WHOLE_FILE).otherwise(F.col("rank"))
     return (
-        passages.select("text_hash", "passage_hash")
-        .join(materialize(nearest), "passage_hash")
+        passages.select("text_hash", "passage_hash", "is_whole")
+        .join(materialize(_statements(scored)), "passage_hash")
         .groupBy("text_hash")
-        .agg(F.min_by("match", F.struct(-F.col("match.shared"), "match.license", "match.cosine")).alias("match"))
+        .agg(F.min(F.struct(rank, -F.col("shared"), "license", "cosine")).alias("match"))
         .select("text_hash", "match.license", "match.cosine")
     )
 
 
+def cue_words(templates: Sequence[tuple[str, str]]) -> list[str]:
+    """`CUES`, and as many of the templates' own words as it takes for every sentence of a notice to have one."""
+    cut = (re.split(_SENTENCE_END, text) if len(text) <= _NOTICE_CHARS else [text] for _, text in templates)
+    parts, cues = [part.lower() for sentences in cut for part in sentences], list(CUES)
+    while words := Counter(
+        word for part in parts if not any(cue in part for cue in cues) for word in set(re.findall(r"[^\W\d_]+", part))
+    ):
+        # Long words are rare in other texts, and shared ones keep the cues few.
+        cues.append(max(words, key=lambda word: (min(len(word), 8), words[word], len(word), word)))
+    return cues
+
+
+def _statements(scored: DataFrame) -> DataFrame:
+    """What each passage says, given its `near` templates: a `license` with its `rank`, `cosine` and `shared` length."""
+    versioned = scored.withColumn("versions", _versions("passage"))
+    fitting = "filter(near, one -> one.version IS NULL OR size(versions) = 0 OR array_contains(versions, one.version))"
+    tag = F.nullif(F.regexp_extract("passage", _TAG, 1), F.lit(""))
+    rank = (
+        F.when(F.col("tag").isNotNull(), _TAGGED)
+        .when(F.col("best.license") != ALL_RIGHTS_RESERVED, _NOTICE)
+        .when(F.col("passage").rlike(_DECLARATION) | F.expr("near IS NOT NULL AND best IS NULL"), _UNKNOWN_NOTICE)
+        .when(F.col("best").isNotNull(), _RESERVATION)
+    )
+    ranked = versioned.withColumns({"best": F.get(F.expr(fitting), 0), "tag": tag}).withColumn("rank", rank)
+    named = F.coalesce("tag", F.when(F.col("rank") == _UNKNOWN_NOTICE, UNKNOWN), "best.license")
+    stated = ranked.where("rank IS NOT NULL").withColumn("license", named)
+    match = F.when(F.col("best.license") == F.col("license"), F.col("best"))
+    shared = F.coalesce(match.shared, F.lit(0.0))
+    return stated.select("passage_hash", "rank", "license", match.cosine.alias("cosine"), shared.alias("shared"))
+
+
+def _versions(text: str) -> Column:
+    """The version numbers and counts of clauses that a text names, in order, with 2.0 as 2."""
+    mentions = F.regexp_extract_all(text, F.lit(_VERSION), 0)
+    return F.transform(mentions, lambda mention: F.regexp_replace(mention, r"(?i)^\D+|\.0$|-clause", ""))
+
+
 def _index(files: DataFrame, templates: Sequence[tuple[str, str]]) -> tuple[DataFrame, DataFrame, float]:
     """The templates' weights by term, each term's inverse frequency among them, and that of a term they lack."""
     rows = ({"template": number, "license": spdx, "passage": text} for number, (spdx, text) in enumerate(templates))
     table = literal_table(files.sparkSession, rows, "template int, license string, passage string")
-    terms = materialize(_term_weights(table, "template", "license"))
+    versioned = table.withColumn("version", F.get(_versions("passage"), 0))
+    terms = materialize(_term_weights(versioned, "template", "license", "version"))
     idf = terms.groupBy("term").agg((1 + F.log((1 + len(templates)) / (1 + F.count("*")))).alias("idf"))
     weighted = terms.join(idf, "term").withColumn("template_weight", F.col("weight") * F.col("idf"))
     norm = F.sqrt(F.sum(F.col("template_weight") ** 2).over(Window.partitionBy("template")))
@@ -154,21 +212,22 @@ def _term_weights(passages: DataFrame, *keys: str) -> DataFrame:
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("weight"))
 
 
-def _has_cue(text: Column) -> Column:
+def _has_cue(text: Column, cues: Sequence[str]) -> Column:
     # As the argument of a function the text is lower-cased once, and not for every cue.
-    return F.exists(F.array(F.lower(text)), lambda lowered: reduce(or_, (lowered.contains(cue) for cue in CUES)))
+    return F.exists(F.array(F.lower(text)), lambda lowered: reduce(or_, (lowered.contains(cue) for cue in cues)))
 
 
-def _passages(files: DataFrame) -> DataFrame:
-    """`text_hash` and `passage`: what may state a licence, anywhere in a text.
+def _passages(files: DataFrame, cues: Sequence[str]) -> DataFrame:
+    """`text_hash` and `passage`: what may state a licence, anywhere in a text, and whether it `is_whole`.
 
-    That is each sentence and line with a cue, each header, and a whole licence file. Lines and headers are also taken
-    with the line after them, which may end their last sentence.
+    That is each sentence and line with a cue, and each header. Lines and headers are also taken with the line after
+    them, which may end their last sentence. A licence file is always taken whole, but its small passages are not:
+    licences mention each other.
     """
-    is_license_file = F.col("path").rlike(LICENSE_FILE).alias("is_license_file")
-    texts = files.select("text", is_license_file).where(_has_cue(F.col("text")))
-    lined = texts.select("*", F.split("text", "\n").alias("lines"))
-    places = F.transform("lines", lambda line, place: F.when(_has_cue(line), place))
+    is_license_file = F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False))
+    wanted = files.where(F.col("text").isNotNull() & (is_license_file | _has_cue(F.col("text"), cues)))
+    lined = wanted.select("text", is_license_file.alias("is_license_file"), F.split("text", "\n").alias("lines"))
+    places = F.transform("lines", lambda line, place: F.when(_has_cue(line, cues), place))
     cued = lined.withColumn("cued", F.array_compact(places))
     bounded = cued.selectExpr(
         "*",
@@ -184,9 +243,12 @@ def _passages(files: DataFrame) -> DataFrame:
 
     lines = F.expr("transform(cued, line -> lines[line])")
     line_pairs = F.expr(r"transform(cued, line -> concat_ws('\n', lines[line], get(lines, line + 1)))")
-    sentences = F.flatten(F.transform(lines, lambda line: F.split(line, r"(?<=[.!?])\s+")))
-    whole = F.array_compact(F.array(F.when(F.col("is_license_file"), F.col("text"))))
-    found = F.concat(F.filter(sentences, _has_cue), lines, line_pairs, headers(0), headers(1), whole)
-    keyed = bounded.select(F.xxhash64("text").alias("text_hash"), F.array_distinct(found).alias("passages"))
+    sentences = F.flatten(F.transform(lines, lambda line: F.split(line, _SENTENCE_END)))
+    found = F.concat(F.filter(sentences, lambda text: _has_cue(text, cues)), lines, line_pairs, headers(0), headers(1))
+    large = F.filter(found, lambda passage: F.octet_length(passage) >= _LEAST_SHARE * F.octet_length("text"))
+    in_license_file = F.concat(F.array("text"), F.slice(lines, 1, 1), F.slice(line_pairs, 1, 1), large)
+    passages = F.array_distinct(F.when(F.col("is_license_file"), in_license_file).otherwise(found))
+    keyed = bounded.select(F.xxhash64("text").alias("text_hash"), "is_license_file", passages.alias("passages"))
     # For a plain explode the optimizer adds a filter that splits the whole text again for each line with a cue.
-    return keyed.select("text_hash", F.explode_outer("passages").alias("passage"))
+    each = keyed.select("text_hash", "is_license_file", F.posexplode_outer("passages").alias("place", "passage"))
+    return each.selectExpr("text_hash", "passage", "is_license_file AND place = 0 AS is_whole")

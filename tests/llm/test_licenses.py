@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
 from itertools import pairwise
@@ -10,16 +11,17 @@ from textwrap import fill, indent
 
 import pytest
 
-from queueframe.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
+from queueframe.llm.license_templates import ALL_RIGHTS_RESERVED, FULL_TEXTS, NOTICES
 from queueframe.llm.licenses import UNKNOWN, scan_licenses
 from tests.llm.texts import prose, with_clashing_columns
 from tests.support import frame, rows_of
 
 FILES = "path string, text string"
+TAGS = ["BUSL-1.1", "EPL-2.0", "UNLICENSED", "GPL-2.0-or-later", "(MIT OR Apache-2.0)"]
 
 
 def longest(spdx: str) -> str:
-    return max((wording for name, wording in TEMPLATES if name == spdx), key=len)
+    return max((wording for name, wording in NOTICES if name == spdx), key=len)
 
 
 def header(spdx: str) -> str:
@@ -27,7 +29,7 @@ def header(spdx: str) -> str:
 
 
 def test_each_wording_is_found_anywhere_in_a_text(spark):
-    texts = [(spdx, f"{prose(1)}\n{wording}\n{prose(2)}") for spdx, wording in TEMPLATES]
+    texts = [(spdx, f"{prose(1)}\n{wording}\n{prose(2)}") for spdx, wording in NOTICES]
     with_headers = ("MIT", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0")
     texts += [(spdx, header(spdx) + prose(3)) for spdx in with_headers]
     texts += [
@@ -44,9 +46,8 @@ def test_each_wording_is_found_anywhere_in_a_text(spark):
     assert [row for row in scanned if row.license != row.wanted] == []
 
 
-def test_the_cosine_is_that_of_tf_idf_vectors(spark):
-    templates = [("A", "license to copy and copy again"), ("B", "license to sell")]
-    text = "my license to copy and copy"
+def plain_match(text, templates, min_cosine):
+    """The nearest template's licence and cosine, by plain TF-IDF vectors."""
 
     def terms(wording):
         words = re.findall(r"\w+", wording)
@@ -54,13 +55,70 @@ def test_the_cosine_is_that_of_tf_idf_vectors(spark):
 
     def vector(wording):
         frequency = Counter(term for _, template in templates for term in terms(template))
-        return {t: (1 + math.log(n)) * (1 + math.log(3 / (1 + frequency[t]))) for t, n in terms(wording).items()}
+        idf = {term: 1 + math.log((1 + len(templates)) / (1 + frequency[term])) for term in terms(wording)}
+        return {term: (1 + math.log(count)) * idf[term] for term, count in terms(wording).items()}
+
+    def cosine(ours, theirs):
+        product = sum(weight * theirs.get(term, 0) for term, weight in ours.items())
+        return round(product / (math.hypot(*ours.values()) * math.hypot(*theirs.values())), 9)
+
+    farness, spdx = min((-cosine(vector(text), vector(wording)), spdx) for spdx, wording in templates)
+    return (spdx, -farness) if -farness >= min_cosine else None
+
+
+def test_scores_and_inheritance_equal_a_plain_walk_of_a_random_tree(spark):
+    draw, words = random.Random(4), "copy sell keep share use change give take and or".split()
+
+    def wording():
+        return " ".join(["license", *draw.choices(words, k=draw.randint(2, 9))])
+
+    def path(name):
+        return "/".join([*draw.choices(["a", "ab", "b"], k=draw.randrange(4)), name])
+
+    templates = [(spdx, wording()) for spdx in "AABCD"]
+    texts = {path(name): wording() for name in ["LICENSE", "COPYING"] * 8 + [f"{n}.c" for n in range(80)]}
+    own = {name: plain_match(text, templates, 0.4) for name, text in texts.items()}
+    stated = {name: own[name] or (UNKNOWN, None) for name in texts if not name.endswith(".c")}
+    expected = {}
+    for name in texts:
+        above = [other for other in stated if name.startswith(other[:-7])]
+        nearest = min(above, key=lambda other: (-len(other), -(stated[other][1] or 0), other), default=None)
+        source = name if own[name] or name in stated else nearest
+        spdx, cosine = stated.get(source) or own.get(source) or (None, None)
+        expected[name] = (spdx, pytest.approx(cosine), source)
+    scanned = scan_licenses(frame(spark, texts.items(), FILES), templates, min_cosine=0.4).collect()
+    assert {row.path: (row.license, row.cosine, row.license_path) for row in scanned} == expected
+    assert {row.license for row in scanned} >= {UNKNOWN, "A", "B"}
+
+
+def test_whole_licences_tags_and_unknown_notices_never_pass_for_another_licence(spark):
+    # As in many copies, the lines are broken anew, a holder is named and the appendix is left out.
+    copies = {spdx: fill(text.partition("END OF TERMS AND CONDITIONS")[0], 60) for spdx, text in FULL_TEXTS.items()}
+    mention = "\nIt may be combined with code under the GNU General Public License, version 2.\nAll rights reserved.\n"
+    cases = [
+        ("LICENSE", header("MIT"), "MIT"),
+        *((f"{spdx}/COPYING", f"Copyright Example Ltd. All rights reserved.\n{copies[spdx]}", spdx) for spdx in copies),
+        *((f"{n}.c", f"/* SPDX-License-Identifier: {tag} */", tag) for n, tag in enumerate(TAGS)),
+        ("gpl/LICENSE-GPL", FULL_TEXTS["GPL-2.0"], "GPL-2.0"),
+        ("gpl/beside.c", "x", "GPL-2.0"),
+        ("isc/ISC-LICENSE.txt", longest("ISC"), "ISC"),
+        ("isc/beside.c", "x", "ISC"),
+        ("old.c", "Licensed under the Apache License, Version 1.1.", UNKNOWN),
+        ("old.txt", "Licensed under CC BY-SA 3.0.", UNKNOWN),
+        ("own.c", "Copyright Example Ltd. All rights reserved.\nLicensed under our Terms of Business.", UNKNOWN),
+        ("other/LICENSE", f"Example Public License\n{prose(1, 500)}{mention}{fill(prose(2, 500))}", UNKNOWN),
+    ]
+    scanned = scan_licenses(frame(spark, cases, f"{FILES}, wanted string")).collect()
+    assert [row for row in scanned if row.license != row.wanted] == []
+
 
-    ours, theirs = vector(text), vector(templates[0][1])
-    product = sum(weight * theirs.get(term, 0) for term, weight in ours.items())
-    cosine = product / (math.hypot(*ours.values()) * math.hypot(*theirs.values()))
-    row = scan_licenses(frame(spark, [("f", text)], FILES), templates, min_cosine=0.1).first()
-    assert (row.license, row.cosine) == ("A", pytest.approx(cosine))
+def test_templates_in_another_language_match_notices_and_licence_files(spark):
+    wording = "Dieses Werk darf frei weitergegeben werden. Jede Haftung ist ausgeschlossen."
+    notice = "\n\n".join([prose(1), fill(wording, 45), prose(2)])
+    files = frame(spark, [("a/LICENSE", wording), ("a/x", "x"), ("notice", notice), ("plain", prose(3))], FILES)
+    scanned = scan_licenses(files, [("Frei", wording), *NOTICES])
+    expected = {("a/LICENSE", "Frei"), ("a/x", "Frei"), ("notice", "Frei"), ("plain", None)}
+    assert set(rows_of(scanned, "path", "license")) == expected
 
 
 def test_files_inherit_from_the_nearest_licence_file(spark):
