@@ -91,13 +91,13 @@ class LiveReceiver:
         self._stopping.clear()
         self._run(until_idle)
 
-    def start(self) -> Future:
+    def start(self, until_idle: bool = False) -> Future:
         """`run` in the background, after any earlier run has ended. The future holds the failure that ends it."""
         if self._running:
             self.stop(wait_for_end=False)
             wait([self._running])
         self._stopping.clear()
-        self._running = in_background(partial(self._run, until_idle=False))
+        self._running = in_background(partial(self._run, until_idle))
         return self._running
 
     def stop(self, wait_for_end: bool = True) -> None:

@@ -24,6 +24,8 @@ from queueframe.storage.append_table import AppendTable
 from queueframe.storage.file_stream import stream_files
 from queueframe.storage.workspace import new_folder
 
+_BOUNDED_TRIGGERS = ("AvailableNowTrigger", "OneTimeTrigger")
+
 
 class LiveStream(StreamingQueryListener):
     """`frame` streams the text messages of a live source, each once, for any of Spark's operators and sinks.
@@ -31,8 +33,8 @@ class LiveStream(StreamingQueryListener):
     The `receiver` connects when a query over the frame starts, and closes every client when the last such query
     stops or fails. It leaves out copies and other body kinds, and appends the rest to a table under `folder`, of which
     the frame is a plain file stream: it holds no state, drops nothing as late, and can be replayed. With the same
-    folder and checkpoint a query goes on where it stopped. Give it a trigger that keeps running, since one that takes
-    what is available now sees only what was received before.
+    folder and checkpoint a query goes on where it stopped. A query that takes only what is available now starts
+    once the source has been received up to its first silence.
 
     Outages are waited out. Any other failure of the receiver fails the queries, which then need a new stream.
     """
@@ -75,24 +77,34 @@ class LiveStream(StreamingQueryListener):
         self.close()
 
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
-        # Only its plan says what a query reads before its first batch has ended.
+        # Before its first batch has ended, only a query's execution in the JVM says what it reads, and how.
         query = self._session.streams.get(str(event.id))
-        if query and self._name in query._jsq.streamingQuery().analyzedPlan().toString():
-            with self._readers_lock:
-                if not self._readers:
-                    self.receiver.start().add_done_callback(self._pass_on_failure)
+        execution = query and query._jsq.streamingQuery()
+        if not execution or self._name not in execution.analyzedPlan().toString():
+            return
+        is_bounded = execution.trigger().toString() in _BOUNDED_TRIGGERS
+        with self._readers_lock:
+            if not self._readers:
+                run = self.receiver.start(until_idle=is_bounded)
+                if is_bounded:
+                    self._pass_on_failure(run)
+                else:
+                    run.add_done_callback(self._pass_on_failure)
+            if not is_bounded:
                 self._readers.add(event.runId)
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
         """Progress changes nothing: the queries read what the receiver has written, at their own pace."""
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
-        with self._readers_lock:
-            self._readers.discard(event.runId)
-            if not self._readers:
-                self.receiver.stop(wait_for_end=False)
+        if event.runId in self._readers:
+            with self._readers_lock:
+                self._readers.remove(event.runId)
+                if not self._readers:
+                    self.receiver.stop(wait_for_end=False)
 
     def _pass_on_failure(self, run: Future) -> None:
+        """Wait for a run of the receiver to end. If it failed, add the row at which the frame raises an error."""
         if failure := run.exception():
             text = F.lit(f"{self._name} has stopped receiving: {failure}").alias("failure")
             self._failures.append(self._session.range(0, 1, numPartitions=1).select(text))

@@ -63,8 +63,15 @@ class CompactingTable(AppendTable):
         return self._read_files([file for file in live if not wanted or wanted(_part_of(file))])
 
     def superseded(self) -> list[str]:
-        """The replaced files that are still there."""
-        return [f"{self.path}/{name}/{file}" for name, folder in self._list().items() for file in folder.replaced]
+        """The replaced files that are still there, or a part's folder if it holds nothing else and cannot grow."""
+        whole, paths = set(self.parts()), set()
+        for name, folder in self._list().items():
+            in_use = set(map(_part_of, folder.live))
+            for file in folder.replaced:
+                part = _part_of(file)
+                is_spent = part not in in_use and (part in whole or part.startswith(_MERGED))
+                paths.add(f"{self.path}/{name}/part={part}" if is_spent else f"{self.path}/{name}/{file}")
+        return sorted(paths)
 
     def compact(
         self,

@@ -254,7 +254,7 @@ class MessageStore:
         return Compaction(*map(sum, zip(*done, strict=True)))
 
     def superseded(self) -> list[str]:
-        """The files that compaction has replaced. Remove them once the reads and micro-batches under way have ended."""
+        """What compaction has replaced. Remove these paths once the reads and micro-batches under way have ended."""
         return [*self._messages.superseded(), *self._acks.superseded()]
 
     def _add(self, outgoing: DataFrame, destination: Destination | None, part: str) -> None:

@@ -9,9 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from queueframe import MessageStore, Receiver, TableReceiver, queue, read_queue, topic
+from queueframe import MessageStore, Receiver, TableReceiver, ingest, read_queue, read_stream, topic
 from queueframe.storage.batch_marks import BatchMarks
 from queueframe.storage.compaction import CompactingTable
+from queueframe.storage.files import Files
+from tests.fake_broker import FakeBroker
 from tests.support import SimulatedCrash, at, crash, crash_after_each_batch, frame, message, rows_of, values_of
 
 ORDERS = {"queue": "orders"}
@@ -24,7 +26,7 @@ def land(store, *messages):
 
 def remove_superseded(store):
     for path in store.superseded():
-        Path(path).unlink()
+        Files(store.spark, path).discard(path)
 
 
 def data_files(store):
@@ -49,6 +51,7 @@ def test_each_message_and_acknowledgement_is_stored_once_and_a_rerun_rewrites_no
     remove_superseded(store)
     files = data_files(store)
     assert (len(files), rows_of(store.acks())) == (3, dict.fromkeys(acks, 1))
+    assert {part.name for part in Path(store.root).glob("*/destination=*/**/part=*")} == {"part=merged_1"}
     assert (store.compact(), data_files(store), store.superseded()) == ((0, 0), files, [])
     land(store, message("not yet arrived"))
     assert values_of(read_queue(store, ORDERS), "messageId") == ["empty"]
@@ -100,6 +103,14 @@ def test_what_is_written_during_a_compaction_stays(store):
     assert values_of(store.messages(), "message_id") == ["1", "2"]
 
 
+def test_a_folder_that_receivers_may_still_write_to_is_never_listed_for_removal(store, tmp_path):
+    providers = {"fake": FakeBroker(tmp_path / "broker", [[message("1")], [message("1"), message("2")]])}
+    ingest(store, ORDERS | {"connection": "fake"}, providers, receivers=2)
+    assert store.compact() == (2, 1)
+    assert [Path(path).is_file() for path in store.superseded()] == [True, True]
+    assert values_of(store.messages(), "message_id") == ["1", "2"]
+
+
 def test_a_finished_batch_is_still_skipped_and_one_that_broke_off_is_still_completed(spark, store):
     store.send(bodies(spark, "a", "a"), topic("t"), "writer.1", 0)
     with patch.object(BatchMarks, "complete", crash), pytest.raises(SimulatedCrash):
@@ -125,6 +136,16 @@ def test_a_stopped_stream_resumes_without_loss_or_repeats(store, folder, removed
     assert values_of(resumed.delivered.read(), "messageId") == ["read", "unread", "written later"]
 
 
+def test_a_query_over_a_streaming_frame_resumes_too(spark, store, folder):
+    for name in "12":
+        land(store, message(name))
+        store.compact()
+        remove_superseded(store)
+        writer = read_stream(store, ORDERS).writeStream.option("checkpointLocation", f"{folder}/position")
+        writer.trigger(availableNow=True).start(f"{folder}/out", "parquet").awaitTermination()
+    assert values_of(spark.read.parquet(f"{folder}/out"), "messageId") == ["1", "2"]
+
+
 def test_a_replayed_batch_is_not_emptied_by_its_own_compacted_acknowledgements(store, folder):
     handled, options = [], ORDERS | {"acknowledge": True}
 

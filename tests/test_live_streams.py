@@ -180,6 +180,15 @@ def test_a_query_with_a_file_sink_goes_on_where_it_stopped(spark, tmp_path, fold
     assert values_of(spark.read.parquet(out), "messageId") == ["after 1", "during 1", "during 2"]
 
 
+def test_a_query_that_takes_what_is_available_drains_the_source_first(spark, tmp_path):
+    broker = FakeBroker(tmp_path / "broker", [[message("1"), message("2")]])
+    with LiveStream(spark, ORDERS | {"acknowledge": True}, {"fake": broker}, receivers=1) as stream:
+        writer = stream.frame.writeStream.format("memory").queryName("available")
+        writer.trigger(availableNow=True).start().awaitTermination()
+        assert broker.call_names() == ["connect", "receive", "acknowledge", "receive", "close"]
+    assert values_of(spark.table("available"), "messageId") == ["1", "2"]
+
+
 def test_a_query_that_fails_in_its_first_batch_closes_the_clients(spark, tmp_path):
     broker = FakeBroker(tmp_path / "broker", [[message("1")]], patient=True)
     with LiveStream(spark, ORDERS, {"fake": broker}, receivers=1) as stream:
