@@ -1,46 +1,67 @@
 """From raw documents to training shards: identify languages, deduplicate, decontaminate, mix and shard.
 
 Each stage takes `(spark, docs, sf_dir)`, works on all that the stage before kept, and is written as Parquet
-to the shared folder before the next one reads it. All but the last return the columns that they were given.
+before the next one reads it. All but the last return the columns that they were given, whatever their names.
+Texts are read whole however long they are, and an empty table stays empty.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from queueframe.llm.corpus import read_corpus
+from queueframe.llm.corpus import SCHEMAS, read_corpus
 from queueframe.llm.decontamination import remove_contaminated
 from queueframe.llm.domains import train_domain_classifier
 from queueframe.llm.language import keep_identified, learn_profiles
 from queueframe.llm.mixing import draw_mixture, fit_mixture
 from queueframe.llm.queries import SHARDS
-from queueframe.llm.sharding import assign_shards
+from queueframe.llm.sharding import assign_shards, write_shards
 from queueframe.llm.simhash import remove_near_duplicates
-from queueframe.storage.workspace import materialize
+from queueframe.sources.tables import table_path
+from queueframe.storage.files import Files
+from queueframe.storage.workspace import result_folder, save_once, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are not clearly in one of the languages that `lang` names."""
+    """Drop the texts that are not clearly in one of the languages that `lang` names.
+
+    Null and empty texts go, as do those that tie between two languages. A null `lang` only teaches nothing.
+    """
     return keep_identified(docs, learn_profiles(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    A null id counts as the greatest. Null and empty texts make one group, and of repeated rows one stays.
+    """
     return remove_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that hold a passage of the folder's `benchmark` table."""
+    """Drop the texts that hold a passage of the folder's `benchmark` table.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     return remove_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw 65% of the tokens, no text twice, so that each language weighs its share to the power 0.7."""
+    """Draw 65% of the tokens, no text twice, so that each language weighs its share to the power 0.7.
+
+    Null and empty texts are drawn at the rate of an average text, and repeated rows stay or go together.
+    """
     return draw_mixture(docs, fit_mixture(docs, train_domain_classifier(docs, "lang")))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's `size`, `shard` and `slot`."""
+    """Add each document's `size`, `shard` and `slot`, which replace columns of the same name.
+
+    A null text counts as empty, null ids come first, and repeated rows take neighbouring slots.
+    """
     return assign_shards(docs, SHARDS)
 
 
@@ -53,9 +74,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`. An empty table gives an empty result."""
-    docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's `documents`, and return the shards, which lie in `<out_dir>/sharding`.
+
+    Each stage is written once, to a subfolder of its name, and removed when the next is whole. A rerun on the same
+    input goes on after the last stage that is there, which it leaves in place; one on other input is refused. By
+    default `out_dir` is a new folder in the shared one. It outlasts the application.
+    """
+    inputs = [table_path(sf_dir, table) for table in ("documents", "benchmark")]
+    folder = result_folder(spark, out_dir, "corpus", inputs, [name for name, _ in STAGES], SHARDS)
+    files, paths = Files(spark, folder), [f"{folder}/{name}" for name, _ in STAGES]
+    n_done = max((number for number, path in enumerate(paths, 1) if files.exists(path)), default=0)
+    for number, (_, stage) in enumerate(STAGES[n_done:], n_done):
+        docs = spark.read.schema(SCHEMAS["documents"]).parquet(paths[number - 1] if number else inputs[0])
+        with scratch_scope():
+            kept = stage(spark, docs, sf_dir)
+            save_once(spark, paths[number], partial(write_shards, kept) if stage is shard else kept.write.parquet)
+        if number > n_done:
+            files.discard(paths[number - 1])
+    columns = StructType.fromDDL(f"{SCHEMAS['documents']}, size bigint, shard int, slot bigint")
+    return spark.read.schema(columns).parquet(paths[-1]).select(columns.fieldNames())
