@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 
@@ -11,7 +12,7 @@ from queueframe.llm import queries
 from queueframe.llm.corpus import read_corpus
 from queueframe.storage.workspace import materialize
 from tests.llm.texts import document, odd_documents, prose, with_clashing_columns, write_corpus
-from tests.support import rows_of, values_of
+from tests.support import SimulatedCrash, crash, rows_of, values_of
 
 QUERIES = [
     queries.document_languages,
@@ -23,6 +24,8 @@ QUERIES = [
     queries.simhash_components,
     queries.quality_scores,
     queries.balanced_shards,
+    queries.language_model_scores,
+    queries.manifest_proofs,
 ]
 
 
@@ -34,23 +37,22 @@ def test_each_odd_row_gets_one_full_result(spark, odd_corpus, query):
     assert with_nulls <= {"doc_id", "component_id", "grown_shard"}
 
 
-@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run])
+@pytest.mark.parametrize("query", [*QUERIES, queries.phrase_collocations, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
 
 
-def test_stages_pass_odd_rows_and_extra_columns_on_unchanged(spark, odd_corpus):
+def test_each_stage_passes_odd_rows_and_extra_columns_on_unchanged(spark, odd_corpus):
     docs = with_clashing_columns(read_corpus(spark, odd_corpus))
     *filters, (_, last) = corpus_pipeline.STAGES
     for _, stage in filters:
         kept = materialize(stage(spark, docs, odd_corpus))
         assert kept.dtypes == docs.dtypes
         assert Counter() < rows_of(kept) < rows_of(docs)
-        docs = kept
     assert rows_of(last(spark, docs, odd_corpus), "doc_id", "text") == rows_of(docs, "doc_id", "text")
 
 
-def test_the_pipeline_drops_what_was_planted_and_shifts_the_mix(spark, tmp_path):
+def test_the_pipeline_drops_what_was_planted_shifts_the_mix_and_resumes(spark, tmp_path):
     clean = [document(n, prose(n, 200, lang), lang) for n, lang in enumerate(["aa", "aa", "aa", "bb"] * 100)]
     item = prose(900, 30, "bb")
     planted = [
@@ -65,7 +67,15 @@ def test_the_pipeline_drops_what_was_planted_and_shifts_the_mix(spark, tmp_path)
     for (_, stage), left in zip(corpus_pipeline.STAGES, ([1002, 1003, 1004], [1004], []), strict=False):
         docs = materialize(stage(spark, docs, data))
         assert values_of(docs, "doc_id") == [*range(400), *left]
-    result = corpus_pipeline.run(spark, data)
+    out, stages = tmp_path / "out", corpus_pipeline.STAGES
+    broken = [(name, crash) for name, _ in stages]
+    with patch.object(corpus_pipeline, "STAGES", stages[:3] + broken[3:]), pytest.raises(SimulatedCrash):
+        corpus_pipeline.run(spark, data, str(out))
+    for left_to_run in (stages[3:], []):
+        with patch.object(corpus_pipeline, "STAGES", broken[: 5 - len(left_to_run)] + left_to_run):
+            result = corpus_pipeline.run(spark, data, str(out))
+    assert sorted(path.name for path in out.glob("[a-z]*")) == ["decontamination", "sharding"]
+    assert len(list(out.glob("sharding/shard=*"))) == 40
     langs = rows_of(result, "lang")
     assert max(values_of(result, "doc_id")) < 400
     assert langs["bb",] / langs.total() == pytest.approx(1 / (1 + 3**0.7), abs=0.04)
