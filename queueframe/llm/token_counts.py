@@ -25,6 +25,9 @@ from queueframe.llm.transducer import START, WORD_END, WORD_PATTERN, CountingTra
 CHUNK = 256
 # So many characters before a chunk are read to tell in which state it is entered.
 _LOOKBACK = 32
+_PIECE_CHARACTERS = 1 << 20
+# These characters lead to the start state from any other.
+_ENDS_A_WORD = re.compile(r"[ \n0-9]")
 
 # The steps before byte-pair encoding that the transducer implements, as a tokenizer file states them.
 _NORMALIZERS = [
@@ -87,13 +90,25 @@ def count_block(texts: list[str], transducer: CountingTransducer, specials: list
     plain, n_specials = zip(*(special.subn(" ", text) for text in texts), strict=True)
     compose = normalizers.NFC().normalize_str
     composed = [text if unicodedata.is_normalized("NFC", text) else compose(text) for text in plain]
+    counts, rests = np.array(n_specials), []
+    # The transducer can be trimmed only between runs, so a very long text is run a piece at a time.
+    for number, text in enumerate(composed):
+        start = 0
+        while cut := _ENDS_A_WORD.search(text, start + _PIECE_CHARACTERS):
+            counts[number] += _count_composed([text[start : cut.end()]], transducer)[0]
+            start = cut.end()
+        rests.append(text[start:])
+    return counts + _count_composed(rests, transducer)
+
+
+def _count_composed(texts: list[str], transducer: CountingTransducer) -> np.ndarray:
     # At least one blank follows each text. It ends the last word and leads back to the start state.
-    n_chunks = np.array([len(text) // CHUNK + 1 for text in composed])
-    padded = "".join(text.ljust(chunks * CHUNK) for text, chunks in zip(composed, n_chunks, strict=True))
+    n_chunks = np.array([len(text) // CHUNK + 1 for text in texts])
+    padded = "".join(text.ljust(chunks * CHUNK) for text, chunks in zip(texts, n_chunks, strict=True))
     chunks = np.ascontiguousarray(code_points(padded).reshape(-1, CHUNK).T)
     transducer.trim()
     totals = _prefix_counts(*_state_maps(chunks, transducer))
-    return np.diff(totals[np.cumsum(n_chunks) - 1], prepend=0) + n_specials
+    return np.diff(totals[np.cumsum(n_chunks) - 1], prepend=0)
 
 
 def _state_maps(chunks: np.ndarray, transducer: CountingTransducer) -> tuple[np.ndarray, np.ndarray]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from base64 import b64encode
 
 import pytest
 from hypothesis import given, settings
@@ -63,6 +64,14 @@ def test_a_transducer_that_keeps_starting_afresh_counts_the_same():
         assert_same_counts([text], forgetful)
 
 
+def test_the_transducer_stays_small_within_one_long_text_without_blanks(monkeypatch):
+    monkeypatch.setattr("queueframe.llm.token_counts._PIECE_CHARACTERS", 500)
+    draw, forgetful = random.Random(3), CountingTransducer(TOKENIZER.merges, max_transitions=1000)
+    texts = [b64encode(draw.randbytes(30_000)).decode(), "", "".join(draw.choices(FRAGMENTS, k=5000))]
+    assert_same_counts(texts, forgetful)
+    assert forgetful._known < 2500
+
+
 def test_the_sample_documents(spark):
     data = sample_data("sf0.001")
     texts = by_id(read_corpus(spark, data), "text")
