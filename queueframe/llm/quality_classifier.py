@@ -8,6 +8,7 @@ exactly, a block of texts at a time.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from queueframe.llm.blocks import MULTIPLIER, hashes_of, measure_texts, offsets_of, words_of
+from queueframe.llm.blocks import BLOCK_ROWS, MULTIPLIER, hashes_of, measure_texts, offsets_of, words_of
 
 # The most labelled texts that a model may hold: with 64 dimensions, 25 MB of vectors.
 MAX_EXAMPLES = 100_000
@@ -70,16 +71,15 @@ def fit_neighbours(
         .select("label", "sparse.*")
         .toArrow()
     )
-    counts = np.zeros((len(sample), _TERMS), np.float32)
-    rows = np.repeat(np.arange(len(sample)), pc.list_value_length(sample["terms"]).to_numpy())
-    counts[rows, pc.list_flatten(sample["terms"]).to_numpy()] = pc.list_flatten(sample["counts"]).to_numpy()
-    idf = (1 + np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0)))).astype(np.float32)
-    weights = _weights(counts, idf)
+    frequencies = np.bincount(pc.list_flatten(sample["terms"]).to_numpy(), minlength=_TERMS)
+    idf = (1 + np.log((1 + len(sample)) / (1 + frequencies))).astype(np.float32)
     # The right singular vectors are the eigenvectors of this product, whose size does not depend on the sample.
-    strengths, directions = np.linalg.eigh((weights.T @ weights).astype(np.float64))
+    product = sum((weights.T @ weights).astype(np.float64) for weights in _weight_blocks(sample, idf))
+    strengths, directions = np.linalg.eigh(product)
     basis = directions[:, strengths > 1e-3][:, -dimensions:].astype(np.float32)
+    vectors = np.vstack([_unit(weights @ basis) for weights in _weight_blocks(sample, idf)])
     known = sample["label"].to_numpy()
-    return NeighbourModel(idf, basis, _unit(weights @ basis), known, float(known.mean()) if len(known) else 0.5)
+    return NeighbourModel(idf, basis, vectors, known, float(known.mean()) if len(known) else 0.5)
 
 
 def score_quality(docs: DataFrame, model: NeighbourModel, neighbours: int = 15, sharpness: int = 8) -> DataFrame:
@@ -130,6 +130,16 @@ def _weights(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return np.hstack([_unit(field) for field in np.hsplit(np.sqrt(counts) * idf, _FIELD_STARTS[1:])])
 
 
+def _weight_blocks(sample: pa.Table, idf: np.ndarray) -> Iterator[np.ndarray]:
+    """The weights of sparse `terms` and `counts`, a bounded number of rows at a time, and in one block at least."""
+    for start in range(0, max(len(sample), 1), BLOCK_ROWS):
+        block = sample.slice(start, BLOCK_ROWS)
+        counts = np.zeros((len(block), _TERMS), np.float32)
+        rows = np.repeat(np.arange(len(block)), pc.list_value_length(block["terms"]).to_numpy())
+        counts[rows, pc.list_flatten(block["terms"]).to_numpy()] = pc.list_flatten(block["counts"]).to_numpy()
+        yield _weights(counts, idf)
+
+
 def _sparse_counts(texts: pa.Array) -> dict[str, pa.Array]:
     counts = _term_counts(texts)
     text, term = np.nonzero(counts)

@@ -59,7 +59,8 @@ def plain_counts(text: str) -> np.ndarray:
     return counts
 
 
-def test_the_latent_space_is_that_of_a_plain_singular_value_decomposition(spark):
+def test_the_latent_space_is_that_of_a_plain_singular_value_decomposition(spark, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "BLOCK_ROWS", 7)
     known, new = [f"{prose(n, n)} {junk(n)}" for n in range(30)], [prose(40), junk(41), f"Ka {prose(42)}!"]
     model = fit_neighbours(numbered(spark, known), labels(spark, [(n, n % 2) for n in range(30)]), dimensions=4)
     counts = np.array(list(map(plain_counts, known + new)))
