@@ -45,7 +45,10 @@ CUES = (
 _GAP = 4
 # A longer template is a whole licence, and not a notice whose every sentence needs a cue.
 _NOTICE_CHARS = 2000
-# In a licence file, a passage other than the title counts only if it is at least this share of the text.
+# A licence file this near to a template is a copy of it. Others may bundle several licences, of which their own comes
+# first: in their title or opening. Any further passage counts only if it is at least that share of the text.
+_COPY_COSINE = 0.9
+_OPENING_CHARS = 1600
 _LEAST_SHARE = 0.2
 
 _SENTENCE_END = r"(?<=[.!?])\s+"
@@ -53,7 +56,7 @@ _VERSION = r"(?i)\b((version\s+|v\.?\s*)\d+(\.\d+)?|\d\.\d+\b|\d-clause)"
 _TAG = r"SPDX-License-Identifier:[ \t]*([(\w][\w.+()-]*(?: (?:OR|AND|WITH) [(\w][\w.+()-]*)*)(?<![.-])"
 _DECLARATION = r"(?i)\blicen[sc]ed\s+under\b|\b(released|distributed|available)\s+under\b[^.]{0,80}\blicen[sc]e"
 # What a passage may say of its text, from the strongest evidence to the weakest.
-_WHOLE_FILE, _TAGGED, _NOTICE, _UNKNOWN_NOTICE, _RESERVATION = range(5)
+_COPY, _OPENING, _TAGGED, _NOTICE, _UNKNOWN_NOTICE, _RESERVATION = range(6)
 
 
 def scan_licenses(
@@ -110,9 +113,10 @@ def match_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], min_c
     """`text_hash`, `license` and `cosine` for each distinct text that says something of its licence.
 
     A passage takes the nearest template that is at least `min_cosine` from it, unless it names other versions than
-    that does. A licence file that matches as a whole is decided by that. Next comes an SPDX tag, taken at its word,
-    and then the passage that shares most with its template. A notice without a template gives `NOASSERTION`, and
-    "All rights reserved" counts only where nothing else is said. Ties go to the first licence by name.
+    that does. A licence file is decided by its whole text if that is a copy of a template, or else by its opening. Next
+    comes an SPDX tag, taken at its word, and then the passage that shares most with its template. A notice without a
+    template gives `NOASSERTION`, and "All rights reserved" counts only where nothing else is said. Ties go to the first
+    licence by name.
     """
     if sum(len(wording.encode()) for _, wording in templates) > MAX_TEMPLATE_BYTES:
         raise ValueError(f"The templates are broadcast and may have {MAX_TEMPLATE_BYTES} bytes at most")
@@ -143,9 +147,13 @@ def match_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], min_c
     # A passage's list has at most an entry for each template.
     near = products.withColumn("cosine", cosine).where(F.col("cosine") >= min_cosine).groupBy("passage_hash")
     scored = distinct.join(near.agg(F.sort_array(F.collect_list(match)).alias("near")), "passage_hash", "left")
-    rank = F.when(F.col("is_whole") & F.col("cosine").isNotNull(), _WHOLE_FILE).otherwise(F.col("rank"))
+    rank = (
+        F.when((F.col("role") == "whole") & (F.col("cosine") >= _COPY_COSINE), _COPY)
+        .when((F.col("role") == "opening") & (F.col("rank") <= _NOTICE), _OPENING)
+        .otherwise(F.col("rank"))
+    )
     return (
-        passages.select("text_hash", "passage_hash", "is_whole")
+        passages.select("text_hash", "passage_hash", "role")
         .join(materialize(_statements(scored)), "passage_hash")
         .groupBy("text_hash")
         .agg(F.min(F.struct(rank, -F.col("shared"), "license", "cosine")).alias("match"))
@@ -218,11 +226,11 @@ def _has_cue(text: Column, cues: Sequence[str]) -> Column:
 
 
 def _passages(files: DataFrame, cues: Sequence[str]) -> DataFrame:
-    """`text_hash` and `passage`: what may state a licence, anywhere in a text, and whether it `is_whole`.
+    """`text_hash` and `passage`: what may state a licence, anywhere in a text, and its `role` in a licence file.
 
     That is each sentence and line with a cue, and each header. Lines and headers are also taken with the line after
-    them, which may end their last sentence. A licence file is always taken whole, but its small passages are not:
-    licences mention each other.
+    them, which may end their last sentence. A licence file is always taken `whole` and by its `opening`, but its other
+    small passages are not: licences mention each other.
     """
     is_license_file = F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False))
     wanted = files.where(F.col("text").isNotNull() & (is_license_file | _has_cue(F.col("text"), cues)))
@@ -246,9 +254,11 @@ def _passages(files: DataFrame, cues: Sequence[str]) -> DataFrame:
     sentences = F.flatten(F.transform(lines, lambda line: F.split(line, _SENTENCE_END)))
     found = F.concat(F.filter(sentences, lambda text: _has_cue(text, cues)), lines, line_pairs, headers(0), headers(1))
     large = F.filter(found, lambda passage: F.octet_length(passage) >= _LEAST_SHARE * F.octet_length("text"))
-    in_license_file = F.concat(F.array("text"), F.slice(lines, 1, 1), F.slice(line_pairs, 1, 1), large)
-    passages = F.array_distinct(F.when(F.col("is_license_file"), in_license_file).otherwise(found))
+    openings = (F.substring("text", 1, _OPENING_CHARS), F.get(lines, 0), F.get(line_pairs, 0))
+    in_license_file = F.concat(F.array("text", *openings), F.array_distinct(large))
+    passages = F.when(F.col("is_license_file"), in_license_file).otherwise(F.array_distinct(found))
     keyed = bounded.select(F.xxhash64("text").alias("text_hash"), "is_license_file", passages.alias("passages"))
     # For a plain explode the optimizer adds a filter that splits the whole text again for each line with a cue.
     each = keyed.select("text_hash", "is_license_file", F.posexplode_outer("passages").alias("place", "passage"))
-    return each.selectExpr("text_hash", "passage", "is_license_file AND place = 0 AS is_whole")
+    role = F.when(F.col("place") == 0, "whole").when(F.col("place") <= len(openings), "opening")
+    return each.select("text_hash", "passage", F.when(F.col("is_license_file"), role).alias("role"))

@@ -103,6 +103,7 @@ def test_whole_licences_tags_and_unknown_notices_never_pass_for_another_licence(
         ("gpl/beside.c", "x", "GPL-2.0"),
         ("isc/ISC-LICENSE.txt", longest("ISC"), "ISC"),
         ("isc/beside.c", "x", "ISC"),
+        ("bundle/LICENSE", longest("BSD-3-Clause") + FULL_TEXTS["GPL-2.0"] + FULL_TEXTS["MPL-2.0"], "BSD-3-Clause"),
         ("old.c", "Licensed under the Apache License, Version 1.1.", UNKNOWN),
         ("old.txt", "Licensed under CC BY-SA 3.0.", UNKNOWN),
         ("own.c", "Copyright Example Ltd. All rights reserved.\nLicensed under our Terms of Business.", UNKNOWN),
