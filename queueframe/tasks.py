@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
 import sys
 
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 
 
 def send_with_tasks(module_name: str) -> None:
@@ -13,3 +15,13 @@ def send_with_tasks(module_name: str) -> None:
     The executors then need not have it installed.
     """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object together with those of its classes that travel with tasks. Spark alone would name them."""
+    return spark.sparkContext.broadcast(_Pickled(cloudpickle.dumps(value)))
+
+
+class _Pickled(bytes):
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (bytes(self),)
