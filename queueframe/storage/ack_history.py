@@ -72,8 +72,7 @@ class AckHistory:
         present = _Files(self._export_files(), _files_of(messages))
         # Another job may add the next step first, with other files.
         while any(new := self._missing(present, steps := self._steps())):
-            save = partial(self._write_step, new, steps, set(present.messages))
-            save_once(self._spark, f"{self._index_root}/step={len(steps)}", save)
+            save_once(self._spark, f"{self._index_root}/step={len(steps)}", partial(self._write_step, new, steps))
 
     def near(self, batch: Extent, destination: Destination) -> DataFrame:
         """At least the acknowledgements of a batch's messages, if the index `covers` them."""
@@ -81,9 +80,9 @@ class AckHistory:
         filed = self._read(f"{ACK_SCHEMA}, queue string, arrival_us bigint", days)
         return filed.where(destination.matches()).where(batch.covers("arrival_us")).drop("queue", "arrival_us")
 
-    def _write_step(self, new: _Files, earlier: list[_Step], stored: set[str], folder: str) -> None:
+    def _write_step(self, new: _Files, earlier: list[_Step], folder: str) -> None:
         acks = self._read(ACK_SCHEMA, [self._path] if self._is_one_file() and new.acks else new.acks)
-        older = self._files_with_ids(acks) & stored if earlier and new.acks else set()
+        older = self._files_with_ids(acks) if earlier and new.acks else set()
         step = earlier[-1]._replace(**new._asdict()) if earlier else _Step(*new)
         steps = ",".join(map(str, range(step.waiting_since, len(earlier)))) if new.messages else ""
         waiting = self._read(ACK_SCHEMA, self._files.glob(f"{self._index_root}/step={{{steps}}}/acks/day={_UNMATCHED}"))
@@ -110,10 +109,11 @@ class AckHistory:
         self._files.write_text(f"{folder}/step.json", json.dumps(step._asdict()))
 
     def _files_with_ids(self, acks: DataFrame) -> set[str]:
-        """The message files of earlier steps that may hold an acknowledged id."""
+        """The message files of earlier steps that may hold an acknowledged id, and have not been removed since."""
         blocks = self._read("block bigint, file_path string", self._files.glob(f"{self._index_root}/step=*/blocks"))
         found = blocks.join(acks.select(_id_block()).distinct(), "block", "left_semi").select("file_path").distinct()
-        return set(_as_paths(row.file_path for row in found.collect()))
+        paths = _as_paths(row.file_path for row in found.collect())
+        return {path for path in paths if Files(self._spark, path).exists(path)}
 
     def _steps(self) -> list[_Step]:
         steps = list(self._known_steps)

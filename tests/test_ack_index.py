@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import shutil
 from collections import Counter
 from pathlib import Path
 from unittest.mock import patch
@@ -113,6 +114,8 @@ def test_any_order_of_arrivals_finds_every_acknowledgement(spark, tmp_path):
             exports.add_acks(new_acks)
         if step == "c":
             exports.store.compact()
+            for path in exports.store.superseded():
+                shutil.rmtree(path)
         assert found_by_index(exports.store, stored) == acked & set(ids(stored))
 
 
