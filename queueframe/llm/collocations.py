@@ -27,6 +27,7 @@ from queueframe.llm.bloom import MAX_BITS, BloomFilter
 from queueframe.llm.fm_index import BOUNDARY, FmIndex, Intervals, Transform
 from queueframe.plans.unions import union_all
 from queueframe.storage.workspace import materialize, materialize_counted
+from queueframe.tasks import broadcast
 
 UNKNOWN_LANGUAGE = "und"
 PIECE_ENDS = r"[.,;:!?\x0A-\x0D]"
@@ -82,9 +83,8 @@ def count_phrases(index: CorpusIndex, min_count: int = 100, filter_bits: int = M
     its count, is about 1e-13 in a corpus of any size. `filter_bits` bounds what is broadcast for each length, and
     changes no result.
     """
-    context = index.shards.sparkSession.sparkContext
-    n_words = index.totals.agg(F.sum("n")).first()[0] or 0
-    search, found = _Search(max(n_words // _WORDS_PER_BUCKET, context.defaultParallelism), ()), []
+    spark, n_words = index.shards.sparkSession, index.totals.agg(F.sum("n")).first()[0] or 0
+    search, found = _Search(max(n_words // _WORDS_PER_BUCKET, spark.sparkContext.defaultParallelism), ()), []
 
     def add_up(bucket: pa.Table) -> pa.Table:
         return _frequent_keys(bucket, min_count)
@@ -97,11 +97,11 @@ def count_phrases(index: CorpusIndex, min_count: int = 100, filter_bits: int = M
         found.append(frequent)
         if not size:
             break
-        keys = context.broadcast(BloomFilter.of(frequent.select("key"), size, filter_bits))
+        keys = broadcast(spark, BloomFilter.of(frequent.select("key"), size, filter_bits))
         search = _Search(search.buckets, (*search.filters, keys))
 
     frequent = union_all(found)
-    chosen = context.broadcast(BloomFilter.of(frequent.selectExpr("key ^ shard"), frequent.count(), filter_bits))
+    chosen = broadcast(spark, BloomFilter.of(frequent.selectExpr("key ^ shard"), frequent.count(), filter_bits))
     schema = "lang string, phrase string, n_words int, key bigint, shard bigint"
     spelt = index.shards.mapInArrow(lambda batches: search.spellings(batches, chosen.value), schema)
     return materialize(spelt.join(frequent.hint("merge"), ["key", "shard"]).drop("key", "shard"))

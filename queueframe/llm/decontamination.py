@@ -28,6 +28,7 @@ from queueframe.llm.blocks import MULTIPLIER, Pieces, block_bounds, hashes_of, o
 from queueframe.llm.bloom import MAX_BITS, BloomFilter
 from queueframe.llm.corpus import KEY, join_findings, key_columns
 from queueframe.storage.workspace import materialize, materialize_counted
+from queueframe.tasks import broadcast
 
 log = logging.getLogger(__name__)
 
@@ -153,7 +154,7 @@ class _Search:
         searched = items.where(F.col("length") >= family.min_words)
         n_seeds = sum(size.words * len(masks.get(size.length, ())) for size in sizes)
         seeds = searched.select("words").mapInArrow(lambda batches: _item_seeds(batches, masks), "seed bigint")
-        bloom = docs.sparkSession.sparkContext.broadcast(BloomFilter.of(seeds, 2 * n_seeds, _MAX_FILTER_BITS))
+        bloom = broadcast(docs.sparkSession, BloomFilter.of(seeds, 2 * n_seeds, _MAX_FILTER_BITS))
         texts = docs.select(*key_columns(), readable_text().alias("text"))
         schema = f"{texts.drop('text').schema.toDDL()}, start bigint, words array<int>"
         hit = texts.mapInArrow(lambda batches: _hit_windows(batches, masks, bloom.value.passing), schema)

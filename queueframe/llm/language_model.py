@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from queueframe.llm.blocks import Pieces, block_bounds, hashes_of, measure_texts, offsets_of, readable_text, words_of
 from queueframe.llm.gru import END, Network, Trainer
 from queueframe.storage.workspace import materialize
+from queueframe.tasks import broadcast
 
 # The end token in the table of counts. No word is empty.
 END_WORD = ""
@@ -143,7 +144,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A null or empty text is scored as an end token alone. An empty table gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(replace(model, counts=None))
+    shared = broadcast(docs.sparkSession, replace(model, counts=None))
     fields = {
         **dict.fromkeys(("n_tokens", "n_known"), pa.int64()),
         **dict.fromkeys(("log_counts", "score"), pa.float64()),
@@ -226,7 +227,7 @@ def _train(network: Network, texts: DataFrame, training: Training) -> Network:
 
 def _train_round(network: Network, texts: DataFrame, window: int, learning_rate: float) -> Network:
     """The mean of the tasks' copies, weighted by their tokens. It is summed in slices, and only it is collected."""
-    start = texts.sparkSession.sparkContext.broadcast(network)
+    start = broadcast(texts.sparkSession, network)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer = Trainer(start.value, window, learning_rate)

@@ -22,7 +22,6 @@ from queueframe.storage.workspace import materialize
 # A step of a proof has the digests of the siblings `before` and `after` a node, each run together.
 PROOF_TYPE = "array<struct<before:string,after:string>>"
 
-_NODE = ["tree", "index"]
 # `monotonically_increasing_id` has the partition's number above so many bits, and the row's below them.
 _ROW_BITS = 33
 
