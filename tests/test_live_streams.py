@@ -25,7 +25,7 @@ def delivered(receiver):
 
 
 def stored_bytes(folder):
-    files = [path for name in ("inbox", "spools") for path in Path(folder, name).rglob("*.parquet")]
+    files = [path for name in ("inbox", "spools") for path in Path(folder, name).rglob("[!.]*.parquet")]
     return sum(int(path.name.split(".")[-2]) for path in files)
 
 
