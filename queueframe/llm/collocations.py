@@ -91,9 +91,9 @@ def count_phrases(index: CorpusIndex, min_count: int = 100, filter_bits: int = M
 
     for _ in range(index.max_words):
         # A shard's keys travel as one array per bucket, which is far smaller and quicker to sum than rows.
-        packed = index.shards.mapInArrow(search.longest_keys, "bucket bigint, shard bigint, keys binary, counts binary")
-        summed = packed.groupBy("bucket").applyInArrow(add_up, "key bigint, count bigint, shard bigint")
-        frequent, size = materialize_counted(summed)
+        packed = index.shards.mapInArrow(search.longest_keys, "bucket int, shard bigint, keys binary, counts binary")
+        buckets = packed.repartitionById(search.buckets, "bucket").groupBy("bucket")
+        frequent, size = materialize_counted(buckets.applyInArrow(add_up, "key bigint, count bigint, shard bigint"))
         found.append(frequent)
         if not size:
             break
@@ -203,7 +203,7 @@ class _Search:
                 name: pa.array([part.tobytes() for part in np.split(values[order], starts)[1:]], pa.binary())
                 for name, values in (("keys", hashes[0].astype("<u8")), ("counts", phrases.size.astype("<i4")))
             }
-            places = {"bucket": numbers.astype(np.int64), "shard": np.full(len(numbers), shard["shard"])}
+            places = {"bucket": numbers.astype(np.int32), "shard": np.full(len(numbers), shard["shard"])}
             yield pa.record_batch(places | packed)
 
     def spellings(self, batches: Iterator[pa.RecordBatch], chosen: BloomFilter) -> Iterator[pa.RecordBatch]:
