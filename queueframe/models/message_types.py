@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from queueframe.functions.times import instant
 from queueframe.messages import IS_TEXT, one_per_message
 from queueframe.models.quality import report_quality
+from queueframe.plans.lookups import Lookup
 from queueframe.sources.tables import read_table, table_path
 from queueframe.storage.append_table import AppendTable
-from queueframe.storage.workspace import materialize, result_folder, save_once
+from queueframe.storage.workspace import materialize, materialize_counted, result_folder, save_once
 
 SMOOTHING = 0.01
+# A token of more types than this is common. That changes how types are searched, but not which is found.
+RARE_TYPES = 8
 
 # Words that name a field or a tag, and runs of punctuation. Free words and numbers are values.
 _STRUCTURE = r'[\p{L}_][\p{L}\p{N}_.-]*+(?="\s*:|=)|</?+[\p{L}_][\p{L}\p{N}_.-]*+|[^\p{L}\p{N}\s]++'
@@ -48,24 +51,13 @@ def predict(messages: DataFrame, folder: str) -> DataFrame:
     """
     spark = messages.sparkSession
     counts, types = (spark.read.parquet(f"{folder}/{table}") for table in ("counts", "types"))
-    vocabulary = counts.select("token").distinct()
     most_frequent = types.selectExpr("min_by(jms_type, struct(-messages, jms_type))").first()[0]
     tokenized = messages.select("*", body_tokens()).drop("content")
-    shaped = materialize(tokenized.withColumn("shape", F.xxhash64(F.array_sort("tokens"))))
+    numbers = {"shape": F.xxhash64(F.array_sort("tokens")), "_row": F.monotonically_increasing_id()}
+    shaped = materialize(tokenized.withColumns(numbers))
     tokens = shaped.select("shape", F.explode("tokens").alias("token")).distinct()
-    known = materialize(tokens.join(vocabulary, "token"))
-    # Each known token first counts as unseen with a type; the join adds what having seen it is worth.
-    gain = F.sum(F.log1p(F.col("n") / SMOOTHING)).alias("gain")
-    gains = known.join(counts, "token").groupBy("shape", "jms_type").agg(gain)
-    unseen = F.log(SMOOTHING / (F.col("n_tokens") + SMOOTHING * vocabulary.count()))
-    likelihood = F.round(F.log("messages") + F.col("count") * unseen + F.col("gain"), 9)
-    likeliest = (
-        gains.join(known.groupBy("shape").count(), "shape")
-        .join(types, "jms_type")
-        .groupBy("shape")
-        .agg(F.min_by("jms_type", F.struct(-likelihood, "jms_type")).alias("predicted_type"))
-    )
-    typed = shaped.drop("tokens").join(materialize(likeliest), "shape", "left").drop("shape")
+    likeliest = Lookup(materialize(_likeliest_types(tokens, counts, types)), "shape")
+    typed = likeliest.join(shaped.drop("tokens"), "_row", "left").drop(*numbers)
     return typed.withColumn("predicted_type", F.coalesce("predicted_type", F.lit(most_frequent).cast("string")))
 
 
@@ -90,3 +82,36 @@ def message_type_classifier(
     predictions.append(predict(later, f"{folder}/model"), "all")
     report_quality(spark, folder, "Accuracy", accuracy(predictions.read()))
     return predictions.read().drop("jms_type")
+
+
+def _likeliest_types(tokens: DataFrame, counts: DataFrame, types: DataFrame) -> DataFrame:
+    """The `predicted_type` of each `shape` that has a known `token`.
+
+    A common token, such as a brace, would pair every shape with every type. So shapes with the same common tokens
+    and as many known ones form a profile, which is scored once. A rare token can only raise a type's score, so the
+    winner is the profile's favourite or one of the few types that share a rare token with the shape.
+    """
+    vocabulary, size = materialize_counted(counts.groupBy("token").agg((F.count("*") > RARE_TYPES).alias("common")))
+    seen, totals = Lookup(counts, "token"), Lookup(types, "jms_type")
+    # Each known token first counts as unseen with a type; the gain is what having seen it is worth.
+    gain = F.sum(F.log1p(F.col("n") / SMOOTHING))
+    unseen = F.log(SMOOTHING / (F.col("n_tokens") + SMOOTHING * size))
+    likelihood = F.round(F.log("messages") + F.col("n_known") * unseen + F.col("gain"), 9)
+    choice = F.struct((-likelihood).alias("cost"), "jms_type").alias("choice")
+
+    known = materialize(Lookup(vocabulary, "token").join(tokens, "shape"))
+    common = F.expr("array_sort(collect_list(IF(common, token, NULL))) AS tokens")
+    described = known.groupBy("shape").agg(F.count("*").alias("n_known"), common)
+    shapes = materialize(described.withColumn("profile", F.xxhash64("n_known", "tokens")))
+    profiles = shapes.select("profile", "n_known", F.explode("tokens").alias("token")).distinct()
+    per_type = seen.join(profiles, "profile").groupBy("profile", "n_known", "jms_type")
+    shared = materialize(per_type.agg(gain.alias("gain")))
+    favourites = materialize(totals.join(shared, "profile").groupBy("profile").agg(F.min(choice).alias("choice")))
+
+    own = seen.join(known.where("NOT common"), "shape").groupBy("shape", "jms_type").agg(gain.alias("own_gain"))
+    shapes, shared_gains = shapes.drop("tokens"), Lookup(shared.drop("n_known"), "profile", "jms_type")
+    rivals = shared_gains.join(own.join(shapes, "shape"), "shape", "left")
+    rivals = totals.join(rivals.withColumn("gain", F.expr("own_gain + coalesce(gain, 0)")), "shape")
+    favoured = Lookup(favourites, "profile").join(shapes, "shape")
+    choices = rivals.select("shape", choice).union(favoured.select("shape", "choice"))
+    return choices.groupBy("shape").agg(F.min("choice").jms_type.alias("predicted_type"))

@@ -9,6 +9,7 @@ from queueframe.functions.json_body import starts_object, with_json_object
 from queueframe.messages import IS_TEXT, one_per_message
 from queueframe.plans.chains import chain_roots
 from queueframe.plans.extremes import greatest_per_key
+from queueframe.plans.lookups import Lookup
 from queueframe.sources.tables import read_table
 from queueframe.storage.workspace import materialize
 
@@ -61,7 +62,7 @@ def cluster_shapes(shapes: DataFrame) -> DataFrame:
         "bucket", "shape_id AS leader_id", "messages AS leader_messages", "pairs AS leader_pairs"
     )
     similar = f"size(array_intersect(pairs, leader_pairs)) >= {MIN_SIMILARITY} * size(array_union(pairs, leader_pairs))"
-    links = buckets.join(materialize(leaders), "bucket").groupBy("shape_id").agg(
+    links = Lookup(materialize(leaders), "bucket").join(buckets, "shape_id").groupBy("shape_id").agg(
         F.expr(f"max(IF({similar}, struct(leader_messages, leader_id), NULL)).leader_id AS leader_id")
     )
     return chain_roots(links, "shape_id", "leader_id").selectExpr("shape_id", "root_id AS cluster_id")

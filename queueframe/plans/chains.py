@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from queueframe.plans.lookups import salted_join
 from queueframe.plans.narrowing import narrowed
 from queueframe.plans.unions import union_all
 from queueframe.storage.workspace import materialize_counted
@@ -43,9 +44,10 @@ def chain_roots(nodes: DataFrame, key: str, parent: str, carry: Sequence[str] =
 
 
 def _climb(chains: DataFrame, count: int, known: DataFrame, root_columns: Sequence[str]) -> DataFrame:
-    """One pass. Both sides of the join are plain scans, so adaptive execution can split a much-named parent."""
+    """One pass over `count` open chains. Those that wait for one much-named parent are spread over tasks."""
     above = narrowed(known, "_id", chains.select("_next"), count).toDF(*(f"above_{name}" for name in known.columns))
-    return chains.join(above, F.expr("_next = above__id"), "left").selectExpr(
+    parents = above.withColumn("_next", F.col("above__id"))
+    return salted_join(chains, parents, ["_next"], "_id", "left", count).selectExpr(
         "_id",
         *(f"IF(above__id IS NULL, {name}, above_{name}) AS {name}" for name in root_columns),
         "depth + coalesce(above_depth + 1, 0) AS depth",

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queueframe.functions.times import utc_day
+from queueframe.plans.lookups import Lookup
 
 
 def periods_by_day(periods: DataFrame, messages: DataFrame) -> DataFrame:
@@ -22,6 +23,7 @@ def periods_by_day(periods: DataFrame, messages: DataFrame) -> DataFrame:
 
 def join_periods(messages: DataFrame, daily_periods: DataFrame) -> DataFrame:
     """Pair each message with those periods from `periods_by_day` that hold its `enqueued_at`."""
-    pairs = messages.withColumn("day", utc_day("enqueued_at")).join(daily_periods, ["queue", "day"])
+    dated = messages.withColumn("day", utc_day("enqueued_at"))
+    pairs = Lookup(daily_periods, "queue", "day").join(dated, "message_id")
     inside = "enqueued_at >= opens_at AND (closes_at IS NULL OR enqueued_at < closes_at)"
     return pairs.where(inside).drop("day", "opens_at", "closes_at")

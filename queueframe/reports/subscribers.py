@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from queueframe.messages import content_bytes, message_facts
 from queueframe.plans.intervals import join_periods, periods_by_day
+from queueframe.plans.lookups import Lookup
 from queueframe.plans.running import Running, with_running
 from queueframe.sources.tables import read_table
 from queueframe.storage.workspace import materialize
@@ -15,7 +16,7 @@ from queueframe.subscribers import due_to_subscribers, durable_subscriptions
 
 def lag(messages: DataFrame, subscriptions: DataFrame, acks: DataFrame) -> DataFrame:
     """Per durable subscription, the messages due to it, those it has acknowledged, and the oldest open one."""
-    subscribed = messages.join(subscriptions.selectExpr("topic AS queue"), "queue", "left_semi")
+    subscribed = Lookup(subscriptions.selectExpr("topic AS queue"), "queue").join(messages, "message_id", "left_semi")
     due = due_to_subscribers(message_facts(subscribed, "queue", "enqueued_at"), subscriptions)
     acked = acks.selectExpr("message_id", "client_id", "true AS acked").distinct()
     answered = due.join(acked, ["message_id", "client_id"], "left").withColumnRenamed("queue", "topic")

@@ -14,6 +14,7 @@ from queueframe.messages import IS_TEXT
 from queueframe.options import Options
 from queueframe.payloads.checked import IS_UNUSABLE, IS_USABLE, with_checked_fields
 from queueframe.payloads.orders import ORDERS, PAYMENTS
+from queueframe.plans.lookups import salted_join
 from queueframe.plans.narrowing import narrowed
 from queueframe.sources.tables import open_store, read_table, stream_table
 from queueframe.storage.quarantine import QUARANTINE_COLUMNS
@@ -81,7 +82,9 @@ class OrderEnricher(MessageJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         usable = batch.where(IS_USABLE)
-        orders = usable.join(narrowed(self._accounts, "account_id", usable.select("account_id")), "account_id", "left")
+        count = usable.count()
+        accounts = narrowed(self._accounts, "account_id", usable.select("account_id"), count)
+        orders = salted_join(usable, accounts, ["account_id"], "message_id", "left", count)
         body = row_text(orders, "order_id", "account_id", "account_name", "tier")
         outgoing = orders.select(body.alias("content"), F.col("message_id").alias("correlation_id"))
         in_parallel(

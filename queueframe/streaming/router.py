@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from queueframe.messages import IS_TEXT, properties
 from queueframe.operators.routes import RULE_APPLIES, forwarding_rules
+from queueframe.plans.lookups import Lookup
 from queueframe.sources.tables import read_table, stream_table
 from queueframe.storage.store import MessageStore
 from queueframe.storage.workspace import materialize, new_folder
@@ -20,15 +21,16 @@ class ContentRouter(MessageJob):
     """
 
     def __init__(self, messages: DataFrame, routes: DataFrame, store: MessageStore, folder: str | None = None) -> None:
-        originals = messages.where(f"{IS_TEXT} AND properties.routed_from IS NULL")
         columns = ("message_id", "queue", "content", "correlation_id", "jms_type", "enqueued_at")
-        routed = originals.select(*columns).join(routes.selectExpr("from_queue AS queue"), "queue", "left_semi")
-        super().__init__(routed, folder)
+        originals = messages.where(f"{IS_TEXT} AND properties.routed_from IS NULL").select(*columns)
+        origins = Lookup(routes.selectExpr("from_queue AS queue"), "queue")
+        # Leaving out the destinations without a rule only saves work, so it is not worth a shuffle by destination.
+        super().__init__(origins.join(originals, "message_id", "left_semi") if origins.is_small else originals, folder)
         self.store = store
-        self._rules = materialize(forwarding_rules(routes))
+        self._rules = Lookup(materialize(forwarding_rules(routes)), "queue")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        copies = batch.join(self._rules, "queue").where(RULE_APPLIES)
+        copies = self._rules.join(batch, "message_id").where(RULE_APPLIES)
         outgoing = copies.select(
             copies.target.alias("queue"), "content", "correlation_id", "jms_type", properties(routed_from="message_id")
         )

@@ -134,8 +134,6 @@ class TemporaryDelivery(MessageJob):
 
     def _deliver(self, messages: DataFrame, batch_id: int) -> None:
         with cached(periods_by_day(self._sessions, messages)) as daily:
-            # Counting fills the cache, from which Spark learns whether the sessions can be broadcast.
-            log.info("Batch %d touches %d session days", batch_id, daily.count())
             self.deliveries.append(envelope(join_periods(messages, daily), "session_id"), batch_id)
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from queueframe.plans.lookups import Lookup
+
 
 def durable_subscriptions(sessions: DataFrame) -> DataFrame:
     """Each pair of topic and non-empty client id, with `subscribed_at`: the start of its first session."""
@@ -14,5 +16,5 @@ def durable_subscriptions(sessions: DataFrame) -> DataFrame:
 
 def due_to_subscribers(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Each message once per `client_id` that had subscribed to its topic when it arrived."""
-    subscribers = subscriptions.withColumnRenamed("topic", "queue")
-    return messages.join(subscribers, "queue").where("enqueued_at >= subscribed_at").drop("subscribed_at")
+    subscribers = Lookup(subscriptions.withColumnRenamed("topic", "queue"), "queue")
+    return subscribers.join(messages, "message_id").where("enqueued_at >= subscribed_at").drop("subscribed_at")

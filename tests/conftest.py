@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from queueframe.plans.lookups import BROADCAST_SETTING
 from queueframe.plans.running import LARGE_GROUP_SETTING
 from queueframe.storage.store import MessageStore
 from tests.odd_rows import odd_tables
@@ -48,3 +49,14 @@ def small_groups_count_as_large(spark: SparkSession) -> Iterator[None]:
     spark.conf.set(LARGE_GROUP_SETTING, "5")
     yield
     spark.conf.unset(LARGE_GROUP_SETTING)
+
+
+@pytest.fixture
+def nothing_is_small(spark: SparkSession, small_groups_count_as_large: None) -> Iterator[None]:
+    """Also treat every lookup table as too large to broadcast, so that its frequent keys are salted."""
+    settings = BROADCAST_SETTING, "spark.sql.autoBroadcastJoinThreshold"
+    for setting in settings:
+        spark.conf.set(setting, "-1")
+    yield
+    for setting in settings:
+        spark.conf.unset(setting)

@@ -20,6 +20,15 @@ WITH_RUNNING_MEASURES = [
     "resend_filter",
     "sink_replay_guard",
 ]
+WITH_LOOKUPS = [
+    "content_router",
+    "message_lineage",
+    "order_enrich_publish",
+    "reconnect_backlog",
+    "subscriber_lag",
+    "topic_ack_resume",
+    "topic_ephemeral_stream",
+]
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +55,11 @@ def test_with_groups_too_large_for_one_task(spark, name, odd_data, small_groups_
     check(spark, name, odd_data)
 
 
+@pytest.mark.parametrize("name", WITH_LOOKUPS)
+def test_with_lookup_tables_too_large_to_broadcast(spark, name, odd_data, nothing_is_small):
+    check(spark, name, odd_data)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_tables_give_no_rows(spark, name, no_data):
     assert JOBS[name](spark, no_data).isEmpty()
