@@ -114,7 +114,8 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
     records = read_corpus(spark, data_dir).select("doc_id", record_size().alias("size"), checksum)
-    sharded = assign_shards(records, SHARDS, F.col("size"), [F.col("doc_id"), F.col("text_crc32")])
+    # The records leave their texts behind, so a task can take those of many more bytes.
+    sharded = assign_shards(records, SHARDS, F.col("size"), [F.col("doc_id"), F.col("text_crc32")], range_bytes=1 << 30)
     grown_shard = F.lit(None).cast("int").alias("grown_shard")
     return sharded.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", grown_shard)
 

@@ -1,8 +1,9 @@
 """Cut a corpus into contiguous shards of nearly equal bytes.
 
-The rows are sorted across partitions. Adding up the totals of the partitions before its own gives each
-row its offset in the whole corpus, without any task seeing more than one partition. The corpus is cut
-where that offset passes each equal share.
+The rows' keys and sizes, without their texts, are sorted across partitions. Adding up the totals of the
+partitions before its own gives each row its offset in the whole corpus, without any task seeing more than
+one partition. The corpus is cut where that offset passes each equal share, and each shard into ranges that
+fit a task. Only then do the texts move, once: every row looks up its range, and is numbered within it.
 """
 
 from __future__ import annotations
@@ -14,12 +15,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from queueframe.llm.corpus import literal_table
-from queueframe.storage.workspace import materialize
+from queueframe.storage.workspace import materialize, materialize_counted
 
 # What a record takes besides its text, such as its id and length.
 RECORD_OVERHEAD = 16
 MAX_SHARDS = 1_000_000
+RANGE_BYTES = 64 << 20
 
+# Ranges grow so that there are at most so many, and one more for each shard. Their first keys are broadcast.
+_MAX_RANGES = 500_000
+_KEYS_PER_TASK = 2_000_000
+_FAN_OUT = 16
 # `monotonically_increasing_id` has the partition's number above so many bits, and the row's below them.
 _ROW_BITS = 33
 
@@ -30,7 +36,11 @@ def record_size() -> Column:
 
 
 def assign_shards(
-    rows: DataFrame, shards: int, size: Column | None = None, order: Sequence[Column] | None = None
+    rows: DataFrame,
+    shards: int,
+    size: Column | None = None,
+    order: Sequence[Column] | None = None,
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
     """Every row with `size`, `shard` (from 0) and `slot` (gapless from 0), which replace columns of the same name.
 
@@ -39,40 +49,30 @@ def assign_shards(
     A row lies in the shard that holds its middle byte, so a shard's bytes differ from an equal share by at most
     the largest row. Some shards stay empty if there are too few rows, or one is larger than a share.
     An empty table gives no rows.
+
+    `rows` is read twice, and must hold the same rows both times, in any order. A task of the result has rows of one
+    shard whose sizes add up to about `range_bytes` at most; that number changes no row.
     """
     if not 0 < shards <= MAX_SHARDS:
         raise ValueError(f"shards must be from 1 to {MAX_SHARDS}")
-    spark = rows.sparkSession
-    keys = F.struct(*(order or (F.col("doc_id"), F.xxhash64("text"))))
     size = (record_size() if size is None else size).cast("bigint")
-    keyed = rows.select(keys.alias("key"), size.alias("size"), F.struct("*").alias("row"))
-    # Numbering the ties lets a range end among them. They are sorted first, so that a retried task numbers them alike.
-    numbered = keyed.sortWithinPartitions("key", "size").withColumn("tie", F.monotonically_increasing_id())
-    ordered = numbered.repartitionByRange("key", "size", "tie").sortWithinPartitions("key", "size", "tie")
-    placed = materialize(ordered.select("row", "size", F.monotonically_increasing_id().alias("place")))
-    placed = placed.withColumn("part", F.shiftright("place", _ROW_BITS).cast("int"))
-
-    totals = sorted(placed.groupBy("part").agg(F.sum("size")).collect())
-    starts = [0, *accumulate(total for _, total in totals)]
-    offsets = ({"part": part, "start": start} for (part, _), start in zip(totals, starts, strict=False))
-    running = F.sum("size").over(Window.partitionBy("part").orderBy("place").rowsBetween(Window.unboundedPreceding, 0))
-    twice_middle = (2 * (F.col("start") + running) - F.col("size")).cast("decimal(38,0)")
-    # A run is the part of one partition in one shard, so the runs are fewer than partitions and shards together.
-    runs = (
-        placed.select("part", "place", "size")
-        .join(F.broadcast(literal_table(spark, offsets, "part int, start bigint")), "part")
-        .repartitionById(max(len(totals), 1), "part")
-        .withColumn("twice_middle", twice_middle)
-        .groupBy("part", F.expr(f"int(twice_middle * {shards} DIV {2 * max(starts[-1], 1)})").alias("shard"))
-        .agg(F.min("place").alias("first"), F.count("*").alias("length"))
+    fields = (column.alias(f"by_{n}") for n, column in enumerate(order or (F.col("doc_id"), F.xxhash64("text"))))
+    keyed = rows.select(F.struct(*fields, size.alias("size")).alias("key"), F.struct("*").alias("row"))
+    ranges, cuts_among_ties = materialize_counted(_ranges(keyed, shards, range_bytes), "starts_among_ties")
+    if cuts_among_ties:
+        # Equal keys cannot tell on which side of a cut they lie, so the rows are numbered and stored.
+        keyed = materialize(keyed.withColumn("key", F.col("key").withField("tie", F.monotonically_increasing_id())))
+        ranges = materialize(_ranges(keyed, shards, range_bytes))
+
+    n_ranges = max(ranges.count(), 1)
+    placed = (
+        _with_range(keyed, ranges, n_ranges)
+        .repartitionById(n_ranges, "range")
+        .withColumn("place", F.row_number().over(Window.partitionBy("range").orderBy("key")) - 1)
+        .join(F.broadcast(ranges.select("range", "shard", "first_slot")), "range")
     )
-    earlier = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, 0)
-    first_slot = F.sum("length").over(earlier) - F.col("length")
-    runs = runs.withColumn("first_slot", first_slot).withColumnRenamed("part", "run_part")
-    in_run = F.expr("part = run_part AND place >= first AND place < first + length")
-    slot = (F.col("first_slot") + F.col("place") - F.col("first")).alias("slot")
     kept = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in ("size", "shard", "slot")]
-    return placed.join(F.broadcast(runs), in_run).select(*kept, "size", "shard", slot)
+    return placed.select(*kept, "key.size", "shard", (F.col("first_slot") + F.col("place")).alias("slot"))
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
@@ -81,3 +81,55 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     The rows already lie in ranges, so this takes no shuffle, and a large shard is written by many tasks.
     """
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+
+
+def _prefix_sums(keyed: DataFrame) -> tuple[DataFrame, int]:
+    """Each `key` with its `offset`, the sum of the sizes before it; and the sum of all."""
+    spark = keyed.sparkSession
+    # Stored first, since sorting reads its input twice. Numbering the ties lets a partition end among them.
+    keys, n_keys = materialize_counted(keyed.select("key", F.monotonically_increasing_id().alias("tie")))
+    n_parts = max(n_keys // _KEYS_PER_TASK, spark.sparkContext.defaultParallelism)
+    ordered = keys.repartitionByRange(n_parts, "key", "tie").sortWithinPartitions("key", "tie")
+    placed = materialize(ordered.select("key", F.monotonically_increasing_id().alias("place")))
+    placed = placed.withColumn("part", F.shiftright("place", _ROW_BITS).cast("int"))
+
+    totals = sorted(placed.groupBy("part").agg(F.sum("key.size")).collect())
+    starts = [0, *accumulate(total for _, total in totals)]
+    offsets = ({"part": part, "start": start} for (part, _), start in zip(totals, starts, strict=False))
+    so_far = Window.partitionBy("part").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    offset = F.col("start") + F.sum("key.size").over(so_far) - F.col("key.size")
+    started = placed.join(F.broadcast(literal_table(spark, offsets, "part int, start bigint")), "part")
+    return started.repartitionById(n_parts, "part").select("key", offset.alias("offset")), starts[-1]
+
+
+def _ranges(keyed: DataFrame, shards: int, range_bytes: int) -> DataFrame:
+    """Each `range`, from 0, with its `shard`, `first` key and `first_slot`, and whether it `starts_among_ties`."""
+    offsets, total = _prefix_sums(keyed)
+    shard = f"int((2 * CAST(offset AS decimal(20)) + key.size) * {shards} DIV {2 * max(total, 1)}) AS shard"
+    block = f"offset DIV {max(range_bytes, total // _MAX_RANGES + 1)} AS block"
+    ends = F.min("key").alias("first"), F.max("key").alias("last"), F.count("*").alias("length")
+    in_order = Window.orderBy("shard", "block")
+    ranges = offsets.selectExpr("key", shard, block).groupBy("shard", "block").agg(*ends)
+    return ranges.select(
+        (F.row_number().over(in_order) - 1).alias("range"),
+        "shard",
+        "first",
+        (F.sum("length").over(Window.partitionBy("shard").orderBy("block")) - F.col("length")).alias("first_slot"),
+        (F.lag("last").over(in_order) == F.col("first")).alias("starts_among_ties"),
+    )
+
+
+def _with_range(keyed: DataFrame, ranges: DataFrame, n_ranges: int, step: int = 1) -> DataFrame:
+    """Add the last `range`, among every `step`-th, whose first key is not above the row's.
+
+    This descends a search tree with one join per level, so a row is compared with few keys however many there are.
+    """
+    span, firsts = step * _FAN_OUT, F.collect_list("first").alias("firsts")
+    marks = ranges.where(F.col("range") % step == 0)
+    if span >= n_ranges:
+        near = keyed.withColumns({"range": F.lit(0), "firsts": marks.agg(firsts).scalar()})
+    else:
+        nodes = marks.groupBy((F.col("range") - F.col("range") % span).alias("range")).agg(firsts)
+        near = _with_range(keyed, ranges, n_ranges, span).join(F.broadcast(nodes), "range")
+    passed = F.size(F.filter("firsts", lambda first: first <= F.col("key"))) - 1
+    return near.select("key", "row", (F.col("range") + step * passed).alias("range"))

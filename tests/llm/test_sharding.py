@@ -6,11 +6,12 @@ from collections import Counter
 from collections.abc import Iterator
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from queueframe.llm.queries import balanced_shards
-from queueframe.llm.sharding import assign_shards, write_shards
+from queueframe.llm.sharding import RANGE_BYTES, assign_shards, write_shards
 from queueframe.plain_sql import sql_of
 from queueframe.sources.tables import table_path
 from tests.llm.texts import (
@@ -61,8 +62,9 @@ def test_shards_are_contiguous_balanced_and_gapless_when_most_rows_are_one(spark
         assert abs(sum(row.size for row in members) - total / 12) <= largest
 
 
-def test_places_equal_those_of_a_plain_loop(spark):
-    texts = [prose(n, n * n % 97, "cc") for n in range(200)]
+@pytest.mark.parametrize("range_bytes", [RANGE_BYTES, 2000, 1])
+def test_places_equal_those_of_a_plain_loop(spark, range_bytes):
+    texts = [prose(n, n * n % 97, "cc") for n in range(300)]
     sizes = [len(text.encode()) + 16 for text in texts]
     expected, filled, offset = {}, Counter(), 0
     for doc_id, size in enumerate(sizes):
@@ -70,7 +72,7 @@ def test_places_equal_those_of_a_plain_loop(spark):
         expected[doc_id] = (shard, filled[shard])
         filled[shard] += 1
         offset += size
-    assert by_id(assign_shards(numbered(spark, texts), 7), "shard", "slot") == expected
+    assert by_id(assign_shards(numbered(spark, texts), 7, range_bytes=range_bytes), "shard", "slot") == expected
 
 
 def test_written_shards_read_back(spark, tmp_path):
@@ -81,6 +83,20 @@ def test_written_shards_read_back(spark, tmp_path):
     assert Counter(path.name for path in (tmp_path / "shards").glob("shard=*")) == {f"shard={n}": 1 for n in range(4)}
 
 
+def test_a_large_shard_is_written_as_files_of_bounded_bytes_in_slot_order(spark, tmp_path):
+    rows = [document(n, "x" * 84) for n in range(40)] + [document(20, "x" * 84)] * 20
+    write_shards(assign_shards(documents(spark, rows), 2, range_bytes=1000), str(tmp_path / "shards"))
+    for shard in range(2):
+        files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
+        slots = [pq.ParquetFile(path).read()["slot"].to_pylist() for path in files]
+        assert slots == [list(range(first, first + 10)) for first in (0, 10, 20)]
+
+
+def test_texts_are_read_from_the_input_and_not_from_a_copy(spark):
+    docs = spark.read.parquet(table_path(sample_data("sf0.001"), "documents"))
+    assert set(docs.inputFiles()) <= set(assign_shards(docs, 4).inputFiles())
+
+
 def test_no_shards_are_refused(spark):
     with pytest.raises(ValueError, match="shards must be"):
         assign_shards(numbered(spark, []), 0)
