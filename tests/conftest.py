@@ -60,3 +60,11 @@ def nothing_is_small(spark: SparkSession, small_groups_count_as_large: None) ->
     yield
     for setting in settings:
         spark.conf.unset(setting)
+
+
+@pytest.fixture
+def not_adaptive(spark: SparkSession) -> Iterator[None]:
+    """Turn adaptive execution off, so that only a job's own plan decides which rows share a task."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
