@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from queueframe.llm.blocks import Pieces, block_bounds, hashes_of, measure_texts, offsets_of, readable_text, words_of
 from queueframe.llm.gru import END, Network, Trainer
+from queueframe.plans.lookups import salted_join
 from queueframe.storage.workspace import materialize
 from queueframe.tasks import broadcast
 
@@ -41,8 +42,8 @@ _AVERAGING_SLICES = 64
 class Training:
     """The size of the network, and how it is trained. Every epoch covers all tokens, `window` steps at a time.
 
-    The counts of the `broadcast_words` most frequent words travel to the tasks, and those of the others are joined,
-    so no common word is ever a key of a shuffle. That number changes no result.
+    The counts of the `broadcast_words` most frequent words travel to the tasks, and those of the others are joined.
+    That number changes no result.
     """
 
     own_symbols: int = 1024
@@ -153,9 +154,10 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     measured = measure_texts(lambda texts: _score_block(texts, shared.value), fields, _BLOCK_BYTES)
     rows = docs.select(F.struct("*").withField("text", F.lit(True)).alias("row"), measured.alias("measured"))
     scored = materialize(rows.select("row", "measured.*", F.monotonically_increasing_id().alias("number")))
+    words = scored.select("number", F.explode_outer(F.split("rare_words", " ")).alias("word"))
+    # A word outside the lexicon may still fill these texts, if it is very long or was rare in the training texts.
     rare = (
-        scored.select("number", F.explode_outer(F.split("rare_words", " ")).alias("word"))
-        .join(model.counts.where(F.col("word") != END_WORD), "word")
+        salted_join(words.where(F.col("word") != END_WORD), model.counts, ["word"], "number")
         .groupBy("number")
         .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"))
     )

@@ -131,3 +131,12 @@ def test_a_model_of_an_empty_table_knows_no_token(spark):
     scored = score_texts(numbered(spark, [None, "a b"]), train_language_model(numbered(spark, []), SMALL))
     found = by_id(scored, "n_tokens", "n_known", "base_score", "perplexity")
     assert found == {0: (1, 0, 0, pytest.approx(6)), 1: (3, 0, 0, pytest.approx(6))}
+
+
+def test_a_frequent_word_outside_the_lexicon_is_salted_and_counted_once_per_occurrence(spark, nothing_is_small):
+    long_word = "x" * 100
+    model = train_language_model(numbered(spark, [f"{long_word} a {long_word}"]), replace(SMALL, epochs=0))
+    scored = score_texts(numbered(spark, [f"{long_word} unseen " * (n % 4) for n in range(40)]), model)
+    end, pair = math.log10(2 / 8), math.log10(3 / 8 * 1 / 8)
+    expected = {n: (n % 4 + 1, pytest.approx(n % 4 * pair + end)) for n in range(40)}
+    assert by_id(scored, "n_known", "base_score") == expected
