@@ -25,6 +25,7 @@ from xxhash import xxh3_128_digest
 from queueframe.llm.blocks import MULTIPLIER, block_bounds, mixed, readable_text, strings_of, words_of
 from queueframe.llm.bloom import MAX_BITS, BloomFilter
 from queueframe.llm.fm_index import BOUNDARY, FmIndex, Intervals, Transform
+from queueframe.plans.lookups import Lookup, salted_join
 from queueframe.plans.unions import union_all
 from queueframe.storage.workspace import materialize, materialize_counted
 from queueframe.tasks import broadcast
@@ -119,13 +120,16 @@ def mine_collocations(index: CorpusIndex, min_count: int = 100, covered_percent:
     counts = count_phrases(index, min_count)
     phrases = counts.where("n_words > 1")
     cuts = phrases.withColumn("cut", F.explode(F.sequence(F.lit(1), F.col("n_words") - 1)))
-    # A common word is a part of very many phrases. Joins between stored tables can be split at such a key.
+    most_cuts = counts.count() * (index.max_words - 1)
+    # A common word is a part of very many phrases, and one language may have most of them.
     for side, n_words in (("left", "cut"), ("right", "cut - n_words")):
         parts = counts.selectExpr("lang", "phrase AS part", f"count AS {side}_count")
-        cuts = materialize(cuts.withColumn("part", _part(n_words)).join(parts, ["lang", "part"]).drop("part"))
+        keyed = cuts.withColumn("part", _part(n_words))
+        cuts = materialize(salted_join(keyed, parts, ["lang", "part"], "phrase", count=most_cuts).drop("part"))
+    cuts = Lookup(index.totals, "lang").join(cuts, "phrase")
     score = F.expr("(1000 * CAST(count AS decimal(19)) * n) DIV (CAST(left_count AS decimal(19)) * right_count)")
     weakest = F.min(F.struct(score.alias("score"), "cut", "left_count", "right_count"))
-    scored = cuts.join(index.totals, "lang").groupBy(*phrases.columns, "n").agg(weakest.alias("weakest"))
+    scored = cuts.groupBy(*phrases.columns, "n").agg(weakest.alias("weakest"))
     scored = scored.select(*phrases.columns, "n", "weakest.*")
     for side, n_words in (("left", "1 - n_words"), ("right", "n_words - 1")):
         longer = phrases.where("n_words > 2").groupBy("lang", _part(n_words).alias("phrase"))

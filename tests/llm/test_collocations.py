@@ -95,6 +95,13 @@ def test_the_ranking_equals_a_plain_one_with_ties_overlaps_and_covered_phrases(s
     assert rows_of(top_collocations(mined, 90), *columns) == plain_ranking(rows, 6, covered_percent, 90)
 
 
+def test_the_ranking_is_the_same_when_a_common_word_and_its_language_are_salted(spark, nothing_is_small):
+    rows = [document(n, f"the w{n % 20} the. of w{n % 7}", "aa" if n % 9 else None) for n in range(120)]
+    mined = mine_collocations(index_corpus(documents(spark, rows), max_words=3), 3)
+    columns = ("lang", "rank", "phrase", "count", "n", "score", "cut", "left_count", "right_count")
+    assert rows_of(top_collocations(mined), *columns) == plain_ranking(rows, 3, 100, 2000) != Counter()
+
+
 def test_scores_are_exact_where_products_pass_64_bits(spark, monkeypatch):
     count, left, right, n = 10**13 + 1, 3 * 10**13 + 3, 10**14 + 1, 9 * 10**14 + 8
     counts = [("aa", "x y", 2, count), ("aa", "x", 1, left), ("aa", "y", 1, right)]
