@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from queueframe.plans.lookups import salted_join
 from queueframe.storage.workspace import materialize, materialize_counted
 
 # Nodes are ranked anew after so many passes. Keeping the ranks collapses stars; changing them shortens long paths.
@@ -15,27 +16,29 @@ def connected_components(links: DataFrame) -> DataFrame:
     """`node` and `label` for each end of the links (`a`, `b`). Connected nodes have the same one of them as label.
 
     In each pass a node moves to the first, by a random ranking, of itself and its neighbours, and the links move
-    with it. That takes logarithmically many passes. No node's neighbours are ever gathered, and each pass is
-    written to the shared folder.
+    with it. That takes logarithmically many passes. No node's neighbours are ever gathered, the links of a hub are
+    spread over tasks, and each pass is written to the shared folder.
     """
     moves: list[DataFrame] = []
     remaining, count = materialize_counted(links.select("a", "b"))
+    most_nodes = 2 * count
     while count:
         ends = remaining.select(F.inline(F.expr("array(struct(a AS node, b AS other), struct(b AS node, a AS other))")))
         ranking = F.lit(len(moves) // _PASSES_PER_RANKING)
         other_first = F.xxhash64("other", ranking) < F.xxhash64("node", ranking)
         first = F.when(other_first, F.col("other")).otherwise(F.col("node"))
         moves.append(materialize(ends.groupBy("node").agg(F.min_by(first, F.xxhash64(first, ranking)).alias("label"))))
-        moved = _relabel(_relabel(remaining, "a", moves[-1]), "b", moves[-1]).where("a != b")
+        moved = _relabel(_relabel(remaining, "a", moves[-1], count), "b", moves[-1], count).where("a != b")
         remaining, count = materialize_counted(moved.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
     if not moves:
         return remaining.toDF("node", "label")
     labels = moves.pop()
     while moves:
-        labels = _relabel(moves.pop(), "label", labels)
+        labels = _relabel(moves.pop(), "label", labels, most_nodes)
     return labels
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    joined = rows.join(labels.toDF("old", "new"), F.col(column) == F.col("old"), "left")
-    return joined.withColumn(column, F.coalesce("new", column)).drop("old", "new")
+def _relabel(pairs: DataFrame, column: str, labels: DataFrame, most_pairs: int) -> DataFrame:
+    (other,) = set(pairs.columns) - {column}
+    joined = salted_join(pairs, labels.toDF(column, "new"), [column], other, "left", most_pairs)
+    return joined.withColumn(column, F.coalesce("new", column)).select(pairs.columns)

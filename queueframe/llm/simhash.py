@@ -26,6 +26,7 @@ from xxhash import xxh64_intdigest
 from queueframe.llm.blocks import measure_texts, strings_of
 from queueframe.llm.components import connected_components
 from queueframe.llm.corpus import KEY, join_findings, key_columns
+from queueframe.plans.lookups import salted_join
 from queueframe.storage.workspace import materialize, materialize_counted
 
 BITS = 64
@@ -60,16 +61,18 @@ def near_duplicate_groups(
     id, and of several such the ones with the least text hash. Texts without a word link like any other.
     `max_bucket` bounds the fingerprints that meet in one sweep and changes no result. An empty table gives no rows.
     """
-    rows = materialize(docs.select(*key_columns(), fingerprint(shingle_words).alias("fingerprint")))
+    rows = docs.select(*key_columns(), fingerprint(shingle_words).alias("fingerprint"))
+    # Copies are spread over tasks by their numbers, since their ids may be equal too.
+    rows, n_rows = materialize_counted(rows.withColumn("number", F.monotonically_increasing_id()))
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), *KEY)
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min(order).alias("leader")))
     labels = connected_components(close_fingerprints(distinct, max_distance, max_bucket))
-    # Each side of the joins below is stored, so that a very large group or a very frequent fingerprint can be split.
     linked = materialize(distinct.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint"))
     leaders = materialize(linked.groupBy("label").agg(F.min("leader").alias("group_leader")))
-    led = distinct.join(linked.join(leaders, "label").select("fingerprint", "group_leader"), "fingerprint", "left")
+    grouped = salted_join(linked, leaders, ["label"], "fingerprint", count=n_rows)
+    led = distinct.join(grouped.select("fingerprint", "group_leader"), "fingerprint", "left")
     led = materialize(led.select("fingerprint", F.coalesce("group_leader", "leader").alias("leader")))
-    return rows.join(led, "fingerprint").select(
+    return salted_join(rows, led, ["fingerprint"], "number", count=n_rows).select(
         *KEY, "fingerprint", F.col("leader.doc_id").alias("component_id"), (order == F.col("leader")).alias("leads")
     )
 

@@ -98,3 +98,14 @@ def test_exactly_one_row_of_each_group_stays(spark):
     kept = remove_near_duplicates(with_clashing_columns(docs))
     assert rows_of(kept) == rows_of(with_clashing_columns(documents(spark, staying)))
     assert rows_of(near_duplicate_groups(docs).where("doc_id IS NULL"), "component_id") == {(None,): 2, (4,): 1}
+
+
+def test_a_hub_and_equal_rows_are_spread_over_tasks_and_stay_in_their_groups(spark, nothing_is_small, not_adaptive):
+    links = [*((0, leaf) for leaf in range(1, 30)), (40, 41)]
+    labels = rows_of(connected_components(frame(spark, links, "a bigint, b bigint")))
+    assert groups_of(labels) == groups_of(links)
+    assert len({label for _, label in labels}) == 2
+    docs = documents(spark, [*[document(7, prose(1))] * 200, document(3, prose(1)), document(5, prose(2))])
+    groups = near_duplicate_groups(docs).selectExpr("*", "spark_partition_id() AS task").toArrow()
+    assert rows_of(groups, "doc_id", "component_id", "leads") == {(7, 3, False): 200, (3, 3, True): 1, (5, 5, True): 1}
+    assert max(rows_of(groups, "task").values()) < 100
