@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from queueframe.llm.corpus import literal_table
 from queueframe.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
-from queueframe.storage.workspace import materialize
+from queueframe.plans.lookups import salted_join
+from queueframe.storage.workspace import materialize, materialize_counted
 
 UNKNOWN = "NOASSERTION"
 MAX_TEMPLATE_BYTES = 8 << 20
@@ -73,11 +74,13 @@ def scan_licenses(
     Of several licence files in a directory, the best match decides, then the first by path. Null and empty texts
     name no licence, and files with a null path inherit none. Paths are separated by `/`. An empty table gives no rows.
     """
-    rows = files.select(F.struct("*").dropFields("text").alias("row"), "text")
+    matches = materialize(match_licenses(files, templates, min_cosine))
+    rows = files.select(F.struct("*").dropFields("text").alias("row"), F.xxhash64("text").alias("text_hash"))
+    # The copies of a text, and the files of a directory, are spread over tasks by their numbers.
+    rows, n_rows = materialize_counted(rows.withColumn("number", F.monotonically_increasing_id()))
     own = materialize(
-        rows.select("row", F.xxhash64("text").alias("text_hash"))
-        .join(materialize(match_licenses(files, templates, min_cosine)), "text_hash", "left")
-        .select("row", F.col("row.path").alias("path"), "license", "cosine")
+        salted_join(rows, matches, ["text_hash"], "number", "left", n_rows)
+        .select("row", "number", F.col("row.path").alias("path"), "license", "cosine")
         .withColumn("license", F.coalesce("license", F.when(F.col("path").rlike(LICENSE_FILE), UNKNOWN)))
         .withColumn("directory", F.regexp_replace("path", r"[^/]*\z", ""))
     )
@@ -87,15 +90,14 @@ def scan_licenses(
         .groupBy(F.col("directory").alias("ancestor"))
         .agg(F.min_by(verdict, F.struct(-F.coalesce("cosine", F.lit(0.0)), "path", "license")).alias("verdict"))
     )
-    inherited = (
+    ancestors, n_ancestors = materialize_counted(
         own.select("directory")
         .distinct()
         .withColumn("depth", F.explode(F.sequence(F.lit(0), F.regexp_count("directory", F.lit("/")))))
         .withColumn("ancestor", F.expr("if(depth = 0, '', substring_index(directory, '/', depth) || '/')"))
-        .join(materialize(stated), "ancestor")
-        .groupBy("directory")
-        .agg(F.max_by("verdict", "depth").alias("inherited"))
     )
+    above = salted_join(ancestors, materialize(stated), ["ancestor"], "directory", count=n_ancestors)
+    inherited = above.groupBy("directory").agg(F.max_by("verdict", "depth").alias("inherited"))
     has_own = F.col("license").isNotNull()
     decided = F.when(has_own, verdict).otherwise(F.col("inherited"))
     added = {
@@ -105,7 +107,7 @@ def scan_licenses(
         "license_path": decided.license_path,
     }
     kept = [F.col("row")[name].alias(name) for name in files.columns if name.lower() not in ("text", *added)]
-    joined = own.join(materialize(inherited), "directory", "left")
+    joined = salted_join(own, materialize(inherited), ["directory"], "number", "left", n_rows)
     return joined.select(*kept, *(column.alias(name) for name, column in added.items()))
 
 
@@ -121,7 +123,8 @@ def match_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], min_c
     if sum(len(wording.encode()) for _, wording in templates) > MAX_TEMPLATE_BYTES:
         raise ValueError(f"The templates are broadcast and may have {MAX_TEMPLATE_BYTES} bytes at most")
     postings, idf, unseen_idf = _index(files, templates)
-    passages = materialize(_passages(files, cue_words(templates)).withColumn("passage_hash", F.xxhash64("passage")))
+    keys = {"passage_hash": F.xxhash64("passage"), "number": F.monotonically_increasing_id()}
+    passages, n_passages = materialize_counted(_passages(files, cue_words(templates)).withColumns(keys))
     # The same header stands in very many files and is scored once. All that follows stays in these partitions, whose
     # number is fixed since the terms are far larger than the passages from which adaptive execution would judge.
     partitions = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -153,8 +156,7 @@ def match_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], min_c
         .otherwise(F.col("rank"))
     )
     return (
-        passages.select("text_hash", "passage_hash", "role")
-        .join(materialize(_statements(scored)), "passage_hash")
+        salted_join(passages, materialize(_statements(scored)), ["passage_hash"], "number", count=n_passages)
         .groupBy("text_hash")
         .agg(F.min(F.struct(rank, -F.col("shared"), "license", "cosine")).alias("match"))
         .select("text_hash", "match.license", "match.cosine")

@@ -154,3 +154,12 @@ def test_a_column_that_differs_from_a_result_only_in_case_is_replaced(spark):
 
 def test_an_empty_table(spark):
     assert scan_licenses(frame(spark, [], FILES)).collect() == []
+
+
+def test_copies_and_one_large_directory_are_spread_over_tasks(spark, nothing_is_small, not_adaptive):
+    files = [("LICENSE", longest("MIT")), *[("big/copy.c", header("GPL-2.0"))] * 100]
+    files += [(path, "x") for n in range(100) for path in (f"big/{n}.c", f"{n % 20}/small.c")]
+    scanned = scan_licenses(frame(spark, files, FILES)).selectExpr("*", "spark_partition_id() AS task").toArrow()
+    expected = {("MIT", "own"): 1, ("GPL-2.0", "own"): 100, ("MIT", "inherited"): 200}
+    assert rows_of(scanned, "license", "origin") == expected
+    assert max(rows_of(scanned, "task").values()) < 120
