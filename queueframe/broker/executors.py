@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import traceback
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyarrow.fs import FileSystem, FileType, LocalFileSystem
+from pyspark.errors import PythonException
 from pyspark.sql import SparkSession
 
 from queueframe.storage.files import Files
@@ -15,12 +18,19 @@ from queueframe.storage.workspace import is_local
 # Says that every executor of a cluster sees the same files under a `file:` path outside the shared folder.
 SHARED_DISK_SETTING = "spark.queueframe.sharedDisk"
 
+# How Spark words the death of a task's executor, or of its Python process.
+_LOSS = re.compile("ExecutorLostFailure|Python worker exited unexpectedly")
+
+
+class TaskLost(Exception):
+    """Spark has given up on a task because its process died at every attempt."""
+
 
 def sum_over_tasks(spark: SparkSession, tasks: int, work: Callable[[int], int]) -> int:
     """Call `work` with each number below `tasks`, in a task of its own, and add up the results.
 
-    A failure is raised only once all tasks have ended. Spark would otherwise kill the others with their connections
-    open. A task whose executor is lost is still run again.
+    A failure is raised outside the tasks, once all have ended. Spark would otherwise kill the others with their
+    connections open, and hide it behind a retry. A task whose executor is lost is still run again.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -32,7 +42,15 @@ def sum_over_tasks(spark: SparkSession, tasks: int, work: Callable[[int], int])
             yield pa.record_batch({"result": [result], "failure": pa.array([failure], pa.string())})
 
     outcomes = spark.range(tasks, numPartitions=max(tasks, 1)).mapInArrow(run, "result bigint, failure string")
-    return outcomes.selectExpr("IF(count(failure) = 0, sum(result), raise_error(min(failure)))").first()[0] or 0
+    try:
+        total, failure = outcomes.selectExpr("sum(result)", "min(failure)").first()
+    except Py4JJavaError as aborted:
+        if _LOSS.search(str(aborted)):
+            raise TaskLost("A task that held a connection was lost at every attempt") from aborted
+        raise
+    if failure:
+        raise PythonException(failure)
+    return total or 0
 
 
 def require_shared(spark: SparkSession, address: str) -> None:

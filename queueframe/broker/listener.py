@@ -61,7 +61,8 @@ class Listener:
     def poll(self, seconds: float) -> bool:
         """Let the receivers work for so long, and say whether they still do.
 
-        If they have failed, that failure is raised, and the next poll starts them again.
+        If they have failed, that failure is raised, and the next poll starts them again. So it does if they have
+        ended unasked, as they do when the executor that held a failure is lost.
         """
         if not self._job:
             stop = self._stop = StopSignal(f"{self._folder}/{uuid.uuid4().hex}", at_silence=self._until_idle)
@@ -70,5 +71,8 @@ class Listener:
             return True
         if failure := self._job.exception():
             self._job = None
+            self._files.mark(self._stop.path)
             raise failure
-        return False
+        if self._files.exists(self._stop.path):
+            self._job = None
+        return not self._job

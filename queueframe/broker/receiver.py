@@ -16,6 +16,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from queueframe.broker.client import Broker, BrokerUnavailable, Provider
+from queueframe.broker.executors import TaskLost
 from queueframe.broker.ingest import IngestLimits, Receivers
 from queueframe.broker.listener import Listener, require_spare_core
 from queueframe.broker.spools import Spools
@@ -34,6 +35,8 @@ log = logging.getLogger(__name__)
 
 # A poll ends after this many chunks per receiver, so steady traffic does not hold up the handler.
 CHUNKS_PER_POLL = 20
+# For so long a loss of the receivers counts towards giving up.
+_LOSS_SECONDS = 300
 DELIVERY_SCHEMA = f"{ENVELOPE_SCHEMA}, enqueued_at timestamp"
 
 
@@ -51,6 +54,9 @@ class LiveReceiver:
 
     While the source is down the handler goes on. A handler that raises `ConnectionError`, or finds a broker down, is
     tried again, and the receivers pause once more than `maxUnhandledBytes` of bodies wait for it.
+
+    Spark runs a lost receiver again only a few times in its whole life. After that all are started anew, unless that
+    has been needed more often than `limits.reconnects` within five minutes, as with a client that kills its process.
     """
 
     def __init__(
@@ -83,6 +89,7 @@ class LiveReceiver:
         limits = replace(limits, max_chunks=None if self._stays_connected else limits.max_chunks or CHUNKS_PER_POLL)
         self._receivers = Receivers(self._spools.inbox, self._source, broker, receivers or cores, limits, backlog)
         self._stopping, self._running = Event(), None
+        self._lost_at, self._most_losses = [], limits.reconnects
         # All that had been stored by this moment has been handled.
         self._handled_until = -math.inf
 
@@ -137,7 +144,7 @@ class LiveReceiver:
     def _follow(self, poll: Callable[[], bool], until_idle: bool) -> None:
         outages = 0
         while not self._stopping.is_set():
-            may_get_more = _unless_outage("source broker", poll)
+            may_get_more = _unless_outage("source broker", partial(self._despite_losses, poll))
             cut_at = time.monotonic()
             self._spools.cut()
             # With a batch waiting, the receivers may have ended for lack of room and not of messages.
@@ -150,6 +157,17 @@ class LiveReceiver:
             if outages:
                 self._stopping.wait(self._backoff.seconds(outages))
 
+    def _despite_losses(self, poll: Callable[[], bool]) -> bool:
+        try:
+            return poll()
+        except TaskLost:
+            now = time.monotonic()
+            self._lost_at = [*(moment for moment in self._lost_at if now - moment < _LOSS_SECONDS), now]
+            if len(self._lost_at) > self._most_losses:
+                raise
+            log.warning("A receiver's executor was lost; starting the receivers again")
+            return True
+
     def _handle_waiting(self) -> bool:
         """Whether all waiting batches were handled before the target went down."""
         return all(_unless_outage("target", partial(self._handle, batch_id)) for batch_id in self._spools.waiting())

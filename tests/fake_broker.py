@@ -1,6 +1,8 @@
 """A broker client for tests, which writes every call to a journal that the test can read."""
 
 import json
+import os
+import signal
 import time
 import uuid
 from dataclasses import dataclass, field
@@ -17,6 +19,7 @@ class FakeBroker:
     """A provider. Connection n serves `backlogs[n]`; each call named in `outages` fails the first time.
 
     It does not accept the body `refused`. If `patient`, it waits out the timeout before it says that it has nothing.
+    Each call named in `deaths` kills its process the first time.
     """
 
     folder: Path
@@ -25,6 +28,7 @@ class FakeBroker:
     watched: Path | None = None
     refused: str | None = None
     patient: bool = False
+    deaths: tuple[str, ...] = ()
 
     def __call__(self, connection: Connection) -> "_Client":
         return _Client(self, connection)
@@ -69,10 +73,12 @@ class _Client:
 
     def _note(self, call: str, *details: object) -> None:
         failures = self._broker.calls(self._task).count(["failed", call])
-        fails = failures < self._broker.outages.count(call)
+        fails = failures < (self._broker.outages + self._broker.deaths).count(call)
         self._broker.folder.mkdir(exist_ok=True)
         with (self._broker.folder / f"{self._task}.jsonl").open("a") as journal:
             print(json.dumps(["failed", call] if fails else [call, *details]), file=journal)
+        if fails and call in self._broker.deaths:
+            os.kill(os.getpid(), signal.SIGKILL)
         if fails:
             raise ConnectionError(f"outage during {call}")
 

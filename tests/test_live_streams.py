@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import time
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 
 from queueframe import LiveReceiver, LiveStream, LiveTableReceiver, Quarantine, read_live_queue, read_live_stream
 from queueframe.broker.client import Backoff
-from queueframe.broker.ingest import IngestLimits
+from queueframe.broker.executors import TaskLost, mark, sum_over_tasks
+from queueframe.broker.ingest import IngestLimits, StopSignal
 from queueframe.messages import ENVELOPE_COLUMNS
 from tests.fake_broker import FakeBroker, FakeTopic
 from tests.support import SimulatedCrash, at, crash, eventually, message, rows_of, values_of
@@ -71,6 +73,54 @@ def test_when_one_receiver_fails_all_close_their_clients(spark, tmp_path, folder
     assert [broker.call_names(task)[-1] for task in range(3)] == ["close"] * 3
 
 
+def test_a_lone_receivers_failure_fails_no_task_and_so_no_retry_can_hide_it(spark):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "lone receiver")
+    try:
+        with pytest.raises(PySparkException, match="ZeroDivisionError"):
+            sum_over_tasks(spark, 1, lambda task: 1 // task)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+
+    def states():
+        return {tracker.getJobInfo(job).status for job in tracker.getJobIdsForGroup("lone receiver")}
+
+    eventually(lambda: states() == {"SUCCEEDED"}, seconds=5)
+
+
+@pytest.mark.parametrize("stay_connected", [False, True])
+def test_a_receiver_killed_before_it_acknowledges_is_replaced(spark, tmp_path, folder, stay_connected):
+    broker = FakeBroker(tmp_path / "broker", [[message("1"), message("2")]], deaths=("receive", "acknowledge"))
+    options = ORDERS | {"acknowledge": True}
+    receiver = LiveTableReceiver(spark, options, {"fake": broker}, folder, 1, QUICK, stay_connected)
+    receiver.run(until_idle=True)
+    assert delivered(receiver) == ["1", "2"]
+    # A receiver that polls connects once more, to find the queue idle.
+    last_poll = [] if stay_connected else ["connect", "close"]
+    calls = ["connect", "failed", "connect", "failed", "connect", "acknowledge", "close", *last_poll]
+    assert [name for name in broker.call_names() if name != "receive"] == calls
+
+
+def test_a_client_that_always_kills_its_process_ends_the_run(spark, tmp_path, folder):
+    broker = FakeBroker(tmp_path / "broker", [[]], deaths=("receive",) * 99)
+    with pytest.raises(TaskLost):
+        LiveTableReceiver(spark, ORDERS, {"fake": broker}, folder, 1, IngestLimits(reconnects=1)).run()
+    assert broker.call_names().count("connect") == 2
+
+
+def test_receivers_that_end_unasked_are_started_again(spark, tmp_path, folder):
+    news, options = FakeTopic(tmp_path), NEWS | {"clientId": "me", "acknowledge": True}
+    with patch("queueframe.broker.listener.StopSignal", side_effect=StopSignal) as new_signal:
+        with LiveTableReceiver(spark, options, {"fake": news}, folder) as receiver:
+            eventually(lambda: news.count("connected"))
+            mark(*new_signal.call_args.args)
+            eventually(lambda: news.count("closed"))
+            news.publish("later")
+            eventually(lambda: delivered(receiver) == ["later"])
+    assert (news.count("connected"), news.count("closed")) == (2, 2)
+
+
 @pytest.mark.parametrize("stay_connected", [False, True])
 def test_receivers_pause_in_every_outage_of_the_target_and_lose_nothing(spark, tmp_path, folder, stay_connected):
     backlogs = [[message(f"{task}-{n:02}", "é" * 5) for n in range(18)] for task in range(2)]
