@@ -26,6 +26,7 @@ from queueframe.options import Options, SourceOptions
 from queueframe.plans.extent import Extent
 from queueframe.sources.stream import NOT_DURABLE
 from queueframe.storage.append_table import AppendTable
+from queueframe.storage.compaction import FILE_BYTES, Compaction
 from queueframe.storage.quarantine import NOT_TEXT, Quarantine
 from queueframe.storage.workspace import cached, in_background, in_parallel
 from queueframe.streaming.ledger import Ledger
@@ -131,6 +132,14 @@ class LiveReceiver:
         """Handled batches that an earlier run had received. They are never read again, and are yours to remove."""
         return self._spools.kept()
 
+    def compact(self, file_bytes: int = FILE_BYTES) -> Compaction:
+        """Merge the small files that hold the ids of earlier batches. The receiver may keep running meanwhile."""
+        return self._ledger.compact(file_bytes)
+
+    def superseded(self) -> list[str]:
+        """What `compact` has replaced. Remove it once the batch under way has ended."""
+        return self._ledger.superseded()
+
     def _run(self, until_idle: bool) -> None:
         self._spools.resume()
         if self._stays_connected:

@@ -69,7 +69,7 @@ class CompactingTable(AppendTable):
             in_use = set(map(_part_of, folder.live))
             for file in folder.replaced:
                 part = _part_of(file)
-                is_spent = part not in in_use and (part in whole or part.startswith(_MERGED))
+                is_spent = part not in in_use and (part in whole or is_merged(part))
                 paths.add(f"{self.path}/{name}/part={part}" if is_spent else f"{self.path}/{name}/{file}")
         return sorted(paths)
 
@@ -89,7 +89,7 @@ class CompactingTable(AppendTable):
         """
         folders, sources, settled = self._list(), {}, []
         for name, folder in folders.items():
-            merged = [file for file in folder.live if _part_of(file).startswith(_MERGED)]
+            merged = [file for file in folder.live if is_merged(_part_of(file))]
             added = set(folder.live).difference(merged)
             if added := [file for file in added if not is_final or is_final(_part_of(file))]:
                 unfilled = sorted(file for file in merged if _part_of(file) == f"{_MERGED}{folder.merges}")[-1:]
@@ -150,6 +150,11 @@ class CompactingTable(AppendTable):
         return reader.parquet(*(f"{self.path}/{file}" for file in files))
 
 
+def is_merged(part: str) -> bool:
+    """Whether a compaction has written the part."""
+    return part.startswith(_MERGED)
+
+
 def _in_files(
     rows: DataFrame, key: Column, stored: DataFrame | None, folder: Sequence[str], order: str, file_bytes: int
 ) -> DataFrame:

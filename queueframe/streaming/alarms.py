@@ -8,16 +8,16 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queueframe.destinations import topic
+from queueframe.destinations import folder_name, topic
 from queueframe.functions.times import JSON_TIME_FORMATS, utc_day
 from queueframe.messages import IS_TEXT, event_time
 from queueframe.plans.extent import Extent
 from queueframe.plans.running import Running, with_running
 from queueframe.sources.tables import stream_table
+from queueframe.storage.files import Files
 from queueframe.storage.store import MessageStore
 from queueframe.storage.workspace import in_parallel, materialize, new_folder, scratch_scope
 from queueframe.streaming.job import MessageJob
-from queueframe.streaming.ledger import Ledger
 from queueframe.streaming.telemetry import READING, TELEMETRY
 
 ALARM_SCHEMA = "message_id string, device string, opened_at timestamp, closed_at timestamp, peak decimal(11,2)"
@@ -74,7 +74,8 @@ class TelemetryAlarms(MessageJob):
 
     A low reading leaves no alarm open, whatever came before. So a batch looks up, for each device and day that it
     touches, only the stored readings from a low one before to a low one after. It finds their alarms with and without
-    its own readings, and the difference is its `changes`. The rule must stay the same for a `folder`.
+    its own readings, and the difference is its `changes`. A `folder` that was filled under another rule is
+    refused, since it holds only the readings that mattered to that one.
     """
 
     def __init__(
@@ -90,7 +91,8 @@ class TelemetryAlarms(MessageJob):
         self.changes = self._append_table("changes", CHANGE_SCHEMA)
         self._latest = self._merge_table("alarms", CHANGE_SCHEMA, _latest_changes)
         self._days = self._merge_table("days", _DAY_SCHEMA, _combine_days)
-        self._readings = Ledger(self.spark, f"{self.folder}/readings", _READING_SCHEMA, "read_at")
+        self._readings = self._ledger("readings", _READING_SCHEMA, "read_at")
+        self._require_same_rule()
 
     def alarms(self) -> DataFrame:
         """One row per alarm: its opening reading's id and time, when it closed if it has, and its greatest value."""
@@ -118,6 +120,14 @@ class TelemetryAlarms(MessageJob):
             lambda: self.store.send(outgoing, self.destination, self.writer, batch_id),
         )
 
+    def _require_same_rule(self) -> None:
+        limits = (Decimal(limit).normalize() for limit in (self.rule.opens_at, self.rule.closes_at))
+        name = folder_name(" ".join([self.rule.metric, *(f"{limit:f}" for limit in limits)]))
+        files = Files(self.spark, self.folder)
+        if set(files.names(f"{self.folder}/_rule/*")) - {name}:
+            raise ValueError(f"{self.folder} holds the alarms of another rule; give the job a new folder")
+        files.mark(f"{self.folder}/_rule/{name}")
+
     def _find_changes(self, batch: DataFrame, days: DataFrame, batch_id: int) -> DataFrame:
         readings = batch.drop("enqueued_at").withColumn("is_now", F.lit(True))
         if batch_id > 0:

@@ -9,7 +9,6 @@ from queueframe.destinations import ALL_QUEUES
 from queueframe.plans.extent import Extent
 from queueframe.storage.workspace import cached, in_parallel
 from queueframe.streaming.job import StreamJob
-from queueframe.streaming.ledger import Ledger
 
 _FACT_SCHEMA = "message_id string, queue string, acked_at timestamp, failures bigint"
 _STATE = "CASE WHEN acked_at IS NOT NULL THEN 'acknowledged' WHEN failures > 0 THEN 'rolled_back' ELSE 'waiting' END"
@@ -35,7 +34,7 @@ class DeliveryStates(StreamJob):
         )
         super().__init__(events, folder)
         self._facts = self._merge_table("states", _FACT_SCHEMA, _combine_facts)
-        self._rollbacks = Ledger(self.spark, f"{self.folder}/rollbacks", "digest binary", "rolled_back_at")
+        self._rollbacks = self._ledger("rollbacks", "digest binary", "rolled_back_at")
 
     def states(self) -> DataFrame:
         """Each queue message with its `state`, its earliest acknowledgement and its number of `failures`."""

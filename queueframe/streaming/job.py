@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from queueframe.messages import messages_except
 from queueframe.plans.extent import Extent
 from queueframe.storage.append_table import AppendTable
+from queueframe.storage.compaction import FILE_BYTES, Compaction
 from queueframe.storage.files import Files
 from queueframe.storage.merge_table import MergeTable
 from queueframe.storage.quarantine import Quarantine
@@ -33,6 +34,8 @@ class StreamJob(ABC):
         self._stream = stream
         self._output_mode = output_mode
         self._position = f"{self.folder}/position"
+        self._ledgers: list[Ledger] = []
+        self._merge_tables: list[MergeTable] = []
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -49,6 +52,14 @@ class StreamJob(ABC):
         self.start().awaitTermination()
         return self
 
+    def compact(self, file_bytes: int = FILE_BYTES) -> Compaction:
+        """Merge the small files in which the job looks up its earlier batches. It may keep running meanwhile."""
+        return Compaction(*map(sum, zip(*(ledger.compact(file_bytes) for ledger in self._ledgers), strict=True)))
+
+    def superseded(self) -> list[str]:
+        """What the job's ledgers and keyed tables have replaced. Remove it once the reads under way have ended."""
+        return [path for table in (*self._ledgers, *self._merge_tables) for path in table.superseded()]
+
     @cached_property
     def writer(self) -> str:
         """The name under which the running job writes to a store: the id of its saved position."""
@@ -63,7 +74,12 @@ class StreamJob(ABC):
         return AppendTable(self.spark, f"{self.folder}/{name}", schema, partition_by)
 
     def _merge_table(self, name: str, schema: str, combine: Callable[[DataFrame], DataFrame]) -> MergeTable:
-        return MergeTable(self.spark, f"{self.folder}/{name}", schema, combine)
+        self._merge_tables.append(MergeTable(self.spark, f"{self.folder}/{name}", schema, combine))
+        return self._merge_tables[-1]
+
+    def _ledger(self, name: str, schema: str, time_column: str) -> Ledger:
+        self._ledgers.append(Ledger(self.spark, f"{self.folder}/{name}", schema, time_column))
+        return self._ledgers[-1]
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.process(batch, batch_id)
@@ -82,7 +98,7 @@ class MessageJob(StreamJob):
 
     def __init__(self, messages: DataFrame, folder: str | None = None) -> None:
         super().__init__(messages, folder)
-        self.ledger = Ledger(self.spark, f"{self.folder}/seen", self.ledger_schema, "enqueued_at")
+        self.ledger = self._ledger("seen", self.ledger_schema, "enqueued_at")
         # The arrival times of the batch in hand.
         self.extent: Extent | None = None
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from queueframe.functions.times import utc_day
 from queueframe.plans.extent import Extent
-from queueframe.storage.append_table import AppendTable
+from queueframe.storage.compaction import FILE_BYTES, CompactingTable, Compaction, is_merged
 from queueframe.storage.workspace import empty_frame
 
 
@@ -20,12 +21,14 @@ class Ledger:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str) -> None:
-        self._time = time_column
-        self._table = AppendTable(spark, path, f"{schema}, time_us bigint, day date", ["day"])
+        # A row's batch is in the name of its part, and in `recorded_by` once that has been merged.
+        self._time, self._stored = time_column, f"{schema}, time_us bigint, recorded_by bigint"
+        self._table = CompactingTable(spark, path, f"{self._stored}, day date", ["day"])
 
     def record(self, rows: DataFrame, batch_id: int, extent: Extent | None = None) -> None:
-        """Remember a batch's rows. Without an extent that holds them, every lookup of their days opens them."""
-        timed = rows.withColumns({"time_us": F.unix_micros(self._time), "day": utc_day(self._time)})
+        """Remember a batch's distinct rows. Without an extent that holds them, any lookup of their days opens them."""
+        times = {"time_us": F.unix_micros(self._time), "day": utc_day(self._time)}
+        timed = rows.withColumns(times | {"recorded_by": F.expr("bigint(NULL)")})
         self._table.append(timed, "_".join(map(str, [batch_id, *(extent and extent.bounds() or ())])))
 
     def has(self, batch_id: int) -> bool:
@@ -39,6 +42,8 @@ class Ledger:
         """
 
         def may_matter(part: str) -> bool:
+            if is_merged(part):
+                return True
             recorded_by, *bounds = map(int, part.split("_"))
             return recorded_by < batch_id and (not bounds or near.overlaps(*bounds))
 
@@ -46,4 +51,18 @@ class Ledger:
             rows = self._table.read_with_part(partitions=days, wanted=may_matter).where(near.covers("time_us"))
         else:
             rows = empty_frame(self._table.spark, self._table.schema)
-        return rows.withColumn(self._time, F.timestamp_micros("time_us")).drop("time_us", "day", "part")
+        earlier = rows.where(f"recorded_by IS NULL OR recorded_by < {batch_id}").drop("recorded_by")
+        return earlier.withColumn(self._time, F.timestamp_micros("time_us")).drop("time_us", "day", "part")
+
+    def compact(self, file_bytes: int = FILE_BYTES) -> Compaction:
+        """Merge each day's files in order of time. A batch that has not been recorded in full stays apart."""
+        whole, columns = set(self._table.parts()), StructType.fromDDL(self._stored).fieldNames()
+        return self._table.compact(columns, "time_us", file_bytes, whole.__contains__, {"recorded_by": _batch_of_row()})
+
+    def superseded(self) -> list[str]:
+        """What `compact` has replaced, and no new lookup opens."""
+        return self._table.superseded()
+
+
+def _batch_of_row() -> Column:
+    return F.expr("coalesce(recorded_by, try_cast(substring_index(part, '_', 1) AS bigint))")

@@ -13,7 +13,6 @@ from queueframe.sources.tables import stream_table
 from queueframe.storage.quarantine import MALFORMED, QUARANTINE_COLUMNS
 from queueframe.storage.workspace import cached, in_parallel
 from queueframe.streaming.job import MessageJob
-from queueframe.streaming.ledger import Ledger
 
 TELEMETRY = topic("telemetry.>")
 
@@ -36,9 +35,7 @@ class TelemetryWindows(MessageJob):
     def __init__(self, messages: DataFrame, folder: str | None = None) -> None:
         super().__init__(messages.where(IS_TEXT).select(*QUARANTINE_COLUMNS, event_time().alias("read_at")), folder)
         self.figures = self._merge_table("figures", _FIGURE_SCHEMA, _combine_figures)
-        self._devices = Ledger(
-            self.spark, f"{self.folder}/devices", "queue string, metric string, device string", "hour_start"
-        )
+        self._devices = self._ledger("devices", "queue string, metric string, device string", "hour_start")
 
     def refine(self, messages: DataFrame) -> DataFrame:
         return messages.withColumn("fields", F.when(F.col("content").rlike(READING), F.split("content", ",")))

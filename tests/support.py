@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from queueframe.messages import MESSAGE_SCHEMA
 from queueframe.session import build_session
 from queueframe.sources.tables import SCHEMAS, table_path
+from queueframe.storage.files import Files
 
 START = datetime(2024, 1, 11, tzinfo=UTC)
 
@@ -97,6 +98,12 @@ def write_tables(folder: Path, **tables: Iterable[dict | tuple]) -> str:
     return str(folder)
 
 
+def remove_superseded(owner: object) -> None:
+    """Remove what a test's store, job or ledger lists as superseded, as its operator would."""
+    for path in owner.superseded():
+        Files(SparkSession.active(), path).discard(path)
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> Counter:
     """The rows as a multiset of tuples, with timestamps as datetimes in UTC."""
     table = result if isinstance(result, pa.Table) else result.toArrow()

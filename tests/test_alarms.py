@@ -14,7 +14,7 @@ from queueframe import MessageStore
 from queueframe.payloads.json_rows import json_rows
 from queueframe.streaming.alarms import CHANGE_SCHEMA, AlarmRule, TelemetryAlarms
 from queueframe.streaming.telemetry import TELEMETRY
-from tests.support import at, crash, crash_after_each_batch, frame, message, rows_of, values_of
+from tests.support import at, crash, crash_after_each_batch, frame, message, remove_superseded, rows_of, values_of
 
 
 def reading(name, value, device="d", **offset):
@@ -80,6 +80,19 @@ def test_shuffled_batches_and_crashes_give_the_alarms_of_a_plain_loop(store, fol
         assert rows_of(job.alarms()) == subscribers_view(job) == plain_alarms(rows[:end])
 
 
+def test_compacting_the_job_between_a_crash_and_its_replay_changes_no_alarm(store, folder):
+    rows = random_readings(3)
+    job = deliver(store, folder, *rows[:100])
+    with patch.object(MessageStore, "send", crash), pytest.raises(StreamingQueryException, match="SimulatedCrash"):
+        deliver(store, folder, *rows[100:200])
+    replaced, written = job.compact()
+    assert replaced > written > 0
+    remove_superseded(job)
+    assert job.superseded() == []
+    job = deliver(store, folder, *rows[50:])
+    assert rows_of(job.alarms()) == subscribers_view(job) == plain_alarms(rows)
+
+
 def test_a_device_too_large_for_one_task_gives_the_same_alarms(store, folder, small_groups_count_as_large):
     rows = random_readings(2)
     deliver(store, folder, *rows[:150])
@@ -133,3 +146,11 @@ def test_only_exact_readings_of_the_metric_count(store, folder):
 def test_a_rule_must_close_below_where_it_opens():
     with pytest.raises(ValueError, match="close below"):
         AlarmRule(opens_at=60, closes_at=60)
+
+
+def test_a_folder_takes_only_the_rule_that_filled_it(store, folder):
+    for same in (AlarmRule(), AlarmRule(opens_at=Decimal("80.00"))):
+        TelemetryAlarms(store.stream(TELEMETRY), store, rule=same, folder=folder)
+    for other in (AlarmRule(metric="Load"), AlarmRule(opens_at=800), AlarmRule(closes_at=Decimal("60.5"))):
+        with pytest.raises(ValueError, match="another rule"):
+            TelemetryAlarms(store.stream(TELEMETRY), store, rule=other, folder=folder)

@@ -9,12 +9,24 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from queueframe import MessageStore, Receiver, TableReceiver, ingest, read_queue, read_stream, topic
+from queueframe import LiveTableReceiver, MessageStore, Receiver, TableReceiver, ingest, read_queue, read_stream, topic
+from queueframe.plans.extent import Extent
 from queueframe.storage.batch_marks import BatchMarks
 from queueframe.storage.compaction import CompactingTable
 from queueframe.storage.files import Files
+from queueframe.streaming.ledger import Ledger
 from tests.fake_broker import FakeBroker
-from tests.support import SimulatedCrash, at, crash, crash_after_each_batch, frame, message, rows_of, values_of
+from tests.support import (
+    SimulatedCrash,
+    at,
+    crash,
+    crash_after_each_batch,
+    frame,
+    message,
+    remove_superseded,
+    rows_of,
+    values_of,
+)
 
 ORDERS = {"queue": "orders"}
 ODD_NAME = "queue://büro/a=b%20c {x}"
@@ -24,11 +36,6 @@ def land(store, *messages):
     store.land(frame(store.spark, messages).coalesce(1))
 
 
-def remove_superseded(store):
-    for path in store.superseded():
-        Files(store.spark, path).discard(path)
-
-
 def data_files(store):
     return sorted(Path(store.root).rglob("*.parquet"))
 
@@ -159,3 +166,31 @@ def test_a_replayed_batch_is_not_emptied_by_its_own_compacted_acknowledgements(s
     Receiver(store, options, handle, folder).catch_up()
     Receiver(store, options, handle).catch_up()
     assert handled == [(0, ["1"]), (0, ["1"]), (1, []), (0, [])]
+
+
+def test_a_compacted_ledger_hides_later_batches_and_leaves_out_one_that_broke_off(spark, folder):
+    ledger = Ledger(spark, folder, "message_id string, correlation_id string", "enqueued_at")
+    batches = [frame(spark, [message(f"{n}{day}", enqueued_at=at(days=day)) for day in (0, 1)]) for n in range(4)]
+    for batch_id, batch in enumerate(batches[:3]):
+        ledger.record(batch, batch_id, Extent(batch) if batch_id else None)
+    with patch.object(Files, "mark", crash), pytest.raises(SimulatedCrash):
+        ledger.record(batches[3], 3)
+    assert (ledger.compact(), ledger.compact()) == ((6, 2), (0, 0))
+    remove_superseded(ledger)
+    ledger.record(batches[2], 2, Extent(batches[2]))
+    ledger.record(batches[3], 3)
+    first_day = Extent(frame(spark, [message("new")]))
+    assert values_of(ledger.before(9, first_day), "message_id") == ["00", "10", "20", "30"]
+    assert ledger.compact() == (4, 2)
+    assert rows_of(ledger.before(2, first_day)) == {("00", None, at()): 1, ("10", None, at()): 1}
+    assert len(ledger.before(9, first_day).inputFiles()) == 1
+
+
+def test_a_live_receiver_knows_redelivered_messages_after_a_compaction(spark, tmp_path, folder):
+    for names in ("1", "12"):
+        providers = {"fake": FakeBroker(tmp_path / names, [list(map(message, names))])}
+        receiver = LiveTableReceiver(spark, ORDERS | {"connection": "fake"}, providers, folder, 1)
+        receiver.run(until_idle=True)
+        assert receiver.compact() == (len(names), 1)
+        remove_superseded(receiver)
+    assert values_of(receiver.delivered.read(), "messageId") == ["1", "2"]
