@@ -7,6 +7,7 @@ import logging
 import os
 import pkgutil
 from collections.abc import Sequence
+from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import SparkSession
 
@@ -15,13 +16,16 @@ from queueframe.broker.ingest import ingest
 from queueframe.broker.receiver import LiveTableReceiver
 from queueframe.broker.relay import LiveRelay
 from queueframe.catalog import jobs
+from queueframe.destinations import topic
 from queueframe.session import build_session
 from queueframe.sources.tables import open_store
 from queueframe.storage.compaction import FILE_BYTES
 from queueframe.storage.store import MessageStore
+from queueframe.streaming.alarms import AlarmRule, TelemetryAlarms
 from queueframe.streaming.monitor import BatchMonitor
 from queueframe.streaming.receiver import Receiver
 from queueframe.streaming.relay import TopicRelay
+from queueframe.streaming.telemetry import TELEMETRY
 
 log = logging.getLogger(__name__)
 
@@ -64,6 +68,13 @@ def _relay(args: argparse.Namespace) -> None:
     _stream(TopicRelay(_store(args), dict(args.option), args.topic, args.folder), args)
 
 
+def _alarms(args: argparse.Namespace) -> None:
+    rule, store = AlarmRule(args.metric, args.opens_at, args.closes_at), _store(args)
+    job = TelemetryAlarms(store.stream(topic(args.readings)), store, args.topic, rule, args.folder)
+    job.start(f"{args.seconds} seconds" if args.follow else None).awaitTermination()
+    job.alarms().where("closed_at IS NULL").show()
+
+
 def _ingest(args: argparse.Namespace) -> None:
     log.info("Stored %d messages", ingest(_store(args), dict(args.option), _providers(args), args.receivers))
 
@@ -113,6 +124,13 @@ def _pair(argument: str) -> tuple[str, str]:
     return key, os.environ[variable]
 
 
+def _number(argument: str) -> Decimal:
+    try:
+        return Decimal(argument)
+    except InvalidOperation:
+        raise argparse.ArgumentTypeError(f"{argument!r} is not a number") from None
+
+
 def _parser() -> argparse.ArgumentParser:
     pairs = {"action": "append", "default": [], "type": _pair, "metavar": "KEY=VALUE"}
     source, stored, streamed, live, spooled = (argparse.ArgumentParser(add_help=False) for _ in range(5))
@@ -143,6 +161,13 @@ def _parser() -> argparse.ArgumentParser:
     command("monitor", _monitor, "show and audit each micro-batch of a queue or topic", source, stored, streamed)
     relay = command("relay", _relay, "republish a queue or subscription on a topic", source, stored, streamed)
     relay.add_argument("--topic", required=True)
+    alarms = command("alarms", _alarms, "publish alarms on sensor readings and show the open ones", stored, streamed)
+    alarms.add_argument("--readings", default=TELEMETRY.name, help="the topics of device,metric,value bodies")
+    alarms.add_argument("--topic", default="alarms", help="where new, changed and withdrawn alarms go")
+    alarms.add_argument("--metric", default=AlarmRule.metric)
+    alarms.add_argument("--opens-at", type=_number, default=AlarmRule.opens_at)
+    alarms.add_argument("--closes-at", type=_number, default=AlarmRule.closes_at)
+    alarms.add_argument("--seconds", type=int, default=60, help="time between micro-batches with --follow")
     command("ingest", _ingest, "land a live broker's messages in a store", source, stored, live)
     compact = command("compact", _compact, "merge a store's small files and print those no longer needed", stored)
     compact.add_argument("--file-mib", type=int, default=FILE_BYTES >> 20, help="size of a file before compression")

@@ -57,6 +57,14 @@ def test_the_relay_publishes(run, data, store, folder):
     assert store.messages(topic("out")).count() == 1
 
 
+def test_alarms_follow_the_given_rule(spark, run, store, folder, capsys):
+    store.land(frame(spark, [message(body, body, "topic://ovens") for body in ("hot,heat,7.5", "warm,heat,7.49")]))
+    rule = ("--metric", "heat", "--opens-at", "7.5", "--closes-at", "-1")
+    run("alarms", "--store", store.root, "--folder", folder, "--readings", "ovens", *rule)
+    assert values_of(store.messages(topic("alarms")), "correlation_id") == ["hot"]
+    assert "7.50" in capsys.readouterr().out
+
+
 def test_compaction_prints_the_files_that_it_has_replaced(spark, run, store, capsys):
     for name in "12":
         store.land(frame(spark, [message(name)]))
