@@ -12,6 +12,7 @@ its rows, and the copies are averaged.
 
 from __future__ import annotations
 
+import json
 import math
 from collections import defaultdict
 from collections.abc import Iterator
@@ -21,12 +22,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queueframe.llm.blocks import Pieces, block_bounds, hashes_of, measure_texts, offsets_of, readable_text, words_of
 from queueframe.llm.gru import END, Network, Trainer
 from queueframe.plans.lookups import salted_join
+from queueframe.storage.files import Files
 from queueframe.storage.workspace import materialize
 from queueframe.tasks import broadcast
 
@@ -176,6 +178,27 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return joined.select(*kept, *(column.alias(name) for name, column in added.items()))
 
 
+def save_language_model(model: LanguageModel, folder: str) -> None:
+    """Keep a model beyond this application, in a new folder: its counts as a table, and then the bounded rest."""
+    model.counts.write.parquet(f"{folder}/counts")
+    rest = vars(model) | {"counts": None, "lexicon": vars(model.lexicon), "network": vars(model.network)}
+    text = json.dumps(rest, default=lambda array: array.tolist())
+    Files(model.counts.sparkSession, folder).write_text(f"{folder}/model.json", text)
+
+
+def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """The model that `save_language_model` has written. It gives the same scores."""
+    saved = LanguageModel(**json.loads(Files(spark, folder).read_text(f"{folder}/model.json")))
+    lexicon, network = Lexicon(**saved.lexicon), Network(**saved.network)
+    return replace(
+        saved,
+        counts=spark.read.parquet(f"{folder}/counts"),
+        lexicon=replace(lexicon, words=pa.array(lexicon.words, pa.string()), counts=np.array(lexicon.counts, np.int64)),
+        masses=np.array(saved.masses),
+        network=Network(np.array(network.parameters, np.float32), np.array(network.class_starts), network.width),
+    )
+
+
 def _endings(words: pa.Array, n_shared: int) -> np.ndarray:
     """Which of the shared symbols each word's last two bytes choose."""
     endings = pc.binary_slice(words.cast(pa.binary()), -2, 1 << 30).dictionary_encode()

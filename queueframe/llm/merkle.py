@@ -10,13 +10,15 @@ Digests are SHA-256 in lower-case hexadecimal, and enter further digests as that
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from queueframe.plans.unions import union_all
+from queueframe.storage.files import Files
 from queueframe.storage.workspace import materialize
 
 # A step of a proof has the digests of the siblings `before` and `after` a node, each run together.
@@ -80,6 +82,19 @@ def build_manifest(
     return Manifest(entries, groups.roots.select("tree.group", "n_leaves", F.col("digest").alias("subroot")), root)
 
 
+def save_manifest(manifest: Manifest, folder: str) -> None:
+    """Keep a manifest in a new folder. The root is written last, so a write that broke off cannot be loaded."""
+    manifest.entries.write.parquet(f"{folder}/entries")
+    manifest.subroots.write.parquet(f"{folder}/subroots")
+    Files(manifest.entries.sparkSession, folder).write_text(f"{folder}/root.json", json.dumps(manifest.root))
+
+
+def load_manifest(spark: SparkSession, folder: str) -> Manifest:
+    """The manifest that `save_manifest` has written. Audit against a root from elsewhere if others can write there."""
+    root = json.loads(Files(spark, folder).read_text(f"{folder}/root.json"))
+    return Manifest(spark.read.parquet(f"{folder}/entries"), spark.read.parquet(f"{folder}/subroots"), root)
+
+
 def fold_proof(leaf: str | Column, proof: str | Column = "proof") -> Column:
     """The root to which a proof leads from a leaf. It is the manifest's only if the row is unchanged."""
     return F.aggregate(proof, leaf, lambda node, step: _digest(step.before, node, step.after))

@@ -16,8 +16,15 @@ from xxhash import xxh64_intdigest
 
 from queueframe.llm import gru
 from queueframe.llm.gru import END, Network
-from queueframe.llm.language_model import Training, score_texts, train_language_model
+from queueframe.llm.language_model import (
+    Training,
+    load_language_model,
+    save_language_model,
+    score_texts,
+    train_language_model,
+)
 from queueframe.llm.queries import language_model_scores
+from queueframe.storage.workspace import scratch_scope
 from tests.llm.texts import by_id, numbered, odd_documents, prose, with_clashing_columns
 from tests.support import sample_data
 
@@ -140,3 +147,13 @@ def test_a_frequent_word_outside_the_lexicon_is_salted_and_counted_once_per_occu
     end, pair = math.log10(2 / 8), math.log10(3 / 8 * 1 / 8)
     expected = {n: (n % 4 + 1, pytest.approx(n % 4 * pair + end)) for n in range(40)}
     assert by_id(scored, "n_known", "base_score") == expected
+
+
+@pytest.mark.parametrize("known", [[], [prose(1, 300), "É \x00 𝄞 " * 50]], ids=["empty", "trained"])
+def test_a_saved_model_outlasts_its_scratch_tables_and_scores_alike(spark, folder, known):
+    docs = numbered(spark, [None, prose(1, 200), prose(2), "𝄞 \x00"])
+    with scratch_scope():
+        model = train_language_model(numbered(spark, known), SMALL)
+        expected = by_id(score_texts(docs, model), "score")
+        save_language_model(model, folder)
+    assert by_id(score_texts(docs, load_language_model(spark, folder)), "score") == pytest.approx(expected, rel=1e-12)

@@ -9,8 +9,17 @@ from zlib import crc32
 import pytest
 from pyspark.sql import functions as F
 
-from queueframe.llm.merkle import audit, build_manifest, fold_proof, leaf_digest, proof_digest
+from queueframe.llm.merkle import (
+    audit,
+    build_manifest,
+    fold_proof,
+    leaf_digest,
+    load_manifest,
+    proof_digest,
+    save_manifest,
+)
 from queueframe.llm.queries import manifest_proofs
+from queueframe.storage.workspace import scratch_scope
 from tests.llm.texts import document, documents, odd_documents, with_clashing_columns, write_corpus
 from tests.support import rows_of
 
@@ -102,3 +111,19 @@ def test_an_audit_of_a_copy_trusts_nothing_but_the_root(spark, tmp_path):
 def test_an_empty_table_has_no_root(spark):
     manifest = build_manifest(leaves_of(spark, []))
     assert (manifest.root, manifest.entries.count(), manifest.subroots.count()) == (None, 0, 0)
+
+
+def test_a_saved_manifest_outlasts_its_scratch_tables_and_audits_a_later_copy(spark, folder):
+    def leaves(*texts):
+        rows = [(number, "web" if number else None, text) for number, text in enumerate(texts)]
+        docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string")
+        return docs.select("doc_id", "source", leaf_digest("doc_id", "text").alias("leaf"))
+
+    with scratch_scope():
+        manifest = build_manifest(leaves("a", None, "c"))
+        subroots = rows_of(manifest.subroots)
+        save_manifest(manifest, folder)
+    loaded = load_manifest(spark, folder)
+    assert (loaded.root, rows_of(loaded.subroots)) == (manifest.root, subroots)
+    found = audit(leaves("a", ""), loaded.entries, loaded.root)
+    assert set(rows_of(found)) == {(0, "intact"), (1, "altered"), (2, "missing")}
