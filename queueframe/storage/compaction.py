@@ -8,18 +8,21 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
 from queueframe.plans.narrowing import narrowed
-from queueframe.plans.running import Running, with_running
+from queueframe.plans.ranges import Ranges
 from queueframe.storage.append_table import AppendTable
 from queueframe.storage.workspace import empty_frame, materialize
 
 # The bytes of the values in one file, before they are compressed.
 FILE_BYTES = 512 << 20
 
+_SLICES_PER_FILE = 32
+_COPIES_IN_ONE_TASK = 16
+
 _MERGED = "merged_"
 _REPLACES = "_replaces"
 
@@ -100,10 +103,10 @@ class CompactingTable(AppendTable):
 
         self._files.mark(f"{self.path}/_merged")
         inputs = [f"{name}/{file}" for name, files in sources.items() for file in files]
-        key = F.struct(*self.partition_by, *identity).alias("key")
         rows = self._read_files(inputs).withColumns(from_part or {}).drop("part")
-        stored = self._read_files(settled) if settled else None
-        placed = _in_files(rows, key, stored, self.partition_by, order, file_bytes)
+        if settled:
+            rows = _not_stored(rows, self._read_files(settled), F.struct(*self.partition_by, *identity))
+        placed = _in_files(rows, self.partition_by, identity, order, file_bytes)
         staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
         try:
             placed.write.partitionBy(*self.partition_by, "file").parquet(staging)
@@ -155,21 +158,73 @@ def is_merged(part: str) -> bool:
     return part.startswith(_MERGED)
 
 
+def _not_stored(rows: DataFrame, stored: DataFrame, key: Column) -> DataFrame:
+    """The rows whose key is not in `stored`. The few that are get stored first, so the bodies need no shuffle."""
+    keys = rows.select(key.alias("key"))
+    known = materialize(narrowed(stored.select(key.alias("key")), "key", keys).join(keys, "key", "left_semi"))
+    return rows.join(known, key == known["key"], "left_anti")
+
+
 def _in_files(
-    rows: DataFrame, key: Column, stored: DataFrame | None, folder: Sequence[str], order: str, file_bytes: int
+    rows: DataFrame, folder: Sequence[str], identity: Sequence[str], order: str, file_bytes: int
 ) -> DataFrame:
-    """One row for each key that is not `stored` yet, with the number of its `file`, and sorted for writing.
+    """One row for each identity in a folder, with the number of its `file`, and sorted for writing.
 
-    The files are cut by a running sum over keys and sizes alone, so a folder of any size is spread over many tasks.
+    Whole rows are shuffled only once, to their files, where copies lie side by side. To find where the files end, a
+    sample cuts each folder into slices, whose sizes are summed; only the slices in which a file ends are sorted.
+    """
+    in_order = [order, *(name for name in identity if name != order)]
+    measured = rows.withColumns(
+        {"group": F.struct(*folder), "position": F.struct(*in_order), "size": _row_bytes(rows.drop(*folder))}
+    )
+    is_sampled = F.pmod(F.xxhash64(*in_order), F.lit(max(file_bytes // _SLICES_PER_FILE, 1))) < F.col("size")
+    slices = Ranges(measured.where(is_sampled))
+    totals = materialize(_slice_totals(slices.number(measured, "slice"), identity, order))
+    measured = _folded(measured, totals.where("key IS NOT NULL").select("key"), F.struct("group", *identity))
+    files = Ranges(_file_ends(slices.number(measured, "slice"), totals, file_bytes))
+
+    placed = files.number(measured, "file").select(*rows.columns, "file").repartition(*folder, "file")
+    copy = F.row_number().over(Window.partitionBy(*folder, "file", *in_order).orderBy(order))
+    once = placed.withColumn("copy", copy).where("copy = 1").drop("copy")
+    return once.sortWithinPartitions(*folder, "file", order)
+
+
+def _slice_totals(sliced: DataFrame, identity: Sequence[str], order: str) -> DataFrame:
+    """The `size` of each slice without copies, where a row counts in the slice of its earliest one.
+
+    A row whose copies differ in `order`, or are too many for one task, is listed apart, with its `key`.
     """
-    facts = F.min(order).alias(order), F.max(_row_bytes(rows.drop(*folder))).alias("size")
-    sizes = materialize(rows.groupBy(*folder, key).agg(*facts))
-    if stored is not None:
-        sizes = materialize(sizes.join(narrowed(stored.select(key), "key", sizes.select("key")), "key", "left_anti"))
-    offsets = with_running(sizes, folder, offset=Running("sum", "size", [order, "key"]))
-    files = offsets.selectExpr("key", f"coalesce(offset, 0) DIV {file_bytes} AS file")
-    placed = rows.select("*", key).dropDuplicates(["key"]).join(files.hint("merge"), "key").drop("key")
-    return placed.repartition(*folder, "file").sortWithinPartitions(*folder, "file", order)
+    is_scattered = F.expr(f"min({order}) < max({order}) OR count({order}) NOT IN (0, count(*))")
+    distinct = sliced.groupBy("group", *identity).agg(
+        F.min("slice").alias("slice"),
+        F.max("size").alias("size"),
+        (is_scattered | (F.count("*") > _COPIES_IN_ONE_TASK)).alias("is_apart"),
+    )
+    key = F.when(F.col("is_apart"), F.struct("group", *identity)).alias("key")
+    return distinct.groupBy("group", "slice", key).agg(F.sum("size").alias("size"))
+
+
+def _folded(rows: DataFrame, keys: DataFrame, key: Column) -> DataFrame:
+    """The rows, but only the earliest copy of those whose `key` is in `keys`."""
+    if keys.isEmpty():
+        return rows
+    keys = materialize(keys)
+    copies = rows.join(keys, key == keys["key"], "left_semi")
+    earliest = copies.groupBy(key).agg(F.min_by(F.struct(*rows.columns), "position").alias("row")).select("row.*")
+    return rows.join(keys, key == keys["key"], "left_anti").unionByName(materialize(earliest))
+
+
+def _file_ends(sliced: DataFrame, totals: DataFrame, file_bytes: int) -> DataFrame:
+    """The `position` of the last row of each full file. A row's file is set by the bytes before it in its folder."""
+    sizes = totals.groupBy("group", "slice").agg(F.sum("size").alias("size"))
+    sums = sizes.withColumn("until", F.sum("size").over(Window.partitionBy("group").orderBy("slice")))
+    spans = sums.selectExpr("group", "slice", "until - size AS offset", f"until DIV {file_bytes} AS next_file")
+    with_end = F.broadcast(spans.where(f"offset DIV {file_bytes} < next_file"))
+    near = sliced.join(with_end, ["group", "slice"]).groupBy(*spans.columns, "position")
+    through = F.sum("size").over(Window.partitionBy("group", "slice").orderBy("position"))
+    filed = near.agg(F.max("size").alias("size")).withColumn("before", F.col("offset") + through - F.col("size"))
+    ending = filed.withColumn("file", F.expr(f"before DIV {file_bytes}")).where("file < next_file")
+    return ending.groupBy("group", "file").agg(F.max("position").alias("position"))
 
 
 def _row_bytes(rows: DataFrame) -> Column:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from pathlib import Path
+from random import Random
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from queueframe import LiveTableReceiver, MessageStore, Receiver, TableReceiver, ingest, read_queue, read_stream, topic
 from queueframe.plans.extent import Extent
@@ -90,6 +94,35 @@ def test_a_later_compaction_leaves_full_files_alone_and_drops_their_copies(store
     assert (len(store.messages().inputFiles()), len(store.superseded())) == (3, 3)
 
 
+def test_bodies_are_shuffled_only_once(store, capsys):
+    land(store, *(message(f"{n:03}", "x" * 1000, enqueued_at=at(seconds=n)) for n in [*range(100), 7]))
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *args, **keywords):
+        writer._df.explain("formatted")
+        write(writer, *args, **keywords)
+
+    with patch.object(DataFrameWriter, "parquet", explain_and_write):
+        assert store.compact(file_bytes=25_000) == (1, 5)
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert sum("content#" in columns for columns in shuffled) == 1
+
+
+def test_files_end_exactly_where_the_running_size_says(store):
+    lengths = [Random(n).choice([0, 10, 200, 900]) for n in range(1500)]
+    messages = [message(f"{n:04}", "x" * size, enqueued_at=at(seconds=n // 400)) for n, size in enumerate(lengths)]
+    land(store, *messages[::-1], *messages[::7], *[messages[700]] * 40)
+    land(store, messages[3] | {"enqueued_at": at(days=1)}, messages[1400] | {"enqueued_at": at(days=1)})
+    store.compact(file_bytes=60_000)
+    remove_superseded(store)
+    expected, offset, other_bytes = defaultdict(list), 0, len("0000queue://orderstext") + 2 * 8
+    for row, size in zip(messages, lengths, strict=True):
+        expected[offset // 60_000].append(row["message_id"])
+        offset += size + other_bytes
+    written = [pq.ParquetFile(path).read()["message_id"].to_pylist() for path in data_files(store)]
+    assert written == list(expected.values())
+
+
 def test_a_failure_midway_leaves_the_store_complete_and_a_rerun_finishes(store):
     for number in range(2):
         land(store, *(message(f"{name}{number}", queue=f"queue://{name}") for name in "abc"))
