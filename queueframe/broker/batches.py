@@ -19,6 +19,8 @@ from queueframe.streaming.preview import log_batch, log_bodies
 log = logging.getLogger(__name__)
 
 _BODIES_AT_ONCE = 1024
+# Without a buffer, Arrow reads all the bodies of a row group before it decodes the first.
+_BUFFER_BYTES = 1 << 20
 
 
 class BatchSender:
@@ -87,7 +89,7 @@ class BatchSender:
 def _send_part(broker: Broker, uri: str, copy: str, number: int, name: str) -> int:
     files, folder = file_system(copy)
     finished = f"{copy}/_finished/{number}"
-    with pq.ParquetFile(f"{folder}/{name}", filesystem=files) as part:
+    with pq.ParquetFile(f"{folder}/{name}", filesystem=files, buffer_size=_BUFFER_BYTES, pre_buffer=False) as part:
         # A task whose executor was lost may have finished all the same.
         if not part.metadata.num_rows or exists(finished):
             return 0
