@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import SparkSession
 
 
@@ -71,7 +73,12 @@ class Files:
     def move(self, source: str, target: str) -> None:
         """Rename a folder to a path that does not exist yet."""
         target_path = self._path(target)
-        self._fs.mkdirs(target_path.getParent())
+        scheme, _, local = self._fs.makeQualified(target_path).toString().partition(":")
+        if scheme == "file" and not local.startswith("//"):
+            # Without its native library, Hadoop starts a `chmod` process for each local folder that it makes.
+            os.makedirs(os.path.dirname(local), exist_ok=True)
+        else:
+            self._fs.mkdirs(target_path.getParent())
         if self._fs.exists(target_path) or not self._fs.rename(self._path(source), target_path):
             raise OSError(f"Could not move {source} to {target}")
 
