@@ -54,6 +54,7 @@ class Client(Protocol):
 
         Their keys are the columns of a stored message. `message_id`, `queue`, `body_kind` and
         `enqueued_at` are required, and must be the same each time that a message is delivered.
+        After a full answer a receiver may ask again before it has stored and acknowledged that one.
         """
 
     def acknowledge(self) -> None:

@@ -8,9 +8,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Any
 
-import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector
@@ -18,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from queueframe.broker.chunks import Chunk
 from queueframe.broker.client import Backoff, Broker, BrokerUnavailable, Client, Provider
 from queueframe.broker.executors import exists, file_system, mark, require_shared, sum_over_tasks
 from queueframe.destinations import TOPIC, folder_name
@@ -29,19 +28,22 @@ from queueframe.storage.store import SEALED, MessageStore
 
 log = logging.getLogger(__name__)
 
-Messages = Sequence[Mapping[str, Any]]
-
-_REQUIRED = ("message_id", "queue", "body_kind", "enqueued_at")
+# Under steady traffic a chunk fills for this long, or for the source's timeout if that is longer.
+_FILL_MS = 1000
 
 
 @dataclass(frozen=True)
 class IngestLimits:
-    """How much a receiver takes at a time and in all, and how it deals with outages."""
+    """How much a receiver takes at a time and in all, and how it deals with outages.
+
+    A chunk is stored once it has `chunk_messages`, or once it takes up `chunk_bytes` of memory.
+    """
 
     chunk_messages: int = 50_000
     max_chunks: int | None = None
     reconnects: int = 3
     backoff: Backoff = Backoff()
+    chunk_bytes: int = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -95,6 +97,8 @@ class Receivers:
         limits: IngestLimits = IngestLimits(),
         backlog: Backlog | None = None,
     ) -> None:
+        if min(limits.chunk_messages, limits.chunk_bytes) < 1:
+            raise ValueError("A chunk needs room for a message: chunk_messages and chunk_bytes must be at least 1")
         if limits.max_chunks is not None and not source.acknowledge:
             raise ValueError("A snapshot that does not acknowledge cannot be continued, so it takes no max_chunks")
         require_shared(store.spark, store.message_folder)
@@ -129,17 +133,23 @@ class Receivers:
                             if not stop:
                                 break
                             time.sleep(self._source.idle_ms / 1000)
-                        elif messages := self._next_chunk(client):
-                            self._store(messages)
-                            stored += len(messages)
+                            continue
+                        chunk = Chunk(self._schema, self._limits.chunk_messages, self._limits.chunk_bytes)
+                        try:
+                            fell_silent = self._fill(chunk, client)
+                        finally:
+                            # After an outage, a subscriber without an id would not get these messages again.
+                            self._store(chunk)
+                            stored += len(chunk)
+                        if chunk:
                             if self._source.acknowledge:
                                 client.acknowledge()
                                 # Only an acknowledged chunk is progress; after an outage all others come again.
                                 outages = 0
                             chunks += 1
-                        elif not stop or stop.at_silence:
-                            break
-                        else:
+                        if fell_silent:
+                            if not stop or stop.at_silence:
+                                break
                             outages = 0
                 return stored
             except BrokerUnavailable:
@@ -148,28 +158,41 @@ class Receivers:
                     raise
                 time.sleep(self._limits.backoff.seconds(outages))
 
-    def _next_chunk(self, client: Client) -> Messages:
+    def _fill(self, chunk: Chunk, client: Client) -> bool:
+        """Take messages until the chunk is to be stored, and say whether the source has fallen silent."""
+        return self._fill_singly(chunk, client) if self._backlog else self._fill_in_pieces(chunk, client)
+
+    def _fill_in_pieces(self, chunk: Chunk, client: Client) -> bool:
+        uri, idle_ms = self._source.destination.uri, self._source.idle_ms
+        timeout_ms, due = idle_ms, time.monotonic() + max(idle_ms, _FILL_MS) / 1000
+        while wanted := chunk.wanted():
+            if not (piece := client.receive(uri, wanted, timeout_ms)):
+                return timeout_ms == idle_ms
+            chunk.add(piece)
+            if len(piece) < wanted or time.monotonic() > due:
+                break
+            # A timeout of 0 waits for ever, which messages in hand must not.
+            timeout_ms = idle_ms or _FILL_MS
+        return False
+
+    def _fill_singly(self, chunk: Chunk, client: Client) -> bool:
+        """A message's size is known only once it is taken, so under a backlog limit they are taken one at a time."""
         uri, idle_ms, most = self._source.destination.uri, self._source.idle_ms, self._limits.chunk_messages
-        if not self._backlog:
-            return client.receive(uri, most, idle_ms)
-        # A message's size is known only once it is taken, so under a limit they are taken one at a time.
-        chunk, room, due = [], self._backlog.max_bytes // self.count, time.monotonic() + idle_ms / 1000
+        taken, room, due = [], self._backlog.max_bytes // self.count, time.monotonic() + idle_ms / 1000
         while more := client.receive(uri, 1, idle_ms):
-            chunk.extend(more)
+            taken.extend(more)
             room -= len((more[0].get("content") or "").encode())
-            if room < 0 or len(chunk) >= most or time.monotonic() > due:
+            if room < 0 or len(taken) >= most or time.monotonic() > due:
                 break
-        return chunk
+        if taken:
+            chunk.add(taken)
+        return not taken
 
-    def _store(self, messages: Messages) -> None:
-        chunk = pa.Table.from_pylist(list(messages), self._schema)
-        if missing := [name for name in _REQUIRED if chunk[name].null_count]:
-            raise ValueError(f"The client returned messages without {missing}")
+    def _store(self, chunk: Chunk) -> None:
+        if not chunk:
+            return
         files, table = file_system(self._table)
-        chunk, written = chunk.sort_by("queue"), 0
-        for run in pc.value_counts(chunk["queue"]).to_pylist():
-            destination, rows = run["values"], chunk.slice(written, run["counts"])
-            written += len(rows)
+        for destination, rows in chunk.by_destination():
             folder = f"{table}/destination={folder_name(destination)}/part={self._part}"
             name = f"{uuid.uuid4().hex}.{pc.sum(pc.binary_length(rows['content']), min_count=0)}.parquet"
             files.create_dir(folder)
