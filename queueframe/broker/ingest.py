@@ -177,16 +177,23 @@ class Receivers:
 
     def _fill_singly(self, chunk: Chunk, client: Client) -> bool:
         """A message's size is known only once it is taken, so under a backlog limit they are taken one at a time."""
-        uri, idle_ms, most = self._source.destination.uri, self._source.idle_ms, self._limits.chunk_messages
-        taken, room, due = [], self._backlog.max_bytes // self.count, time.monotonic() + idle_ms / 1000
-        while more := client.receive(uri, 1, idle_ms):
-            taken.extend(more)
-            room -= len((more[0].get("content") or "").encode())
-            if room < 0 or len(taken) >= most or time.monotonic() > due:
-                break
-        if taken:
-            chunk.add(taken)
-        return not taken
+        uri, idle_ms = self._source.destination.uri, self._source.idle_ms
+        piece, room, due = [], self._backlog.max_bytes // self.count, time.monotonic() + idle_ms / 1000
+        try:
+            while wanted := chunk.wanted():
+                if not (more := client.receive(uri, 1, idle_ms)):
+                    return not (piece or chunk)
+                piece.extend(more)
+                room -= len((more[0].get("content") or "").encode())
+                if room < 0 or time.monotonic() > due:
+                    break
+                if len(piece) >= wanted:
+                    full, piece = piece, []
+                    chunk.add(full)
+            return False
+        finally:
+            if piece:
+                chunk.add(piece)
 
     def _store(self, chunk: Chunk) -> None:
         if not chunk:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from queueframe.broker.client import Backoff, Broker, Connection
-from queueframe.broker.ingest import IngestLimits, Receivers
+from queueframe.broker.ingest import Backlog, IngestLimits, Receivers
 from queueframe.options import SourceOptions
 from tests.support import message, values_of
 
@@ -72,6 +72,15 @@ def test_a_snapshot_is_taken_in_bounded_memory(store, count, body_bytes, most_mi
     assert_stored_once(store, count)
 
 
+@pytest.mark.parametrize(("count", "body_bytes", "most_mib"), [(30_000, 10, 6), (1000, 100_000, 24)])
+def test_a_large_backlog_limit_does_not_make_a_receiver_hold_more(store, count, body_bytes, most_mib):
+    client = Source(numbered(count, body_bytes))
+    assert receive(store, client, backlog=Backlog(10**12, [store.message_folder])) == count
+    assert client.most_held < most_mib * MIB
+    assert client.acknowledged[-1] == count
+    assert_stored_once(store, count)
+
+
 def test_a_silence_within_a_chunk_ends_the_read(store):
     client = Source(numbered(16))
     assert receive(store, client) == 16
@@ -89,6 +98,11 @@ def test_an_outage_within_a_chunk_loses_nothing_that_is_not_delivered_again(stor
     assert_stored_once(store, 100)
 
 
+def test_an_outage_between_single_messages_loses_none_of_them(store):
+    assert receive(store, Source(numbered(100), fails_at=20), backlog=Backlog(10**6, [store.message_folder])) == 100
+    assert_stored_once(store, 100)
+
+
 @pytest.mark.parametrize("limits", [{"chunk_messages": 0}, {"chunk_bytes": 0}])
 def test_a_chunk_without_room_is_refused(store, limits):
     with pytest.raises(ValueError, match="room"):
