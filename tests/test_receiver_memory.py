@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import tracemalloc
 from itertools import islice
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from queueframe.broker.client import Backoff, Broker, Connection
 from queueframe.broker.ingest import Backlog, IngestLimits, Receivers
+from queueframe.destinations import folder_name
 from queueframe.options import SourceOptions
 from tests.support import message, values_of
 
@@ -81,6 +84,18 @@ def test_a_large_backlog_limit_does_not_make_a_receiver_hold_more(store, count,
     assert_stored_once(store, count)
 
 
+def test_many_destinations_are_landed_in_bounded_memory_and_one_file_per_chunk(store):
+    count, names = 60_000, [f"queue://q{n}" for n in range(30)]
+    client = Source(message(f"{n:06}", queue=names[n % len(names)]) for n in range(count))
+    assert receive(store, client) == count
+    assert client.most_held < 10 * MIB
+    assert client.acknowledged == [50_000, count]
+    for first, name in enumerate(names):
+        files = Path(store.root, "messages", f"destination={folder_name(name)}").rglob("*.parquet")
+        early, late = sorted(pq.ParquetFile(path).read()["message_id"].to_pylist() for path in files)
+        assert early + late == [f"{n:06}" for n in range(first, count, len(names))]
+
+
 def test_a_silence_within_a_chunk_ends_the_read(store):
     client = Source(numbered(16))
     assert receive(store, client) == 16
