@@ -13,7 +13,8 @@ Messages = Sequence[Mapping[str, Any]]
 _REQUIRED = ("message_id", "queue", "body_kind", "enqueued_at")
 
 _FIRST_PIECE = 16
-_PIECE_MESSAGES = 1024
+# When large messages follow small ones, this many of them arrive before their size is known.
+_PIECE_MESSAGES = 128
 _PIECE_BYTES = 1 << 20
 
 
@@ -53,3 +54,9 @@ class Chunk:
         for run in pc.value_counts(rows["queue"]).to_pylist():
             yield run["values"], rows.slice(start, run["counts"])
             start += run["counts"]
+
+    def release(self) -> None:
+        """Drop the messages but not their count, and hand back the memory that Arrow would keep for later."""
+        if self._pieces:
+            self._pieces.clear()
+            pa.default_memory_pool().release_unused()

@@ -141,6 +141,7 @@ class Receivers:
                             # After an outage, a subscriber without an id would not get these messages again.
                             self._store(chunk)
                             stored += len(chunk)
+                            chunk.release()
                         if chunk:
                             if self._source.acknowledge:
                                 client.acknowledge()

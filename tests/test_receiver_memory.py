@@ -96,6 +96,24 @@ def test_many_destinations_are_landed_in_bounded_memory_and_one_file_per_chunk(s
         assert early + late == [f"{n:06}" for n in range(first, count, len(names))]
 
 
+@pytest.mark.parametrize("backlog_bytes", [None, 10**12])
+def test_large_messages_that_follow_small_ones_are_taken_in_bounded_memory(store, backlog_bytes):
+    small, count = 2100, 3300
+    client = Source(message(f"{n:06}", str(n).ljust(10 if n < small else 100_000)) for n in range(count))
+    assert receive(store, client, backlog=backlog_bytes and Backlog(backlog_bytes, [store.message_folder])) == count
+    assert client.most_held < 32 * MIB
+    assert client.acknowledged[-1] == count
+    assert_stored_once(store, count)
+
+
+def test_a_stored_chunk_is_not_held_while_the_broker_is_waited_for(store):
+    client, before, held = Source(numbered(1000, body_bytes=10_000)), pa.total_allocated_bytes(), []
+    client.acknowledge = lambda: held.append(pa.total_allocated_bytes() - before)
+    assert receive(store, client) == 1000
+    assert max(held) < MIB
+    assert_stored_once(store, 1000)
+
+
 def test_a_silence_within_a_chunk_ends_the_read(store):
     client = Source(numbered(16))
     assert receive(store, client) == 16
